@@ -43,7 +43,8 @@ def records(body: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """A record's fields without their quoting. Empty fields are null, even if quoted."""
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"), 1)
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
+    raw = F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
     return F.transform(raw, _unquoted)
 
 

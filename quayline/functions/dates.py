@@ -1,5 +1,6 @@
 """Calendar arithmetic on zone-free timestamps. None of it depends on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -24,6 +25,12 @@ def on_days(column: str, first: date, last: date) -> Column:
     return (F.col(column) >= start) & (F.col(column) < end)
 
 
+def on_any_of(column: str, days: Collection[date | None]) -> Column:
+    """Whether a timestamp falls on one of ``days``, where None stands for a null timestamp."""
+    listed = "".join(f", DATE '{day}'" for day in days if day is not None)
+    return F.expr(f"IF({column} IS NULL, {None in days}, to_date({column}) IN (NULL{listed}))")
+
+
 def month_of(moment: Column | str) -> Column:
     """The first day of the month: a cheaper grouping key than the month's label."""
     return F.trunc(F.to_date(moment), "month")

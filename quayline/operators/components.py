@@ -1,12 +1,16 @@
 """Connected components by repeated contraction.
 
-This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). In each pass every node merges into the neighbour with the least hash, itself
-included. A constant share of the nodes disappears per pass whatever the shape of the graph, so
-even one long chain takes a logarithmic number of passes. A node's neighbours are only aggregated
-and joined, never gathered.
+In each pass every task solves a bounded chunk of the edges and names each of its local components
+after the member with the least hash. A node that got several names joins those names by edges, and
+these make up the next, smaller graph. The hash changes from pass to pass, so a constant share of
+the nodes drops out whatever the shape of the graph, and even one long chain takes a logarithmic
+number of passes. A node's neighbours are never gathered in one place.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,40 +18,61 @@ from quayline.operators.joins import lookup
 from quayline.operators.reuse import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Turn edges ``(a, b)`` into ``(node, component)`` for every node that has a neighbour.
+def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) -> DataFrame:
+    """Turn non-null integer edges ``(a, b)`` into ``(node, component)`` for nodes with a neighbour.
 
     ``component`` is one of the component's nodes.
     """
-    merges = []
-    edges = _simplified(edges)
-    while not edges.isEmpty():
-        merge = materialize(_merge_targets(edges, seed=len(merges)), "merges")
-        merges.append(merge)
-        edges = _simplified(_relabel(_relabel(edges, "a", merge), "b", merge))
-    if not merges:
-        return edges.toDF("node", "component")
+    passes: list[DataFrame] = []
+    while True:
+        names = materialize(_local_components(edges, len(passes), edges_per_chunk), "components")
+        if names.isEmpty():
+            break
+        passes.append(names.groupBy("node").agg(F.min("component").alias("component")))
+        edges = lookup(names.toDF("node", "a"), passes[-1].toDF("node", "b"), ["node"])
+
     # Later passes are smaller, so resolving from the last one backwards keeps the joins small.
-    components = merges.pop()
-    for merge in reversed(merges):
-        components = _relabel(merge, "component", components)
+    components = passes.pop() if passes else names
+    for earlier in reversed(passes):
+        resolved = lookup(earlier, components.toDF("component", "final"), ["component"], "left")
+        components = resolved.selectExpr("node", "coalesce(final, component) AS component")
     return components
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct(), "edges")
+def _local_components(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= edges_per_chunk:
+                yield _solve_chunk(pa.concat_batches(chunk))
+                chunk = []
+        if chunk:
+            yield _solve_chunk(pa.concat_batches(chunk))
 
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    offers = edges.selectExpr(
-        "explode(array(a, b)) AS node",
-        f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS offer",
+    return (
+        edges.where("a <> b")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        .distinct()
+        .selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+        .mapInArrow(solve, "node BIGINT, component BIGINT")
     )
-    return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS component"))
 
 
-def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by the node that it merged into, if any."""
-    merged = lookup(rows, merge.toDF(column, "_into"), [column], "left")
-    return merged.withColumn(column, F.coalesce("_into", column)).drop("_into")
+def _solve_chunk(edges: pa.RecordBatch) -> pa.RecordBatch:
+    ends = np.concatenate([edges["a"], edges["b"]])
+    hashes = np.concatenate([edges["hash_a"], edges["hash_b"]])
+    nodes, first_seen, positions = np.unique(ends, return_index=True, return_inverse=True)
+    by_hash = np.argsort(hashes[first_seen])
+    nodes = nodes[by_hash]
+    a, b = np.split(np.argsort(by_hash)[positions], 2)
+
+    # Hook each root to the least root next to it, then shorten all paths, until no edge is left.
+    root = np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return pa.record_batch({"node": nodes, "component": nodes[root]})

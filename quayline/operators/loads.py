@@ -22,24 +22,25 @@ def full_refresh(
     target.replace(rows, checks=checks, unique_by=keys)
 
 
-def replace_groups(
-    target: Table, rows: DataFrame, groups: DataFrame, derived: Sequence[Column] = ()
-) -> None:
-    """Replace the stored rows of some groups by ``rows``, even by none; other groups stay.
+def replace_where(target: Table, rows: DataFrame, condition: Column) -> None:
+    """Replace the stored rows that meet ``condition`` by ``rows``, which should meet it too."""
+    incoming = rows.select(target.schema.names)
+    touched = None
+    if target.is_partitioned():
+        touched = target.partitions_of(target.read().where(condition).union(incoming))
+    kept = target.read(touched).where(~F.coalesce(condition, F.lit(False)))
+    target.replace(kept.union(incoming), partitions=touched)
 
-    ``groups`` has one row per group to replace and only the columns that identify it. Those that
-    the target doesn't store, such as the day of a timestamp, are given as ``derived``.
-    """
-    columns = target.schema.names
 
-    def stored(partitions: list[str] | None, how: str) -> DataFrame:
-        keyed = target.read(partitions).select("*", *derived)
-        return lookup(keyed, groups, groups.columns, how).select(columns)
+def replace_groups(target: Table, rows: DataFrame, groups: DataFrame) -> None:
+    """Replace the stored rows of some groups by ``rows``, even by none; other groups stay.
 
-    touched = None
-    if target.is_partitioned():
-        touched = target.partitions_of(stored(None, "left_semi").union(rows.select(columns)))
-    target.replace(stored(touched, "left_anti").union(rows.select(columns)), partitions=touched)
+    ``groups`` has one row per group to replace, and only the columns that identify a group.
+    """
+    incoming = rows.select(target.schema.names)
+    touched = _touched_partitions(target, incoming, groups) if target.is_partitioned() else None
+    kept = lookup(target.read(touched), groups, groups.columns, "left_anti")
+    target.replace(kept.union(incoming), partitions=touched)
 
 
 def upsert(
@@ -65,8 +66,7 @@ def upsert(
         rewrite(None)
         return
     with cached(batch):
-        matched = lookup(target.read(), batch.select(*keys).distinct(), keys, "left_semi")
-        rewrite(target.partitions_of(matched.unionByName(batch, allowMissingColumns=True)))
+        rewrite(_touched_partitions(target, batch, batch.select(*keys).distinct()))
 
 
 def newest_versions(
@@ -106,3 +106,14 @@ def upsert_outcomes(
 def clone(source: Table, copy: Table) -> None:
     """Make ``copy`` an independent table with the columns, defaults, layout and rows of ``source``."""
     copy.recreate(source.read(), source.schema, source.partition_by)
+
+
+def _touched_partitions(target: Table, incoming: DataFrame, keys: DataFrame) -> list[str]:
+    """The partitions that hold one of ``keys`` or are to receive a row.
+
+    Only if a key can move between partitions do the target's key columns have to be searched.
+    """
+    if target.partition_follows_from(keys.columns):
+        return target.partitions_of(keys)
+    matched = lookup(target.read(), keys, keys.columns, "left_semi")
+    return target.partitions_of(matched.unionByName(incoming, allowMissingColumns=True))

@@ -1,6 +1,7 @@
 """Run a caller's own Python code or SQL text over a table."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from datetime import datetime
 from typing import Any
 
@@ -11,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from quayline.functions.dates import timestamp_literal
-from quayline.sources.tables import Check, Table
+from quayline.sources.tables import Table
 
 
 def map_values(
@@ -22,7 +23,7 @@ def map_values(
 
     @F.arrow_udf(result_type)
     def apply(values: pa.Array) -> pa.Array:
-        results = [None if value is None else rule(value) for value in values.to_pylist()]
+        results = [None if value is None else rule(value) for value in _python_values(values)]
         return pa.array(results, arrow_type)
 
     return rows.withColumn(name, apply(column))
@@ -39,24 +40,28 @@ def expand_documents(
     result_type = ArrayType(StructType.fromDDL(schema))
     arrow_type = to_arrow_type(result_type)
 
-    def rows_or_null(document: Any) -> pa.Array:
-        try:
-            return pa.array([list(rule(document))], arrow_type)
-        except Exception:
+    def rows_or_none(document: Any) -> list | None:
+        with suppress(Exception):
+            return list(rule(document))
+
+    def converted(results: list) -> pa.Array:
+        """Convert many results in one call, and halve the list to single out any that don't fit."""
+        with suppress(pa.ArrowException, TypeError, ValueError, OverflowError):
+            return pa.array(results, arrow_type)
+        if len(results) == 1:
             return pa.nulls(1, arrow_type)
+        middle = len(results) // 2
+        return pa.concat_arrays([converted(results[:middle]), converted(results[middle:])])
 
     @F.arrow_udf(result_type)
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.concat_arrays([rows_or_null(document) for document in batch.to_pylist()])
+    def apply(batch: pa.Array) -> pa.Array:
+        return converted([rows_or_none(document) for document in batch.to_pylist()])
 
     expanded = documents.withColumn("_rows", apply(column)).drop(column)
     return expanded.selectExpr("*", "inline_outer(_rows)", "_rows IS NULL AS failed").drop("_rows")
 
 
-def snapshot_query(
-    query: str, parameters: Mapping[str, Any], snapshot: Table, checks: Sequence[Check] = ()
-) -> DataFrame:
+def snapshot_query(query: str, parameters: Mapping[str, Any], snapshot: Table) -> DataFrame:
     """Store a query's result, with the query's own schema, in the place of any earlier snapshot.
 
     Write ``:name`` for a value and ``IDENTIFIER(:name)`` for a table or column. Spark binds both
@@ -66,5 +71,12 @@ def snapshot_query(
         name: timestamp_literal(value) if isinstance(value, datetime) else value
         for name, value in parameters.items()
     }
-    snapshot.recreate(snapshot.spark.sql(query, args=arguments), checks=checks)
+    snapshot.recreate(snapshot.spark.sql(query, args=arguments))
     return snapshot.read()
+
+
+def _python_values(values: pa.Array) -> list:
+    """NumPy makes the same dates and naive datetimes as Arrow, many times faster."""
+    if values.type in (pa.timestamp("us"), pa.date32()):
+        return values.to_numpy(zero_copy_only=False).tolist()
+    return values.to_pylist()

@@ -40,6 +40,7 @@ def forecast_schema(load_time: datetime | None = None) -> StructType:
 
 
 def forecast_table(spark: SparkSession, path: str, load_time: datetime | None = None) -> Table:
+    """Declare the stored forecasts. A run covers all locations, so partitions would save nothing."""
     return Table(spark, path, forecast_schema(load_time))
 
 

@@ -141,11 +141,10 @@ FROM ({VERSION_STEPS_SQL}) WHERE NOT is_final GROUP BY ALL
 """
 
 FORECAST_LOCAL_DATES_SQL = f"""
-SELECT response_id, pos, location_id,
-       CASE WHEN time_zone IN (SELECT name FROM pg_timezone_names()) THEN time_zone ELSE 'UTC' END
-           AS zone_used,
-       date AS utc_date, CAST(timezone(zone_used, timezone('UTC', instant)) AS DATE) AS local_date
+SELECT response_id, pos, location_id, coalesce(zones.name, 'UTC') AS zone_used, date AS utc_date,
+       CAST(timezone(zone_used, timezone('UTC', instant)) AS DATE) AS local_date
 FROM ({VERSIONS_SQL}) LEFT JOIN forecast_locations USING (location_id)
+LEFT JOIN pg_timezone_names() zones ON zones.name = time_zone
 """
 
 FORECAST_FETCH_GAPS_SQL = f"""

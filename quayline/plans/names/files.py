@@ -1,6 +1,6 @@
 """Name files: a header line, then ``name,gender`` lines with neither quoting nor trimming."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VarcharType
 
@@ -41,14 +41,28 @@ def validate(files: DataFrame) -> DataFrame:
     A file must hold a line break and no faulty line. Each is judged within its own row, so nothing
     is shuffled.
     """
-    faults = ["bad_shape", *[f"long_{name}s" for name in FILE_SCHEMA.names]]
-    lines = F.transform(csv_text.lines(F.expr("coalesce(body, '')")), _line_faults)
-    return files.withColumn("_lines", once(F.array_compact(lines))).selectExpr(
-        *files.columns,
-        "CAST(size(_lines) AS BIGINT) AS data_lines",
-        *[f"CAST(size(filter(_lines, line -> line.{name})) AS BIGINT) AS {name}" for name in faults],
-        f"get(filter(_lines, line -> line.{' OR line.'.join(faults)}), 0).line_no AS first_bad_line",
-        r"coalesce(contains(body, '\n'), false) AND first_bad_line IS NULL AS accepted",
+    widths = [column.dataType.length for column in FILE_SCHEMA]
+    sound_or_empty = rf"\A(?:{','.join(f'[^,]{{0,{width}}}+' for width in widths)})?\z"
+    too_long = [
+        f"""bigint(size(filter(_faulty_fields, fields -> size(fields) = {len(widths)}
+                AND length(fields[{place}]) > {widths[place]}))) AS long_{name}s"""
+        for place, name in enumerate(FILE_SCHEMA.names)
+    ]
+    all_lines = csv_text.lines(F.expr("coalesce(body, '')"))
+    # One pattern clears most lines; only the others are split to see what is wrong with them.
+    faulty = F.filter("_lines", lambda line: ~line.rlike(sound_or_empty))
+    return (
+        files.withColumn("_lines", once(F.filter(all_lines, lambda line, index: index > 0)))
+        .withColumn("_faulty", once(faulty))
+        .withColumn("_faulty_fields", F.expr("transform(_faulty, line -> split(line, ','))"))
+        .selectExpr(
+            *files.columns,
+            "bigint(size(array_remove(_lines, ''))) AS data_lines",
+            f"bigint(size(filter(_faulty_fields, fields -> size(fields) <> {len(widths)}))) AS bad_shape",
+            *too_long,
+            "array_position(_lines, get(_faulty, 0)) + 1 AS first_bad_line",
+            r"coalesce(contains(body, '\n'), false) AND size(_faulty) = 0 AS accepted",
+        )
     )
 
 
@@ -56,19 +70,3 @@ def newest_accepted(validated: DataFrame) -> DataFrame:
     """(feed_id, body) of each feed's last downloaded file that was accepted."""
     accepted = validated.where("accepted").select("feed_id", *DOWNLOAD_ORDER, "body")
     return latest_per_key(accepted, ["feed_id"], DOWNLOAD_ORDER).select("feed_id", "body")
-
-
-def _line_faults(line: Column, index: Column) -> Column:
-    """The number and the faults of a data line; null for the header and for empty lines."""
-    fields = F.split(line, ",")
-    well_formed = F.size(fields) == len(FILE_SCHEMA)
-    too_long = [
-        (well_formed & (F.length(F.get(fields, place)) > column.dataType.length)).alias(
-            f"long_{column.name}s"
-        )
-        for place, column in enumerate(FILE_SCHEMA)
-    ]
-    line_no = (index + 1).cast("bigint").alias("line_no")
-    return F.when(
-        (index > 0) & (line != ""), F.struct(line_no, (~well_formed).alias("bad_shape"), *too_long)
-    )

@@ -12,9 +12,13 @@ from quayline.sources.fetch import FetchPolicy, fetch_text
 from quayline.sources.tables import Table
 
 
-def name_table(spark: SparkSession, path: str) -> Table:
-    """Declare the table of name lists. Its column widths are enforced on every load."""
-    return Table(spark, path, StructType([StructField("feed_id", LongType()), *FILE_SCHEMA]))
+def name_table(spark: SparkSession, path: str, feed_buckets: int | None = None) -> Table:
+    """Declare the table of name lists. Its column widths are enforced on every load.
+
+    With ``feed_buckets``, a refresh of a few feeds rewrites only the buckets that hold them.
+    """
+    schema = StructType([StructField("feed_id", LongType()), *FILE_SCHEMA])
+    return Table(spark, path, schema, f"pmod(hash(feed_id), {feed_buckets})" if feed_buckets else None)
 
 
 def download(addresses: DataFrame, downloads: Table, policy: FetchPolicy = FetchPolicy()) -> DataFrame:

@@ -36,8 +36,8 @@ def by_last_channel(answers: DataFrame, sessions: Sessions) -> DataFrame:
     tallied = with_tallies(answers).selectExpr("userid", "created_at AS ts", *TALLIES)
     instants = (
         activity.unionByName(tallied, allowMissingColumns=True)
-        .groupBy("userid", "ts")
-        .agg(F.min("channel").alias("channel"), *tally_sums())
+        .groupBy("userid", "ts", "channel")
+        .agg(*tally_sums())
         .withColumn("slice", time_slice("ts"))
     )
     stretches = (
@@ -66,5 +66,7 @@ def by_active_days(answers: DataFrame, sessions: Sessions, window_days: int = 30
 
 
 def _carry_channel(timeline: DataFrame, *within: str) -> DataFrame:
-    so_far = Window.partitionBy(*within).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    """Fill in null channels. At one instant, answers follow the activity with the least channel."""
+    in_order = Window.partitionBy(*within).orderBy("ts", F.desc_nulls_last("channel"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return timeline.withColumn("channel", F.last("channel", ignorenulls=True).over(so_far))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.operators.joins import lookup
-from quayline.operators.loads import replace_groups
+from quayline.functions.dates import on_any_of
+from quayline.operators.loads import replace_where
 from quayline.operators.reuse import materialize
 from quayline.plans.nps.answers import ANSWER_COLUMNS, created_day
 from quayline.sources.tables import Table
@@ -59,15 +59,14 @@ def repair(source: DataFrame, target: Table) -> DataFrame:
     In a target partitioned by day, the files of all other days stay as they are.
     """
     stored = target.read()
-    days = materialize(drifted_days(source, stored), "drifted-days")
-
-    def of_drifted_days(rows: DataFrame) -> DataFrame:
-        return lookup(rows.select("*", created_day()), days, ["created_day"], "left_semi")
-
-    if not days.isEmpty():
-        replace_groups(target, of_drifted_days(source), days, derived=[created_day()])
+    # The calendar bounds this list.
+    days = [day for (day,) in drifted_days(source, stored).collect()]
+    is_drifted = on_any_of("created_at", days)
+    reloaded = materialize(source.where(is_drifted), "reloaded-days")
+    if days:
+        replace_where(target, reloaded, is_drifted)
     return (
-        _copies(of_drifted_days(_both_sides(target.read(), stored)))
+        _copies(_both_sides(reloaded, stored.where(is_drifted)))
         .groupBy(created_day())
         .agg(
             F.sum("in_stored").alias("rows_before"),

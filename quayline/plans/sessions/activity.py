@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayline.functions.dates import month_of, timestamp_literal
+from quayline.operators.joins import salted_join
 from quayline.sources.datasets import read_dataset
 
 
@@ -55,7 +56,7 @@ class Sessions:
     def by_instant(self, *owner_columns: str) -> DataFrame:
         """(sessionid, ts, ...). A time row matches once per distinct owner."""
         owners = self.owners.select("sessionid", *owner_columns).distinct()
-        return self.times.select("sessionid", "ts").join(owners, "sessionid")
+        return salted_join(self.times.select("sessionid", "ts"), owners, "sessionid")
 
     def user_months(self) -> DataFrame:
         """Each user's distinct active months."""

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.functions.dates import day_label, month_label
+from quayline.operators.joins import salted_join
 from quayline.plans.sessions.activity import Sessions
 from quayline.sources.tables import Table
 
 
 def build_facts(sessions: Sessions, target: Table) -> DataFrame:
     """Store every pair of a time row and an owner row, divided by month, replacing the table."""
-    facts = sessions.times.join(sessions.owners, "sessionid").select(
+    facts = salted_join(sessions.times, sessions.owners, "sessionid").select(
         "sessionid",
         "userid",
         "channel",
@@ -25,25 +26,23 @@ def build_facts(sessions: Sessions, target: Table) -> DataFrame:
 def preview(sessions: Sessions, rows: int = 5) -> DataFrame:
     """The first joined rows by time, session, user and channel, nulls last.
 
-    Every matched time row yields a pair, so the first pairs come from as many first time rows.
-    Only those are joined, and a session with many rows on both sides is never multiplied out.
+    Every matched session and each of its time rows yields a pair, so the first pairs come from as
+    many first sessions and time rows. Only those are joined; nothing else is multiplied out.
     """
     order = [F.asc_nulls_last(name) for name in ("ts", "sessionid", "userid", "channel")]
-    matched_times = sessions.times.join(sessions.owners, "sessionid", "left_semi")
-    first_times = matched_times.orderBy(*order[:2]).limit(rows)
-    first_pairs = sessions.owners.join(F.broadcast(first_times), "sessionid").orderBy(*order).limit(rows)
+
+    def first(candidates: DataFrame, columns: int) -> DataFrame:
+        return candidates.orderBy(*order[:columns]).limit(rows)
+
+    matched = _per_session(sessions).where("sessionid IS NOT NULL AND times > 0 AND users > 0")
+    times = sessions.times.join(F.broadcast(first(matched, 2).select("sessionid")), "sessionid")
+    pairs = sessions.owners.join(F.broadcast(first(times, 2)), "sessionid")
     row_no = F.row_number().over(Window.orderBy(*order))
-    return first_pairs.select(row_no.alias("row_no"), "sessionid", "userid", "channel", "ts")
+    return first(pairs, 4).select(row_no.alias("row_no"), "sessionid", "userid", "channel", "ts")
 
 
 def join_audit(sessions: Sessions) -> DataFrame:
     """Count the sessions and rows that the join drops, keeps or multiplies, without running it."""
-    sides = sessions.times.selectExpr("sessionid", "true AS is_time").unionByName(
-        sessions.owners.selectExpr("sessionid", "false AS is_time")
-    )
-    per_session = sides.groupBy("sessionid").agg(
-        F.expr("count_if(is_time) AS times"), F.expr("count_if(NOT is_time) AS users")
-    )
     status = F.expr(
         """CASE WHEN sessionid IS NULL THEN 'null_key'
                 WHEN users = 0 THEN 'time_only'
@@ -51,9 +50,21 @@ def join_audit(sessions: Sessions) -> DataFrame:
                 WHEN times = 1 AND users = 1 THEN 'one_to_one'
                 ELSE 'fan_out' END"""
     )
-    return per_session.groupBy(status.alias("status")).agg(
+    return _per_session(sessions).groupBy(status.alias("status")).agg(
         F.count("sessionid").alias("sessions"),
         F.sum("times").alias("time_rows"),
         F.sum("users").alias("user_rows"),
         F.expr("sum(IF(sessionid IS NULL, 0, times * users)) AS joined_rows"),
     )
+
+
+def _per_session(sessions: Sessions) -> DataFrame:
+    """Each session id with its numbers of time rows and owner rows, and its earliest time."""
+    sides = sessions.times.selectExpr("sessionid", "ts", "true AS is_time").unionByName(
+        sessions.owners.selectExpr("sessionid", "NULL AS ts", "false AS is_time")
+    )
+    return sides.groupBy("sessionid").agg(
+        F.expr("count_if(is_time) AS times"),
+        F.expr("count_if(NOT is_time) AS users"),
+        F.min("ts").alias("ts"),
+    )

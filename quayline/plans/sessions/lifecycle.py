@@ -74,15 +74,19 @@ def first_and_last_channel(sessions: Sessions) -> DataFrame:
         .groupBy("sessionid")
         .agg(F.min("ts").alias("started"), F.max("ts").alias("ended"))
     )
-    # One row per user and channel, whose sessionid is null, and one per user and session.
-    distinct = (
+    span = [F.min("started").alias("started"), F.max("ended").alias("ended")]
+    # One shuffle makes both the channels and the sessions distinct. The sessions have no channel
+    # after it, so they are counted in each user's null-channel row.
+    per_channel = (
         lookup(active.owners.where("sessionid IS NOT NULL"), spans, ["sessionid"])
         .groupingSets(
             [["userid", "channel"], ["userid", "sessionid"]], "userid", "channel", "sessionid"
         )
-        .agg(F.min("started").alias("started"), F.max("ended").alias("ended"))
+        .agg(*span)
+        .groupBy("userid", "channel")
+        .agg(*span, F.count("sessionid").alias("sessions"))
     )
-    users = distinct.groupBy("userid").agg(
+    users = per_channel.groupBy("userid").agg(
         F.min("started").alias("first_ts"),
         F.max("ended").alias("last_ts"),
         F.expr("min(struct(started, channel)) FILTER (WHERE channel IS NOT NULL) AS earliest"),
@@ -90,7 +94,7 @@ def first_and_last_channel(sessions: Sessions) -> DataFrame:
             """min(struct(TIMESTAMP_NTZ '1970-01-01' - ended, channel, ended))
                FILTER (WHERE channel IS NOT NULL) AS latest"""
         ),
-        F.count("sessionid").alias("session_count"),
+        F.sum("sessions").alias("session_count"),
         F.count("channel").alias("channel_count"),
     )
     return users.selectExpr(

@@ -8,6 +8,7 @@ time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -84,6 +85,11 @@ class Table:
         listing = self._listing()
         return bool(listing.partition_by) and None not in listing.folders.values()
 
+    def partition_follows_from(self, columns: Sequence[str]) -> bool:
+        """Whether the partitioning uses no other columns, so rows equal in these lie together."""
+        words = set(re.findall(r"\w+", self.partition_by.lower()))
+        return all(name in columns for name in self.schema.names if name.lower() in words)
+
     def is_unique_by(self, keys: Sequence[str]) -> bool:
         """Whether the table is known to hold at most one row per key."""
         listing = self._listing()

@@ -7,7 +7,7 @@ from pyspark.sql.types import IntegerType, LongType
 
 from quayline.operators.conform import column_with_default
 from quayline.operators.latest import latest_per_key
-from quayline.operators.loads import replace_groups, upsert
+from quayline.operators.loads import upsert
 from quayline.operators.ordered import range_sliced, with_previous
 from quayline.operators.reuse import cached
 from quayline.plans.forecasts.loads import forecast_schema
@@ -25,7 +25,7 @@ from quayline.streaming.batches import Batch, Progress, for_each_batch
 
 ORIGIN_COLUMNS = ("response_id", "pos")
 # Responses speak of the coming days only, so a batch leaves the partitions of the past alone.
-_BY_MONTH = "trunc(date, 'month')"
+_BY_WEEK = "trunc(date, 'week')"
 
 
 def traced_forecast_table(spark: SparkSession, path: str) -> Table:
@@ -36,7 +36,7 @@ def traced_forecast_table(spark: SparkSession, path: str) -> Table:
     schema = forecast_schema()
     for name, data_type in zip(ORIGIN_COLUMNS, (LongType(), IntegerType())):
         schema.add(column_with_default(name, data_type, "NULL"))
-    return Table(spark, path, schema, _BY_MONTH)
+    return Table(spark, path, schema, _BY_WEEK)
 
 
 def reject_table(spark: SparkSession, path: str) -> Table:
@@ -83,19 +83,18 @@ def alert_on_changes(
         alerts.spark,
         f"{state_folder}/last-temperatures",
         "location_id BIGINT, date DATE, temp DOUBLE",
-        _BY_MONTH,
+        _BY_WEEK,
     )
 
     def apply(batch: Batch) -> None:
         with cached(batch.rows) as arrived:
-            keys = arrived.select(*FORECAST_KEY).distinct()
+            weeks = last_seen.partitions_of(arrived)
             # A remembered temperature has no fetch time, so it sorts before the batch's versions.
-            remembered = last_seen.read().join(keys, list(FORECAST_KEY), "left_semi")
-            timeline = remembered.unionByName(arrived, allowMissingColumns=True)
+            timeline = last_seen.read(weeks).unionByName(arrived, allowMissingColumns=True)
             sliced = range_sliced(timeline, FORECAST_KEY, VERSION_ORDER)
             steps = with_previous(sliced, FORECAST_KEY, VERSION_ORDER, "temp", "previous_temp")
             batch.append_once(alerts, steps.where(F.expr("abs(temp - previous_temp)") >= degrees))
-            replace_groups(last_seen, latest_per_key(arrived, FORECAST_KEY, VERSION_ORDER), keys)
+            last_seen.replace(latest_per_key(timeline, FORECAST_KEY, VERSION_ORDER), partitions=weeks)
 
     temperatures = versions(responses).select(*FORECAST_KEY, *VERSION_ORDER, "temp")
     return for_each_batch(temperatures, apply, progress)

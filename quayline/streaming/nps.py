@@ -31,7 +31,8 @@ def upsert_changes(changes: DataFrame, target: Table, progress: Progress) -> Str
     """
 
     def apply(batch: Batch) -> None:
-        upsert(target, batch.rows, ANSWER_KEY, ANSWER_VERSION)
+        # The shuffle sheds the aggregate's sort order, on which Spark 4.1 fails to reuse a cache.
+        upsert(target, batch.rows.repartition(*ANSWER_KEY), ANSWER_KEY, ANSWER_VERSION)
 
     return for_each_batch(latest_per_key(changes, ANSWER_KEY, _CHANGE_ORDER), apply, progress)
 

@@ -3,13 +3,15 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quayline.sources.datasets import SCHEMAS, dataset_path
 
@@ -20,6 +22,16 @@ def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Values that are missing at the end of a row are null."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
 def bag(rows) -> Counter:
     """The rows of a DataFrame or a list, without order but with repeats."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
