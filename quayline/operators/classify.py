@@ -21,4 +21,6 @@ def with_probability(
         if positive in (0, total):
             return rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
         model = LogisticRegression(regParam=regularization, tol=1e-4).fit(training)
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    # Further digits would only reflect the order in which the fit added up its partial sums.
+    chance = F.round(vector_to_array("probability")[1], 6)
+    return model.transform(rows).select(*rows.columns, chance.alias(name))

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys beyond these hold under 1% of the rows each, and are left to adaptive execution.
-_MOST_HOT_KEYS = 100
+from quayline.operators.hot_keys import hot_keys, shuffle_tasks
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,15 +23,12 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
 def salted_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """An inner join for ``rows`` that can't be aggregated first, with their hot keys split up.
 
-    One scan of the key column finds the keys with more rows than an average task gets. Their rows
-    are dealt out over all tasks, and their matches in ``other`` are copied to each.
+    The rows of a hot key are dealt out over all tasks, and its matches in ``other`` are copied to each.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total, commonest = rows.selectExpr("count(*)", f"approx_top_k(`{key}`, {_MOST_HOT_KEYS})").first()
-    hot_keys = [value for value, count in commonest if value is not None and count * tasks > total]
-    if not hot_keys:
+    hot = hot_keys(rows, key)
+    if not hot:
         return rows.join(other, key)
-    splits = F.when(F.col(key).isin(hot_keys), 4 * tasks).otherwise(1)
+    splits = F.when(F.col(key).isin(hot), 4 * shuffle_tasks(rows)).otherwise(1)
     # The partition id sets identical rows apart and, unlike a random number, survives a retry.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), splits)
     copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.operators.checks import has_rows, unique
+from quayline.operators.conform import conform
 from quayline.operators.joins import lookup
 from quayline.operators.latest import latest_per_key
 from quayline.operators.reuse import cached
@@ -24,7 +25,8 @@ def full_refresh(
 
 def replace_where(target: Table, rows: DataFrame, condition: Column) -> None:
     """Replace the stored rows that meet ``condition`` by ``rows``, which should meet it too."""
-    incoming = rows.select(target.schema.names)
+    target = target.pinned()
+    incoming = conform(rows, target.schema)
     touched = None
     if target.is_partitioned():
         touched = target.partitions_of(target.read().where(condition).union(incoming))
@@ -37,8 +39,9 @@ def replace_groups(target: Table, rows: DataFrame, groups: DataFrame) -> None:
 
     ``groups`` has one row per group to replace, and only the columns that identify a group.
     """
-    incoming = rows.select(target.schema.names)
-    touched = _touched_partitions(target, incoming, groups) if target.is_partitioned() else None
+    target = target.pinned()
+    incoming = conform(rows, target.schema)
+    touched = _touched_partitions(target, incoming, groups)
     kept = lookup(target.read(touched), groups, groups.columns, "left_anti")
     target.replace(kept.union(incoming), partitions=touched)
 
@@ -54,19 +57,23 @@ def upsert(
 ) -> None:
     """Leave one row per stored or incoming key, chosen as in ``newest_versions``.
 
-    A target that may hold a key twice, as after an append, is cleaned as a whole. From then on
-    only the partitions that hold or receive one of the batch's keys are rewritten.
+    Only the stored rows of contested keys are compared, and only the partitions that hold or
+    receive such a key are rewritten.
     """
-
-    def rewrite(partitions: list[str] | None) -> None:
-        merged = newest_versions(target.read(partitions), batch, keys, version, batch_order)
-        target.replace(merged, partitions=partitions, unique_by=keys, notes=notes)
-
-    if not (target.is_partitioned() and target.is_unique_by(keys)):
-        rewrite(None)
+    target = target.pinned()
+    if not (target.is_partitioned() or target.is_unique_by(keys)):
+        # Any row may have a rival and all must be rewritten, so a single pass is cheapest.
+        merged = newest_versions(target.read(), batch, keys, version, batch_order)
+        target.replace(merged, unique_by=keys, notes=notes)
         return
-    with cached(batch):
-        rewrite(_touched_partitions(target, batch, batch.select(*keys).distinct()))
+    with cached(batch), cached(_contested_keys(target, batch, keys)) as contested:
+        touched = _touched_partitions(target, batch, contested)
+        stored = target.read(touched)
+        rivals = lookup(stored, contested, keys, "left_semi")
+        merged = lookup(stored, contested, keys, "left_anti").union(
+            newest_versions(rivals, batch, keys, version, batch_order)
+        )
+        target.replace(merged, partitions=touched, unique_by=keys, notes=notes)
 
 
 def newest_versions(
@@ -108,11 +115,21 @@ def clone(source: Table, copy: Table) -> None:
     copy.recreate(source.read(), source.schema, source.partition_by)
 
 
-def _touched_partitions(target: Table, incoming: DataFrame, keys: DataFrame) -> list[str]:
-    """The partitions that hold one of ``keys`` or are to receive a row.
+def _contested_keys(target: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The batch's keys, and those that the target holds twice, as it may after an append."""
+    contested = batch.select(*keys)
+    if not target.is_unique_by(keys):
+        contested = contested.union(target.read().groupBy(*keys).count().where("count > 1").select(*keys))
+    return contested.distinct()
+
+
+def _touched_partitions(target: Table, incoming: DataFrame, keys: DataFrame) -> list[str] | None:
+    """The partitions that hold one of ``keys`` or are to receive a row; None for the whole table.
 
     Only if a key can move between partitions do the target's key columns have to be searched.
     """
+    if not target.is_partitioned():
+        return None
     if target.partition_follows_from(keys.columns):
         return target.partitions_of(keys)
     matched = lookup(target.read(), keys, keys.columns, "left_semi")

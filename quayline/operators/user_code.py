@@ -58,7 +58,8 @@ def expand_documents(
         return converted([rows_or_none(document) for document in batch.to_pylist()])
 
     expanded = documents.withColumn("_rows", apply(column)).drop(column)
-    return expanded.selectExpr("*", "inline_outer(_rows)", "_rows IS NULL AS failed").drop("_rows")
+    flat = expanded.selectExpr("*", "inline(coalesce(_rows, array(NULL)))", "_rows IS NULL AS failed")
+    return flat.drop("_rows")
 
 
 def snapshot_query(query: str, parameters: Mapping[str, Any], snapshot: Table) -> DataFrame:

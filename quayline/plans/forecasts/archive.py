@@ -1,11 +1,13 @@
-"""Saved responses as files: a JSON archive on the way in, text lines on the way out."""
+"""Saved responses as files: a JSON archive, and comma-joined text lines for hand-over."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType
 
+from quayline.functions import csv_text
 from quayline.functions.numbers import plain_decimal
 from quayline.operators.reuse import cached
-from quayline.plans.forecasts.responses import decode, forecast_days, unusable, usable
+from quayline.plans.forecasts.responses import TEMPERATURES, decode, forecast_days, unusable, usable
 from quayline.sources.datasets import SCHEMAS
 from quayline.sources.tables import Table
 
@@ -26,18 +28,14 @@ def ingest_archive(folder: str, target: Table, quarantine: Table) -> DataFrame:
     with cached(decode(responses).withColumn("body", rejected_body)) as decoded:
         quarantine.recreate(unusable(decoded))
         days = forecast_days(usable(decoded), skip_first=False)
-        target.recreate(
-            days.select(
-                "response_id", "pos", "location_id", "fetched_at", "date", "temp", "min_temp", "max_temp"
-            )
-        )
+        target.recreate(days.select("response_id", "pos", "location_id", "fetched_at", "date", *TEMPERATURES))
     return target.read()
 
 
 def text_lines(responses: DataFrame) -> DataFrame:
     """Every usable entry as a line such as ``2021/12/02,4,-0.5,6.25``, which loses no digit."""
     days = forecast_days(usable(decode(responses)), skip_first=False)
-    numbers = [plain_decimal(name) for name in ("temp", "min_temp", "max_temp")]
+    numbers = [plain_decimal(name) for name in TEMPERATURES]
     line = F.concat_ws(",", F.date_format("date", LINE_DATE_FORMAT), *numbers)
     return days.select("response_id", "pos", line.alias("line"))
 
@@ -45,3 +43,22 @@ def text_lines(responses: DataFrame) -> DataFrame:
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write lines as headerless text files to a folder that does not exist yet."""
     lines.select("line").write.text(folder)
+
+
+def load_lines(folder: str, target: Table, quarantine: Table) -> DataFrame:
+    """Convert a folder of such lines back to typed rows.
+
+    Empty lines are skipped. Lines that aren't a date and three numbers go to the quarantine.
+    """
+    fields = F.split("line", ",")
+    day = csv_text.typed(F.translate(F.get(fields, 0), "/", "-"), DateType())
+    numbers = {
+        name: csv_text.typed(F.get(fields, place), DoubleType()) for place, name in enumerate(TEMPERATURES, 1)
+    }
+    lines = target.spark.read.text(folder).toDF("line").where("line <> ''")
+    converted = lines.withColumns({"date": F.when(F.size(fields) == 4, day), **numbers})
+    with cached(converted) as rows:
+        is_faulty = " OR ".join(f"{name} IS NULL" for name in ("date", *TEMPERATURES))
+        quarantine.recreate(rows.where(is_faulty).select("line").hint("rebalance"))
+        target.recreate(rows.drop("line").dropna())
+    return target.read()

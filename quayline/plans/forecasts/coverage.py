@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.dates import local_day, month_label, time_slice
 from quayline.operators.latest import latest_per_key
-from quayline.plans.forecasts.responses import FORECAST_KEY, decode, versions
+from quayline.plans.forecasts.responses import FORECAST_KEY, decode, usable, versions
 
 _SLICE_MINUTES = 10
 
@@ -58,6 +58,42 @@ def fetch_gaps(responses: DataFrame, longer_than: timedelta = timedelta(hours=24
     )
 
 
+def fetch_health(responses: DataFrame) -> DataFrame:
+    """Per day: the calls, those that failed, and the locations left without a usable answer.
+
+    A silent failure is an unusable body with status 200, which monitoring of statuses would miss.
+    """
+    locations = (
+        decode(responses)
+        .groupBy(F.to_date("fetched_at").alias("fetch_day"), "location_id")
+        .agg(
+            F.count("*").alias("made"),
+            F.expr("count_if(verdict <> 'ok') AS failed"),
+            F.expr("count_if(verdict <> 'ok' AND http_status = 200) AS silent"),
+        )
+    )
+    return locations.groupBy("fetch_day").agg(
+        F.sum("made").alias("calls"),
+        F.sum("failed").alias("failures"),
+        F.sum("silent").alias("silent_failures"),
+        F.count("*").alias("locations"),
+        F.expr("count_if(failed = made) AS unserved_locations"),
+    )
+
+
+def implausible_responses(responses: DataFrame) -> DataFrame:
+    """Responses that load although they repeat a day, go back in time or put min above max."""
+    counts = usable(decode(responses)).selectExpr(
+        "response_id",
+        "location_id",
+        "entries",
+        "entries - size(array_distinct(transform(daily, e -> floor(e.dt / 86400)))) AS repeated_days",
+        "size(filter(daily, (e, pos) -> e.dt < get(daily, pos - 1).dt)) AS backward_steps",
+        "size(filter(daily, e -> e.temp.min > e.temp.max)) AS inverted_ranges",
+    )
+    return counts.where("repeated_days + backward_steps + inverted_ranges > 0")
+
+
 def missing_dates(stored: DataFrame) -> DataFrame:
     """The runs of dates that a location's history skips."""
     # Without repeats, a location has at most one row per calendar day.

@@ -16,6 +16,7 @@ from quayline.operators.conform import column_with_default
 from quayline.operators.loads import clone, newest_versions, replace_groups
 from quayline.operators.reuse import cached
 from quayline.plans.forecasts.responses import (
+    FORECAST_COLUMNS,
     FORECAST_KEY,
     decode,
     forecast_days,
@@ -27,8 +28,6 @@ from quayline.plans.forecasts.service import call_service
 from quayline.sources.fetch import FetchPolicy
 from quayline.sources.tables import Table
 
-FORECAST_COLUMNS = ("location_id", "date", "temp", "min_temp", "max_temp")
-
 
 def forecast_schema(load_time: datetime | None = None) -> StructType:
     """The stored forecast's columns. ``created_at`` defaults to ``load_time``, or to the clock."""
@@ -111,6 +110,7 @@ def _decoded(responses: DataFrame, rejects: Table) -> Iterator[DataFrame]:
 def _merge_and_restamp(
     target: Table, days: DataFrame, batch_order: list[str], load_time: datetime
 ) -> None:
+    target = target.pinned()
     merged = newest_versions(target.read(), days, FORECAST_KEY, ["created_at"], batch_order)
     target.replace(
         merged.withColumn("created_at", timestamp_literal(load_time)),

@@ -110,6 +110,16 @@ def forecast_fetch_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return coverage.fetch_gaps(_responses(spark, sf_dir))
 
 
+def forecast_fetch_health(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How reliable the forecast service was on each day."""
+    return coverage.fetch_health(_responses(spark, sf_dir))
+
+
+def forecast_implausible_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Responses that pass validation but whose content can't be right."""
+    return coverage.implausible_responses(_responses(spark, sf_dir))
+
+
 def forecast_missing_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Holes in each location's stored history."""
     return coverage.missing_dates(_history(spark, sf_dir))

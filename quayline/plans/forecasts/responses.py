@@ -1,4 +1,4 @@
-"""Decode the forecast service's JSON responses and judge whether they can be loaded."""
+"""Decode the forecast service's JSON responses and decide whether they can be loaded."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +9,13 @@ from quayline.operators.reuse import once
 
 ENTRY_SCHEMA = "STRUCT<dt: BIGINT, temp: STRUCT<day: DOUBLE, min: DOUBLE, max: DOUBLE>>"
 FORECAST_KEY = ("location_id", "date")
+TEMPERATURES = ("temp", "min_temp", "max_temp")
+FORECAST_COLUMNS = (*FORECAST_KEY, *TEMPERATURES)
 RESPONSE_ORDER = ("fetched_at", "response_id")
 VERSION_ORDER = (*RESPONSE_ORDER, "pos")
 
 # Spark's JSON reader accepts single quotes and NaN unless it is told not to.
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-# The reader also ignores whatever follows the first value. To prove that nothing does, the body is
-# read as the first of two array elements, the second being a marker that no body can imitate.
-_FRAMED = """concat('[', body, ',{"end_mark":', xxhash64(body), '}]')"""
 # A value of the wrong type decodes as null. The bounds of dt are the years 1 and 9999.
 _IS_FAULTY = """e -> e.dt IS NULL OR e.dt NOT BETWEEN -62135596800 AND 253402300799
     OR e.temp.day IS NULL OR e.temp.min IS NULL OR e.temp.max IS NULL"""
@@ -29,8 +28,8 @@ def decode(responses: DataFrame) -> DataFrame:
     'bad_entry', else 'ok'. A sound body is parsed once. Only the others are read again, first for
     syntax and then entry by entry, to say what is wrong with them.
     """
-    whole = f"from_json({_FRAMED}, 'ARRAY<STRUCT<daily: ARRAY<{ENTRY_SCHEMA}>, end_mark: BIGINT>>', {_STRICT})"
-    syntax_only = f"from_json({_FRAMED}, 'ARRAY<STRUCT<end_mark: BIGINT>>', {_STRICT})"
+    whole = _parse_framed(f"daily: ARRAY<{ENTRY_SCHEMA}>")
+    syntax_only = _parse_framed()
     # With escaped quotes blanked out, a string that holds JSON can't pass for an entry.
     unescaped = r"""regexp_replace(body, r'\\["\\]', '_')"""
     entry_by_entry = f"""transform(
@@ -38,9 +37,9 @@ def decode(responses: DataFrame) -> DataFrame:
         entry -> from_json(entry, '{ENTRY_SCHEMA}', {_STRICT}))"""
     document = f"""CASE
         WHEN {_is_one_object("_whole")} AND NOT exists(get(_whole, 0).daily, {_IS_FAULTY})
-            THEN named_struct('daily', get(_whole, 0).daily)
+            THEN named_struct('is_sound', true, 'daily', get(_whole, 0).daily)
         WHEN exists(array({syntax_only}), parsed -> {_is_one_object("parsed")})
-            THEN named_struct('daily', {entry_by_entry}) END"""
+            THEN named_struct('is_sound', false, 'daily', {entry_by_entry}) END"""
     return (
         responses.withColumn("_whole", once(F.expr(whole)))
         .withColumn("_document", once(F.expr(document)))
@@ -48,7 +47,7 @@ def decode(responses: DataFrame) -> DataFrame:
             *responses.columns,
             "_document.daily AS daily",
             "array_size(daily) AS entries",
-            f"array_size(filter(daily, {_IS_FAULTY})) AS bad_entries",
+            f"IF(_document.is_sound, 0, array_size(filter(daily, {_IS_FAULTY}))) AS bad_entries",
             """CASE WHEN body IS NULL OR body = '' THEN 'no_body'
                     WHEN _document IS NULL THEN 'bad_json'
                     WHEN daily IS NULL THEN 'no_daily'
@@ -59,6 +58,17 @@ def decode(responses: DataFrame) -> DataFrame:
     )
 
 
+def _parse_framed(*fields: str) -> str:
+    """Read ``fields`` of the body as the first of two array elements.
+
+    Spark ignores whatever follows a body's first value. The second element is a marker that no body
+    can imitate, so finding it in its place proves that nothing did follow.
+    """
+    framed = """concat('[', body, ',{"end_mark":', xxhash64(body), '}]')"""
+    schema = ", ".join([*fields, "end_mark: BIGINT"])
+    return f"from_json({framed}, 'ARRAY<STRUCT<{schema}>>', {_STRICT})"
+
+
 def _is_one_object(framed: str) -> str:
     return f"get({framed}, 0) IS NOT NULL AND get({framed}, 1).end_mark = xxhash64(body)"
 
@@ -68,8 +78,8 @@ def usable(decoded: DataFrame) -> DataFrame:
 
 
 def unusable(decoded: DataFrame) -> DataFrame:
-    """The responses that can't be loaded, with the reason, for a report or a quarantine."""
-    return decoded.where("verdict <> 'ok'").drop("daily")
+    """The responses that can't be loaded, with the reason, gathered so as to make few files."""
+    return decoded.where("verdict <> 'ok'").drop("daily").hint("rebalance")
 
 
 def newest_usable(decoded: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """How the forecast for a location and date changed from one response to the next.
 
 One location may account for much of the traffic. Reports that need a key's versions in order
-therefore work on slices of them, and the others on aggregates.
+work on slices for such a location, and the others work on aggregates. Versions that are read twice
+are stored first, so that no body is parsed twice.
 """
 
 from datetime import datetime
@@ -10,12 +11,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.functions.dates import timestamp_literal
+from quayline.operators.hot_keys import hot_keys, route_by_heat
 from quayline.operators.joins import lookup
 from quayline.operators.latest import latest_per_key
 from quayline.operators.ordered import range_sliced, with_position
 from quayline.operators.reuse import materialize
-from quayline.plans.forecasts.loads import FORECAST_COLUMNS
-from quayline.plans.forecasts.responses import FORECAST_KEY, VERSION_ORDER, versions
+from quayline.plans.forecasts.responses import (
+    FORECAST_COLUMNS,
+    FORECAST_KEY,
+    TEMPERATURES,
+    VERSION_ORDER,
+    versions,
+)
 
 
 def as_of(responses: DataFrame, moment: datetime) -> DataFrame:
@@ -30,21 +37,31 @@ def rank_versions(responses: DataFrame, stored: DataFrame) -> DataFrame:
     incoming = versions(responses).selectExpr(
         *FORECAST_COLUMNS, "fetched_at AS created_at", "response_id", "pos"
     )
-    pooled = materialize(incoming, "versions").unionByName(stored, allowMissingColumns=True)
-    temperatures = ("temp", "min_temp", "max_temp")
-    newest_first = [
-        F.desc_nulls_last(name) for name in ("created_at", "response_id", "pos", *temperatures)
-    ]
-    ranked = with_position(pooled, FORECAST_KEY, newest_first, "seq")
-    return ranked.select(*FORECAST_KEY, "seq", *temperatures, "created_at", "response_id")
+    pooled = incoming.unionByName(stored, allowMissingColumns=True)
+    newest_first = [F.desc_nulls_last(name) for name in ("created_at", "response_id", "pos", *TEMPERATURES)]
+    seq = F.row_number().over(Window.partitionBy(*FORECAST_KEY).orderBy(*newest_first)).cast("bigint")
+    ranked = route_by_heat(
+        pooled,
+        "location_id",
+        hot_keys(responses, "location_id") + hot_keys(stored, "location_id"),
+        whole=lambda rows: rows.withColumn("seq", seq),
+        sliced=lambda rows: with_position(materialize(rows, "versions"), FORECAST_KEY, newest_first, "seq"),
+    )
+    return ranked.select(*FORECAST_KEY, "seq", *TEMPERATURES, "created_at", "response_id")
 
 
 def revision_summary(responses: DataFrame) -> DataFrame:
     """Per key: its versions, how many changed the day temperature, and the largest change."""
+    sliced = route_by_heat(
+        _temperatures(responses),
+        "location_id",
+        hot_keys(responses, "location_id"),
+        whole=lambda rows: rows.withColumn("slice", F.lit(0)),
+        sliced=lambda rows: range_sliced(materialize(rows, "versions"), FORECAST_KEY, VERSION_ORDER),
+    )
     in_slice = Window.partitionBy(*FORECAST_KEY, "slice").orderBy(*VERSION_ORDER)
     slices = (
-        range_sliced(_temperatures(responses), FORECAST_KEY, VERSION_ORDER)
-        .withColumns({"before": F.lag("temp").over(in_slice), "after": F.lead("temp").over(in_slice)})
+        sliced.withColumns({"before": F.lag("temp").over(in_slice), "after": F.lead("temp").over(in_slice)})
         .groupBy(*FORECAST_KEY, "slice")
         .agg(
             F.count("*").alias("versions"),
@@ -96,13 +113,12 @@ def correction_fit(responses: DataFrame) -> DataFrame:
 
 
 def _temperatures(responses: DataFrame) -> DataFrame:
-    """The versions' day temperatures, stored so that a second pass does not parse the JSON again."""
-    return materialize(versions(responses).select(*FORECAST_KEY, *VERSION_ORDER, "temp"), "versions")
+    return versions(responses).select(*FORECAST_KEY, *VERSION_ORDER, "temp")
 
 
 def _against_final(responses: DataFrame) -> DataFrame:
     """(lead_days, temp, final_temp) for every version but the last of its key."""
-    temperatures = _temperatures(responses)
+    temperatures = materialize(_temperatures(responses), "versions")
     finals = latest_per_key(temperatures, FORECAST_KEY, VERSION_ORDER).selectExpr(
         *FORECAST_KEY, "struct(response_id, pos) AS final_version", "temp AS final_temp"
     )

@@ -160,6 +160,25 @@ SELECT *, (SELECT count(*) FROM calls
 FROM gaps
 """
 
+FORECAST_FETCH_HEALTH_SQL = f"""
+SELECT CAST(fetched_at AS DATE) AS fetch_day, count(*) AS calls,
+       count(*) FILTER (verdict <> 'ok') AS failures,
+       count(*) FILTER (verdict <> 'ok' AND http_status = 200) AS silent_failures,
+       count(DISTINCT location_id) AS locations,
+       locations - count(DISTINCT location_id) FILTER (verdict = 'ok') AS unserved_locations
+FROM ({DECODED_RESPONSES_SQL}) GROUP BY fetch_day
+"""
+
+FORECAST_IMPLAUSIBLE_RESPONSES_SQL = f"""
+SELECT response_id, location_id, CAST(count(*) AS INT) AS entries,
+       CAST(count(*) - count(DISTINCT date) AS INT) AS repeated_days,
+       CAST(count(*) FILTER (instant < instant_before) AS INT) AS backward_steps,
+       CAST(count(*) FILTER (min_temp > max_temp) AS INT) AS inverted_ranges
+FROM (SELECT *, lag(instant) OVER (PARTITION BY response_id ORDER BY pos) AS instant_before
+      FROM ({ENTRIES_SQL}))
+GROUP BY response_id, location_id HAVING repeated_days + backward_steps + inverted_ranges > 0
+"""
+
 FORECAST_MISSING_DATES_SQL = """
 SELECT location_id, date + 1 AS first_missing,
        lead(date) OVER (PARTITION BY location_id ORDER BY date) - 1 AS last_missing,

@@ -38,7 +38,7 @@ def name_rows(files: DataFrame, *kept: str) -> DataFrame:
 def validate(files: DataFrame) -> DataFrame:
     """Add counts of each file's lines and faults, its first bad line, and whether it is ``accepted``.
 
-    A file must hold a line break and no faulty line. Each is judged within its own row, so nothing
+    A file must hold a line break and no faulty line. Each is checked within its own row, so nothing
     is shuffled.
     """
     widths = [column.dataType.length for column in FILE_SCHEMA]

@@ -7,7 +7,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 from quayline.operators.joins import lookup
 from quayline.operators.loads import replace_groups
 from quayline.operators.reuse import cached
-from quayline.plans.names.files import FILE_SCHEMA, data_lines, name_rows, newest_accepted, validate
+from quayline.plans.names.files import (
+    DOWNLOAD_ORDER,
+    FILE_SCHEMA,
+    data_lines,
+    name_rows,
+    newest_accepted,
+    validate,
+)
 from quayline.sources.fetch import FetchPolicy, fetch_text
 from quayline.sources.tables import Table
 
@@ -72,7 +79,31 @@ def refresh_preview(downloads: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def feed_freshness(downloads: DataFrame, stored: DataFrame) -> DataFrame:
+    """Say of every feed whether its newest download is 'current', or why its list is going stale.
+
+    A refresh silently keeps the old rows of a feed that is 'failing' (its newest file is bad),
+    'never_valid' or 'silent' (stored, but without downloads).
+    """
+    files = validate(downloads.select("feed_id", *DOWNLOAD_ORDER, "body")).groupBy("feed_id").agg(
+        F.count("*").alias("downloads"),
+        F.expr("count_if(NOT accepted) AS rejected"),
+        F.expr("max(fetched_at) FILTER (WHERE accepted) AS last_accepted_at"),
+        F.max_by("accepted", F.struct(*DOWNLOAD_ORDER)).alias("is_current"),
+    )
+    lists = stored.groupBy("feed_id").agg(F.count("*").alias("stored_rows"))
+    return files.join(lists, "feed_id", "full").fillna(0).selectExpr(
+        "feed_id",
+        """CASE WHEN downloads = 0 THEN 'silent' WHEN is_current THEN 'current'
+                WHEN rejected = downloads THEN 'never_valid' ELSE 'failing' END AS status""",
+        "downloads",
+        "rejected",
+        "last_accepted_at",
+        "stored_rows",
+    )
+
+
 def _replace_feeds(validated: DataFrame, chosen: DataFrame, target: Table, rejects: Table) -> DataFrame:
-    rejects.recreate(validated.where("NOT accepted").drop("body", "url", "accepted"))
+    rejects.recreate(validated.where("NOT accepted").drop("body", "url", "accepted").hint("rebalance"))
     replace_groups(target, name_rows(chosen, "feed_id"), chosen.select("feed_id"))
     return target.read()

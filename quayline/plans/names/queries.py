@@ -34,6 +34,11 @@ def name_file_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return files.validate(_downloads(spark, sf_dir).select("file_id", "body")).drop("body")
 
 
+def name_feed_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which feeds deliver valid files, and which only live on their stored rows."""
+    return loads.feed_freshness(_downloads(spark, sf_dir), _lists(spark, sf_dir))
+
+
 def name_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the downloads in a folder and load its well-formed lines, quarantining the others."""
     landing = LandingFolder(spark, new_work_folder(spark, "name-files"), ".csv")

@@ -43,6 +43,19 @@ FROM (SELECT *, true AS is_stored FROM name_gender
 GROUP BY ALL HAVING stored_rows <> file_rows
 """
 
+NAME_FEED_FRESHNESS_SQL = f"""
+SELECT feed_id,
+       CASE WHEN count(file_id) = 0 THEN 'silent' WHEN NOT bool_or(accepted) THEN 'never_valid'
+            WHEN first(accepted ORDER BY fetched_at DESC, file_id DESC) THEN 'current'
+            ELSE 'failing' END AS status,
+       count(file_id) AS downloads, count(*) FILTER (NOT accepted) AS rejected,
+       max(fetched_at) FILTER (accepted) AS last_accepted_at,
+       count(*) FILTER (file_id IS NULL) AS stored_rows
+FROM (SELECT * FROM name_files JOIN ({NAME_FILE_VALIDATION_SQL}) USING (file_id)
+      UNION ALL BY NAME SELECT feed_id FROM name_gender)
+GROUP BY feed_id
+"""
+
 NAME_GENDER_PROFILE_SQL = """
 WITH ballots AS (SELECT DISTINCT * FROM name_gender WHERE name <> '' AND gender <> '')
 SELECT name, gender, votes, feed_count, gender_count

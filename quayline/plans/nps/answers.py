@@ -18,8 +18,8 @@ LOWEST_PROMOTER_SCORE = 9
 HIGHEST_DETRACTOR_SCORE = 6
 
 
-def answer_table(spark: SparkSession, path: str, partition_by: str | None = BY_MONTH) -> Table:
-    """Declare a table of answers. Choose ``BY_DAY`` once rewriting a month costs too much."""
+def answer_table(spark: SparkSession, path: str, partition_by: str | None = BY_DAY) -> Table:
+    """Declare a table of answers. ``BY_MONTH`` gives fewer files where a day holds little data."""
     return Table(spark, path, SCHEMAS["nps"], partition_by)
 
 

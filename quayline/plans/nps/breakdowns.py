@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.dates import time_slice
+from quayline.functions.dates import month_label, month_of, time_slice
+from quayline.operators.latest import latest_per_key
 from quayline.plans.nps.answers import TALLIES, created_day, score_by, tally_sums, with_tallies
 from quayline.plans.sessions.activity import Sessions
 
+# The two-sided 95% point of the normal distribution.
+_NORMAL_95 = 1.96
+
 
 def daily_trend(answers: DataFrame, window_days: int = 30) -> DataFrame:
     """The score of each day that has answers, and of all answers in the trailing window."""
@@ -25,6 +29,37 @@ def daily_trend(answers: DataFrame, window_days: int = 30) -> DataFrame:
     )
 
 
+def score_distribution(answers: DataFrame) -> DataFrame:
+    """Each score's answers and share of all answers, and whether it lies on the scale of 0 to 10.
+
+    The score counts values off the scale like any other, so this shows how much they weigh.
+    """
+    all_answers = answers.agg(F.count("*")).scalar()
+    return (
+        answers.groupBy("score")
+        .agg(F.count("*").alias("answers"))
+        .withColumn("percent", 100 * F.col("answers") / all_answers)
+        .withColumn("on_scale", F.expr("coalesce(score BETWEEN 0 AND 10, false)"))
+    )
+
+
+def monthly_by_respondent(answers: DataFrame) -> DataFrame:
+    """Each month's score from every known user's last answer in it, so that nobody counts twice.
+
+    ``margin`` is half the width of the score's 95% confidence interval.
+    """
+    dated = answers.where("userid IS NOT NULL AND created_at IS NOT NULL").select(
+        month_of("created_at").alias("month"), "userid", "created_at", "id", "score"
+    )
+    votes = latest_per_key(dated, ["month", "userid"], ["created_at", "id"])
+    variance = "(promoters + detractors) / answers - pow((promoters - detractors) / answers, 2)"
+    return (
+        score_by(with_tallies(votes), month_label("month").alias("date"))
+        .withColumn("margin", F.expr(f"{_NORMAL_95} * 100 * sqrt(({variance}) / answers)"))
+        .withColumnRenamed("answers", "respondents")
+    )
+
+
 def by_last_channel(answers: DataFrame, sessions: Sessions) -> DataFrame:
     """The score by the channel of the respondent's last activity up to the answer, if any.
 

@@ -1,11 +1,11 @@
 """Extracts of new and edited answers: applying them, and what they say about their delivery."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.operators.latest import latest_per_key
 from quayline.operators.loads import upsert, upsert_outcomes
-from quayline.plans.nps.answers import ANSWER_COLUMNS, ANSWER_KEY, ANSWER_VERSION
+from quayline.plans.nps.answers import ANSWER_KEY, ANSWER_VERSION
 from quayline.sources.tables import Table
 
 
@@ -21,33 +21,12 @@ def apply_changes(changes: DataFrame, target: Table) -> DataFrame:
 
 def keep_latest(target: Table) -> DataFrame:
     """Reduce the target to the newest row per id; return those with the number that each id had."""
-    stored = target.read()
-    target.replace(latest_per_key(stored, ANSWER_KEY, ANSWER_VERSION), unique_by=ANSWER_KEY)
+    pinned = target.pinned()
+    stored = pinned.read()
+    pinned.replace(latest_per_key(stored, ANSWER_KEY, ANSWER_VERSION), unique_by=ANSWER_KEY)
     return target.read().join(stored.groupBy("id").agg(F.count("*").alias("stored_rows")), "id")
 
 
-def build_history(changes: DataFrame, history: Table) -> DataFrame:
-    """Store every delivered state of each answer with the span of extracts in which it held."""
-    values = ANSWER_COLUMNS[1:]
-    state = F.struct(*values)
-    # Once repeats are gone an id has one row per extract at most, however large the extracts are.
-    deliveries = Window.partitionBy("id").orderBy("extracted_at")
-    versions = (
-        changes.distinct()
-        .withColumn("is_unchanged", state.eqNullSafe(F.lag(state).over(deliveries)))
-        .where("NOT is_unchanged")
-        .select(
-            "id",
-            F.row_number().over(deliveries).alias("version_no"),
-            *values,
-            F.col("extracted_at").alias("valid_from"),
-            F.lead("extracted_at").over(deliveries).alias("valid_to"),
-        )
-    )
-    history.recreate(versions)
-    return history.read()
-
-
 def late_arrivals(changes: DataFrame) -> DataFrame:
     """Per extract, the rows that a load of yesterday alone would miss, and how old they get."""
     by_age = changes.groupBy(

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayline.operators.user_code import snapshot_query
 from quayline.plans.nps import breakdowns, changes, drift, replication, staged_files, summary
-from quayline.plans.nps.answers import BY_DAY, HIGHEST_DETRACTOR_SCORE, answer_table
+from quayline.plans.nps.answers import BY_DAY, BY_MONTH, HIGHEST_DETRACTOR_SCORE, answer_table
 from quayline.plans.nps.catch_up import catch_up, log_table
+from quayline.plans.nps.history import build_history
 from quayline.plans.nps.segments import score_by_segment
 from quayline.plans.sessions.activity import Sessions
 from quayline.sources.datasets import dataset_path, read_dataset
@@ -27,7 +28,7 @@ DETRACTORS_SINCE = datetime(2021, 11, 27)
 
 def stored_answers(spark: SparkSession, sf_dir: str) -> Table:
     """A new load target that starts with the warehouse's answers."""
-    table = answer_table(spark, new_work_folder(spark, "answers"))
+    table = answer_table(spark, new_work_folder(spark, "answers"), BY_MONTH)
     return table.adopt(dataset_path(sf_dir, "nps_warehouse"))
 
 
@@ -116,7 +117,7 @@ def nps_latest_per_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nps_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the successive states of every changed answer."""
-    return changes.build_history(_changes(spark, sf_dir), work_table(spark, "answer-history"))
+    return build_history(_changes(spark, sf_dir), work_table(spark, "answer-history"))
 
 
 def nps_late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -150,6 +151,21 @@ def nps_staged_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def nps_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The overall score straight from the source, to hold the warehouse's summary against."""
+    return summary.summarize(_source(spark, sf_dir))
+
+
+def nps_score_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the answers spread over the scores, null and off-scale ones included."""
+    return breakdowns.score_distribution(_source(spark, sf_dir))
+
+
+def nps_monthly_by_respondent(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The monthly score with one vote per user, and its margin of error."""
+    return breakdowns.monthly_by_respondent(_source(spark, sf_dir))
+
+
 def nps_daily_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The score per day and per trailing 30 days."""
     return breakdowns.daily_trend(_source(spark, sf_dir))

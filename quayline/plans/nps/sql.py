@@ -163,6 +163,27 @@ SELECT * EXCLUDE (fault) FROM ({STAGED_RECORDS_SQL})
 QUALIFY count(fault) OVER (PARTITION BY object_id) = 0
 """
 
+NPS_SCORE_SQL = f"""
+SELECT answers, {SUMMARY_COLUMNS_SQL} FROM (SELECT {SCORE_COLUMNS_SQL} FROM nps) WHERE answers > 0
+"""
+
+NPS_SCORE_DISTRIBUTION_SQL = """
+SELECT score, count(*) AS answers, 100 * count(*) / sum(count(*)) OVER () AS "percent",
+       (score BETWEEN 0 AND 10) IS TRUE AS on_scale
+FROM nps GROUP BY score
+"""
+
+NPS_MONTHLY_BY_RESPONDENT_SQL = """
+SELECT date, count(*) AS respondents, count(*) FILTER (vote > 0) AS promoters,
+       count(*) FILTER (vote < 0) AS detractors, avg(vote) AS nps,
+       1.96 * stddev_pop(vote) / sqrt(count(*)) AS margin
+FROM (SELECT strftime(created_at, '%Y-%m') AS date,
+             CASE WHEN score >= 9 THEN 100 WHEN score <= 6 THEN -100 ELSE 0 END AS vote
+      FROM nps WHERE userid IS NOT NULL AND created_at IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY date, userid ORDER BY created_at DESC, id DESC) = 1)
+GROUP BY date
+"""
+
 NPS_DAILY_TREND_SQL = f"""
 SELECT *, CAST(sum(answers) OVER recent AS BIGINT) AS answers_30d,
        100 * sum(promoters - detractors) OVER recent / answers_30d AS nps_30d

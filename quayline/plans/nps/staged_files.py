@@ -17,7 +17,7 @@ def inspect(files: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Read each ``body`` by position into the array ``parsed``, and pass a ``verdict`` on the file.
 
     The verdict is the first that applies of 'bad_quoting', 'bad_shape' (a wrong number of fields)
-    and 'bad_value' (no id, or a value that doesn't fit its column), else 'ok'. A file is judged
+    and 'bad_value' (no id, or a value that doesn't fit its column), else 'ok'. A file is checked
     within its own row, so nothing is shuffled.
     """
     schema = schema or StructType.fromDDL(SCHEMAS["nps"])
@@ -29,7 +29,7 @@ def inspect(files: DataFrame, schema: StructType | None = None) -> DataFrame:
         ]
         return F.struct(fields.alias("fields"), F.struct(*values).alias("row"))
 
-    def judge(record: Column) -> Column:
+    def with_fault(record: Column) -> Column:
         fields, row = record["fields"], record["row"]
         lost_values = [
             F.get(fields, position).isNotNull() & row[name].isNull()
@@ -42,7 +42,7 @@ def inspect(files: DataFrame, schema: StructType | None = None) -> DataFrame:
 
     body = F.col("body")
     split = F.transform(csv_text.records(body), csv_text.fields)
-    parsed = F.when(csv_text.is_well_quoted(body), F.transform(F.transform(split, convert), judge))
+    parsed = F.when(csv_text.is_well_quoted(body), F.transform(F.transform(split, convert), with_fault))
     return files.withColumn("parsed", once(parsed)).selectExpr(
         "*",
         """CASE WHEN parsed IS NULL THEN 'bad_quoting'

@@ -25,10 +25,10 @@ def summarize(answers: DataFrame) -> DataFrame:
     """
     return score_by(with_tallies(answers)).selectExpr(
         "answers",
-        "100 * promoters / answers AS positive",
-        "100 * detractors / answers AS negative",
-        """(200 * (promoters - detractors) + IF(promoters < detractors, -answers, answers))
-           DIV (2 * answers) AS nps""",
+        "float(100 * promoters / answers) AS positive",
+        "float(100 * detractors / answers) AS negative",
+        """int((200 * (promoters - detractors) + IF(promoters < detractors, -answers, answers))
+               DIV (2 * answers)) AS nps""",
     )
 
 

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.dates import month_label, months_apart
+from quayline.functions.dates import month_label, months_apart, time_slice
+from quayline.operators.ordered import with_previous
 from quayline.plans.sessions.activity import Sessions
 
 
@@ -101,6 +102,45 @@ def projection(sessions: Sessions, month: date, history_months: int = 12) -> Dat
     )
 
 
+def monthly_with_spellings_merged(sessions: Sessions) -> DataFrame:
+    """Monthly users per channel regardless of case and outer spaces, with the spellings merged.
+
+    Blank and null channels form one null channel.
+    """
+    return (
+        sessions.active()
+        .by_month("userid", "channel")
+        .selectExpr("month", "userid", "channel AS spelling")
+        .distinct()
+        .groupBy("month", F.expr("nullif(lower(trim(spelling)), '') AS channel"))
+        .agg(F.count_distinct("userid").alias("user_count"), F.count_distinct("spelling").alias("spellings"))
+        .select(month_label("month").alias("date"), "channel", "user_count", "spellings")
+    )
+
+
+def transitions(sessions: Sessions) -> DataFrame:
+    """How often a visit through one channel is followed by the user's next visit through another.
+
+    ``share`` is the part of all moves from that channel. Of several channels at one instant the
+    least is taken.
+    """
+    visits = (
+        sessions.active()
+        .with_known_channel()
+        .by_instant("userid", "channel")
+        .groupBy("userid", "ts")
+        .agg(F.min("channel").alias("to_channel"))
+        .withColumn("slice", time_slice("ts"))
+    )
+    return (
+        with_previous(visits, ["userid"], ["ts"], "to_channel", "from_channel")
+        .where("from_channel IS NOT NULL")
+        .groupBy("from_channel", "to_channel")
+        .agg(F.count("*").alias("moves"), F.count_distinct("userid").alias("user_count"))
+        .withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_channel")))
+    )
+
+
 def _monthly_users(sessions: Sessions) -> DataFrame:
     return (
         sessions.active()

@@ -45,6 +45,7 @@ def daily_sketch_table(spark: SparkSession, path: str) -> Table:
 def add_daily_sketches(sessions: Sessions, sketches: Table) -> None:
     """Merge activity into one stored sketch per day. Late and repeated activity does no harm."""
     arrived = sessions.active().by_day("userid").groupBy("day").agg(_user_sketch())
+    sketches = sketches.pinned()
     pooled = sketches.read().unionByName(arrived)
     sketches.replace(pooled.groupBy("day").agg(F.hll_union_agg("users").alias("users")))
 

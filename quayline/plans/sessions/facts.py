@@ -1,9 +1,11 @@
 """The row-level session join: stored for reporting, previewed and audited."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.dates import day_label, month_label
+from quayline.functions.dates import day_label, month_label, months_apart
 from quayline.operators.joins import salted_join
 from quayline.plans.sessions.activity import Sessions
 from quayline.sources.tables import Table
@@ -58,6 +60,17 @@ def join_audit(sessions: Sessions) -> DataFrame:
     )
 
 
+def long_running(sessions: Sessions, longer_than: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Sessions that were seen for so long that they keep their users active without a real visit."""
+    return (
+        sessions.times.where("sessionid IS NOT NULL")
+        .groupBy("sessionid")
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("ts").alias("time_rows"))
+        .where(F.expr("last_ts - first_ts") > F.lit(longer_than))
+        .withColumn("months_spanned", months_apart("last_ts", "first_ts") + 1)
+    )
+
+
 def _per_session(sessions: Sessions) -> DataFrame:
     """Each session id with its numbers of time rows and owner rows, and its earliest time."""
     sides = sessions.times.selectExpr("sessionid", "ts", "true AS is_time").unionByName(

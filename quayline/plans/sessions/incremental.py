@@ -14,7 +14,7 @@ class MonthlyUserCounts:
     def __init__(self, spark: SparkSession, path: str, by_channel: bool = False):
         self._group_by = ["date", "channel"] if by_channel else ["date"]
         group = ", ".join(f"{name} STRING" for name in self._group_by)
-        self.counts = Table(spark, f"{path}/counts", f"{group}, user_count BIGINT")
+        self.counts = Table(spark, f"{path}/counts", f"{group}, user_count BIGINT", partition_by="date")
         self.users = Table(spark, f"{path}/users", f"{group}, userid BIGINT", partition_by="date")
 
     def add(self, activity: DataFrame) -> DataFrame:

@@ -83,6 +83,16 @@ def channel_active_users_projection(spark: SparkSession, sf_dir: str) -> DataFra
     return channels.projection(Sessions.read(spark, sf_dir), PROJECTED_MONTH)
 
 
+def channel_users_merged_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly users per channel, counting 'Social' and 'social ' as the one channel that they are."""
+    return channels.monthly_with_spellings_merged(Sessions.read(spark, sf_dir))
+
+
+def channel_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which channel brings users back after a visit through each channel."""
+    return channels.transitions(Sessions.read(spark, sf_dir))
+
+
 def user_growth_accounting(spark: SparkSession, sf_dir: str) -> DataFrame:
     """New, retained, returning and lost users per month."""
     return lifecycle.growth_accounting(Sessions.read(spark, sf_dir))
@@ -140,6 +150,11 @@ def session_join_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return facts.join_audit(Sessions.read(spark, sf_dir))
 
 
+def session_long_running(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sessions seen over more than 24 hours, which inflate the active-user counts."""
+    return facts.long_running(Sessions.read(spark, sf_dir))
+
+
 def session_custom_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Label every session time by day and month with plain Python rules."""
     times = read_dataset(spark, sf_dir, "session_timestamp")

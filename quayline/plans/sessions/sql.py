@@ -118,6 +118,21 @@ SELECT channel, CAST(count(*) FILTER (y > 0) AS INT) AS active_months,
 FROM filled GROUP BY channel
 """
 
+CHANNEL_USERS_MERGED_SPELLINGS_SQL = f"""
+SELECT date, nullif(lower(trim(channel, ' ')), '') AS channel,
+       count(DISTINCT userid) AS user_count, count(DISTINCT channel) AS spellings
+FROM ({ACTIVITY_SQL}) GROUP BY 1, 2
+"""
+
+CHANNEL_TRANSITIONS_SQL = f"""
+SELECT from_channel, to_channel, count(*) AS moves, count(DISTINCT userid) AS user_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_channel) AS share
+FROM (SELECT userid, min(channel) AS to_channel,
+             lag(min(channel)) OVER (PARTITION BY userid ORDER BY ts) AS from_channel
+      FROM ({ACTIVITY_SQL}) WHERE channel IS NOT NULL GROUP BY userid, ts)
+WHERE from_channel IS NOT NULL GROUP BY from_channel, to_channel
+"""
+
 USER_GROWTH_ACCOUNTING_SQL = f"""
 WITH user_months AS (
     SELECT *, min(month) OVER (PARTITION BY userid) AS first_month
@@ -192,6 +207,13 @@ SELECT CASE WHEN id IS NULL THEN 'null_key' WHEN n = 0 THEN 'time_only' WHEN m =
 FROM sides GROUP BY ALL
 """
 
+SESSION_LONG_RUNNING_SQL = """
+SELECT sessionid, min(ts) AS first_ts, max(ts) AS last_ts, count(ts) AS time_rows,
+       CAST(date_diff('month', first_ts, last_ts) + 1 AS INT) AS months_spanned
+FROM session_timestamp WHERE sessionid IS NOT NULL
+GROUP BY sessionid HAVING last_ts > first_ts + INTERVAL 24 HOUR
+"""
+
 SESSION_CUSTOM_LABELS_SQL = """
 SELECT sessionid, ts, strftime(ts, '%Y-%m-%d') AS day_label, strftime(ts, '%Y-%m') AS month_label
 FROM session_timestamp

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
-    """Name an unused folder below ``spark.checkpoint.dir``.
+    """Name an unused folder below ``spark.checkpoint.dir``, grouped by application for retention.
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
@@ -18,7 +18,7 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="quayline-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/quayline-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 class Folder:

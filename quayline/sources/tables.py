@@ -7,6 +7,7 @@ changed; ``unused_folders`` tells a retention job what it can clear. A table has
 time.
 """
 
+import copy
 import json
 import re
 import uuid
@@ -59,6 +60,16 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._declared = _Listing(schema and schema.jsonValue(), partition_by)
+        self._pinned: _Listing | None = None
+
+    def pinned(self) -> Self:
+        """The table as it is now, for one load that builds on its rows.
+
+        Reads see no later load, and the load fails if another one was published in the meantime.
+        """
+        table = copy.copy(self)
+        table._pinned = self._listing()
+        return table
 
     @property
     def path(self) -> str:
@@ -116,8 +127,7 @@ class Table:
         return self
 
     def append(self, rows: DataFrame, *, notes: Mapping | None = None) -> None:
-        listing = self._listing()
-        self._load(rows, listing, notes=notes)
+        self._load(rows, self._listing(), notes=notes)
 
     def replace(
         self,
@@ -144,12 +154,17 @@ class Table:
         schema: StructType | None = None,
         partition_by: str | None = None,
         *,
-        checks: Sequence[Check] = (),
         notes: Mapping | None = None,
     ) -> None:
         """Replace the definition along with the rows. The schema defaults to that of ``rows``."""
         listing = _Listing((schema or rows.schema).jsonValue(), partition_by, self._listing().number)
-        self._load(rows, listing, checks, notes=notes)
+        self._load(rows, listing, notes=notes)
+
+    def compact(self) -> None:
+        """Rewrite the same rows as few large files, as is worthwhile after many appends."""
+        listing = self._listing()
+        rows = self.read() if listing.partition_by else self.read().hint("rebalance")
+        self._load(rows, replace(listing, folders={}), unique_by=listing.unique_by)
 
     def unused_folders(self) -> list[str]:
         """Data folders that are no longer part of the table. Ask while no load is running."""
@@ -164,6 +179,8 @@ class Table:
         return loads + partitions
 
     def _listing(self) -> _Listing:
+        if self._pinned:
+            return self._pinned
         name = self._folder.last_name("published/*.json")
         if name is None:
             return self._declared

@@ -21,12 +21,13 @@ from quayline.sources.tables import Table
 
 @dataclass(frozen=True)
 class Progress:
-    """Where a job saves its progress, and how often it looks for input, as in ``"1 hour"``.
+    """A job's own folder, and how often the job looks for input, as in ``"1 hour"``.
 
-    Without an interval the job works off what has arrived and then stops.
+    The folder holds the checkpoint and the state tables, which only make sense together. Without
+    an interval the job works off what has arrived and then stops.
     """
 
-    checkpoint: str
+    folder: str
     interval: str | None = None
 
 
@@ -73,7 +74,7 @@ def for_each_batch(
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(run)
-        .option("checkpointLocation", progress.checkpoint)
+        .option("checkpointLocation", f"{progress.folder}/checkpoint")
         .trigger(**trigger)
         .start()
     )

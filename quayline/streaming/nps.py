@@ -11,7 +11,7 @@ from quayline.plans.nps import staged_files
 from quayline.plans.nps.answers import (
     ANSWER_KEY,
     ANSWER_VERSION,
-    BY_MONTH,
+    BY_DAY,
     TALLIES,
     created_day,
     score_by,
@@ -44,18 +44,18 @@ def daily_score_table(spark: SparkSession, path: str) -> Table:
 
 
 def track_daily_score(
-    changes: DataFrame, summary: Table, state_folder: str, progress: Progress
+    changes: DataFrame, summary: Table, progress: Progress, partition_by: str = BY_DAY
 ) -> StreamingQuery:
     """Keep the score per creation day, counting each answer once, in its current version.
 
     A batch takes the replaced versions off their days and puts the new ones on theirs, so the
-    summary is never recounted from all answers.
+    summary is never recounted from all answers. ``partition_by`` lays out the current versions.
     """
     current = Table(
         summary.spark,
-        f"{state_folder}/current-versions",
+        f"{progress.folder}/current-versions",
         "id BIGINT, created_at TIMESTAMP_NTZ, extracted_at TIMESTAMP_NTZ, score INT",
-        BY_MONTH,
+        partition_by,
     )
 
     def apply(batch: Batch) -> None:
@@ -80,7 +80,7 @@ def file_quarantine_table(spark: SparkSession, path: str) -> Table:
 
 
 def append_staged_files(
-    files: DataFrame, target: Table, quarantine: Table, state_folder: str, progress: Progress
+    files: DataFrame, target: Table, quarantine: Table, progress: Progress
 ) -> StreamingQuery:
     """Append the rows of each good staged file exactly once, and quarantine bad files whole.
 
@@ -88,7 +88,7 @@ def append_staged_files(
     """
     ledger = Table(
         target.spark,
-        f"{state_folder}/handled-files",
+        f"{progress.folder}/handled-files",
         "object_id BIGINT, verdict STRING, records BIGINT, bad_records BIGINT",
     )
 

@@ -19,14 +19,17 @@ def hourly_count_table(spark: SparkSession, path: str) -> Table:
 
 
 def count_hourly_sessions(
-    times: DataFrame, counts: Table, state_folder: str, progress: Progress
+    times: DataFrame, counts: Table, progress: Progress, days_per_partition: int = 1
 ) -> StreamingQuery:
-    """Keep the distinct rows and sessions per hour of event time. Only touched hours are recounted."""
+    """Keep the distinct rows and sessions per hour of event time. Only touched hours are recounted.
+
+    The rows seen so far are kept by day. Wider partitions suit batches that span months.
+    """
     seen = Table(
         counts.spark,
-        f"{state_folder}/stamps",
+        f"{progress.folder}/stamps",
         "hour_start TIMESTAMP_NTZ, sessionid STRING, ts TIMESTAMP_NTZ",
-        partition_by="trunc(to_date(hour_start), 'month')",
+        partition_by=f"unix_date(to_date(hour_start)) DIV {days_per_partition}",
     )
 
     def apply(batch: Batch) -> None:
@@ -44,7 +47,7 @@ def count_hourly_sessions(
 
 
 def count_monthly_users(
-    sessions: Sessions, stored: MonthlyUserCounts, state_folder: str, progress: Progress
+    sessions: Sessions, stored: MonthlyUserCounts, progress: Progress
 ) -> StreamingQuery:
     """Keep monthly users current while both halves of ``sessions`` stream in, in any order.
 
@@ -52,8 +55,8 @@ def count_monthly_users(
     unlike a stream-to-stream join they can split a hot session over several tasks.
     """
     spark = stored.counts.spark
-    all_months = Table(spark, f"{state_folder}/session-months", "sessionid STRING, month DATE")
-    all_owners = Table(spark, f"{state_folder}/session-owners", SCHEMAS["user_session_channel"])
+    all_months = Table(spark, f"{progress.folder}/session-months", "sessionid STRING, month DATE")
+    all_owners = Table(spark, f"{progress.folder}/session-owners", SCHEMAS["user_session_channel"])
 
     def apply(batch: Batch) -> None:
         with cached(batch.rows.distinct()) as arrived:

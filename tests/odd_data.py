@@ -172,7 +172,7 @@ def _forecasts(rng: random.Random) -> dict:
 
 def _names(rng: random.Random) -> dict:
     def body() -> str | None:
-        header = rng.choice(["name,gender", "﻿Name,Gender", "", "a,b,c"])
+        header = rng.choice(["name,gender", "\ufeffName,Gender", "", "a,b,c"])
         return rng.choice([None, *[_text_file(rng, [header], NAME_LINES, BAD_NAME_LINES)] * 9])
 
     names, genders = [None, "", "Ada", "Bo", "bo"], [None, "", "F", "M", "～", "𠮟"]

@@ -1,19 +1,23 @@
 """Helpers shared by the tests."""
 
+import json
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayline.sources.datasets import SCHEMAS, dataset_path
+from quayline.sources.tables import Table
 
 at = datetime.fromisoformat
 
@@ -90,3 +94,37 @@ def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def data_files(table: Table, partition: str | None = None) -> set[str]:
+    return set(table.read(partition and [partition]).inputFiles())
+
+
+class Interrupted(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def crash_before_publishing(table_name: str) -> Iterator[None]:
+    """Make loads of one table stop after their files are written, and expect the block to fail."""
+    publish = Table._publish
+
+    def publish_or_crash(table: Table, listing) -> None:
+        if table.path.endswith(f"/{table_name}"):
+            raise Interrupted("crashed on purpose")
+        publish(table, listing)
+
+    with (
+        mock.patch.object(Table, "_publish", publish_or_crash),
+        pytest.raises(Exception, match="crashed on purpose"),
+    ):
+        yield
+
+
+def response_body(*temperatures: float, first_day: int = 0) -> str:
+    """A made-up response with one entry per temperature, on consecutive days from 1970-01-01."""
+    daily = [
+        {"dt": 86400 * day, "temp": {"day": temp, "min": temp - 1, "max": temp + 1}}
+        for day, temp in enumerate(temperatures, first_day)
+    ]
+    return json.dumps({"daily": daily})
