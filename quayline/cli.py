@@ -21,6 +21,7 @@ from quayline.plans.nps.catch_up import catch_up, log_table
 from quayline.plans.sessions import queries as session_queries
 from quayline.plans.sessions.activity import Sessions
 from quayline.plans.sessions.incremental import MonthlyUserCounts
+from quayline.session import session_builder
 from quayline.sources.jdbc import Database
 from quayline.sources.staging import StagingArea
 from quayline.sources.tables import Table
@@ -218,7 +219,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in options:
             arguments.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
-    args.command(SparkSession.builder.appName("quayline").getOrCreate(), args)
+    args.command(session_builder().getOrCreate(), args)
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -1,7 +1,7 @@
 """Calendar arithmetic on zone-free timestamps. None of it depends on the session's time zone."""
 
 from collections.abc import Collection
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,15 +20,24 @@ def timestamp_sql(moment: datetime) -> str:
 
 def on_days(column: str, first: date, last: date) -> Column:
     """Whether a timestamp falls on the days ``first`` to ``last``, as a range that scans can use."""
-    start = timestamp_literal(datetime.combine(first, time.min))
-    end = timestamp_literal(datetime.combine(last + timedelta(days=1), time.min))
-    return (F.col(column) >= start) & (F.col(column) < end)
+    return F.expr(_day_range_sql(column, first, last))
 
 
 def on_any_of(column: str, days: Collection[date | None]) -> Column:
-    """Whether a timestamp falls on one of ``days``, where None stands for a null timestamp."""
-    listed = "".join(f", DATE '{day}'" for day in days if day is not None)
-    return F.expr(f"IF({column} IS NULL, {None in days}, to_date({column}) IN (NULL{listed}))")
+    """Whether a timestamp falls on one of ``days``, where None stands for a null timestamp.
+
+    Consecutive days become one range, which scans and databases can use.
+    """
+    dated = {day.toordinal(): day for day in days if day is not None}
+    firsts = sorted(day for number, day in dated.items() if number - 1 not in dated)
+    lasts = sorted(day for number, day in dated.items() if number + 1 not in dated)
+    ranges = [_day_range_sql(column, first, last) for first, last in zip(firsts, lasts)]
+    return F.expr(" OR ".join([*ranges, f"{column} IS NULL" if None in days else "false"]))
+
+
+def _day_range_sql(column: str, first: date, last: date) -> str:
+    start, end = datetime.combine(first, time.min), datetime.combine(last, time.max)
+    return f"({column} >= {timestamp_sql(start)} AND {column} <= {timestamp_sql(end)})"
 
 
 def month_of(moment: Column | str) -> Column:
@@ -53,9 +62,9 @@ def seconds_between(later: str, earlier: str) -> Column:
     return F.expr(f"CAST(CAST({later} - {earlier} AS DECIMAL(18, 6)) AS DOUBLE)")
 
 
-def time_slice(column: str, minutes: int = 10) -> Column:
-    """The number of the short span that a timestamp falls in, to split a hot key along time."""
-    return F.expr(f"({column} - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL {minutes} MINUTES")
+def hour_number(column: str) -> Column:
+    """A number that grows by one each hour: the slice by which a hot key is split along time."""
+    return F.expr(f"({column} - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL 1 HOUR")
 
 
 def hour_start(column: str) -> Column:

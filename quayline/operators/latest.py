@@ -22,3 +22,15 @@ def latest_per_key(
     )
     columns = [name if name in keys else f"_latest.{name}" for name in rows.columns]
     return grouped.select(*columns, *grouped.columns[len(keys) + 1 :])
+
+
+def latest_or_rejected(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], is_good: Column
+) -> DataFrame:
+    """Keep the latest good row per key, and every row that isn't good. ``order_by`` must be unique.
+
+    A load and its report of rejects can then share one pass over the input, and all that has to
+    be kept for the two is this much smaller result.
+    """
+    marked = rows.withColumn("_reject", F.when(~is_good, F.struct(*order_by)))
+    return latest_per_key(marked, [*keys, "_reject"], order_by).drop("_reject")

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.sources.folders import new_work_folder
+from quayline.sources.folders import Folder, new_work_folder
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -15,15 +15,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor, and gives the optimizer
     the true size.
     """
-    spark = rows.sparkSession
-    path = new_work_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_work_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize ``rows`` for one block. Unlike a cache, this suits frames as large as the input."""
+    parent, _, name = new_work_folder(rows.sparkSession, "spool").rpartition("/")
+    try:
+        yield _written(rows, f"{parent}/{name}")
+    finally:
+        Folder(rows.sparkSession, parent).remove(name)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions of one block. Lost blocks are recomputed from the lineage."""
+    """Cache a batch or an aggregate for one block. What an executor loses is recomputed."""
     if rows.is_cached:
         yield rows
         return
@@ -40,3 +47,8 @@ def once(value: Column) -> Column:
     do that with a generator, and this one yields exactly one row.
     """
     return F.explode(F.array(value))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

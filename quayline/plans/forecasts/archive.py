@@ -6,7 +6,7 @@ from pyspark.sql.types import DateType, DoubleType
 
 from quayline.functions import csv_text
 from quayline.functions.numbers import plain_decimal
-from quayline.operators.reuse import cached
+from quayline.operators.reuse import spooled
 from quayline.plans.forecasts.responses import TEMPERATURES, decode, forecast_days, unusable, usable
 from quayline.sources.datasets import SCHEMAS
 from quayline.sources.tables import Table
@@ -25,7 +25,7 @@ def ingest_archive(folder: str, target: Table, quarantine: Table) -> DataFrame:
     reader = target.spark.read.schema(SCHEMAS["forecast_responses"])
     responses = reader.options(**_ARCHIVE_OPTIONS, mode="FAILFAST").json(folder)
     rejected_body = F.expr("IF(verdict = 'ok', NULL, body)")
-    with cached(decode(responses).withColumn("body", rejected_body)) as decoded:
+    with spooled(decode(responses).withColumn("body", rejected_body)) as decoded:
         quarantine.recreate(unusable(decoded))
         days = forecast_days(usable(decoded), skip_first=False)
         target.recreate(days.select("response_id", "pos", "location_id", "fetched_at", "date", *TEMPERATURES))
@@ -56,9 +56,9 @@ def load_lines(folder: str, target: Table, quarantine: Table) -> DataFrame:
         name: csv_text.typed(F.get(fields, place), DoubleType()) for place, name in enumerate(TEMPERATURES, 1)
     }
     lines = target.spark.read.text(folder).toDF("line").where("line <> ''")
-    converted = lines.withColumns({"date": F.when(F.size(fields) == 4, day), **numbers})
-    with cached(converted) as rows:
-        is_faulty = " OR ".join(f"{name} IS NULL" for name in ("date", *TEMPERATURES))
-        quarantine.recreate(rows.where(is_faulty).select("line").hint("rebalance"))
-        target.recreate(rows.drop("line").dropna())
+    rows = lines.withColumns({"date": F.when(F.size(fields) == 4, day), **numbers})
+    is_faulty = " OR ".join(f"{name} IS NULL" for name in ("date", *TEMPERATURES))
+    with spooled(rows.withColumn("line", F.expr(f"IF({is_faulty}, line, NULL)"))) as converted:
+        quarantine.recreate(converted.select("line").dropna().hint("rebalance"))
+        target.recreate(converted.drop("line").dropna())
     return target.read()

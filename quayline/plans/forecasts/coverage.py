@@ -7,21 +7,19 @@ from functools import cache
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.dates import local_day, month_label, time_slice
+from quayline.functions.dates import hour_number, local_day, month_label, utc_day
 from quayline.operators.latest import latest_per_key
-from quayline.plans.forecasts.responses import FORECAST_KEY, decode, usable, versions
-
-_SLICE_MINUTES = 10
+from quayline.plans.forecasts.responses import FORECAST_KEY, decode, usable
 
 
 def fetch_gaps(responses: DataFrame, longer_than: timedelta = timedelta(hours=24)) -> DataFrame:
     """Long stretches between two usable responses of a location, and the failed calls within.
 
-    Calls are summarized per ten-minute slice first. A gap always runs from the last success of one
+    Calls are summarized per one-hour slice first. A gap always runs from the last success of one
     slice to the first of a later one, so only the slices of a location have to be put in order.
     """
-    if longer_than < timedelta(minutes=_SLICE_MINUTES):
-        raise ValueError(f"gaps shorter than {_SLICE_MINUTES} minutes can't be found")
+    if longer_than < timedelta(hours=1):
+        raise ValueError("gaps shorter than an hour can't be found")
     instants = (
         decode(responses)
         .groupBy("location_id", "fetched_at")
@@ -29,7 +27,7 @@ def fetch_gaps(responses: DataFrame, longer_than: timedelta = timedelta(hours=24
             F.expr("max(IF(verdict = 'ok', fetched_at, NULL)) AS success"),
             F.expr("count_if(verdict <> 'ok') AS failures"),
         )
-        .withColumn("slice", time_slice("fetched_at", _SLICE_MINUTES))
+        .withColumn("slice", hour_number("fetched_at"))
     )
     in_slice = Window.partitionBy("location_id", "slice")
     slices = (
@@ -129,16 +127,19 @@ def local_dates(responses: DataFrame, locations: DataFrame) -> DataFrame:
     zones = locations.select("location_id", "time_zone").where(
         F.array_contains(F.split(F.lit(_zone_names()), " "), F.col("time_zone"))
     )
+    # Joining before the days are flattened moves one row per response, with nothing but its times.
+    days = usable(decode(responses)).selectExpr("response_id", "location_id", "daily.dt AS times")
     return (
-        versions(responses)
-        .join(zones, "location_id", "left")
+        days.join(zones, "location_id", "left")
+        .selectExpr("*", "posexplode(times) AS (pos, dt)")
+        .where("pos > 0")
         .withColumn("zone_used", F.expr("coalesce(time_zone, 'UTC')"))
         .select(
             "response_id",
             "pos",
             "location_id",
             "zone_used",
-            F.col("date").alias("utc_date"),
+            utc_day("dt").alias("utc_date"),
             local_day("dt", F.col("zone_used")).alias("local_date"),
         )
     )

@@ -4,20 +4,24 @@ Each job lists the responses that it could not use in the table ``rejects``, pub
 all or nothing, and returns the target as written.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from quayline.functions.dates import timestamp_literal, timestamp_sql
 from quayline.operators.conform import column_with_default
+from quayline.operators.latest import latest_or_rejected
 from quayline.operators.loads import clone, newest_versions, replace_groups
 from quayline.operators.reuse import cached
 from quayline.plans.forecasts.responses import (
     FORECAST_COLUMNS,
     FORECAST_KEY,
+    RESPONSE_ORDER,
+    VERSION_ORDER,
     decode,
     forecast_days,
     newest_usable,
@@ -45,13 +49,9 @@ def forecast_table(spark: SparkSession, path: str, load_time: datetime | None =
 
 def refresh(responses: DataFrame, target: Table, rejects: Table) -> DataFrame:
     """Replace each location's rows by its newest usable response, stamped with its fetch time."""
-    with _decoded(responses, rejects) as decoded:
-        days = forecast_days(newest_usable(decoded))
-        replace_groups(
-            target,
-            days.selectExpr(*FORECAST_COLUMNS, "fetched_at AS created_at"),
-            usable(decoded).select("location_id").distinct(),
-        )
+    with _newest(decode(responses).drop("body"), ["location_id"], RESPONSE_ORDER, rejects) as newest:
+        days = forecast_days(newest).withColumnRenamed("fetched_at", "created_at")
+        replace_groups(target, days, newest.select("location_id"))
     return target.read()
 
 
@@ -62,9 +62,9 @@ def merge(responses: DataFrame, target: Table, rejects: Table, load_time: dateti
     retry with the same load time changes nothing.
     """
     if not _belongs_to_run(target, load_time):
-        with _decoded(responses, rejects) as decoded:
-            days = forecast_days(usable(decoded)).withColumnRenamed("fetched_at", "created_at")
-            _merge_and_restamp(target, days, ["response_id", "pos"], load_time)
+        days = forecast_days(decode(responses).withColumn("daily", F.expr("IF(verdict = 'ok', daily, NULL)")))
+        with _newest(days, FORECAST_KEY, VERSION_ORDER, rejects) as newest:
+            _merge_and_restamp(target, newest.withColumnRenamed("fetched_at", "created_at"), load_time)
     return target.read()
 
 
@@ -83,9 +83,10 @@ def fetch_and_merge(
     if not _belongs_to_run(answers, load_time):
         answers.recreate(call_service(locations, policy), notes=_run_note(load_time))
     if not _belongs_to_run(target, load_time):
-        with _decoded(answers.read(), rejects) as decoded:
+        with cached(decode(answers.read()).drop("body")) as decoded:
+            rejects.recreate(unusable(decoded))
             days = forecast_days(usable(decoded)).withColumn("created_at", timestamp_literal(load_time))
-            _merge_and_restamp(target, days, ["pos"], load_time)
+            _merge_and_restamp(target, days, load_time)
     return target.read()
 
 
@@ -100,18 +101,18 @@ def stage_with_history(responses: DataFrame, target: Table, staging: Table) -> D
 
 
 @contextmanager
-def _decoded(responses: DataFrame, rejects: Table) -> Iterator[DataFrame]:
-    """Parse the bodies once for both the report and the load."""
-    with cached(decode(responses).drop("body")) as decoded:
-        rejects.recreate(unusable(decoded))
-        yield decoded
+def _newest(
+    decoded: DataFrame, keys: Sequence[str], order_by: Sequence[str], rejects: Table
+) -> Iterator[DataFrame]:
+    """Report the unusable responses and give the newest usable row per key, parsing only once."""
+    with cached(latest_or_rejected(decoded, keys, order_by, F.expr("verdict = 'ok'"))) as reduced:
+        rejects.recreate(unusable(reduced).select("response_id", "location_id", "fetched_at", "verdict"))
+        yield usable(reduced)
 
 
-def _merge_and_restamp(
-    target: Table, days: DataFrame, batch_order: list[str], load_time: datetime
-) -> None:
+def _merge_and_restamp(target: Table, days: DataFrame, load_time: datetime) -> None:
     target = target.pinned()
-    merged = newest_versions(target.read(), days, FORECAST_KEY, ["created_at"], batch_order)
+    merged = newest_versions(target.read(), days, FORECAST_KEY, ["created_at"], ["pos"])
     target.replace(
         merged.withColumn("created_at", timestamp_literal(load_time)),
         unique_by=FORECAST_KEY,

@@ -89,13 +89,14 @@ def newest_usable(decoded: DataFrame) -> DataFrame:
 
 
 def forecast_days(responses: DataFrame, skip_first: bool = True) -> DataFrame:
-    """One typed row per entry of decoded, usable responses, with its position ``pos``.
+    """One typed row per entry of decoded responses, with its position ``pos``.
 
     The first entry describes the day of the call and not a day ahead, so it is left out by default.
+    A response whose ``daily`` is null keeps one row, without a position.
     """
-    entries = responses.selectExpr("*", "posexplode(daily) AS (pos, entry)")
+    entries = responses.selectExpr("*", "posexplode_outer(daily) AS (pos, entry)")
     if skip_first:
-        entries = entries.where("pos > 0")
+        entries = entries.where("pos IS DISTINCT FROM 0")
     kept = [name for name in responses.columns if name not in ("daily", "body")]
     return entries.selectExpr(
         *kept,

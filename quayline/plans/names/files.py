@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VarcharType
 
 from quayline.functions import csv_text
-from quayline.operators.latest import latest_per_key
 from quayline.operators.reuse import once
 
 FILE_SCHEMA = StructType([StructField("name", VarcharType(32)), StructField("gender", VarcharType(8))])
@@ -64,9 +63,3 @@ def validate(files: DataFrame) -> DataFrame:
             r"coalesce(contains(body, '\n'), false) AND size(_faulty) = 0 AS accepted",
         )
     )
-
-
-def newest_accepted(validated: DataFrame) -> DataFrame:
-    """(feed_id, body) of each feed's last downloaded file that was accepted."""
-    accepted = validated.where("accepted").select("feed_id", *DOWNLOAD_ORDER, "body")
-    return latest_per_key(accepted, ["feed_id"], DOWNLOAD_ORDER).select("feed_id", "body")

@@ -4,17 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quayline.operators.joins import lookup
+from quayline.operators.latest import latest_or_rejected
 from quayline.operators.loads import replace_groups
-from quayline.operators.reuse import cached
-from quayline.plans.names.files import (
-    DOWNLOAD_ORDER,
-    FILE_SCHEMA,
-    data_lines,
-    name_rows,
-    newest_accepted,
-    validate,
-)
+from quayline.operators.reuse import spooled
+from quayline.plans.names.files import DOWNLOAD_ORDER, FILE_SCHEMA, data_lines, name_rows, validate
 from quayline.sources.fetch import FetchPolicy, fetch_text
 from quayline.sources.tables import Table
 
@@ -40,8 +33,8 @@ def refresh(downloads: DataFrame, target: Table, rejects: Table) -> DataFrame:
 
     Feeds without an accepted file keep their rows.
     """
-    with cached(validate(downloads)) as validated:
-        return _replace_feeds(validated, newest_accepted(validated), target, rejects)
+    newest = latest_or_rejected(validate(downloads), ["feed_id"], DOWNLOAD_ORDER, F.col("accepted"))
+    return _replace_feeds(newest, target, rejects)
 
 
 def download_and_refresh(
@@ -51,59 +44,23 @@ def download_and_refresh(
 
     ``rejects`` lists the failed downloads, with their error, and the bad files.
     """
-    with cached(validate(download(feeds, downloads, policy))) as validated:
-        return _replace_feeds(validated, validated.where("accepted"), target, rejects)
+    return _replace_feeds(validate(download(feeds, downloads, policy)), target, rejects)
 
 
 def ingest_lines(files: DataFrame, target: Table, quarantine: Table) -> DataFrame:
     """Load every well-formed line of ``(file_id, body)`` rows and quarantine the other lines."""
-    # Many small files make many small partitions; rebalancing keeps the tables' files large.
-    with cached(data_lines(files.hint("rebalance"))) as lines:
+    # Many small files are slow to open, so they are gathered once for both tables.
+    with spooled(files.hint("rebalance")) as gathered:
+        lines = data_lines(gathered)
         quarantine.recreate(lines.where("NOT well_formed").select("file_id", "line_no", "line"))
         target.recreate(lines.where("well_formed").select("file_id", *FILE_SCHEMA.names))
     return target.read()
 
 
-def refresh_preview(downloads: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows whose number of copies ``refresh`` would change, with both numbers."""
-    validated = validate(downloads)
-    feeds = validated.where("accepted").select("feed_id").distinct()
-    columns = ["feed_id", *FILE_SCHEMA.names]
-    old = lookup(stored, feeds, ["feed_id"], "left_semi").selectExpr(*columns, "true AS is_stored")
-    new = name_rows(newest_accepted(validated), "feed_id").selectExpr(*columns, "false AS is_stored")
-    return (
-        old.unionByName(new)
-        .groupBy(*columns)
-        .agg(F.expr("count_if(is_stored) AS stored_rows"), F.expr("count_if(NOT is_stored) AS file_rows"))
-        .where("stored_rows <> file_rows")
-    )
-
-
-def feed_freshness(downloads: DataFrame, stored: DataFrame) -> DataFrame:
-    """Say of every feed whether its newest download is 'current', or why its list is going stale.
-
-    A refresh silently keeps the old rows of a feed that is 'failing' (its newest file is bad),
-    'never_valid' or 'silent' (stored, but without downloads).
-    """
-    files = validate(downloads.select("feed_id", *DOWNLOAD_ORDER, "body")).groupBy("feed_id").agg(
-        F.count("*").alias("downloads"),
-        F.expr("count_if(NOT accepted) AS rejected"),
-        F.expr("max(fetched_at) FILTER (WHERE accepted) AS last_accepted_at"),
-        F.max_by("accepted", F.struct(*DOWNLOAD_ORDER)).alias("is_current"),
-    )
-    lists = stored.groupBy("feed_id").agg(F.count("*").alias("stored_rows"))
-    return files.join(lists, "feed_id", "full").fillna(0).selectExpr(
-        "feed_id",
-        """CASE WHEN downloads = 0 THEN 'silent' WHEN is_current THEN 'current'
-                WHEN rejected = downloads THEN 'never_valid' ELSE 'failing' END AS status""",
-        "downloads",
-        "rejected",
-        "last_accepted_at",
-        "stored_rows",
-    )
-
-
-def _replace_feeds(validated: DataFrame, chosen: DataFrame, target: Table, rejects: Table) -> DataFrame:
-    rejects.recreate(validated.where("NOT accepted").drop("body", "url", "accepted").hint("rebalance"))
-    replace_groups(target, name_rows(chosen, "feed_id"), chosen.select("feed_id"))
+def _replace_feeds(validated: DataFrame, target: Table, rejects: Table) -> DataFrame:
+    """Load the accepted files, of which each feed has at most one, and report the others."""
+    with spooled(validated) as files:
+        rejects.recreate(files.where("NOT accepted").drop("body", "url", "accepted").hint("rebalance"))
+        accepted = files.where("accepted")
+        replace_groups(target, name_rows(accepted, "feed_id"), accepted.select("feed_id"))
     return target.read()

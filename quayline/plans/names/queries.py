@@ -5,7 +5,7 @@ Jobs write to tables of their own in the work folder; the raw data sets are neve
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.plans.names import files, genders, loads
+from quayline.plans.names import feeds, files, genders, loads
 from quayline.sources.datasets import dataset_path, read_dataset
 from quayline.sources.folders import new_work_folder
 from quayline.sources.landing import LandingFolder
@@ -26,7 +26,7 @@ def name_gender_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def name_refresh_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that a refresh would add or remove, without running it."""
-    return loads.refresh_preview(_downloads(spark, sf_dir), _lists(spark, sf_dir))
+    return feeds.refresh_preview(_downloads(spark, sf_dir), _lists(spark, sf_dir))
 
 
 def name_file_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def name_file_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def name_feed_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which feeds deliver valid files, and which only live on their stored rows."""
-    return loads.feed_freshness(_downloads(spark, sf_dir), _lists(spark, sf_dir))
+    return feeds.feed_freshness(_downloads(spark, sf_dir), _lists(spark, sf_dir))
 
 
 def name_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:

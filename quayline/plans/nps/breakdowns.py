@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.dates import month_label, month_of, time_slice
+from quayline.functions.dates import hour_number, month_label, month_of
 from quayline.operators.latest import latest_per_key
 from quayline.plans.nps.answers import TALLIES, created_day, score_by, tally_sums, with_tallies
 from quayline.plans.sessions.activity import Sessions
@@ -64,7 +64,7 @@ def by_last_channel(answers: DataFrame, sessions: Sessions) -> DataFrame:
     """The score by the channel of the respondent's last activity up to the answer, if any.
 
     This as-of join pairs no rows. Activity and answers go on one timeline per user, along which
-    the channel is carried forward: first within ten-minute slices, then over what is left of each
+    the channel is carried forward: first within one-hour slices, then over what is left of each
     slice, which is one row per channel. A shared guest account is thereby spread over many tasks.
     """
     activity = sessions.active().with_known_channel().by_instant("userid", "channel").drop("sessionid")
@@ -73,7 +73,7 @@ def by_last_channel(answers: DataFrame, sessions: Sessions) -> DataFrame:
         activity.unionByName(tallied, allowMissingColumns=True)
         .groupBy("userid", "ts", "channel")
         .agg(*tally_sums())
-        .withColumn("slice", time_slice("ts"))
+        .withColumn("slice", hour_number("ts"))
     )
     stretches = (
         _carry_channel(instants, "userid", "slice")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayline.functions import csv_text
-from quayline.operators.reuse import cached, once
+from quayline.operators.reuse import once, spooled
 from quayline.sources.datasets import SCHEMAS
 from quayline.sources.tables import Table
 
@@ -68,7 +68,9 @@ def bad_files(inspected: DataFrame) -> DataFrame:
 
 def bulk_load(files: DataFrame, target: Table, quarantine: Table) -> DataFrame:
     """Load the good files into ``target``, each row with its file's id, and quarantine the rest."""
-    with cached(inspect(files)) as inspected:
-        quarantine.recreate(bad_files(inspected).hint("rebalance"))
-        target.recreate(good_rows(inspected).hint("rebalance"))
+    rejected_body = F.expr("IF(verdict = 'ok', NULL, body)")
+    # Many small files make many small partitions; rebalancing gathers them.
+    with spooled(inspect(files).withColumn("body", rejected_body).hint("rebalance")) as inspected:
+        quarantine.recreate(bad_files(inspected))
+        target.recreate(good_rows(inspected))
     return target.read()

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.dates import month_label, months_apart, time_slice
+from quayline.functions.dates import hour_number, month_label, months_apart
 from quayline.operators.ordered import with_previous
 from quayline.plans.sessions.activity import Sessions
 
@@ -130,7 +130,7 @@ def transitions(sessions: Sessions) -> DataFrame:
         .by_instant("userid", "channel")
         .groupBy("userid", "ts")
         .agg(F.min("channel").alias("to_channel"))
-        .withColumn("slice", time_slice("ts"))
+        .withColumn("slice", hour_number("ts"))
     )
     return (
         with_previous(visits, ["userid"], ["ts"], "to_channel", "from_channel")

@@ -1,24 +1,27 @@
 import pytest
-from pyspark.sql import SparkSession
 
+from quayline.session import session_builder
 from quayline.sources.datasets import SCHEMAS
 from quayline.sources.tables import Table
 from tests.odd_data import odd_datasets, write_datasets
 from tests.support import data_folder, frame
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # A zone with daylight saving, so that any dependence on the session's zone shows.
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+    # The tests run thousands of tiny jobs, for which compiling and allocating cost more than running.
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "1m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # A zone with daylight saving, so that any dependence on the session's zone shows.
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .getOrCreate()
-    )
+    session = session_builder().master("local[*]").config(map=SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 

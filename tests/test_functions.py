@@ -37,6 +37,8 @@ def test_day_filters_include_both_ends_and_nothing_more(evaluate):
     for condition, expected in [
         (dates.on_days("x", day, day), [False, True, True, False, False]),
         (dates.on_any_of("x", [day, None]), [False, True, True, False, True]),
+        (dates.on_any_of("x", [day.replace(day=26), day.replace(day=28)]), [True, False, False, True, False]),
+        (dates.on_any_of("x", [day.replace(day=28), day, date.max]), [False, True, True, True, False]),
         (dates.on_any_of("x", []), [False] * 5),
     ]:
         assert list(map(bool, evaluate(moments, "TIMESTAMP_NTZ", condition))) == expected
