@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -21,6 +22,7 @@ from quayline.plans.nps.catch_up import catch_up, log_table
 from quayline.plans.sessions import queries as session_queries
 from quayline.plans.sessions.activity import Sessions
 from quayline.plans.sessions.incremental import MonthlyUserCounts
+from quayline.plans.sessions.rollup import REPORTS, Rollup, roll_up, rollup_table
 from quayline.session import session_builder
 from quayline.sources.jdbc import Database
 from quayline.sources.staging import StagingArea
@@ -40,14 +42,16 @@ _OPTIONS = {
     "--jdbc-options": {"type": Path, "help": "JSON file of JDBC options, such as user and password"},
     "--first": {"required": True, "type": date.fromisoformat, "help": "first logical date"},
     "--last": {"type": date.fromisoformat, "help": "last logical date; the first if left out"},
+    "--since": {"type": datetime.fromisoformat, "help": "take only session times from this one on"},
     "--load-time": {"required": True, "type": datetime.fromisoformat, "help": "the run's time in UTC"},
     "--inbox": {"required": True, "help": "folder with a subfolder of arriving files per data set"},
     "--interval": {"help": "keep running and look for files this often, as in '10 minutes'"},
+    "--bytes-per-batch": {"type": int, "help": "work off a backlog in batches of about this size"},
     "--output": {"help": "publish the result as a table here instead of showing its first rows"},
     "table": {"help": "path of a published table"},
 }
 _REPLICATION = ("--warehouse", "--source", "--query", "--jdbc-options")
-_STREAM = ("--warehouse", "--inbox", "--interval")
+_STREAM = ("--warehouse", "--inbox", "--interval", "--bytes-per-batch")
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -70,6 +74,15 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def report_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the sessions in --data to user_days and publish the user reports from it under reports/."""
+    sessions = Sessions.read(spark, args.data)
+    recent = sessions.since(args.since) if args.since else sessions
+    activity = Rollup(roll_up(recent, rollup_table(spark, f"{args.warehouse}/user_days")))
+    for name, report in REPORTS.items():
+        Table(spark, f"{args.warehouse}/reports/{name}").recreate(report(activity))
+
+
 def refresh_names(spark: SparkSession, args: argparse.Namespace) -> None:
     """Download the feeds listed in --source as (feed_id, url) and refresh name_gender."""
     name_loads.download_and_refresh(
@@ -121,6 +134,11 @@ def repair_answers(spark: SparkSession, args: argparse.Namespace) -> None:
     Table(spark, f"{args.warehouse}/nps_repairs").recreate(report)
 
 
+def prune_answers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove the answers from nps that the source has deleted."""
+    drift.apply_deletes(_source(spark, args), _answers(spark, args))
+
+
 def summarize_answers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild nps_summary from a snapshot of nps."""
     _answers(spark, args).read().createOrReplaceTempView("nps")
@@ -188,6 +206,7 @@ def unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _COMMANDS: dict[Command, Sequence[str]] = {
     query: ("--data", "--output"),
+    report_sessions: ("--warehouse", "--data", "--since"),
     refresh_names: ("--warehouse", "--source"),
     refresh_forecasts: ("--warehouse", "--source"),
     fetch_forecasts: ("--warehouse", "--source", "--load-time"),
@@ -196,6 +215,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     upsert_answers: (*_REPLICATION, "--first", "--last"),
     catch_up_answers: (*_REPLICATION, "--first", "--last"),
     repair_answers: _REPLICATION,
+    prune_answers: _REPLICATION,
     summarize_answers: ("--warehouse",),
     stream_forecasts: _STREAM,
     stream_changes: _STREAM,
@@ -219,6 +239,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in options:
             arguments.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quayline").setLevel(logging.INFO)
     args.command(session_builder().getOrCreate(), args)
 
 
@@ -243,7 +265,7 @@ def _forecast_tables(spark: SparkSession, args: argparse.Namespace) -> tuple[Tab
 
 
 def _arrivals(spark: SparkSession, args: argparse.Namespace, dataset: str) -> DataFrame:
-    return read_arrivals(spark, f"{args.inbox}/{dataset}", dataset)
+    return read_arrivals(spark, f"{args.inbox}/{dataset}", dataset, args.bytes_per_batch)
 
 
 def _progress(args: argparse.Namespace, job: str) -> Progress:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from quayline.operators.joins import lookup
-from quayline.operators.loads import replace_groups
+from quayline.operators.loads import append_missing, replace_groups
 from quayline.operators.reuse import cached
 from quayline.sources.tables import Table
 
@@ -19,13 +19,8 @@ def update_distinct_counts(
     the group. Other partitions aren't read and other groups aren't recounted. Repeating an update,
     whether or not it got to its end, changes nothing.
     """
-    columns = seen.schema.names
-    with cached(rows.select(columns).distinct()) as arrived:
-        partitions = seen.partitions_of(arrived)
+    with cached(rows.select(seen.schema.names).distinct()) as arrived:
+        partitions = append_missing(seen, arrived)
         groups = arrived.select(*group_by).distinct()
-
-        def known() -> DataFrame:
-            return lookup(seen.read(partitions), groups, group_by, "left_semi")
-
-        seen.append(lookup(arrived, known(), columns, "left_anti"))
-        replace_groups(counts, known().groupBy(*group_by).agg(*aggregates), groups)
+        members = lookup(seen.read(partitions), groups, group_by, "left_semi")
+        replace_groups(counts, members.groupBy(*group_by).agg(*aggregates), groups)

@@ -23,6 +23,18 @@ def full_refresh(
     target.replace(rows, checks=checks, unique_by=keys)
 
 
+def append_missing(target: Table, rows: DataFrame) -> list[str] | None:
+    """Treat the target as a set and add those of the distinct ``rows`` that it lacks. Nothing is rewritten.
+
+    Only the partitions that ``rows`` belong in are read, and these are returned.
+    """
+    target = target.pinned()
+    with cached(rows):
+        touched = target.partitions_of(rows) if target.is_partitioned() else None
+        target.append(lookup(rows, target.read(touched), target.schema.names, "left_anti"))
+    return touched
+
+
 def replace_where(target: Table, rows: DataFrame, condition: Column) -> None:
     """Replace the stored rows that meet ``condition`` by ``rows``, which should meet it too."""
     target = target.pinned()

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayline.operators.hot_keys import hot_keys, route_by_heat
 from quayline.operators.reuse import materialize
 
 
@@ -52,6 +53,23 @@ def with_previous(
     return local.withColumn(name, previous).drop("slice", "_opens_slice", "_slice_end")
 
 
+def lag_by_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Like ``with_previous``, for rows that have no slices yet and are cheap to read again.
+
+    Only rows with a hot value in the first key are sliced; the others take a plain window.
+    """
+    previous = F.lag(value).over(Window.partitionBy(*keys).orderBy(*order_by))
+    return route_by_heat(
+        rows,
+        keys[0],
+        hot_keys(rows, keys[0]),
+        whole=lambda part: part.withColumn(name, previous),
+        sliced=lambda part: with_previous(range_sliced(part, keys, order_by), keys, order_by, value, name),
+    )
+
+
 def with_position(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], name: str
 ) -> DataFrame:

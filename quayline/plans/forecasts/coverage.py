@@ -124,9 +124,7 @@ def monthly_summary(stored: DataFrame) -> DataFrame:
 
 def local_dates(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """Date each forecast both in UTC and in its location's zone, which is UTC unless it is valid."""
-    zones = locations.select("location_id", "time_zone").where(
-        F.array_contains(F.split(F.lit(_zone_names()), " "), F.col("time_zone"))
-    )
+    zones = locations.select("location_id", "time_zone").where(f"time_zone IN {_zone_names()}")
     # Joining before the days are flattened moves one row per response, with nothing but its times.
     days = usable(decode(responses)).selectExpr("response_id", "location_id", "daily.dt AS times")
     return (
@@ -146,6 +144,6 @@ def local_dates(responses: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 @cache
-def _zone_names() -> str:
+def _zone_names() -> tuple[str, ...]:
     """The IANA names, less the entries of the zone database that the JVM leaves out."""
-    return " ".join(sorted(zoneinfo.available_timezones() - {"localtime", "Factory", "ROC"}))
+    return tuple(sorted(zoneinfo.available_timezones() - {"localtime", "Factory", "ROC"}))

@@ -4,6 +4,7 @@ Each job lists the responses that it could not use in the table ``rejects``, pub
 all or nothing, and returns the target as written.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -32,6 +33,8 @@ from quayline.plans.forecasts.service import call_service
 from quayline.sources.fetch import FetchPolicy
 from quayline.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 def forecast_schema(load_time: datetime | None = None) -> StructType:
     """The stored forecast's columns. ``created_at`` defaults to ``load_time``, or to the clock."""
@@ -61,7 +64,7 @@ def merge(responses: DataFrame, target: Table, rejects: Table, load_time: dateti
     Every row is then stamped with ``load_time``, which also names the run: once it is published, a
     retry with the same load time changes nothing.
     """
-    if not _belongs_to_run(target, load_time):
+    if not _already_holds_run(target, load_time):
         days = forecast_days(decode(responses).withColumn("daily", F.expr("IF(verdict = 'ok', daily, NULL)")))
         with _newest(days, FORECAST_KEY, VERSION_ORDER, rejects) as newest:
             _merge_and_restamp(target, newest.withColumnRenamed("fetched_at", "created_at"), load_time)
@@ -80,9 +83,9 @@ def fetch_and_merge(
 
     The answers are saved before they are loaded, so a retry of the run makes no further calls.
     """
-    if not _belongs_to_run(answers, load_time):
+    if not _already_holds_run(answers, load_time):
         answers.recreate(call_service(locations, policy), notes=_run_note(load_time))
-    if not _belongs_to_run(target, load_time):
+    if not _already_holds_run(target, load_time):
         with cached(decode(answers.read()).drop("body")) as decoded:
             rejects.recreate(unusable(decoded))
             days = forecast_days(usable(decoded)).withColumn("created_at", timestamp_literal(load_time))
@@ -124,5 +127,8 @@ def _run_note(load_time: datetime) -> dict[str, str]:
     return {"load_time": load_time.isoformat()}
 
 
-def _belongs_to_run(table: Table, load_time: datetime) -> bool:
-    return _run_note(load_time).items() <= table.notes.items()
+def _already_holds_run(table: Table, load_time: datetime) -> bool:
+    is_done = _run_note(load_time).items() <= table.notes.items()
+    if is_done:
+        logger.warning("%s already holds the run of %s and is left as it is", table.path, load_time)
+    return is_done

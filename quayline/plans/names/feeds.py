@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from quayline.operators.joins import lookup
 from quayline.operators.latest import latest_per_key
+from quayline.operators.ordered import lag_by_key
 from quayline.operators.reuse import materialize
-from quayline.plans.names.files import DOWNLOAD_ORDER, FILE_SCHEMA, name_rows, validate
+from quayline.plans.names.files import DOWNLOAD_ORDER, FILE_SCHEMA, lines_after_header, name_rows, validate
 
 
 def refresh_preview(downloads: DataFrame, stored: DataFrame) -> DataFrame:
@@ -48,3 +49,21 @@ def feed_freshness(downloads: DataFrame, stored: DataFrame) -> DataFrame:
         "last_accepted_at",
         "stored_rows",
     )
+
+
+def list_changes(downloads: DataFrame) -> DataFrame:
+    """The distinct lines of each accepted download, and how many it adds to and drops from the last.
+
+    A feed that suddenly drops most of its list was probably cut off, which validation can't see.
+    """
+    lines = F.array_distinct(F.array_remove(lines_after_header(), "")).alias("lines")
+    accepted = validate(downloads).where("accepted").select("feed_id", *DOWNLOAD_ORDER, lines)
+    compared = lag_by_key(materialize(accepted, "name-lists"), ["feed_id"], DOWNLOAD_ORDER, "lines", "before")
+    return compared.selectExpr(
+        "file_id",
+        "feed_id",
+        "fetched_at",
+        "size(lines) AS listed",
+        "size(array_except(lines, coalesce(before, array()))) AS added",
+        "size(array_except(coalesce(before, array()), lines)) AS dropped",
+    )

@@ -1,27 +1,34 @@
 """Name files: a header line, then ``name,gender`` lines with neither quoting nor trimming."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VarcharType
+from pyspark.sql.types import StructType, VarcharType
 
 from quayline.functions import csv_text
 from quayline.operators.reuse import once
 
-FILE_SCHEMA = StructType([StructField("name", VarcharType(32)), StructField("gender", VarcharType(8))])
+NAME_WIDTH = 32
+GENDER_WIDTH = 8
+FILE_SCHEMA = StructType().add("name", VarcharType(NAME_WIDTH)).add("gender", VarcharType(GENDER_WIDTH))
 DOWNLOAD_ORDER = ("fetched_at", "file_id")
 
 
+def lines_after_header() -> Column:
+    """The lines of ``body`` but the first, as an array. A null body has none."""
+    return F.filter(csv_text.lines(F.expr("coalesce(body, '')")), lambda line, index: index > 0)
+
+
 def data_lines(files: DataFrame) -> DataFrame:
     """Replace ``body`` by a row per line after the first that isn't empty.
 
     Each has its ``line_no``, the ``line``, whether it is ``well_formed`` (one field per column of
     the schema), and its fields under the schema's names.
     """
-    numbered = files.select("*", F.posexplode(csv_text.lines("body")).alias("pos", "line"))
+    numbered = files.select("*", F.posexplode(lines_after_header()).alias("pos", "line"))
     fields = F.split("line", ",")
-    return numbered.where("pos > 0 AND line <> ''").select(
+    return numbered.where("line <> ''").select(
         *files.drop("body").columns,
-        F.expr("pos + 1 AS line_no"),
+        F.expr("pos + 2 AS line_no"),
         "line",
         (F.size(fields) == len(FILE_SCHEMA)).alias("well_formed"),
         *[F.get(fields, place).alias(name) for place, name in enumerate(FILE_SCHEMA.names)],
@@ -40,25 +47,22 @@ def validate(files: DataFrame) -> DataFrame:
     A file must hold a line break and no faulty line. Each is checked within its own row, so nothing
     is shuffled.
     """
-    widths = [column.dataType.length for column in FILE_SCHEMA]
-    sound_or_empty = rf"\A(?:{','.join(f'[^,]{{0,{width}}}+' for width in widths)})?\z"
-    too_long = [
-        f"""bigint(size(filter(_faulty_fields, fields -> size(fields) = {len(widths)}
-                AND length(fields[{place}]) > {widths[place]}))) AS long_{name}s"""
-        for place, name in enumerate(FILE_SCHEMA.names)
-    ]
-    all_lines = csv_text.lines(F.expr("coalesce(body, '')"))
+    sound_or_empty = rf"\A(?:[^,]{{0,{NAME_WIDTH}}},[^,]{{0,{GENDER_WIDTH}}})?\z"
+
+    def faulty_lines(condition: str, name: str) -> str:
+        return f"bigint(size(filter(_faulty_fields, fields -> {condition}))) AS {name}"
+
     # One pattern clears most lines; only the others are split to see what is wrong with them.
-    faulty = F.filter("_lines", lambda line: ~line.rlike(sound_or_empty))
     return (
-        files.withColumn("_lines", once(F.filter(all_lines, lambda line, index: index > 0)))
-        .withColumn("_faulty", once(faulty))
+        files.withColumn("_lines", once(lines_after_header()))
+        .withColumn("_faulty", once(F.filter("_lines", lambda line: ~line.rlike(sound_or_empty))))
         .withColumn("_faulty_fields", F.expr("transform(_faulty, line -> split(line, ','))"))
         .selectExpr(
             *files.columns,
             "bigint(size(array_remove(_lines, ''))) AS data_lines",
-            f"bigint(size(filter(_faulty_fields, fields -> size(fields) <> {len(widths)}))) AS bad_shape",
-            *too_long,
+            faulty_lines("size(fields) <> 2", "bad_shape"),
+            faulty_lines(f"size(fields) = 2 AND length(fields[0]) > {NAME_WIDTH}", "long_names"),
+            faulty_lines(f"size(fields) = 2 AND length(fields[1]) > {GENDER_WIDTH}", "long_genders"),
             "array_position(_lines, get(_faulty, 0)) + 1 AS first_bad_line",
             r"coalesce(contains(body, '\n'), false) AND size(_faulty) = 0 AS accepted",
         )

@@ -47,7 +47,7 @@ def predict(stored: DataFrame, files: DataFrame) -> DataFrame:
         .distinct()
         .join(stored.select("name").distinct(), "name", "left_anti")
     )
-    scored = with_probability(_spelled(unseen), _spelled(examples), "p_female", regularization=0.3)
+    scored = with_probability(_spelled(unseen), _spelled(examples), "p_female", regularization=0.1)
     return scored.selectExpr("name", "p_female", "IF(p_female >= 0.5, 'F', 'M') AS predicted")
 
 

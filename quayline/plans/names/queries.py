@@ -39,6 +39,11 @@ def name_feed_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feeds.feed_freshness(_downloads(spark, sf_dir), _lists(spark, sf_dir))
 
 
+def name_list_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each valid download changes its feed's list."""
+    return feeds.list_changes(_downloads(spark, sf_dir))
+
+
 def name_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the downloads in a folder and load its well-formed lines, quarantining the others."""
     landing = LandingFolder(spark, new_work_folder(spark, "name-files"), ".csv")

@@ -56,6 +56,22 @@ FROM (SELECT * FROM name_files JOIN ({NAME_FILE_VALIDATION_SQL}) USING (file_id)
 GROUP BY feed_id
 """
 
+NAME_LIST_CHANGES_SQL = f"""
+WITH files AS (
+    SELECT file_id, feed_id, fetched_at,
+           lag(file_id) OVER (PARTITION BY feed_id ORDER BY fetched_at, file_id) AS file_before
+    FROM name_files JOIN ({NAME_FILE_VALIDATION_SQL}) USING (file_id) WHERE accepted),
+entries AS (SELECT DISTINCT file_id, name, gender FROM ({DATA_LINES_SQL})),
+counts AS (
+    SELECT f.*, count(e.name) AS listed, count(b.name) AS kept
+    FROM files f LEFT JOIN entries e ON e.file_id = f.file_id
+    LEFT JOIN entries b ON b.file_id = f.file_before AND b.name = e.name AND b.gender = e.gender
+    GROUP BY ALL)
+SELECT c.file_id, c.feed_id, c.fetched_at, CAST(c.listed AS INT) AS listed,
+       CAST(c.listed - c.kept AS INT) AS added, CAST(coalesce(b.listed, 0) - c.kept AS INT) AS dropped
+FROM counts c LEFT JOIN counts b ON b.file_id = c.file_before
+"""
+
 NAME_GENDER_PROFILE_SQL = """
 WITH ballots AS (SELECT DISTINCT * FROM name_gender WHERE name <> '' AND gender <> '')
 SELECT name, gender, votes, feed_count, gender_count

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayline.functions.dates import hour_number, month_label, month_of
 from quayline.operators.latest import latest_per_key
 from quayline.plans.nps.answers import TALLIES, created_day, score_by, tally_sums, with_tallies
-from quayline.plans.sessions.activity import Sessions
+from quayline.plans.sessions.activity import Activity, Sessions
 
 # The two-sided 95% point of the normal distribution.
 _NORMAL_95 = 1.96
@@ -83,9 +83,9 @@ def by_last_channel(answers: DataFrame, sessions: Sessions) -> DataFrame:
     return score_by(_carry_channel(stretches, "userid"), "channel")
 
 
-def by_active_days(answers: DataFrame, sessions: Sessions, window_days: int = 30) -> DataFrame:
+def by_active_days(answers: DataFrame, activity: Activity, window_days: int = 30) -> DataFrame:
     """The score by the respondent's number of active days in the window before the answer's day."""
-    active = sessions.active().by_day("userid").selectExpr("userid", "day", "true AS was_active")
+    active = activity.active().by_day("userid").selectExpr("userid", "day", "true AS was_active")
     tallied = with_tallies(answers.where("userid IS NOT NULL AND created_at IS NOT NULL")).selectExpr(
         "userid", "to_date(created_at) AS day", *TALLIES
     )

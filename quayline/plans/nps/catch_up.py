@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.functions.dates import on_days
+from quayline.functions.dates import on_any_of
 from quayline.operators.loads import upsert
 from quayline.operators.reuse import cached
 from quayline.plans.nps.answers import ANSWER_KEY, ANSWER_VERSION
@@ -26,29 +26,27 @@ def log_table(spark: SparkSession, path: str) -> Table:
 def catch_up(
     source: DataFrame, target: Table, log: Table, first: date, last: date, days_per_load: int = 31
 ) -> DataFrame:
-    """Upsert the days up to ``last`` that the log does not show as finished, and return the log.
+    """Upsert the days from ``first`` to ``last`` that the log doesn't show as finished; return the log.
 
     Consecutive days share a load, which gives the same table and log as a load per day at a
     fraction of the rewriting; a stop costs at most ``days_per_load`` days of work. A load's log
     entries are published with its rows, as a note on the target, and then copied to the log. A
     stop between the two steps therefore loses nothing.
     """
-    finished, run_no = log.read().agg(F.max("logical_date"), F.max("run_no")).first()
-    unlogged = [
-        entry
-        for entry in target.notes.get(_LAST_LOAD, [])
-        if finished is None or date.fromisoformat(entry["logical_date"]) > finished
-    ]
+    # The log has one row per calendar day.
+    runs = dict(log.read().selectExpr("string(logical_date)", "run_no").collect())
+    unlogged = [entry for entry in target.notes.get(_LAST_LOAD, []) if entry["logical_date"] not in runs]
     if unlogged:
         _append_entries(log, unlogged)
-        finished, run_no = date.fromisoformat(unlogged[-1]["logical_date"]), unlogged[-1]["run_no"]
+        runs |= {entry["logical_date"]: entry["run_no"] for entry in unlogged}
+    run_no = max(runs.values(), default=0) + 1
 
-    start = max(first, finished + timedelta(days=1)) if finished else first
-    pending = [start + timedelta(days=offset) for offset in range((last - start).days + 1)]
+    wanted = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
+    pending = [day for day in wanted if day.isoformat() not in runs]
     for offset in range(0, len(pending), days_per_load):
         days = pending[offset : offset + days_per_load]
-        with cached(source.where(on_days("created_at", days[0], days[-1]))) as batch:
-            entries = _log_entries(batch, target, days, (run_no or 0) + 1)
+        with cached(source.where(on_any_of("created_at", days))) as batch:
+            entries = _log_entries(batch, target, days, run_no)
             upsert(target, batch, ANSWER_KEY, ANSWER_VERSION, notes={_LAST_LOAD: entries})
         _append_entries(log, entries)
     return log.read()

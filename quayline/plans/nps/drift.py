@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.functions.dates import on_any_of
-from quayline.operators.loads import replace_where
-from quayline.operators.reuse import materialize
+from quayline.operators.checks import CheckFailed
+from quayline.operators.loads import replace_groups, replace_where
+from quayline.operators.reuse import cached, materialize
 from quayline.plans.nps.answers import ANSWER_COLUMNS, created_day
 from quayline.sources.tables import Table
 
@@ -77,6 +78,23 @@ def repair(source: DataFrame, target: Table) -> DataFrame:
     )
 
 
+def apply_deletes(source: DataFrame, target: Table, largest_share: float = 0.5) -> DataFrame:
+    """Remove the answers that the source no longer has, which a daily upsert never notices.
+
+    Only the source's ids are read. If more than ``largest_share`` of the stored rows would go, the
+    source is more likely incomplete than right, and the job fails instead.
+    """
+    pinned = target.pinned()
+    stored = pinned.read()
+    with cached(stored.groupBy("id").count().join(source.select("id"), "id", "left_anti")) as deleted:
+        doomed, total = deleted.agg(F.sum("count")).first()[0] or 0, stored.count()
+        if doomed > largest_share * total:
+            raise CheckFailed(f"the source lacks {doomed} of {total} stored rows")
+        if doomed:
+            replace_groups(pinned, stored.limit(0), deleted.select("id"))
+    return target.read()
+
+
 def _both_sides(source: DataFrame, stored: DataFrame) -> DataFrame:
     return source.selectExpr(*ANSWER_COLUMNS, "true AS in_source").unionByName(
         stored.selectExpr(*ANSWER_COLUMNS, "false AS in_source")

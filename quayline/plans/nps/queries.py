@@ -137,6 +137,11 @@ def nps_repair_drifted_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     return drift.repair(_source(spark, sf_dir), target)
 
 
+def nps_apply_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The warehouse table without the answers deleted at the source, however many they are."""
+    return drift.apply_deletes(_source(spark, sf_dir), stored_answers(spark, sf_dir), largest_share=1)
+
+
 def nps_staged_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A verdict on every staged file, without loading any."""
     return staged_files.verdicts(staged_files.inspect(read_dataset(spark, sf_dir, "nps_staged_files")))

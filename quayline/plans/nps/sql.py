@@ -120,6 +120,8 @@ FROM (SELECT created_at, 'before' AS side FROM nps_warehouse
 GROUP BY created_day HAVING rows_removed + rows_added > 0
 """
 
+NPS_APPLY_DELETES_SQL = "SELECT * FROM nps_warehouse SEMI JOIN nps USING (id)"
+
 _QUOTED = '"(?:[^"]|"")*"'
 _FIELD = rf'(?:{_QUOTED}|[^",\n]*)'
 

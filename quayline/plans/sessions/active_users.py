@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.dates import month_label, month_of
 from quayline.operators.joins import lookup
-from quayline.plans.sessions.activity import Sessions, with_previous_period
+from quayline.plans.sessions.activity import Activity, Sessions, with_previous_period
 
 
 def monthly(sessions: Sessions, by: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +67,7 @@ def by_period(
     )
 
 
-def rolling(sessions: Sessions, windows: Sequence[int] = (7, 30)) -> DataFrame:
+def rolling(activity: Activity, windows: Sequence[int] = (7, 30)) -> DataFrame:
     """Per active day, the exact users of that day and of each trailing window, and stickiness.
 
     A user counts in a window through their first active day in it. Whether a day is the first
@@ -76,7 +76,7 @@ def rolling(sessions: Sessions, windows: Sequence[int] = (7, 30)) -> DataFrame:
     """
     longest = max(windows)
     gaps = (
-        with_previous_period(sessions.user_days(), "day")
+        with_previous_period(activity.user_days(), "day")
         .groupBy("day", F.expr(f"least(datediff(day, previous), {longest}) AS gap"))
         .count()
     )
@@ -93,10 +93,10 @@ def rolling(sessions: Sessions, windows: Sequence[int] = (7, 30)) -> DataFrame:
     )
 
 
-def with_totals(sessions: Sessions) -> DataFrame:
+def with_totals(activity: Activity) -> DataFrame:
     """Distinct users by month and channel, by each alone, and overall."""
     # Repeats go before the cube copies every row four times.
-    users = sessions.active().by_month("userid", "channel").drop("sessionid").distinct()
+    users = activity.active().by_month("userid", "channel").drop("sessionid").distinct()
     level = F.expr("array('month_channel', 'month', 'channel', 'all')[grouping_id()]")
     return (
         users.cube("month", "channel")

@@ -1,5 +1,6 @@
 """The join behind every user metric: when a session was seen, and whose it is."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,8 +12,36 @@ from quayline.operators.joins import salted_join
 from quayline.sources.datasets import read_dataset
 
 
+class Activity(ABC):
+    """Who was active when and through which channel: the input of the user reports."""
+
+    @abstractmethod
+    def active(self) -> "Activity":
+        """Only what counts as activity: a known user at a known time."""
+
+    @abstractmethod
+    def with_known_channel(self) -> "Activity":
+        """Only activity whose channel isn't null."""
+
+    @abstractmethod
+    def by_month(self, *owner_columns: str) -> DataFrame:
+        """``month`` with ``userid`` or ``channel`` as asked for. Rows may repeat."""
+
+    @abstractmethod
+    def by_day(self, *owner_columns: str) -> DataFrame:
+        """``day`` with ``userid`` or ``channel`` as asked for. Rows may repeat."""
+
+    def user_months(self) -> DataFrame:
+        """Each user's distinct active months."""
+        return self.active().by_month("userid").select("userid", "month").distinct()
+
+    def user_days(self) -> DataFrame:
+        """Each user's distinct active days."""
+        return self.active().by_day("userid").select("userid", "day").distinct()
+
+
 @dataclass(frozen=True)
-class Sessions:
+class Sessions(Activity):
     """``times`` holds (sessionid, ts) and ``owners`` holds (userid, sessionid, channel).
 
     Either side may list a session any number of times, and a plain join would multiply the two.
@@ -31,7 +60,6 @@ class Sessions:
         )
 
     def active(self) -> "Sessions":
-        """Only what counts as activity: a known user at a known time."""
         return Sessions(self.times.where("ts IS NOT NULL"), self.owners.where("userid IS NOT NULL"))
 
     def with_known_channel(self) -> "Sessions":
@@ -58,14 +86,6 @@ class Sessions:
         owners = self.owners.select("sessionid", *owner_columns).distinct()
         return salted_join(self.times.select("sessionid", "ts"), owners, "sessionid")
 
-    def user_months(self) -> DataFrame:
-        """Each user's distinct active months."""
-        return self.active().by_month("userid").select("userid", "month").distinct()
-
-    def user_days(self) -> DataFrame:
-        """Each user's distinct active days."""
-        return self.active().by_day("userid").select("userid", "day").distinct()
-
 
 def with_previous_period(periods: DataFrame, period: str) -> DataFrame:
     """Add ``previous``, the latest earlier period that has the same values in the other columns.

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from quayline.functions.dates import hour_number, month_label, months_apart
 from quayline.operators.ordered import with_previous
-from quayline.plans.sessions.activity import Sessions
+from quayline.plans.sessions.activity import Activity, Sessions
 
 
-def growth_trend(sessions: Sessions) -> DataFrame:
+def growth_trend(activity: Activity) -> DataFrame:
     """Each channel's monthly users against those of the calendar month before."""
-    return _monthly_changes(sessions).select(
+    return _monthly_changes(activity).select(
         "channel",
         month_label("month").alias("date"),
         "user_count",
@@ -22,13 +22,13 @@ def growth_trend(sessions: Sessions) -> DataFrame:
     )
 
 
-def trend_similarity(sessions: Sessions) -> DataFrame:
+def trend_similarity(activity: Activity) -> DataFrame:
     """Pearson correlation of the month-to-month changes of every two channels.
 
     Channels are paired after the sessions are reduced to one row per channel and month. The
     correlation is null for fewer than three shared months or a constant side.
     """
-    changes = _monthly_changes(sessions.with_known_channel()).where("previous_count > 0")
+    changes = _monthly_changes(activity.with_known_channel()).where("previous_count > 0")
     left = changes.selectExpr("month", "channel AS channel_a", "user_change AS a")
     right = changes.selectExpr("month", "channel AS channel_b", "user_change AS b")
     correlation = F.expr(
@@ -43,14 +43,14 @@ def trend_similarity(sessions: Sessions) -> DataFrame:
     )
 
 
-def overlap(sessions: Sessions) -> DataFrame:
+def overlap(activity: Activity) -> DataFrame:
     """Per month, the users that two channels share and their part of the users of either.
 
     Users with the same mix of channels are counted together first, so pairs are formed once per
     mix and not once per user. A mix names each channel at most once, however busy the user is.
     """
     mixes = (
-        sessions.active()
+        activity.active()
         .with_known_channel()
         .by_month("userid", "channel")
         .groupBy("month", "userid")
@@ -79,7 +79,7 @@ def overlap(sessions: Sessions) -> DataFrame:
     )
 
 
-def projection(sessions: Sessions, month: date, history_months: int = 12) -> DataFrame:
+def projection(activity: Activity, month: date, history_months: int = 12) -> DataFrame:
     """Extend each channel's least-squares line over the months before ``month`` to that month.
 
     With the months numbered from the middle of the history, a month without users adds nothing to
@@ -90,7 +90,7 @@ def projection(sessions: Sessions, month: date, history_months: int = 12) -> Dat
     slope = F.sum((middle - F.col("age")) * F.col("user_count")) / sum_of_squares
     mean = F.sum("user_count") / history_months
     return (
-        _monthly_users(sessions)
+        _monthly_users(activity)
         .withColumn("age", months_apart(F.lit(month), "month"))
         .where(F.col("age").between(1, history_months))
         .groupBy("channel")
@@ -102,13 +102,13 @@ def projection(sessions: Sessions, month: date, history_months: int = 12) -> Dat
     )
 
 
-def monthly_with_spellings_merged(sessions: Sessions) -> DataFrame:
+def monthly_with_spellings_merged(activity: Activity) -> DataFrame:
     """Monthly users per channel regardless of case and outer spaces, with the spellings merged.
 
     Blank and null channels form one null channel.
     """
     return (
-        sessions.active()
+        activity.active()
         .by_month("userid", "channel")
         .selectExpr("month", "userid", "channel AS spelling")
         .distinct()
@@ -141,21 +141,21 @@ def transitions(sessions: Sessions) -> DataFrame:
     )
 
 
-def _monthly_users(sessions: Sessions) -> DataFrame:
+def _monthly_users(activity: Activity) -> DataFrame:
     return (
-        sessions.active()
+        activity.active()
         .by_month("userid", "channel")
         .groupBy("channel", "month")
         .agg(F.count_distinct("userid").alias("user_count"))
     )
 
 
-def _monthly_changes(sessions: Sessions) -> DataFrame:
+def _monthly_changes(activity: Activity) -> DataFrame:
     months = Window.partitionBy("channel").orderBy("month")
     follows_on = F.lag("month").over(months) == F.add_months("month", -1)
     previous_count = F.when(follows_on, F.lag("user_count").over(months)).otherwise(0)
     return (
-        _monthly_users(sessions)
+        _monthly_users(activity)
         .withColumn("previous_count", previous_count)
         .withColumn("user_change", F.expr("user_count - previous_count"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.dates import hour_number, month_label, month_of, seconds_between
 from quayline.operators.ordered import with_previous
-from quayline.plans.sessions.activity import Sessions
+from quayline.plans.sessions.activity import Activity, Sessions
 from quayline.sources.tables import Table
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% from at most 16 KB per sketch.
@@ -17,13 +17,13 @@ _SKETCH_PRECISION = 14
 _QUANTILE_ACCURACY = 2000
 
 
-def monthly_users(sessions: Sessions) -> DataFrame:
+def monthly_users(activity: Activity) -> DataFrame:
     """Estimated users per month and channel, and per month over all channels.
 
     After the join only sketches are shuffled, and the totals merge the channels' sketches.
     """
     sketches = (
-        sessions.active()
+        activity.active()
         .by_month("userid", "channel")
         .groupBy("month", "channel")
         .agg(_user_sketch())
@@ -42,9 +42,9 @@ def daily_sketch_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, "day DATE, users BINARY")
 
 
-def add_daily_sketches(sessions: Sessions, sketches: Table) -> None:
+def add_daily_sketches(activity: Activity, sketches: Table) -> None:
     """Merge activity into one stored sketch per day. Late and repeated activity does no harm."""
-    arrived = sessions.active().by_day("userid").groupBy("day").agg(_user_sketch())
+    arrived = activity.active().by_day("userid").groupBy("day").agg(_user_sketch())
     sketches = sketches.pinned()
     pooled = sketches.read().unionByName(arrived)
     sketches.replace(pooled.groupBy("day").agg(F.hll_union_agg("users").alias("users")))

@@ -12,7 +12,10 @@ from quayline.sources.tables import Table
 
 
 def build_facts(sessions: Sessions, target: Table) -> DataFrame:
-    """Store every pair of a time row and an owner row, divided by month, replacing the table."""
+    """Store every pair of a time row and an owner row, divided by month, replacing the table.
+
+    A report on one month then scans only ``target.read(["2021-12"])``.
+    """
     facts = salted_join(sessions.times, sessions.owners, "sessionid").select(
         "sessionid",
         "userid",

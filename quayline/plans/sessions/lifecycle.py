@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from quayline.functions.dates import month_label, months_apart
 from quayline.operators.joins import lookup
-from quayline.plans.sessions.activity import Sessions, with_previous_period
+from quayline.plans.sessions.activity import Activity, Sessions, with_previous_period
 
 
-def growth_accounting(sessions: Sessions) -> DataFrame:
+def growth_accounting(activity: Activity) -> DataFrame:
     """Split each month's users into new, retained and returning, and count those lost.
 
     A month without activity appears if it directly follows an active one and isn't the last.
     """
     months = (
-        with_previous_period(sessions.user_months(), "month")
+        with_previous_period(activity.user_months(), "month")
         .groupBy("month")
         .agg(
             F.count("*").alias("users"),
@@ -43,13 +43,13 @@ def growth_accounting(sessions: Sessions) -> DataFrame:
     )
 
 
-def cohort_retention(sessions: Sessions) -> DataFrame:
+def cohort_retention(activity: Activity) -> DataFrame:
     """For the users first active in a month, how many are active in each month from then on."""
     # Both windows hold at most one row per calendar month.
     cohort = F.min("month").over(Window.partitionBy("userid"))
     cohort_size = F.max("count").over(Window.partitionBy("first_month"))
     return (
-        sessions.user_months()
+        activity.user_months()
         .withColumn("first_month", cohort)
         .groupBy("first_month", "month")
         .count()

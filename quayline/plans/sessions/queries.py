@@ -10,6 +10,7 @@ from quayline.plans.sessions.activity import Sessions
 from quayline.plans.sessions.incremental import MonthlyUserCounts
 from quayline.plans.sessions.linked_users import linked_groups
 from quayline.plans.sessions.return_model import predict_return
+from quayline.plans.sessions.rollup import roll_up, rollup_table
 from quayline.sources.datasets import read_dataset
 from quayline.sources.folders import new_work_folder
 from quayline.sources.tables import work_table
@@ -140,6 +141,11 @@ def session_facts_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     return facts.build_facts(Sessions.read(spark, sf_dir), work_table(spark, "session-facts"))
 
 
+def user_days_build(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the days and channels in which each user was active, from which reports need no join."""
+    return roll_up(Sessions.read(spark, sf_dir), rollup_table(spark, new_work_folder(spark, "user-days")))
+
+
 def session_preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five earliest joined session rows."""
     return facts.preview(Sessions.read(spark, sf_dir))

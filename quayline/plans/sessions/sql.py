@@ -189,6 +189,8 @@ SESSION_FACTS_BUILD_SQL = f"""
 SELECT *, strftime(ts, '%Y-%m-%d') AS date, strftime(ts, '%Y-%m') AS date_ym FROM ({PAIRS_SQL})
 """
 
+USER_DAYS_BUILD_SQL = f"SELECT DISTINCT day, userid, channel FROM ({ACTIVITY_SQL})"
+
 SESSION_PREVIEW_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY ts, sessionid, userid, channel) AS INT) AS row_no, *
 FROM ({PAIRS_SQL}) QUALIFY row_no <= 5

@@ -9,6 +9,7 @@ time.
 
 import copy
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -23,6 +24,8 @@ from pyspark.sql.types import StructType
 from quayline.operators.conform import conform, without_limits
 from quayline.sources.folders import Folder, new_work_folder
 
+logger = logging.getLogger(__name__)
+
 Check = Callable[[DataFrame], None]
 
 
@@ -191,6 +194,7 @@ class Table:
         self._schema_of(listing)
         listing = replace(listing, number=listing.number + 1)
         self._folder.create_text(f"published/{listing.number:010}.json", json.dumps(asdict(listing)))
+        logger.info("published load %d of %s", listing.number, self.path)
 
     def _schema_of(self, listing: _Listing) -> StructType:
         if listing.schema is None:

@@ -1,15 +1,14 @@
 """The forecast history and change alerts kept current from a stream of responses."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType
 
 from quayline.operators.conform import column_with_default
-from quayline.operators.hot_keys import hot_keys, route_by_heat
 from quayline.operators.latest import latest_per_key
 from quayline.operators.loads import upsert
-from quayline.operators.ordered import range_sliced, with_previous
+from quayline.operators.ordered import lag_by_key
 from quayline.operators.reuse import cached
 from quayline.plans.forecasts.loads import forecast_schema
 from quayline.plans.forecasts.responses import (
@@ -92,21 +91,9 @@ def alert_on_changes(
             weeks = last_seen.partitions_of(arrived)
             # A remembered temperature has no fetch time, so it sorts before the batch's versions.
             timeline = last_seen.read(weeks).unionByName(arrived, allowMissingColumns=True)
-            steps = _with_previous_temp(timeline)
+            steps = lag_by_key(timeline, FORECAST_KEY, VERSION_ORDER, "temp", "previous_temp")
             batch.append_once(alerts, steps.where(F.expr("abs(temp - previous_temp)") >= degrees))
             last_seen.replace(latest_per_key(timeline, FORECAST_KEY, VERSION_ORDER), partitions=weeks)
 
     temperatures = versions(responses).select(*FORECAST_KEY, *VERSION_ORDER, "temp")
     return for_each_batch(temperatures, apply, progress)
-
-
-def _with_previous_temp(timeline: DataFrame) -> DataFrame:
-    def whole(rows: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*FORECAST_KEY).orderBy(*VERSION_ORDER)
-        return rows.withColumn("previous_temp", F.lag("temp").over(in_order))
-
-    def sliced(rows: DataFrame) -> DataFrame:
-        slices = range_sliced(rows, FORECAST_KEY, VERSION_ORDER)
-        return with_previous(slices, FORECAST_KEY, VERSION_ORDER, "temp", "previous_temp")
-
-    return route_by_heat(timeline, "location_id", hot_keys(timeline, "location_id"), whole, sliced)

@@ -64,9 +64,15 @@ def test_answer_jobs_build_on_each_other(run, data):
     assert run(f"repair-answers {source}", "nps", "nps_repairs") == [4, 1]
     assert run(f"append-answers {source}", "nps") == [8]
     assert run(f"mirror-answers {source}", "nps") == [4]
+    assert run(f"prune-answers {source}", "nps") == [4]
     assert run("summarize-answers", "nps_summary") == [1]
 
 
+def test_session_reports_are_published_from_the_rollup(run, data):
+    command = f"report-sessions --data {data} --since 2022-01-01"
+    assert run(command, "user_days", "reports/cohort_retention") == [1, 1]
+
+
 def test_forecast_and_name_jobs(run, data):
     assert run(f"refresh-forecasts --source {data}/forecast_responses.parquet", "weather_forecast") == [1]
     fetch = f"fetch-forecasts --source {data}/forecast_locations.parquet --load-time 2022-01-02T00:01"

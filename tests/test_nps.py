@@ -85,6 +85,22 @@ def test_catch_up_survives_a_crash_at_either_step(source, target, log, stopped_a
     assert bag(target.read()) == bag(CAUGHT_UP)
 
 
+def test_catch_up_fills_in_days_before_one_that_is_finished(source, target, log):
+    catch_up(source, target, log, DAYS[2], DAYS[2])
+    entries = catch_up(source, target, log, DAYS[0], DAYS[-1])
+    assert bag(entries.select("logical_date", "run_no")) == bag(zip(DAYS, [2, 2, 1, 2]))
+    assert bag(target.read()) == bag(CAUGHT_UP)
+
+
+def test_deletes_are_applied_unless_they_are_suspiciously_many(source, target):
+    remaining, untouched = source.where("id <> 2"), data_files(target, "2021-12-30")
+    with pytest.raises(CheckFailed, match="2 of 3"):
+        drift.apply_deletes(remaining, target)
+    assert bag(target.read()) == bag(STORED)
+    assert bag(drift.apply_deletes(remaining, target, largest_share=1)) == bag(STORED[:1])
+    assert data_files(target) == untouched
+
+
 def test_repair_reloads_drifted_days_and_leaves_the_others_files(dataset, target):
     truth = [STORED[0], (2, at("2022-01-03"), 2, 1, "moved")]
     untouched = data_files(target, "2021-12-30")

@@ -4,10 +4,11 @@ from datetime import date
 
 import pytest
 
-from quayline.plans.sessions import active_users, facts, lifecycle
+from quayline.plans.sessions import active_users, facts, lifecycle, sql
 from quayline.plans.sessions.activity import Sessions
 from quayline.plans.sessions.incremental import MonthlyUserCounts
-from tests.support import at, bag, data_files
+from quayline.plans.sessions.rollup import REPORTS, Rollup, roll_up, rollup_table
+from tests.support import assert_matches_sql, at, bag, data_files
 
 JAN, MAR = at("2021-01-31 23:59:59.999999"), at("2021-03-01")
 
@@ -68,3 +69,12 @@ def test_a_session_that_is_huge_on_both_sides_is_never_multiplied_out(spark):
     assert bag(active_users.monthly(sessions)) == bag([("2021-01", 300_000)])
     assert [row.userid for row in facts.preview(sessions).collect()] == [0, 1, 2, 3, 4]
     assert facts.join_audit(sessions).first().joined_rows == 300_000**2
+
+
+def test_reports_from_a_rollup_of_overlapping_loads_equal_those_from_sessions(spark, odd_folder, tmp_path):
+    sessions, table = Sessions.read(spark, odd_folder), rollup_table(spark, str(tmp_path))
+    roll_up(sessions.before(at("2021-12-27 12:00")), table)
+    rows = roll_up(sessions.since(at("2021-11-01")), table)
+    assert_matches_sql(rows, sql.USER_DAYS_BUILD_SQL, odd_folder)
+    for name, report in REPORTS.items():
+        assert_matches_sql(report(Rollup(rows)), getattr(sql, f"{name.upper()}_SQL"), odd_folder)
