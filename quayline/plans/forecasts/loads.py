@@ -35,6 +35,8 @@ from quayline.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+_REPORTED = ("response_id", "location_id", "fetched_at", "verdict")
+
 
 def forecast_schema(load_time: datetime | None = None) -> StructType:
     """The stored forecast's columns. ``created_at`` defaults to ``load_time``, or to the clock."""
@@ -52,7 +54,7 @@ def forecast_table(spark: SparkSession, path: str, load_time: datetime | None =
 
 def refresh(responses: DataFrame, target: Table, rejects: Table) -> DataFrame:
     """Replace each location's rows by its newest usable response, stamped with its fetch time."""
-    with _newest(decode(responses).drop("body"), ["location_id"], RESPONSE_ORDER, rejects) as newest:
+    with _newest(_loadable(responses), ["location_id"], RESPONSE_ORDER, rejects) as newest:
         days = forecast_days(newest).withColumnRenamed("fetched_at", "created_at")
         replace_groups(target, days, newest.select("location_id"))
     return target.read()
@@ -65,8 +67,7 @@ def merge(responses: DataFrame, target: Table, rejects: Table, load_time: dateti
     retry with the same load time changes nothing.
     """
     if not _already_holds_run(target, load_time):
-        days = forecast_days(decode(responses).withColumn("daily", F.expr("IF(verdict = 'ok', daily, NULL)")))
-        with _newest(days, FORECAST_KEY, VERSION_ORDER, rejects) as newest:
+        with _newest(forecast_days(_loadable(responses)), FORECAST_KEY, VERSION_ORDER, rejects) as newest:
             _merge_and_restamp(target, newest.withColumnRenamed("fetched_at", "created_at"), load_time)
     return target.read()
 
@@ -103,13 +104,18 @@ def stage_with_history(responses: DataFrame, target: Table, staging: Table) -> D
     return staging.read()
 
 
+def _loadable(responses: DataFrame) -> DataFrame:
+    """Every response with its verdict, and its entries only if it is usable."""
+    return decode(responses).selectExpr(*_REPORTED, "IF(verdict = 'ok', daily, NULL) AS daily")
+
+
 @contextmanager
 def _newest(
     decoded: DataFrame, keys: Sequence[str], order_by: Sequence[str], rejects: Table
 ) -> Iterator[DataFrame]:
     """Report the unusable responses and give the newest usable row per key, parsing only once."""
     with cached(latest_or_rejected(decoded, keys, order_by, F.expr("verdict = 'ok'"))) as reduced:
-        rejects.recreate(unusable(reduced).select("response_id", "location_id", "fetched_at", "verdict"))
+        rejects.recreate(unusable(reduced).select(*_REPORTED))
         yield usable(reduced)
 
 

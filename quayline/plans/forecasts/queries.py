@@ -11,7 +11,7 @@ from quayline.operators.reuse import materialize
 from quayline.operators.user_code import expand_documents
 from quayline.plans.forecasts import archive, coverage, custom_rule, loads, revisions, service
 from quayline.plans.forecasts.responses import decode
-from quayline.sources.datasets import dataset_path, read_dataset
+from quayline.sources.datasets import dataset_path, read_dataset, read_documents
 from quayline.sources.folders import new_work_folder
 from quayline.sources.tables import Table, work_table
 
@@ -131,7 +131,7 @@ def forecast_monthly_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_dataset(spark, sf_dir, "forecast_responses")
+    return read_documents(spark, sf_dir, "forecast_responses")
 
 
 def _history(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ Jobs write to tables of their own in the work folder; the raw data sets are neve
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.plans.names import feeds, files, genders, loads
-from quayline.sources.datasets import dataset_path, read_dataset
+from quayline.sources.datasets import dataset_path, read_dataset, read_documents
 from quayline.sources.folders import new_work_folder
 from quayline.sources.landing import LandingFolder
 from quayline.sources.tables import Table, work_table
@@ -64,7 +64,7 @@ def name_gender_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _downloads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_dataset(spark, sf_dir, "name_files")
+    return read_documents(spark, sf_dir, "name_files")
 
 
 def _lists(spark: SparkSession, sf_dir: str) -> DataFrame:

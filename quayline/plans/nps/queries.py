@@ -14,7 +14,7 @@ from quayline.plans.nps.catch_up import catch_up, log_table
 from quayline.plans.nps.history import build_history
 from quayline.plans.nps.segments import score_by_segment
 from quayline.plans.sessions.activity import Sessions
-from quayline.sources.datasets import dataset_path, read_dataset
+from quayline.sources.datasets import dataset_path, read_dataset, read_documents
 from quayline.sources.folders import new_work_folder
 from quayline.sources.landing import LandingFolder
 from quayline.sources.staging import StagingArea
@@ -144,13 +144,13 @@ def nps_apply_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nps_staged_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A verdict on every staged file, without loading any."""
-    return staged_files.verdicts(staged_files.inspect(read_dataset(spark, sf_dir, "nps_staged_files")))
+    return staged_files.verdicts(staged_files.inspect(read_documents(spark, sf_dir, "nps_staged_files")))
 
 
 def nps_staged_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the staged files in a folder and bulk-load the good ones from there."""
     landing = LandingFolder(spark, new_work_folder(spark, "staged-files"), ".csv")
-    landing.land(read_dataset(spark, sf_dir, "nps_staged_files"), "object_id")
+    landing.land(read_documents(spark, sf_dir, "nps_staged_files"), "object_id")
     return staged_files.bulk_load(
         landing.read("object_id"), work_table(spark, "loaded"), work_table(spark, "quarantine")
     )

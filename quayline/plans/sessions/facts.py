@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.dates import day_label, month_label, months_apart
 from quayline.operators.joins import salted_join
+from quayline.operators.reuse import materialize
 from quayline.plans.sessions.activity import Sessions
 from quayline.sources.tables import Table
 
@@ -28,22 +29,30 @@ def build_facts(sessions: Sessions, target: Table) -> DataFrame:
     return target.read()
 
 
-def preview(sessions: Sessions, rows: int = 5) -> DataFrame:
+def preview(sessions: Sessions, rows: int = 5, head_rows: int = 200) -> DataFrame:
     """The first joined rows by time, session, user and channel, nulls last.
 
-    Every matched session and each of its time rows yields a pair, so the first pairs come from as
-    many first sessions and time rows. Only those are joined; nothing else is multiplied out.
+    Every matched time row yields a pair, so the first pairs come from as many first time rows.
+    These are nearly always among the earliest ``head_rows``, and then no table is shuffled. If too
+    few of those have an owner, all sessions are searched.
     """
     order = [F.asc_nulls_last(name) for name in ("ts", "sessionid", "userid", "channel")]
 
-    def first(candidates: DataFrame, columns: int) -> DataFrame:
-        return candidates.orderBy(*order[:columns]).limit(rows)
+    def earliest(candidates: DataFrame, count: int) -> DataFrame:
+        return candidates.orderBy(*order[:2]).limit(count)
 
-    matched = _per_session(sessions).where("sessionid IS NOT NULL AND times > 0 AND users > 0")
-    times = sessions.times.join(F.broadcast(first(matched, 2).select("sessionid")), "sessionid")
-    pairs = sessions.owners.join(F.broadcast(first(times, 2)), "sessionid")
+    def of_sessions(table: DataFrame, few: DataFrame) -> DataFrame:
+        return table.join(F.broadcast(few.select("sessionid")), "sessionid", "left_semi")
+
+    head = materialize(earliest(sessions.times, head_rows), "earliest-times")
+    owned = of_sessions(sessions.owners, head).select("sessionid").distinct()
+    times = materialize(of_sessions(head, owned), "matched-times")
+    if times.count() < rows:
+        matched = _per_session(sessions).where("sessionid IS NOT NULL AND times > 0 AND users > 0")
+        times = of_sessions(sessions.times, earliest(matched, rows))
+    pairs = sessions.owners.join(F.broadcast(earliest(times, rows)), "sessionid").orderBy(*order).limit(rows)
     row_no = F.row_number().over(Window.orderBy(*order))
-    return first(pairs, 4).select(row_no.alias("row_no"), "sessionid", "userid", "channel", "ts")
+    return pairs.select(row_no.alias("row_no"), "sessionid", "userid", "channel", "ts")
 
 
 def join_audit(sessions: Sessions) -> DataFrame:

@@ -38,3 +38,14 @@ def dataset_path(folder: str, name: str) -> str:
 def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan a raw data set. The declared schema saves the job that would infer one."""
     return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(folder, name))
+
+
+def read_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Scan a data set whose bodies are about to be parsed.
+
+    Bodies compress so well that one file split holds many seconds of parsing. A data set with too
+    few splits to occupy the cores is therefore spread first; a larger one is never shuffled.
+    """
+    documents = read_dataset(spark, folder, name)
+    cores = spark.sparkContext.defaultParallelism
+    return documents.repartition(cores) if 4 * documents.rdd.getNumPartitions() <= cores else documents

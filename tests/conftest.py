@@ -8,6 +8,7 @@ from tests.support import data_folder, frame
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "8",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # A zone with daylight saving, so that any dependence on the session's zone shows.

@@ -5,12 +5,15 @@ import re
 import pytest
 
 from quayline.cli import available_queries
-from tests.support import data_folder, final_plan
+from quayline.sources.datasets import read_documents
+from tests.support import data_folder, final_plan, settings
 
 
 @pytest.fixture
 def plan_of(spark):
-    return lambda name: final_plan(available_queries()[name](spark, data_folder("sf0.001")))
+    """Tiny splits give the sample the plans of a data set that fills the cluster."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        yield lambda name: final_plan(available_queries()[name](spark, data_folder("sf0.001")))
 
 
 @pytest.mark.parametrize(
@@ -60,3 +63,8 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
 
 def test_top_users_are_cut_down_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of("top_users_by_month"))
+
+
+def test_a_small_file_of_documents_is_parsed_on_many_cores(spark):
+    documents = read_documents(spark, data_folder("sf0.001"), "name_files")
+    assert 4 * documents.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism

@@ -78,3 +78,8 @@ def test_reports_from_a_rollup_of_overlapping_loads_equal_those_from_sessions(sp
     assert_matches_sql(rows, sql.USER_DAYS_BUILD_SQL, odd_folder)
     for name, report in REPORTS.items():
         assert_matches_sql(report(Rollup(rows)), getattr(sql, f"{name.upper()}_SQL"), odd_folder)
+
+
+def test_preview_looks_further_when_the_earliest_rows_have_no_owner(spark, odd_folder):
+    rows = facts.preview(Sessions.read(spark, odd_folder), head_rows=1)
+    assert_matches_sql(rows, sql.SESSION_PREVIEW_SQL, odd_folder)
