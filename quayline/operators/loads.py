@@ -9,7 +9,7 @@ from quayline.operators.checks import has_rows, unique
 from quayline.operators.conform import conform
 from quayline.operators.joins import lookup
 from quayline.operators.latest import latest_per_key
-from quayline.operators.reuse import cached
+from quayline.operators.reuse import cached, repeatable
 from quayline.sources.tables import Table
 
 
@@ -78,12 +78,12 @@ def upsert(
         merged = newest_versions(target.read(), batch, keys, version, batch_order)
         target.replace(merged, unique_by=keys, notes=notes)
         return
-    with cached(batch), cached(_contested_keys(target, batch, keys)) as contested:
-        touched = _touched_partitions(target, batch, contested)
+    with repeatable(batch) as incoming, cached(_contested_keys(target, incoming, keys)) as contested:
+        touched = _touched_partitions(target, incoming, contested)
         stored = target.read(touched)
         rivals = lookup(stored, contested, keys, "left_semi")
         merged = lookup(stored, contested, keys, "left_anti").union(
-            newest_versions(rivals, batch, keys, version, batch_order)
+            newest_versions(rivals, incoming, keys, version, batch_order)
         )
         target.replace(merged, partitions=touched, unique_by=keys, notes=notes)
 

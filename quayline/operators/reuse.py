@@ -1,7 +1,7 @@
 """Ways to compute something once that is needed several times."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def repeatable(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Give the same rows to every action of a block, even if they come from a live database."""
+    # The files are counted in the JVM, since a large table has too many to fetch their names.
+    is_from_files = len(rows._jdf.inputFiles()) > 0
+    return nullcontext(rows) if rows.is_cached or is_from_files else spooled(rows)
+
+
 def once(value: Column) -> Column:
     """Select a costly expression so that it is evaluated once per row.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.dates import on_any_of
 from quayline.operators.loads import upsert
-from quayline.operators.reuse import cached
+from quayline.operators.reuse import repeatable
 from quayline.plans.nps.answers import ANSWER_KEY, ANSWER_VERSION
 from quayline.sources.tables import Table
 
@@ -45,7 +45,7 @@ def catch_up(
     pending = [day for day in wanted if day.isoformat() not in runs]
     for offset in range(0, len(pending), days_per_load):
         days = pending[offset : offset + days_per_load]
-        with cached(source.where(on_any_of("created_at", days))) as batch:
+        with repeatable(source.where(on_any_of("created_at", days))) as batch:
             entries = _log_entries(batch, target, days, run_no)
             upsert(target, batch, ANSWER_KEY, ANSWER_VERSION, notes={_LAST_LOAD: entries})
         _append_entries(log, entries)

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing and not sorting once every partition of one side has proved to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Rows compress well in a shuffle and a task may write many files, so keep small stages parallel.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Let a small cached batch shrink to the few tasks that it needs.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Loads and micro-batches run many short plans, so planning and compiling should be cheap.
