@@ -6,9 +6,20 @@ Where an operator's real output is as large as the corpus, the query reports dig
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.llm import line_dedup, pieces, quality_rules, sharding, simhash, token_store
+from quayline.llm import (
+    importance,
+    line_dedup,
+    mixing,
+    pieces,
+    quality_rules,
+    sharding,
+    simhash,
+    site_templates,
+    token_store,
+)
 from quayline.llm.corpus import read_table, tokenizer_path, whole_text
 from quayline.llm.id_ranges import IdRanges
+from quayline.llm.jaccard.groups import near_duplicate_groups
 from quayline.llm.steps import stored
 from quayline.sources.folders import new_work_folder
 
@@ -18,6 +29,22 @@ END_ID = 1
 SHARDS = 40
 RECORD_OVERHEAD = 16
 
+# The domain under which the mixture files each source. Any other source has none.
+DOMAINS = {
+    "web": [f"src{number}" for number in range(8)],
+    "news": [f"src{number}" for number in range(8, 12)],
+    "books": [f"src{number}" for number in range(12, 16)],
+    "encyclopedias": [f"src{number}" for number in range(16, 20)],
+}
+MIXTURE = mixing.Recipe(
+    levels=(
+        mixing.Level("domain", {"web": 8, "news": 3, "books": 5, "encyclopedias": 4}),
+        mixing.Level("lang", {"en": 9, "de": 4, "fr": 4, "es": 3}),
+        mixing.Level("source"),
+    ),
+    max_epochs=2,
+)
+
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each document to SentencePiece ids with an end id, decode them, and digest both."""
@@ -47,6 +74,13 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's importance weight against the well-labelled ones, and whether the sample keeps it."""
+    docs = read_table(spark, folder, "documents")
+    sample = importance.select_like_good_examples(docs, quality_examples(spark, folder))
+    return sample.select("doc_id", "log_weight", "sample_key", "kept")
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main measurements, its failure bits and the standard policy's verdict."""
     return quality_rules.apply_policy(_ledger(spark, folder)).select(
@@ -84,6 +118,24 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of a mixture as large as the corpus, one row for each epoch that takes a document."""
+    mixed = mixing.mix(with_domain(read_table(spark, folder, "documents")), MIXTURE)
+    return mixed.select("doc_id", "domain", "lang", "source", "epoch", "epoch_order", "n_tokens")
+
+
+def mixture_budgets(spark: SparkSession, folder: str) -> DataFrame:
+    """The tokens that each source has and owes per language, to review before the mixture is drawn."""
+    plan = mixing.plan_budgets(with_domain(read_table(spark, folder, "documents")), MIXTURE)
+    names = [F.col("path")[depth].alias(level.column) for depth, level in enumerate(MIXTURE.levels)]
+    return plan.select(*names, "n_docs", "supply", "budget", F.try_divide("budget", "supply").alias("epochs"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under links of 80% Jaccard similarity on five-word shingles."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
 def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint each document, count its neighbours, and show how far an edit moves the fingerprint.
 
@@ -131,5 +183,20 @@ def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return site_templates.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def quality_examples(spark: SparkSession, folder: str) -> DataFrame:
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return importance.labelled_examples(docs, labels)
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    matches = [F.when(F.col("source").isin(sources), domain) for domain, sources in DOMAINS.items()]
+    return docs.withColumn("domain", F.coalesce(*matches))
+
+
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.build_ledger(read_table(spark, folder, "documents"), new_work_folder(spark, "ledger"))

@@ -12,17 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from quayline.llm.arrays import offsets_of, run_offsets
+from quayline.llm.arrays import offsets_of, row_sums, run_offsets
 
 # Working arrays take some tens of bytes per byte of text.
-_SLICE_SIZE = 2 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut strings or lists into runs of about ``_SLICE_SIZE`` bytes or items. No value is split."""
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    starts = offsets_of(measure(values).fill_null(0).to_numpy())[:-1]
-    cuts = run_offsets(starts // _SLICE_SIZE).tolist()
+    """Cut strings or lists into runs of about ``_SLICE_BYTES``. No value is split."""
+    cuts = run_offsets(offsets_of(_byte_sizes(values))[:-1] // _SLICE_BYTES).tolist()
     return map(slice, cuts, cuts[1:])
 
 
@@ -67,5 +65,14 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
     return get
 
 
+def _byte_sizes(values: pa.Array) -> np.ndarray:
+    if pa.types.is_list(values.type):
+        lengths = pc.list_value_length(values).fill_null(0).to_numpy()
+        if pa.types.is_primitive(values.type.value_type):
+            return lengths * values.type.value_type.byte_width
+        return row_sums(_byte_sizes(values.flatten()), offsets_of(lengths))
+    return pc.binary_length(values).fill_null(0).to_numpy()
+
+
 def _as_arrow(values: pa.Array | np.ndarray | list, arrow_type: pa.DataType) -> pa.Array:
     return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)

@@ -34,22 +34,26 @@ class Words:
         """For each word, how many its text has from there on, itself included."""
         return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.ids))
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, width: int, groups: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The first word and a code of each run of ``width`` words within a text.
 
-        Codes count from 0 and are equal exactly for the same words in the same text.
+        Codes count from 0 and are equal exactly for the same words in the same group of texts.
+        ``groups`` numbers each text's group; by default every text is its own.
         """
         starts = np.flatnonzero(self.remaining() >= width)
-        codes, bound, radix = self.doc[starts], len(self.counts), len(self.vocabulary)
+        codes, bound, radix = self._groups(starts, groups), len(self.counts), len(self.vocabulary)
         for step in range(width):
             if bound * radix >= 2**63:
                 codes, bound = dense_codes(codes), len(codes)
             codes, bound = codes * radix + self.ids[starts + step], bound * radix
         return starts, dense_codes(codes)
 
-    def distinct_windows(self, width: int) -> np.ndarray:
-        """How many different runs of ``width`` words each text has."""
-        starts, codes = self.windows(width)
-        doc_of_code = np.zeros(codes.max(initial=-1) + 1, np.int64)
-        doc_of_code[codes] = self.doc[starts]
-        return np.bincount(doc_of_code, minlength=len(self.counts))
+    def distinct_windows(self, width: int, groups: np.ndarray | None = None) -> np.ndarray:
+        """How many different runs of ``width`` words each group has."""
+        starts, codes = self.windows(width, groups)
+        group_of_code = np.zeros(codes.max(initial=-1) + 1, np.int64)
+        group_of_code[codes] = self._groups(starts, groups)
+        return np.bincount(group_of_code, minlength=len(self.counts))
+
+    def _groups(self, words: np.ndarray, groups: np.ndarray | None) -> np.ndarray:
+        return self.doc[words] if groups is None else groups[self.doc[words]]
