@@ -8,7 +8,7 @@ from quayline.operators.latest import latest_or_rejected
 from quayline.operators.loads import replace_groups
 from quayline.operators.reuse import spooled
 from quayline.plans.names.files import DOWNLOAD_ORDER, FILE_SCHEMA, data_lines, name_rows, validate
-from quayline.sources.fetch import FetchPolicy, fetch_text
+from quayline.sources.fetch import FetchPolicy, fetch_documents
 from quayline.sources.tables import Table
 
 
@@ -22,8 +22,8 @@ def name_table(spark: SparkSession, path: str, feed_buckets: int | None = None)
 
 
 def download(addresses: DataFrame, downloads: Table, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
-    """Fetch every ``url`` once and save its body, or the error, beside the row's other columns."""
-    fetched = fetch_text(addresses, policy)
+    """Fetch every ``url`` once and save its decoded body, or the error, beside the row's other columns."""
+    fetched = fetch_documents(addresses, policy)
     downloads.recreate(fetched.selectExpr("* EXCEPT (error)", "error IS NOT NULL AS failed", "error"))
     return downloads.read()
 
@@ -33,7 +33,7 @@ def refresh(downloads: DataFrame, target: Table, rejects: Table) -> DataFrame:
 
     Feeds without an accepted file keep their rows.
     """
-    newest = latest_or_rejected(validate(downloads), ["feed_id"], DOWNLOAD_ORDER, F.col("accepted"))
+    newest = latest_or_rejected(_judged(downloads), ["feed_id"], DOWNLOAD_ORDER, F.col("accepted"))
     return _replace_feeds(newest, target, rejects)
 
 
@@ -44,7 +44,7 @@ def download_and_refresh(
 
     ``rejects`` lists the failed downloads, with their error, and the bad files.
     """
-    return _replace_feeds(validate(download(feeds, downloads, policy)), target, rejects)
+    return _replace_feeds(_judged(download(feeds, downloads, policy)), target, rejects)
 
 
 def ingest_lines(files: DataFrame, target: Table, quarantine: Table) -> DataFrame:
@@ -57,6 +57,11 @@ def ingest_lines(files: DataFrame, target: Table, quarantine: Table) -> DataFram
     return target.read()
 
 
+def _judged(files: DataFrame) -> DataFrame:
+    """Validate files and let go of the rejected bodies, which no later step reads."""
+    return validate(files).withColumn("body", F.expr("IF(accepted, body, NULL)"))
+
+
 def _replace_feeds(validated: DataFrame, target: Table, rejects: Table) -> DataFrame:
     """Load the accepted files, of which each feed has at most one, and report the others."""
     with spooled(validated) as files:

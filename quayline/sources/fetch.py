@@ -1,19 +1,26 @@
 """Download a table of addresses from the executors."""
 
+import codecs
 import threading
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
+from email.utils import collapse_rfc2231_value
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quayline.sources.landing import open_storage
 
+_CHUNK_BYTES = 1 << 16
+
 
 @dataclass(frozen=True)
 class FetchPolicy:
@@ -30,12 +37,31 @@ class FetchPolicy:
     threads: int = 4
 
 
-def fetch_text(requests: DataFrame, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
-    """Replace the ``url`` column by the exact UTF-8 ``body`` found there, or by an ``error``.
+class _Answer(NamedTuple):
+    body: str | None = None
+    error: str | None = None
+    charset: str | None = None
+    byte_count: int | None = None
+
+
+class Stalled(Exception):
+    """A call that could not be ended. It is not retried, so that such calls don't pile up."""
+
+
+def fetch_documents(requests: DataFrame, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """Replace the ``url`` column by ``body``, ``error``, ``charset`` and ``byte_count``.
+
+    The bytes are read in the charset that the server declares, or else the request's own ``charset``
+    column, with U+FFFD for each byte that doesn't fit. Without a declaration they must be UTF-8. Byte
+    order marks and line ends are kept.
 
     Addresses may be HTTP, HTTPS or shared storage. Errors name only the kind of failure, since an
     address can hold a key. Every action on the result fetches again, so save it before use.
     """
+    if "charset" not in requests.columns:
+        requests = requests.withColumn("charset", F.lit(None).cast("string"))
+    answer = [StructField(name, LongType() if name == "byte_count" else StringType()) for name in _Answer._fields]
+    answer_fields = list(to_arrow_schema(StructType(answer)))
 
     def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(policy.threads) as pool:
@@ -43,54 +69,85 @@ def fetch_text(requests: DataFrame, policy: FetchPolicy = FetchPolicy()) -> Data
                 # Hand bodies on a few at a time: a whole batch of downloads may not fit in memory.
                 for start in range(0, len(batch), 16 * policy.threads):
                     part = batch.slice(start, 16 * policy.threads)
-                    urls = part["url"].to_pylist()
-                    bodies, errors = zip(*pool.map(lambda url: _fetch(url, policy), urls))
-                    yield (
-                        part.drop_columns("url")
-                        .append_column("body", pa.array(bodies, pa.string()))
-                        .append_column("error", pa.array(errors, pa.string()))
-                    )
-
-    answer = [StructField("body", StringType()), StructField("error", StringType())]
-    schema = StructType([*requests.drop("url").schema, *answer])
+                    urls, charsets = part["url"].to_pylist(), part["charset"].to_pylist()
+                    answers = pool.map(lambda url, charset: _fetch(url, policy, charset), urls, charsets)
+                    part = part.drop_columns(["url", "charset"])
+                    for field, values in zip(answer_fields, zip(*answers)):
+                        part = part.append_column(field, pa.array(values, field.type))
+                    yield part
+
+    schema = StructType([*requests.drop("url", "charset").schema, *answer])
     tasks = policy.tasks or requests.sparkSession.sparkContext.defaultParallelism
     return requests.repartition(tasks).mapInArrow(fetch_batches, schema)
 
 
-def _fetch(url: str | None, policy: FetchPolicy) -> tuple[str | None, str | None]:
+def fetch_text(requests: DataFrame, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """Like ``fetch_documents``, with only the ``body`` or the ``error``."""
+    return fetch_documents(requests, policy).drop("charset", "byte_count")
+
+
+def _fetch(url: str | None, policy: FetchPolicy, charset: str | None = None) -> _Answer:
     if url is None:
-        return None, "no address"
+        return _Answer(error="no address")
     for retries_left in range(policy.retries, -1, -1):
         try:
-            return _download_in_time(url, policy.timeout_seconds).decode(), None
+            content, declared = _download_in_time(url, policy.timeout_seconds)
+            return _Answer(_decoded(content, declared or charset), None, declared or charset, len(content))
         except urllib.error.HTTPError as failure:
             error, may_pass = f"HTTP {failure.code}", failure.code == 429 or failure.code >= 500
+            failure.close()
         except Exception as failure:
             error = type(failure).__name__
             may_pass = isinstance(failure, (TimeoutError, ConnectionError, urllib.error.URLError))
         if not (may_pass and retries_left):
             break
         time.sleep(policy.retry_delay_seconds)
-    return None, error
+    return _Answer(error=error)
+
 
+def _download_in_time(url: str, seconds: float) -> tuple[bytes, str | None]:
+    """Download in a thread, since neither a name lookup nor stalled storage heeds a socket timeout.
 
-def _download_in_time(url: str, seconds: float) -> bytes:
-    """Limit the whole download. A socket timeout covers neither a slow drip nor stalled storage."""
-    outcome: Future[bytes] = Future()
+    The download ends by itself within one socket timeout of its deadline, and is waited for so long.
+    """
+    outcome: Future[tuple[bytes, str | None]] = Future()
 
     def download() -> None:
         try:
-            with _open(url, seconds) as stream:
-                outcome.set_result(stream.read())
+            outcome.set_result(_download(url, seconds))
         except Exception as failure:
             outcome.set_exception(failure)
 
     threading.Thread(target=download, daemon=True).start()
-    return outcome.result(seconds)
+    if not wait([outcome], 2 * seconds).done:
+        raise Stalled
+    return outcome.result()
 
 
-def _open(url: str, seconds: float):
+def _download(url: str, seconds: float) -> tuple[bytes, str | None]:
+    """The bytes and their declared charset. The stream is closed once ``seconds`` have passed."""
+    deadline, chunks = time.monotonic() + seconds, []
     if url.lower().startswith(("http://", "https://")):
-        return urllib.request.urlopen(url, timeout=seconds)
-    storage, path = open_storage(url)
-    return storage.open_input_stream(path, compression=None)
+        stream = urllib.request.urlopen(url, timeout=seconds)
+        read, charset = stream.read1, collapse_rfc2231_value(stream.headers.get_param("charset", ""))
+    else:
+        storage, path = open_storage(url)
+        stream = storage.open_input_stream(path, compression=None)
+        read, charset = stream.read, None
+    with stream:
+        while chunk := read(_CHUNK_BYTES):
+            if time.monotonic() > deadline:
+                raise TimeoutError
+            chunks.append(chunk)
+        # Read in chunks, a response that falls short of its declared length just ends.
+        if getattr(stream, "length", None):
+            raise ConnectionResetError
+    return b"".join(chunks), charset or None
+
+
+def _decoded(content: bytes, charset: str | None) -> str:
+    if not charset:
+        return content.decode()
+    codecs.register_error("replace_each", lambda fault: ("�" * (fault.end - fault.start), fault.end))
+    # A few codecs yield lone surrogates, which must fail this row and not the batch.
+    return content.decode(charset, "replace_each").encode().decode()

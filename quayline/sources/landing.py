@@ -22,7 +22,7 @@ class LandingFolder:
         self._shards = shards
 
     def land(self, bodies: DataFrame, id_column: str) -> None:
-        """Write each non-null ``body`` as UTF-8 from the executors.
+        """Write each non-null ``body``, text as UTF-8, from the executors.
 
         Spark's text writer would add a line end and choose the names. A file gets its name only
         when it is complete, so a retried task leaves neither half a file nor a second one.

@@ -3,17 +3,30 @@
 import io
 import time
 import urllib.error
+from email import message_from_string
 from unittest import mock
 
 import pytest
 
-from quayline.sources.fetch import FetchPolicy, _fetch, fetch_text
+from quayline.sources.fetch import FetchPolicy, _fetch, fetch_documents, fetch_text
 from tests.support import bag, frame
 
 URL = "https://service.example/data?key=made-up-key"
 IMPATIENT = FetchPolicy(timeout_seconds=0.2, retries=2, retry_delay_seconds=0)
 
 
+class Reply(io.BytesIO):
+    def __init__(self, content: bytes = b"", content_type: str = "text/csv"):
+        super().__init__(content)
+        self.headers = message_from_string(f"Content-Type: {content_type}")
+
+
+class EndlessReply(Reply):
+    def read1(self, size: int) -> bytes:
+        time.sleep(0.01)
+        return b"drip"
+
+
 def status(code: int) -> urllib.error.HTTPError:
     return urllib.error.HTTPError(URL, code, URL, None, io.BytesIO())
 
@@ -40,19 +53,52 @@ def test_each_address_gets_its_exact_body_or_its_own_error(spark, tmp_path):
 @pytest.mark.parametrize(
     ("replies", "expected"),
     [
-        ([status(503), status(429), io.BytesIO(b"at last")], ("at last", None)),
+        ([status(503), status(429), Reply(b"at last")], ("at last", None)),
         ([status(404)], (None, "HTTP 404")),
         ([urllib.error.URLError(URL)] * 3, (None, "URLError")),
     ],
 )
 def test_only_passing_failures_are_retried_and_no_error_shows_the_address(replies, expected):
     with mock.patch("urllib.request.urlopen", side_effect=replies) as urlopen:
-        assert _fetch(URL, IMPATIENT) == expected
+        assert _fetch(URL, IMPATIENT)[:2] == expected
     assert urlopen.call_count == len(replies)
 
 
 def test_a_stalled_download_is_given_up():
     started = time.monotonic()
     with mock.patch("urllib.request.urlopen", side_effect=lambda *args, **kwargs: time.sleep(30)):
-        assert _fetch(URL, IMPATIENT) == (None, "TimeoutError")
+        assert _fetch(URL, IMPATIENT)[:2] == (None, "Stalled")
     assert time.monotonic() - started < 10
+
+
+def test_a_slow_download_is_closed_before_it_is_retried():
+    replies = []
+
+    def reply(*args, **kwargs):
+        assert all(earlier.closed for earlier in replies)
+        replies.append(EndlessReply())
+        return replies[-1]
+
+    with mock.patch("urllib.request.urlopen", reply):
+        assert _fetch(URL, FetchPolicy(timeout_seconds=1, retry_delay_seconds=0)).error == "TimeoutError"
+    assert [reply.closed for reply in replies] == [True, True]
+
+
+def test_the_charset_of_the_server_goes_before_that_of_the_request():
+    with mock.patch("urllib.request.urlopen", return_value=Reply(b"\xe9", 'text/csv; charset="ISO-8859-1"')):
+        assert _fetch(URL, IMPATIENT, "UTF-8") == ("é", None, "ISO-8859-1", 1)
+
+
+def test_declared_charsets_keep_marks_and_replace_each_bad_byte(spark, tmp_path):
+    contents = {"UTF-16LE": b"\xff\xfea\0", "UTF-8": b"\xe2\x82a", "US-ASCII": "é".encode(), "unheard-of": b"a"}
+    for charset, content in contents.items():
+        (tmp_path / charset).write_bytes(content)
+    requests = frame(spark, [((tmp_path / name).as_uri(), name) for name in contents], "url STRING, charset STRING")
+    assert bag(fetch_documents(requests, FetchPolicy(tasks=1))) == bag(
+        [
+            ("\ufeffa", None, "UTF-16LE", 4),
+            ("\ufffd\ufffda", None, "UTF-8", 3),
+            ("\ufffd\ufffd", None, "US-ASCII", 2),
+            (None, "LookupError", None, None),
+        ]
+    )
