@@ -77,6 +77,16 @@ def test_segments_find_planted_groups(dataset):
     )
 
 
+def test_every_channel_can_have_a_segment_of_its_own(dataset):
+    channels = [None, *[f"channel {number}" for number in range(10)]]
+    times = [(str(user), at("2022-01-01")) for user in range(110)]
+    owners = [(user, str(user), channels[user % 11]) for user in range(110)]
+    answers = dataset("nps", [(user, None, user % 11, user) for user in range(110)])
+    sessions = Sessions(dataset("session_timestamp", times), dataset("user_session_channel", owners))
+    segments = score_by_segment(answers, sessions, segments=11)
+    assert bag(segments.select("main_channel", "nps")) == bag(zip(channels, [-100] * 7 + [0, 0, 100, 100]))
+
+
 def test_segments_hold_every_active_user_and_their_answers_once(spark, folder):
     with duckdb_over(folder) as connection:
         expected = connection.sql(
