@@ -11,8 +11,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quayline.operators import upkeep
 from quayline.plans.forecasts import loads as forecast_loads
 from quayline.plans.forecasts import queries as forecast_queries
+from quayline.plans.forecasts.zones import Zones
 from quayline.plans.names import loads as name_loads
 from quayline.plans.names import queries as name_queries
 from quayline.plans.nps import drift, replication, summary
@@ -23,10 +25,14 @@ from quayline.plans.sessions import queries as session_queries
 from quayline.plans.sessions.activity import Sessions
 from quayline.plans.sessions.incremental import MonthlyUserCounts
 from quayline.plans.sessions.rollup import REPORTS, Rollup, roll_up, rollup_table
+from quayline.plans.warehouse import queries as warehouse_queries
+from quayline.plans.warehouse import rules
+from quayline.plans.warehouse.replication import upsert_staged
 from quayline.session import session_builder
-from quayline.sources.jdbc import Database
+from quayline.sources.jdbc import Database, Source, SourceQuery
 from quayline.sources.staging import StagingArea
 from quayline.sources.tables import Table
+from quayline.sources.warehouse import Warehouse
 from quayline.streaming import forecasts as forecast_streams
 from quayline.streaming import nps as nps_streams
 from quayline.streaming import sessions as session_streams
@@ -40,6 +46,17 @@ _OPTIONS = {
     "--source": {"required": True, "help": "Parquet path or JDBC URL of the input"},
     "--query": {"default": "SELECT * FROM nps", "help": "what to read from a JDBC source"},
     "--jdbc-options": {"type": Path, "help": "JSON file of JDBC options, such as user and password"},
+    "--connections": {"type": int, "default": Database.connections, "help": "parallel JDBC connections"},
+    "--split-by": {"default": "id", "help": "integer column by which a JDBC source is sliced"},
+    "--largest-share": {"type": float, "help": "fail instead of removing more than this share of the rows"},
+    "--into": {"required": True, "help": "the table to write, as NAME or SCHEMA.NAME"},
+    "--keys": {"required": True, "nargs": "+", "help": "the columns that identify a row"},
+    "--order-by": {"required": True, "help": "the column whose greatest value wins per key"},
+    "--sql-file": {"required": True, "type": Path, "help": "a query that names tables of the warehouse"},
+    "--parameters": {"type": json.loads, "help": "JSON object with a value for each :name in the query"},
+    "--rules": {"required": True, "type": Path, "help": "JSON list of rules, each with its kind"},
+    "--time-zone": {"default": "UTC", "help": "IANA zone in which forecasts are dated"},
+    "--zones-from": {"help": "Parquet path of (location_id, time_zone), which go before --time-zone"},
     "--first": {"required": True, "type": date.fromisoformat, "help": "first logical date"},
     "--last": {"type": date.fromisoformat, "help": "last logical date; the first if left out"},
     "--since": {"type": datetime.fromisoformat, "help": "take only session times from this one on"},
@@ -50,14 +67,15 @@ _OPTIONS = {
     "--output": {"help": "publish the result as a table here instead of showing its first rows"},
     "table": {"help": "path of a published table"},
 }
-_REPLICATION = ("--warehouse", "--source", "--query", "--jdbc-options")
+_REPLICATION = ("--warehouse", "--source", "--query", "--jdbc-options", "--connections", "--split-by")
+_FORECASTS = ("--warehouse", "--source", "--time-zone", "--zones-from")
 _STREAM = ("--warehouse", "--inbox", "--interval", "--bytes-per-batch")
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {
         name: function
-        for module in (session_queries, nps_queries, forecast_queries, name_queries)
+        for module in (session_queries, nps_queries, forecast_queries, name_queries, warehouse_queries)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and function.__annotations__["return"] is DataFrame
@@ -95,15 +113,21 @@ def refresh_names(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def refresh_forecasts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace each location's weather_forecast rows from the saved responses in --source."""
-    forecast_loads.refresh(spark.read.parquet(args.source), *_forecast_tables(spark, args))
+    responses = spark.read.parquet(args.source)
+    forecast_loads.refresh(responses, *_forecast_tables(spark, args), _zones(spark, args))
+
+
+def merge_forecasts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the saved responses in --source into weather_forecast."""
+    responses = spark.read.parquet(args.source)
+    forecast_loads.merge(responses, *_forecast_tables(spark, args), args.load_time, _zones(spark, args))
 
 
 def fetch_forecasts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Call the service for the locations in --source and merge the answers into weather_forecast."""
-    answers = Table(spark, f"{args.warehouse}/forecast_answers")
-    forecast_loads.fetch_and_merge(
-        spark.read.parquet(args.source), answers, *_forecast_tables(spark, args), args.load_time
-    )
+    locations = spark.read.parquet(args.source)
+    tables = Table(spark, f"{args.warehouse}/forecast_answers"), *_forecast_tables(spark, args)
+    forecast_loads.fetch_and_merge(locations, *tables, args.load_time, zones=_zones(spark, args))
 
 
 def append_answers(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,13 +143,13 @@ def mirror_answers(spark: SparkSession, args: argparse.Namespace) -> None:
 def upsert_answers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the source answers of one or more logical dates into nps."""
     days = args.first, args.last or args.first
-    replication.upsert_days(_source(spark, args), _staging(spark, args), _answers(spark, args), *days)
+    replication.upsert_days(_unread_source(spark, args), _staging(spark, args), _answers(spark, args), *days)
 
 
 def catch_up_answers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert the logical dates that nps_load_log does not show as finished."""
     log = log_table(spark, f"{args.warehouse}/nps_load_log")
-    catch_up(_source(spark, args), _answers(spark, args), log, args.first, args.last or args.first)
+    catch_up(_unread_source(spark, args), _answers(spark, args), log, args.first, args.last or args.first)
 
 
 def repair_answers(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,7 +160,7 @@ def repair_answers(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def prune_answers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Remove the answers from nps that the source has deleted."""
-    drift.apply_deletes(_source(spark, args), _answers(spark, args))
+    drift.apply_deletes(_source(spark, args), _answers(spark, args), args.largest_share)
 
 
 def summarize_answers(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -146,6 +170,29 @@ def summarize_answers(spark: SparkSession, args: argparse.Namespace) -> None:
     summary.rebuild("SELECT * FROM nps", {}, *tables)
 
 
+def replicate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert any source into a table through staged files. A new table gets the source's columns."""
+    source = _source(spark, args)
+    target = Warehouse(spark, args.warehouse).table(args.into, source.schema)
+    staging = StagingArea(spark, f"{args.warehouse}/_staging/{target.name}")
+    upsert_staged(source, staging, target, args.keys, args.order_by)
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a query over the warehouse's tables by name, and store its result as another."""
+    Warehouse(spark, args.warehouse).store_query(args.sql_file.read_text(), args.into, args.parameters)
+
+
+def check_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the warehouse's tables against declared rules, and store each rule's outcome."""
+    warehouse = Warehouse(spark, args.warehouse)
+    settings = json.loads(args.rules.read_text())
+    names = {rule[role] for rule in settings for role in ("table", "parent") if role in rule}
+    tables = {name: warehouse.table(name).read() for name in names}
+    report = rules.check_tables(tables, [rules.rule_from_settings(**rule) for rule in settings])
+    warehouse.table(args.into).recreate(report)
+
+
 def stream_forecasts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep live_forecast and forecast_alerts current from arriving forecast_responses."""
     responses = _arrivals(spark, args, "forecast_responses")
@@ -195,12 +242,12 @@ def show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a published table's rows as few large files."""
-    Table(spark, args.table).compact()
+    upkeep.compact(Table(spark, args.table))
 
 
 def unused_folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that a published table no longer needs."""
-    for path in Table(spark, args.table).unused_folders():
+    for path in upkeep.unused_folders(Table(spark, args.table)):
         print(path)
 
 
@@ -208,15 +255,19 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     query: ("--data", "--output"),
     report_sessions: ("--warehouse", "--data", "--since"),
     refresh_names: ("--warehouse", "--source"),
-    refresh_forecasts: ("--warehouse", "--source"),
-    fetch_forecasts: ("--warehouse", "--source", "--load-time"),
+    refresh_forecasts: _FORECASTS,
+    merge_forecasts: (*_FORECASTS, "--load-time"),
+    fetch_forecasts: (*_FORECASTS, "--load-time"),
     append_answers: _REPLICATION,
     mirror_answers: _REPLICATION,
     upsert_answers: (*_REPLICATION, "--first", "--last"),
     catch_up_answers: (*_REPLICATION, "--first", "--last"),
     repair_answers: _REPLICATION,
-    prune_answers: _REPLICATION,
+    prune_answers: (*_REPLICATION, "--largest-share"),
     summarize_answers: ("--warehouse",),
+    replicate: (*_REPLICATION, "--into", "--keys", "--order-by"),
+    sql: ("--warehouse", "--sql-file", "--parameters", "--into"),
+    check_tables: ("--warehouse", "--rules", "--into"),
     stream_forecasts: _STREAM,
     stream_changes: _STREAM,
     stream_files: _STREAM,
@@ -245,10 +296,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    source = _unread_source(spark, args)
+    return source.read() if isinstance(source, SourceQuery) else source
+
+
+def _unread_source(spark: SparkSession, args: argparse.Namespace) -> Source:
     if not args.source.startswith("jdbc:"):
         return spark.read.parquet(args.source)
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    return Database(args.source, options).read(spark, args.query, split_by="id")
+    return SourceQuery(spark, Database(args.source, options, args.connections), args.query, args.split_by)
 
 
 def _answers(spark: SparkSession, args: argparse.Namespace) -> Table:
@@ -256,7 +312,7 @@ def _answers(spark: SparkSession, args: argparse.Namespace) -> Table:
 
 
 def _staging(spark: SparkSession, args: argparse.Namespace) -> StagingArea:
-    return StagingArea(spark, f"{args.warehouse}/nps_staging")
+    return StagingArea(spark, f"{args.warehouse}/_staging/nps")
 
 
 def _forecast_tables(spark: SparkSession, args: argparse.Namespace) -> tuple[Table, Table]:
@@ -264,6 +320,10 @@ def _forecast_tables(spark: SparkSession, args: argparse.Namespace) -> tuple[Tab
     return target, Table(spark, f"{args.warehouse}/forecast_rejects")
 
 
+def _zones(spark: SparkSession, args: argparse.Namespace) -> Zones:
+    return Zones(args.time_zone, args.zones_from and spark.read.parquet(args.zones_from))
+
+
 def _arrivals(spark: SparkSession, args: argparse.Namespace, dataset: str) -> DataFrame:
     return read_arrivals(spark, f"{args.inbox}/{dataset}", dataset, args.bytes_per_batch)
 

@@ -21,12 +21,16 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*[_value(column, given).alias(column.name) for column in schema])
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _plain_type(column: StructField) -> DataType:
     return StringType() if isinstance(column.dataType, VarcharType) else column.dataType
 
 
 def _value(column: StructField, given: set[str]) -> Column:
-    source = "`" + column.name.replace("`", "``") + "`"
+    source = quoted(column.name)
     if column.name.lower() not in given:
         source = column.metadata.get("default", source)
     value = F.expr(source).cast(_plain_type(column))

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Any key beyond these holds less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1000
+# The most values that Spark's frequency sketch can track.
+_LARGEST_SKETCH = 1_000_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -18,11 +18,15 @@ def shuffle_tasks(rows: DataFrame) -> int:
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The non-null values of ``key`` that have more rows than an average task gets.
 
-    This takes one scan of the key column into a frequency sketch of fixed size. The answer only
+    This takes one scan of the key column into a frequency sketch of bounded size. The answer only
     decides how work is spread, never what it returns.
     """
-    total, commonest = rows.selectExpr("count(*)", f"approx_top_k(`{key}`, {_MOST_HOT_KEYS})").first()
-    average_task = total / shuffle_tasks(rows)
+    tasks = shuffle_tasks(rows)
+    tracked = min(max(10_000, 10 * tasks), _LARGEST_SKETCH)
+    # Fewer keys than there are tasks can each exceed a task's share.
+    sketch = f"approx_top_k(`{key}`, {min(tasks, tracked)}, {tracked})"
+    total, commonest = rows.selectExpr("count(*)", sketch).first()
+    average_task = total / tasks
     return [value for value, count in commonest if value is not None and count > average_task]
 
 

@@ -20,16 +20,33 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(other.withColumnsRenamed(other_keys), same_key, how).drop(*other_keys.values())
 
 
-def salted_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """An inner join for ``rows`` that can't be aggregated first, with their hot keys split up.
-
-    The rows of a hot key are dealt out over all tasks, and its matches in ``other`` are copied to each.
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    hot: Sequence | None = None,
+    hot_in_other: Sequence = (),
+) -> DataFrame:
+    """An inner or left join for ``rows`` that can't be aggregated first, with their hot keys split up.
+
+    The rows of a ``hot`` key, by default those that ``hot_keys`` finds, are dealt out over all tasks,
+    and its matches in ``other`` are copied to each. In an inner join, the keys that are only
+    ``hot_in_other`` are split the other way round.
     """
-    hot = hot_keys(rows, key)
-    if not hot:
-        return rows.join(other, key)
-    splits = F.when(F.col(key).isin(hot), 4 * shuffle_tasks(rows)).otherwise(1)
+    hot = hot_keys(rows, key) if hot is None else list(hot)
+    hot_in_other = [value for value in hot_in_other if value not in hot and how == "inner"]
+    if not hot and not hot_in_other:
+        return rows.join(other, key, how)
+    left, right = _salted(rows, key, hot, hot_in_other), _salted(other, key, hot_in_other, hot)
+    return left.join(right, [key, "_salt"], how).drop("_salt")
+
+
+def _salted(rows: DataFrame, key: str, dealt: list, copied: list) -> DataFrame:
+    splits = 4 * shuffle_tasks(rows)
     # The partition id sets identical rows apart and, unlike a random number, survives a retry.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), splits)
-    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return rows.withColumn("_salt", salt).join(copies, [key, "_salt"]).drop("_salt")
+    own = F.when(F.col(key).isin(dealt), F.pmod(F.hash(*rows.columns, F.spark_partition_id()), splits))
+    every = F.sequence(F.lit(0), F.lit(splits - 1))
+    salts = F.when(F.col(key).isin(copied), every).otherwise(F.array(own.otherwise(0)))
+    return rows.withColumn("_salt", F.explode(salts) if copied else own.otherwise(0))

@@ -1,15 +1,18 @@
 """Load strategies. Each is all or nothing, and running it twice equals running it once."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from quayline.operators.checks import has_rows, unique
 from quayline.operators.conform import conform
 from quayline.operators.joins import lookup
 from quayline.operators.latest import latest_per_key
-from quayline.operators.reuse import cached, repeatable
+from quayline.operators.reuse import cached, materialize, repeatable
+from quayline.operators.upkeep import compact_crowded
 from quayline.sources.tables import Table
 
 
@@ -24,14 +27,15 @@ def full_refresh(
 
 
 def append_missing(target: Table, rows: DataFrame) -> list[str] | None:
-    """Treat the target as a set and add those of the distinct ``rows`` that it lacks. Nothing is rewritten.
+    """Treat the target as a set and add those of the distinct ``rows`` that it lacks.
 
     Only the partitions that ``rows`` belong in are read, and these are returned.
     """
-    target = target.pinned()
+    pinned = target.pinned()
     with cached(rows):
-        touched = target.partitions_of(rows) if target.is_partitioned() else None
-        target.append(lookup(rows, target.read(touched), target.schema.names, "left_anti"))
+        touched = pinned.partitions_of(rows) if pinned.is_partitioned() else None
+        pinned.append(lookup(rows, pinned.read(touched), pinned.schema.names, "left_anti"))
+    compact_crowded(target)
     return touched
 
 
@@ -88,38 +92,54 @@ def upsert(
         target.replace(merged, partitions=touched, unique_by=keys, notes=notes)
 
 
+def upsert_with_outcomes(
+    target: Table, batch: DataFrame, keys: Sequence[str], version: Sequence[str], batch_order: Sequence[str] = ()
+) -> DataFrame:
+    """Upsert, and return the target's rows with an ``outcome``: 'inserted', 'replaced' or 'kept'.
+
+    The aggregate that picks a key's row also gives its outcome, so the target is shuffled by key once.
+    """
+    target = target.pinned()
+    outcome = (
+        F.when(F.bool_and("_incoming"), "inserted")
+        .when(F.max(F.struct(*version, "_incoming"))["_incoming"], "replaced")
+        .otherwise("kept")
+    )
+    merged = newest_versions(target.read(), batch, keys, version, batch_order, outcome.alias("outcome"))
+    merged = materialize(merged, "outcomes")
+    if target.is_partitioned() and target.is_unique_by(keys):
+        upsert(target, merged.where("outcome <> 'kept'"), keys, version)
+    else:
+        target.replace(merged, unique_by=keys)
+    return merged
+
+
+def collapse_repeats(target: Table, keys: Sequence[str], version: Sequence[str]) -> None:
+    """Leave one row per key, as an upsert without incoming rows would. A table known to be so is not read."""
+    if not target.is_unique_by(keys):
+        upsert(target, target.read().limit(0), keys, version)
+
+
 def newest_versions(
     stored: DataFrame,
     batch: DataFrame,
     keys: Sequence[str],
     version: Sequence[str],
     batch_order: Sequence[str] = (),
+    *aggregates: Column,
 ) -> DataFrame:
     """Pool stored and incoming rows and keep the one with the greatest ``version`` columns per key.
 
     A null version loses. On a tie an incoming row beats a stored one, then the ``batch_order``
-    columns decide, which only the batch needs to have, and then the greater values.
+    columns decide, which only the batch needs to have, and then the greater values. Further
+    ``aggregates`` over a key's rows may use the flag ``_incoming``.
     """
     incoming = batch.select(*dict.fromkeys([*stored.columns, *batch_order]))
     pooled = stored.withColumn("_incoming", F.lit(False)).unionByName(
         incoming.withColumn("_incoming", F.lit(True)), allowMissingColumns=True
     )
-    return latest_per_key(pooled, keys, [*version, "_incoming", *batch_order]).select(stored.columns)
-
-
-def upsert_outcomes(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], version: Sequence[str]
-) -> DataFrame:
-    """Say what an upsert does to each key: 'inserted', 'replaced' or 'kept'."""
-    pooled = stored.select(*keys, *version, F.lit(False).alias("_incoming")).unionByName(
-        batch.select(*keys, *version, F.lit(True).alias("_incoming"))
-    )
-    outcome = (
-        F.when(F.bool_and("_incoming"), "inserted")
-        .when(F.max(F.struct(*version, "_incoming"))["_incoming"], "replaced")
-        .otherwise("kept")
-    )
-    return pooled.groupBy(*keys).agg(outcome.alias("outcome"))
+    newest = latest_per_key(pooled, keys, [*version, "_incoming", *batch_order], *aggregates)
+    return newest.drop(*pooled.columns[len(stored.columns) :])
 
 
 def clone(source: Table, copy: Table) -> None:
@@ -142,7 +162,17 @@ def _touched_partitions(target: Table, incoming: DataFrame, keys: DataFrame) ->
     """
     if not target.is_partitioned():
         return None
-    if target.partition_follows_from(keys.columns):
+    used = set(re.findall(r"\w+", target.partition_by.lower()))
+    if all(name in keys.columns for name in target.schema.names if name.lower() in used):
         return target.partitions_of(keys)
-    matched = lookup(target.read(), keys, keys.columns, "left_semi")
+    matched = lookup(_in_range_of(target.read(), keys), keys, keys.columns, "left_semi")
     return target.partitions_of(matched.unionByName(incoming, allowMissingColumns=True))
+
+
+def _in_range_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Limit a scan to the range of an integer first key, so that Parquet skips the files outside it."""
+    key = keys.schema[0]
+    if not isinstance(key.dataType, IntegralType):
+        return stored
+    lowest, highest = keys.agg(F.min(key.name), F.max(key.name)).first()
+    return stored.where(F.col(key.name).between(lowest, highest) | F.isnull(key.name))

@@ -1,5 +1,8 @@
 """Saved responses as files: a JSON archive, and comma-joined text lines for hand-over."""
 
+import uuid
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType
@@ -9,25 +12,33 @@ from quayline.functions.numbers import plain_decimal
 from quayline.operators.reuse import spooled
 from quayline.plans.forecasts.responses import TEMPERATURES, decode, forecast_days, unusable, usable
 from quayline.sources.datasets import SCHEMAS
+from quayline.sources.folders import Folder
 from quayline.sources.tables import Table
 
 LINE_DATE_FORMAT = "yyyy/MM/dd"
 _ARCHIVE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def write_archive(responses: DataFrame, folder: str) -> None:
-    """Add responses to a folder of JSON Lines files, many to a file, each body as exact text."""
-    responses.write.mode("append").options(**_ARCHIVE_OPTIONS).json(folder)
+def write_archive(responses: DataFrame, folder: str, run_id: str) -> None:
+    """Add a run's responses to an archive of JSON Lines files, many to a file, each body as exact text.
+
+    The run's folder gets its name when it is complete, so a repeated run adds nothing.
+    """
+    archive, name = Folder(responses.sparkSession, folder), f"run-{quote(run_id, safe='')}"
+    if not archive.has(name):
+        draft = f"_draft-{uuid.uuid4().hex}"
+        responses.write.options(**_ARCHIVE_OPTIONS).json(f"{archive.path}/{draft}")
+        archive.rename(draft, name)
 
 
 def ingest_archive(folder: str, target: Table, quarantine: Table) -> DataFrame:
     """Flatten an archive into one row per entry; unusable responses go to the quarantine whole."""
     reader = target.spark.read.schema(SCHEMAS["forecast_responses"])
-    responses = reader.options(**_ARCHIVE_OPTIONS, mode="FAILFAST").json(folder)
+    responses = reader.options(**_ARCHIVE_OPTIONS, mode="FAILFAST", recursiveFileLookup=True).json(folder)
     rejected_body = F.expr("IF(verdict = 'ok', NULL, body)")
     with spooled(decode(responses).withColumn("body", rejected_body)) as decoded:
         quarantine.recreate(unusable(decoded))
-        days = forecast_days(usable(decoded), skip_first=False)
+        days = forecast_days(usable(decoded), skip_first=False, keep_undatable=True)
         target.recreate(days.select("response_id", "pos", "location_id", "fetched_at", "date", *TEMPERATURES))
     return target.read()
 

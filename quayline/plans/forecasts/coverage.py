@@ -1,15 +1,14 @@
 """What the forecast data covers, and where it has holes."""
 
-import zoneinfo
 from datetime import timedelta
-from functools import cache
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.dates import hour_number, local_day, month_label, utc_day
+from quayline.functions.dates import hour_number, month_label, utc_day
 from quayline.operators.latest import latest_per_key
-from quayline.plans.forecasts.responses import FORECAST_KEY, decode, usable
+from quayline.plans.forecasts.responses import FORECAST_KEY, decode, forecast_days, usable
+from quayline.plans.forecasts.zones import Zones
 
 
 def fetch_gaps(responses: DataFrame, longer_than: timedelta = timedelta(hours=24)) -> DataFrame:
@@ -124,26 +123,13 @@ def monthly_summary(stored: DataFrame) -> DataFrame:
 
 def local_dates(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """Date each forecast both in UTC and in its location's zone, which is UTC unless it is valid."""
-    zones = locations.select("location_id", "time_zone").where(f"time_zone IN {_zone_names()}")
-    # Joining before the days are flattened moves one row per response, with nothing but its times.
-    days = usable(decode(responses)).selectExpr("response_id", "location_id", "daily.dt AS times")
-    return (
-        days.join(zones, "location_id", "left")
-        .selectExpr("*", "posexplode(times) AS (pos, dt)")
-        .where("pos > 0")
-        .withColumn("zone_used", F.expr("coalesce(time_zone, 'UTC')"))
-        .select(
-            "response_id",
-            "pos",
-            "location_id",
-            "zone_used",
-            utc_day("dt").alias("utc_date"),
-            local_day("dt", F.col("zone_used")).alias("local_date"),
-        )
+    # Joining before the days are flattened moves one row per response, without its body.
+    decoded = usable(decode(responses)).select("response_id", "location_id", "daily")
+    return forecast_days(Zones("UTC", locations).add_to(decoded, responses), keep_undatable=True).select(
+        "response_id",
+        "pos",
+        "location_id",
+        "zone_used",
+        utc_day("dt").alias("utc_date"),
+        F.col("date").alias("local_date"),
     )
-
-
-@cache
-def _zone_names() -> tuple[str, ...]:
-    """The IANA names, less the entries of the zone database that the JVM leaves out."""
-    return tuple(sorted(zoneinfo.available_timezones() - {"localtime", "Factory", "ROC"}))

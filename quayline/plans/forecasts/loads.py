@@ -1,12 +1,12 @@
 """Jobs that keep the stored forecast table current.
 
 Each job lists the responses that it could not use in the table ``rejects``, publishes the target
-all or nothing, and returns the target as written.
+all or nothing, and returns the target as written. Forecasts are dated in ``zones``, by default in UTC.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from quayline.operators.reuse import cached
 from quayline.plans.forecasts.responses import (
     FORECAST_COLUMNS,
     FORECAST_KEY,
+    LOAD_VERDICT,
     RESPONSE_ORDER,
     VERSION_ORDER,
     decode,
@@ -30,6 +31,7 @@ from quayline.plans.forecasts.responses import (
     usable,
 )
 from quayline.plans.forecasts.service import call_service
+from quayline.plans.forecasts.zones import UTC, Zones
 from quayline.sources.fetch import FetchPolicy
 from quayline.sources.tables import Table
 
@@ -52,23 +54,33 @@ def forecast_table(spark: SparkSession, path: str, load_time: datetime | None =
     return Table(spark, path, forecast_schema(load_time))
 
 
-def refresh(responses: DataFrame, target: Table, rejects: Table) -> DataFrame:
+def refresh(responses: DataFrame, target: Table, rejects: Table, zones: Zones = UTC) -> DataFrame:
     """Replace each location's rows by its newest usable response, stamped with its fetch time."""
-    with _newest(_loadable(responses), ["location_id"], RESPONSE_ORDER, rejects) as newest:
-        days = forecast_days(newest).withColumnRenamed("fetched_at", "created_at")
-        replace_groups(target, days, newest.select("location_id"))
+    with _newest(_loadable(responses, zones), ["location_id"], RESPONSE_ORDER) as reduced:
+        _report(reduced, rejects)
+        days = forecast_days(usable(reduced)).withColumnRenamed("fetched_at", "created_at")
+        replace_groups(target, days, usable(reduced).select("location_id"))
     return target.read()
 
 
-def merge(responses: DataFrame, target: Table, rejects: Table, load_time: datetime) -> DataFrame:
+def merge(
+    responses: DataFrame, target: Table, rejects: Table, load_time: datetime, zones: Zones = UTC
+) -> DataFrame:
     """Keep the newest forecast for every location and date, stored or fetched.
 
-    Every row is then stamped with ``load_time``, which also names the run: once it is published, a
-    retry with the same load time changes nothing.
+    Every row is then stamped with ``load_time``, which also names the run. Once it is published, a
+    retry changes nothing. Other forecasts under the same load time could only lose against those
+    stamps, so they raise.
     """
-    if not _already_holds_run(target, load_time):
-        with _newest(forecast_days(_loadable(responses)), FORECAST_KEY, VERSION_ORDER, rejects) as newest:
-            _merge_and_restamp(target, newest.withColumnRenamed("fetched_at", "created_at"), load_time)
+    with _newest(forecast_days(_loadable(responses, zones)), FORECAST_KEY, VERSION_ORDER) as reduced:
+        digest = reduced.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+        note = {"input": list(digest)}
+        if not _already_holds_run(target, load_time):
+            _report(reduced, rejects)
+            days = usable(reduced).withColumnRenamed("fetched_at", "created_at")
+            _merge_and_restamp(target, days, load_time, note)
+        elif not note.items() <= target.notes.items():
+            raise ValueError(f"{target.path} was loaded from other responses at {load_time}")
     return target.read()
 
 
@@ -79,6 +91,7 @@ def fetch_and_merge(
     rejects: Table,
     load_time: datetime,
     policy: FetchPolicy = FetchPolicy(),
+    zones: Zones = UTC,
 ) -> DataFrame:
     """The hourly run: call the service for every location and merge as of ``load_time``.
 
@@ -89,8 +102,9 @@ def fetch_and_merge(
     if not _already_holds_run(target, load_time):
         with cached(decode(answers.read()).drop("body")) as decoded:
             rejects.recreate(unusable(decoded))
-            days = forecast_days(usable(decoded)).withColumn("created_at", timestamp_literal(load_time))
-            _merge_and_restamp(target, days, load_time)
+            days = forecast_days(_zoned(usable(decoded), decoded, zones))
+            days = days.withColumn("created_at", timestamp_literal(load_time))
+            _merge_and_restamp(target, days, load_time, {"input": answers.path})
     return target.read()
 
 
@@ -104,28 +118,33 @@ def stage_with_history(responses: DataFrame, target: Table, staging: Table) -> D
     return staging.read()
 
 
-def _loadable(responses: DataFrame) -> DataFrame:
-    """Every response with its verdict, and its entries only if it is usable."""
-    return decode(responses).selectExpr(*_REPORTED, "IF(verdict = 'ok', daily, NULL) AS daily")
+def _loadable(responses: DataFrame, zones: Zones) -> DataFrame:
+    """A row with the entries of each usable response, and one without for each that is to be reported."""
+    verdicts = f"explode(array_distinct(array(verdict, {LOAD_VERDICT}))) AS verdict"
+    rows = decode(responses).selectExpr("response_id", "location_id", "fetched_at", "daily", verdicts)
+    return _zoned(rows.withColumn("daily", F.expr("IF(verdict = 'ok', daily, NULL)")), responses, zones)
+
+
+def _zoned(rows: DataFrame, raw: DataFrame, zones: Zones) -> DataFrame:
+    return rows if zones == UTC else zones.add_to(rows, raw)
+
+
+def _newest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> AbstractContextManager[DataFrame]:
+    """Hold the newest usable row per key and all rows to report, so that bodies are parsed only once."""
+    return cached(latest_or_rejected(rows, keys, order_by, F.expr("verdict = 'ok'")))
 
 
-@contextmanager
-def _newest(
-    decoded: DataFrame, keys: Sequence[str], order_by: Sequence[str], rejects: Table
-) -> Iterator[DataFrame]:
-    """Report the unusable responses and give the newest usable row per key, parsing only once."""
-    with cached(latest_or_rejected(decoded, keys, order_by, F.expr("verdict = 'ok'"))) as reduced:
-        rejects.recreate(unusable(reduced).select(*_REPORTED))
-        yield usable(reduced)
+def _report(reduced: DataFrame, rejects: Table) -> None:
+    rejects.recreate(reduced.where("verdict <> 'ok'").select(*_REPORTED).hint("rebalance"))
 
 
-def _merge_and_restamp(target: Table, days: DataFrame, load_time: datetime) -> None:
+def _merge_and_restamp(target: Table, days: DataFrame, load_time: datetime, note: dict) -> None:
     target = target.pinned()
     merged = newest_versions(target.read(), days, FORECAST_KEY, ["created_at"], ["pos"])
     target.replace(
         merged.withColumn("created_at", timestamp_literal(load_time)),
         unique_by=FORECAST_KEY,
-        notes=_run_note(load_time),
+        notes=_run_note(load_time) | note,
     )
 
 

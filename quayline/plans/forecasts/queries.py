@@ -11,12 +11,14 @@ from quayline.operators.reuse import materialize
 from quayline.operators.user_code import expand_documents
 from quayline.plans.forecasts import archive, coverage, custom_rule, loads, revisions, service
 from quayline.plans.forecasts.responses import decode
+from quayline.plans.forecasts.zones import Zones
 from quayline.sources.datasets import dataset_path, read_dataset, read_documents
 from quayline.sources.folders import new_work_folder
 from quayline.sources.tables import Table, work_table
 
 LOAD_TIME = datetime(2021, 12, 15, 0, 1)
 AS_OF = datetime(2021, 12, 8)
+HOME_ZONE = "Asia/Seoul"
 
 
 def stored_forecasts(spark: SparkSession, sf_dir: str) -> Table:
@@ -37,6 +39,13 @@ def forecast_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loads.merge(_responses(spark, sf_dir), stored_forecasts(spark, sf_dir), rejects, LOAD_TIME)
 
 
+def forecast_zoned_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same merge under local dates: in each location's time zone, or else in the home zone."""
+    zones = Zones(HOME_ZONE, read_dataset(spark, sf_dir, "forecast_locations"))
+    rejects = work_table(spark, "rejects")
+    return loads.merge(_responses(spark, sf_dir), stored_forecasts(spark, sf_dir), rejects, LOAD_TIME, zones)
+
+
 def forecast_clone_with_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage a copy of the history plus the newest forecasts, stamped by the column default."""
     staging = work_table(spark, "staged-forecasts")
@@ -56,7 +65,7 @@ def forecast_response_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def forecast_json_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive the responses as files and load those into a flat table and a quarantine."""
     folder = new_work_folder(spark, "response-archive")
-    archive.write_archive(_responses(spark, sf_dir), folder)
+    archive.write_archive(_responses(spark, sf_dir), folder, run_id=f"{LOAD_TIME:%Y%m%d-%H%M}")
     return archive.ingest_archive(folder, work_table(spark, "entries"), work_table(spark, "quarantine"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quayline.functions.dates import utc_day
 from quayline.operators.latest import latest_per_key
 from quayline.operators.reuse import once
+from quayline.plans.forecasts.zones import day_in_zone
 
 ENTRY_SCHEMA = "STRUCT<dt: BIGINT, temp: STRUCT<day: DOUBLE, min: DOUBLE, max: DOUBLE>>"
 FORECAST_KEY = ("location_id", "date")
@@ -16,9 +17,13 @@ VERSION_ORDER = (*RESPONSE_ORDER, "pos")
 
 # Spark's JSON reader accepts single quotes and NaN unless it is told not to.
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-# A value of the wrong type decodes as null. The bounds of dt are the years 1 and 9999.
-_IS_FAULTY = """e -> e.dt IS NULL OR e.dt NOT BETWEEN -62135596800 AND 253402300799
-    OR e.temp.day IS NULL OR e.temp.min IS NULL OR e.temp.max IS NULL"""
+# A value of the wrong type decodes as null.
+_IS_FAULTY = "e -> e.dt IS NULL OR e.temp.day IS NULL OR e.temp.min IS NULL OR e.temp.max IS NULL"
+# The epoch seconds of the years 1 to 9999, which are all that a date can hold.
+_DATABLE = "BETWEEN -62135596800 AND 253402300799"
+
+# What a load reports of a response: its verdict, or that it had to do without one of its entries.
+LOAD_VERDICT = f"IF(verdict = 'ok' AND exists(daily, e -> e.dt NOT {_DATABLE}), 'undatable_entry', verdict)"
 
 
 def decode(responses: DataFrame) -> DataFrame:
@@ -32,8 +37,10 @@ def decode(responses: DataFrame) -> DataFrame:
     syntax_only = _parse_framed()
     # With escaped quotes blanked out, a string that holds JSON can't pass for an entry.
     unescaped = r"""regexp_replace(body, r'\\["\\]', '_')"""
+    # An integer too long for 64 bits is still an integer, and as far from any date when it is shortened.
+    shortened = rf"""regexp_replace({unescaped}, r'("dt"\s*:\s*-?\d{{18}})\d+', '$1')"""
     entry_by_entry = f"""transform(
-        from_json({unescaped}, 'daily ARRAY<STRING>', {_STRICT}).daily,
+        from_json({shortened}, 'daily ARRAY<STRING>', {_STRICT}).daily,
         entry -> from_json(entry, '{ENTRY_SCHEMA}', {_STRICT}))"""
     document = f"""CASE
         WHEN {_is_one_object("_whole")} AND NOT exists(get(_whole, 0).daily, {_IS_FAULTY})
@@ -78,8 +85,9 @@ def usable(decoded: DataFrame) -> DataFrame:
 
 
 def unusable(decoded: DataFrame) -> DataFrame:
-    """The responses that can't be loaded, with the reason, gathered so as to make few files."""
-    return decoded.where("verdict <> 'ok'").drop("daily").hint("rebalance")
+    """The responses that can't be loaded in full, with the reason, gathered so as to make few files."""
+    reported = decoded.withColumn("verdict", F.expr(LOAD_VERDICT))
+    return reported.where("verdict <> 'ok'").drop("daily").hint("rebalance")
 
 
 def newest_usable(decoded: DataFrame) -> DataFrame:
@@ -88,24 +96,28 @@ def newest_usable(decoded: DataFrame) -> DataFrame:
     return latest_per_key(candidates, ["location_id"], RESPONSE_ORDER)
 
 
-def forecast_days(responses: DataFrame, skip_first: bool = True) -> DataFrame:
+def forecast_days(responses: DataFrame, skip_first: bool = True, keep_undatable: bool = False) -> DataFrame:
     """One typed row per entry of decoded responses, with its position ``pos``.
 
     The first entry describes the day of the call and not a day ahead, so it is left out by default.
-    A response whose ``daily`` is null keeps one row, without a position.
+    A response whose ``daily`` is null keeps one row, without a position. ``date`` is the day in the
+    responses' ``zone_used`` if they have one, and else in UTC. An entry beyond the years 1 to 9999 has
+    no date, and is left out by default.
     """
     entries = responses.selectExpr("*", "posexplode_outer(daily) AS (pos, entry)")
     if skip_first:
         entries = entries.where("pos IS DISTINCT FROM 0")
+    if not keep_undatable:
+        entries = entries.where(f"pos IS NULL OR entry.dt {_DATABLE}")
     kept = [name for name in responses.columns if name not in ("daily", "body")]
     return entries.selectExpr(
         *kept,
         "pos",
-        "entry.dt AS dt",
+        f"IF(entry.dt {_DATABLE}, entry.dt, NULL) AS dt",
         "entry.temp.day AS temp",
         "entry.temp.min AS min_temp",
         "entry.temp.max AS max_temp",
-    ).withColumn("date", utc_day("dt"))
+    ).withColumn("date", day_in_zone("dt") if "zone_used" in kept else utc_day("dt"))
 
 
 def versions(responses: DataFrame) -> DataFrame:

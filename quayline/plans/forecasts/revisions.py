@@ -37,27 +37,28 @@ def rank_versions(responses: DataFrame, stored: DataFrame) -> DataFrame:
     incoming = versions(responses).selectExpr(
         *FORECAST_COLUMNS, "fetched_at AS created_at", "response_id", "pos"
     )
-    pooled = incoming.unionByName(stored, allowMissingColumns=True)
+    pooled = materialize(incoming, "versions").unionByName(stored, allowMissingColumns=True)
     newest_first = [F.desc_nulls_last(name) for name in ("created_at", "response_id", "pos", *TEMPERATURES)]
     seq = F.row_number().over(Window.partitionBy(*FORECAST_KEY).orderBy(*newest_first)).cast("bigint")
     ranked = route_by_heat(
         pooled,
         "location_id",
-        hot_keys(responses, "location_id") + hot_keys(stored, "location_id"),
+        hot_keys(pooled, "location_id"),
         whole=lambda rows: rows.withColumn("seq", seq),
-        sliced=lambda rows: with_position(materialize(rows, "versions"), FORECAST_KEY, newest_first, "seq"),
+        sliced=lambda rows: with_position(rows, FORECAST_KEY, newest_first, "seq"),
     )
     return ranked.select(*FORECAST_KEY, "seq", *TEMPERATURES, "created_at", "response_id")
 
 
 def revision_summary(responses: DataFrame) -> DataFrame:
     """Per key: its versions, how many changed the day temperature, and the largest change."""
+    temperatures = materialize(_temperatures(responses), "versions")
     sliced = route_by_heat(
-        _temperatures(responses),
+        temperatures,
         "location_id",
-        hot_keys(responses, "location_id"),
+        hot_keys(temperatures, "location_id"),
         whole=lambda rows: rows.withColumn("slice", F.lit(0)),
-        sliced=lambda rows: range_sliced(materialize(rows, "versions"), FORECAST_KEY, VERSION_ORDER),
+        sliced=lambda rows: range_sliced(rows, FORECAST_KEY, VERSION_ORDER),
     )
     in_slice = Window.partitionBy(*FORECAST_KEY, "slice").orderBy(*VERSION_ORDER)
     slices = (

@@ -72,6 +72,19 @@ SELECT location_id, date, temp, min_temp, max_temp, TIMESTAMP '2021-12-15 00:01:
 FROM ({FORECAST_VERSION_RANK_SQL}) WHERE seq = 1
 """
 
+FORECAST_ZONED_LOAD_SQL = f"""
+WITH zoned AS (
+    SELECT versions.* REPLACE (
+        CAST(timezone(coalesce(zones.name, 'Asia/Seoul'), timezone('UTC', instant)) AS DATE) AS date)
+    FROM ({VERSIONS_SQL}) versions LEFT JOIN forecast_locations USING (location_id)
+    LEFT JOIN pg_timezone_names() zones ON zones.name = time_zone)
+SELECT location_id, date, temp, min_temp, max_temp, TIMESTAMP '2021-12-15 00:01:00' AS created_at
+FROM (SELECT *, fetched_at AS stamp FROM zoned
+      UNION ALL BY NAME SELECT *, created_at AS stamp FROM weather_forecast)
+QUALIFY row_number() OVER (PARTITION BY location_id, date
+    ORDER BY stamp DESC, response_id DESC, pos DESC, temp DESC, min_temp DESC, max_temp DESC) = 1
+"""
+
 FORECAST_REQUEST_URLS_SQL = r"""
 SELECT location_id,
        CASE WHEN problem IS NULL THEN format(

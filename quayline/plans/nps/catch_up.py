@@ -10,6 +10,7 @@ from quayline.functions.dates import on_any_of
 from quayline.operators.loads import upsert
 from quayline.operators.reuse import repeatable
 from quayline.plans.nps.answers import ANSWER_KEY, ANSWER_VERSION
+from quayline.sources.jdbc import Source, rows_on_days
 from quayline.sources.tables import Table
 
 _LAST_LOAD = "catch_up_entries"
@@ -24,7 +25,7 @@ def log_table(spark: SparkSession, path: str) -> Table:
 
 
 def catch_up(
-    source: DataFrame, target: Table, log: Table, first: date, last: date, days_per_load: int = 31
+    source: Source, target: Table, log: Table, first: date, last: date, days_per_load: int = 31
 ) -> DataFrame:
     """Upsert the days from ``first`` to ``last`` that the log doesn't show as finished; return the log.
 
@@ -45,7 +46,8 @@ def catch_up(
     pending = [day for day in wanted if day.isoformat() not in runs]
     for offset in range(0, len(pending), days_per_load):
         days = pending[offset : offset + days_per_load]
-        with repeatable(source.where(on_any_of("created_at", days))) as batch:
+        span = rows_on_days(source, "created_at", days[0], days[-1])
+        with repeatable(span.where(on_any_of("created_at", days))) as batch:
             entries = _log_entries(batch, target, days, run_no)
             upsert(target, batch, ANSWER_KEY, ANSWER_VERSION, notes={_LAST_LOAD: entries})
         _append_entries(log, entries)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayline.operators.latest import latest_per_key
-from quayline.operators.loads import upsert, upsert_outcomes
+from quayline.operators.loads import upsert_with_outcomes
+from quayline.operators.reuse import materialize
 from quayline.plans.nps.answers import ANSWER_KEY, ANSWER_VERSION
 from quayline.sources.tables import Table
 
@@ -14,17 +15,16 @@ def apply_changes(changes: DataFrame, target: Table) -> DataFrame:
 
     Of two changes with the same creation time, the later extract wins.
     """
-    outcomes = upsert_outcomes(target.read(), changes, ANSWER_KEY, ANSWER_VERSION)
-    upsert(target, changes, ANSWER_KEY, ANSWER_VERSION, batch_order=["extracted_at"])
-    return target.read().join(outcomes, "id")
+    return upsert_with_outcomes(target, changes, ANSWER_KEY, ANSWER_VERSION, ["extracted_at"])
 
 
 def keep_latest(target: Table) -> DataFrame:
     """Reduce the target to the newest row per id; return those with the number that each id had."""
-    pinned = target.pinned()
-    stored = pinned.read()
-    pinned.replace(latest_per_key(stored, ANSWER_KEY, ANSWER_VERSION), unique_by=ANSWER_KEY)
-    return target.read().join(stored.groupBy("id").agg(F.count("*").alias("stored_rows")), "id")
+    target = target.pinned()
+    counted = latest_per_key(target.read(), ANSWER_KEY, ANSWER_VERSION, F.count("*").alias("stored_rows"))
+    kept = materialize(counted, "latest-answers")
+    target.replace(kept, unique_by=ANSWER_KEY)
+    return kept
 
 
 def late_arrivals(changes: DataFrame) -> DataFrame:

@@ -78,17 +78,17 @@ def repair(source: DataFrame, target: Table) -> DataFrame:
     )
 
 
-def apply_deletes(source: DataFrame, target: Table, largest_share: float = 0.5) -> DataFrame:
+def apply_deletes(source: DataFrame, target: Table, largest_share: float | None = None) -> DataFrame:
     """Remove the answers that the source no longer has, which a daily upsert never notices.
 
-    Only the source's ids are read. If more than ``largest_share`` of the stored rows would go, the
-    source is more likely incomplete than right, and the job fails instead.
+    Only the source's ids are read. A caller who fears an incomplete source can give
+    ``largest_share``: the job then fails instead of removing more than that share of the stored rows.
     """
     pinned = target.pinned()
     stored = pinned.read()
     with cached(stored.groupBy("id").count().join(source.select("id"), "id", "left_anti")) as deleted:
         doomed, total = deleted.agg(F.sum("count")).first()[0] or 0, stored.count()
-        if doomed > largest_share * total:
+        if largest_share is not None and doomed > largest_share * total:
             raise CheckFailed(f"the source lacks {doomed} of {total} stored rows")
         if doomed:
             replace_groups(pinned, stored.limit(0), deleted.select("id"))

@@ -65,9 +65,9 @@ def nps_catchup_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nps_export_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the source by day over an earlier export of the warehouse; return the manifest."""
-    staging = _staging(spark)
-    staging.export(_warehouse(spark, sf_dir), partition_by=BY_DAY)
-    return replication.export_by_day(_source(spark, sf_dir), staging)
+    earlier = _staging(spark)
+    earlier.export(_warehouse(spark, sf_dir), partition_by=BY_DAY)
+    return replication.export_by_day(_source(spark, sf_dir), StagingArea(spark, earlier.path))
 
 
 def nps_summary_build(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def nps_repair_drifted_days(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nps_apply_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The warehouse table without the answers deleted at the source, however many they are."""
-    return drift.apply_deletes(_source(spark, sf_dir), stored_answers(spark, sf_dir), largest_share=1)
+    return drift.apply_deletes(_source(spark, sf_dir), stored_answers(spark, sf_dir))
 
 
 def nps_staged_validation(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from quayline.operators.checks import has_rows
 from quayline.operators.user_code import snapshot_query
 from quayline.plans.nps.answers import score_by, with_tallies
 from quayline.plans.nps.replication import upsert_days
+from quayline.sources.jdbc import Source
 from quayline.sources.staging import StagingArea
 from quayline.sources.tables import Table
 
@@ -41,7 +42,7 @@ def rebuild(query: str, parameters: Mapping[str, Any], snapshot: Table, summary:
 
 
 def replicate_and_rebuild(
-    source: DataFrame, staging: StagingArea, target: Table, summary: Table, first: date, last: date
+    source: Source, staging: StagingArea, target: Table, summary: Table, first: date, last: date
 ) -> DataFrame:
     """Upsert a range of days and, only if that succeeds, summarize the whole target."""
     answers = upsert_days(source, staging, target, first, last)

@@ -2,12 +2,12 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.dates import month_of, timestamp_literal
+from quayline.functions.dates import month_of, on_days, timestamp_literal
 from quayline.operators.joins import salted_join
 from quayline.sources.datasets import read_dataset
 
@@ -23,6 +23,10 @@ class Activity(ABC):
     def with_known_channel(self) -> "Activity":
         """Only activity whose channel isn't null."""
 
+    @abstractmethod
+    def on_days(self, first: date, last: date) -> "Activity":
+        """Only activity from the day ``first`` to the day ``last``, as a filter that reaches the scan."""
+
     @abstractmethod
     def by_month(self, *owner_columns: str) -> DataFrame:
         """``month`` with ``userid`` or ``channel`` as asked for. Rows may repeat."""
@@ -45,8 +49,8 @@ class Sessions(Activity):
     """``times`` holds (sessionid, ts) and ``owners`` holds (userid, sessionid, channel).
 
     Either side may list a session any number of times, and a plain join would multiply the two.
-    The methods below reduce the sides to what a report needs before they join, which also takes
-    the skew out of a stuck session. Their results may still repeat a user.
+    The methods below reduce one side or both to what a report needs before they join, which also
+    takes the skew out of a stuck session. Their results may still repeat a user.
     """
 
     times: DataFrame
@@ -65,6 +69,9 @@ class Sessions(Activity):
     def with_known_channel(self) -> "Sessions":
         return Sessions(self.times, self.owners.where("channel IS NOT NULL"))
 
+    def on_days(self, first: date, last: date) -> "Sessions":
+        return Sessions(self.times.where(on_days("ts", first, last)), self.owners)
+
     def before(self, moment: datetime) -> "Sessions":
         return Sessions(self.times.where(F.col("ts") < timestamp_literal(moment)), self.owners)
 

@@ -1,6 +1,6 @@
 """How acquisition channels grow, overlap and move together."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,10 +89,11 @@ def projection(activity: Activity, month: date, history_months: int = 12) -> Dat
     sum_of_squares = history_months * (history_months**2 - 1) / 12
     slope = F.sum((middle - F.col("age")) * F.col("user_count")) / sum_of_squares
     mean = F.sum("user_count") / history_months
+    year, months_in = divmod(12 * month.year + month.month - 1 - history_months, 12)
+    history = activity.on_days(date(year, months_in + 1, 1), month.replace(day=1) - timedelta(days=1))
     return (
-        _monthly_users(activity)
+        _monthly_users(history)
         .withColumn("age", months_apart(F.lit(month), "month"))
-        .where(F.col("age").between(1, history_months))
         .groupBy("channel")
         .agg(
             F.count("*").cast("int").alias("active_months"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.functions.dates import day_label, month_label, months_apart
+from quayline.operators.hot_keys import hot_keys
 from quayline.operators.joins import salted_join
 from quayline.operators.reuse import materialize
 from quayline.plans.sessions.activity import Sessions
@@ -15,9 +16,10 @@ from quayline.sources.tables import Table
 def build_facts(sessions: Sessions, target: Table) -> DataFrame:
     """Store every pair of a time row and an owner row, divided by month, replacing the table.
 
-    A report on one month then scans only ``target.read(["2021-12"])``.
+    A report that filters on ``date_ym`` then scans only those months' folders.
     """
-    facts = salted_join(sessions.times, sessions.owners, "sessionid").select(
+    shared = hot_keys(sessions.owners, "sessionid")
+    facts = salted_join(sessions.times, sessions.owners, "sessionid", hot_in_other=shared).select(
         "sessionid",
         "userid",
         "channel",

@@ -1,6 +1,7 @@
 """A stored rollup of activity, so that the session join is paid for once and not once per report."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,9 @@ class Rollup(Activity):
     def with_known_channel(self) -> "Rollup":
         return Rollup(self.rows.where("channel IS NOT NULL"))
 
+    def on_days(self, first: date, last: date) -> "Rollup":
+        return Rollup(self.rows.where(self.rows["day"].between(first, last)))
+
     def by_month(self, *owner_columns: str) -> DataFrame:
         return self.rows.select(month_of("day").alias("month"), *owner_columns)
 

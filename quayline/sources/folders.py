@@ -43,6 +43,9 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

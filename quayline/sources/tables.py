@@ -1,16 +1,14 @@
 """Tables that change all or nothing on plain files.
 
-A load writes its rows to a new folder, checks them, and only then publishes a small listing of
-the folders that now make up the table. Readers follow the newest listing, so they see all of a
-load or none of it, and a job may read the table that it is replacing. Published files are never
-changed; ``unused_folders`` tells a retention job what it can clear. A table has one writer at a
-time.
+A load writes its rows to a new folder ``_load=ID``, checks them, and only then publishes a small
+listing of the folders that now make up the table. Readers follow the newest listing, so they see all
+of a load or none of it, and a job may read the table that it is replacing. Everything below a load's
+folder is Spark's own layout. Published files are never changed, and a table has one writer at a time.
 """
 
 import copy
 import json
 import logging
-import re
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -21,20 +19,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayline.operators.conform import conform, without_limits
+from quayline.operators.conform import conform, quoted, without_limits
 from quayline.sources.folders import Folder, new_work_folder
 
 logger = logging.getLogger(__name__)
 
 Check = Callable[[DataFrame], None]
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class _Listing:
     schema: dict | None
     partition_by: str | None
     number: int = 0
-    # Each data folder with the partition that it holds, or None if it may hold any row.
     folders: dict[str, str | None] = field(default_factory=dict)
     unique_by: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
@@ -43,12 +42,11 @@ class _Listing:
 class Table:
     """A Parquet table at ``path``. A missing table reads as empty and its first load creates it.
 
-    ``partition_by`` is a SQL expression over the columns with few values, such as a day. Loads
-    rewrite only the partitions that they touch. Once the table exists, its stored schema and
-    partitioning apply, whatever is passed here.
+    ``partition_by`` is a column or a SQL expression with few values, such as a day. Loads rewrite
+    only the partitions that they touch, and Spark prunes them for a filter on a partition column.
+    Once the table exists, its stored schema and partitioning apply, whatever is passed here.
 
-    Every load takes ``notes``: small JSON values, such as progress marks, that become visible in
-    the same step as the rows.
+    Every load takes ``notes``: small JSON values that become visible in the same step as the rows.
     """
 
     def __init__(
@@ -62,17 +60,15 @@ class Table:
             schema = StructType.fromDDL(schema)
         self.spark = spark
         self._folder = Folder(spark, path)
-        self._declared = _Listing(schema and schema.jsonValue(), partition_by)
-        self._pinned: _Listing | None = None
+        self._declared = self._known = _Listing(schema and schema.jsonValue(), partition_by)
+        self._is_pinned = False
 
     def pinned(self) -> Self:
         """The table as it is now, for one load that builds on its rows.
 
         Reads see no later load, and the load fails if another one was published in the meantime.
         """
-        table = copy.copy(self)
-        table._pinned = self._listing()
-        return table
+        return self._as_of(self._listing())
 
     @property
     def path(self) -> str:
@@ -81,12 +77,23 @@ class Table:
     @property
     def schema(self) -> StructType:
         """The declared columns, with their widths and defaults."""
-        return self._schema_of(self._listing())
+        if (schema := self._listing().schema) is None:
+            raise FileNotFoundError(f"no table at {self.path}, and no schema to create one with")
+        return StructType.fromJson(schema)
 
     @property
     def partition_by(self) -> str | None:
         return self._listing().partition_by
 
+    @property
+    def folders(self) -> dict[str, str | None]:
+        """Each data folder with the partition that it holds, or None if it may hold any row."""
+        return self._listing().folders
+
+    @property
+    def unique_by(self) -> list[str]:
+        return self._listing().unique_by
+
     @property
     def notes(self) -> dict:
         return self._listing().notes
@@ -96,28 +103,20 @@ class Table:
 
     def is_partitioned(self) -> bool:
         """Whether every row lies in its partition. Adopted files do not, until they are rewritten."""
-        listing = self._listing()
-        return bool(listing.partition_by) and None not in listing.folders.values()
-
-    def partition_follows_from(self, columns: Sequence[str]) -> bool:
-        """Whether the partitioning uses no other columns, so rows equal in these lie together."""
-        words = set(re.findall(r"\w+", self.partition_by.lower()))
-        return all(name in columns for name in self.schema.names if name.lower() in words)
+        return bool(self.partition_by) and None not in self.folders.values()
 
     def is_unique_by(self, keys: Sequence[str]) -> bool:
         """Whether the table is known to hold at most one row per key."""
-        listing = self._listing()
-        return not listing.folders or listing.unique_by == list(keys)
+        return not self.folders or self.unique_by == list(keys)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows published now, or those of some partitions. Later loads don't affect the frame."""
-        listing = self._listing()
-        return self._read_folders(self._folders_of(listing, partitions), self._schema_of(listing))
+        table = self.pinned()
+        return table._read_folders(table._folders_of(partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in."""
-        labels = rows.select(_partition_label(self.partition_by)).distinct()
-        return [label for (label,) in labels.collect()]
+        return [label for (label,) in rows.select(self._label()).distinct().collect()]
 
     def create_if_missing(self) -> Self:
         if not self.exists():
@@ -130,7 +129,8 @@ class Table:
         return self
 
     def append(self, rows: DataFrame, *, notes: Mapping | None = None) -> None:
-        self._load(rows, self._listing(), notes=notes)
+        """Add rows. If there are none, only the notes are published."""
+        self.pinned()._load(rows, notes=notes)
 
     def replace(
         self,
@@ -146,10 +146,10 @@ class Table:
         Each check gets the written rows and stops the load by raising. With ``unique_by`` the
         caller vouches that the whole table then holds one row per key.
         """
-        listing = self._listing()
-        replaced = set(self._folders_of(listing, partitions))
-        kept = {path: label for path, label in listing.folders.items() if path not in replaced}
-        self._load(rows, replace(listing, folders=kept), checks, unique_by, notes)
+        table = self.pinned()
+        replaced = table._folders_of(partitions)
+        kept = {path: label for path, label in table.folders.items() if path not in replaced}
+        self._as_of(replace(table._known, folders=kept))._load(rows, checks, unique_by, notes)
 
     def recreate(
         self,
@@ -161,99 +161,100 @@ class Table:
     ) -> None:
         """Replace the definition along with the rows. The schema defaults to that of ``rows``."""
         listing = _Listing((schema or rows.schema).jsonValue(), partition_by, self._listing().number)
-        self._load(rows, listing, notes=notes)
-
-    def compact(self) -> None:
-        """Rewrite the same rows as few large files, as is worthwhile after many appends."""
-        listing = self._listing()
-        rows = self.read() if listing.partition_by else self.read().hint("rebalance")
-        self._load(rows, replace(listing, folders={}), unique_by=listing.unique_by)
-
-    def unused_folders(self) -> list[str]:
-        """Data folders that are no longer part of the table. Ask while no load is running."""
-        used = self._listing().folders
-        used_loads = {path.rpartition("/")[0] if label else path for path, label in used.items()}
-        loads = [path for path in self._folder.find("load-*") if path not in used_loads]
-        partitions = [
-            path
-            for path in self._folder.find("load-*/partition=*")
-            if path not in used and path.rpartition("/")[0] in used_loads
-        ]
-        return loads + partitions
+        self._as_of(listing)._load(rows, notes=notes)
+
+    def _as_of(self, listing: _Listing) -> Self:
+        table = copy.copy(self)
+        table._known, table._is_pinned = listing, True
+        return table
 
     def _listing(self) -> _Listing:
-        if self._pinned:
-            return self._pinned
-        name = self._folder.last_name("published/*.json")
-        if name is None:
-            return self._declared
-        return _Listing(**json.loads(self._folder.read_text(f"published/{name}")))
+        """The newest listing. The folder is searched only if the last one seen is no guide to it."""
+        if self._is_pinned:
+            return self._known
+        number = self._known.number
+        if not (number and self._folder.has(_listing_name(number))):
+            number = int((self._folder.last_name("_published/*.json") or "0").removesuffix(".json"))
+        while self._folder.has(_listing_name(number + 1)):
+            number += 1
+        if number != self._known.number:
+            text = number and self._folder.read_text(_listing_name(number))
+            self._known = _Listing(**json.loads(text)) if text else self._declared
+        return self._known
 
     def _publish(self, listing: _Listing) -> None:
         """Fails if another writer has published since ``listing`` was read."""
-        self._schema_of(listing)
-        listing = replace(listing, number=listing.number + 1)
-        self._folder.create_text(f"published/{listing.number:010}.json", json.dumps(asdict(listing)))
+        listing = replace(listing, schema=self._as_of(listing).schema.jsonValue(), number=listing.number + 1)
+        self._folder.create_text(_listing_name(listing.number), json.dumps(asdict(listing)))
         logger.info("published load %d of %s", listing.number, self.path)
 
-    def _schema_of(self, listing: _Listing) -> StructType:
-        if listing.schema is None:
-            raise FileNotFoundError(f"no table at {self.path}, and no schema to create one with")
-        return StructType.fromJson(listing.schema)
-
-    def _folders_of(self, listing: _Listing, partitions: Collection[str] | None) -> list[str]:
-        if partitions is None:
-            return list(listing.folders)
-        if None in listing.folders.values():
-            raise ValueError(f"{self.path} is not divided into partitions")
-        wanted = set(partitions)
-        return [path for path, label in listing.folders.items() if label in wanted]
-
     def _load(
         self,
         rows: DataFrame,
-        listing: _Listing,
         checks: Sequence[Check] = (),
         unique_by: Sequence[str] = (),
         notes: Mapping | None = None,
     ) -> str:
-        """Write, check and publish ``rows`` on top of ``listing``; return the new folder's name."""
-        name = f"load-{uuid.uuid4().hex}"
-        schema = self._schema_of(listing)
+        """Write, check and publish ``rows`` on top of a pinned table; return the new folder's name."""
+        name = f"_load={uuid.uuid4().hex}"
         try:
-            written = self._write_folders(conform(rows, schema), name, listing.partition_by)
+            written = self._write_folders(conform(rows, self.schema), name)
             for check in checks:
-                check(self._read_folders(list(written), schema))
+                check(self._read_folders(written))
         except Exception:
             self._folder.remove(name)
             raise
-        self._publish(
-            replace(
-                listing,
-                folders=listing.folders | written,
-                unique_by=list(unique_by),
-                notes={**listing.notes, **(notes or {})},
-            )
-        )
+        if not written:
+            self._folder.remove(name)
+        notes = {**self.notes, **(notes or {})}
+        self._publish(replace(self._known, folders=self.folders | written, unique_by=[*unique_by], notes=notes))
         return name
 
-    def _write_folders(self, rows: DataFrame, name: str, partition_by: str | None) -> dict:
-        path = f"{self.path}/{name}"
-        if partition_by is None:
+    def _folders_of(self, partitions: Collection[str] | None) -> dict[str, str | None]:
+        if partitions is None:
+            return self.folders
+        if None in self.folders.values():
+            raise ValueError(f"{self.path} is not divided into partitions")
+        wanted = set(partitions)
+        return {path: label for path, label in self.folders.items() if label in wanted}
+
+    def _label(self) -> Column:
+        return F.expr(f"coalesce(nullif(CAST({self.partition_by} AS STRING), ''), '{NULL_PARTITION}')")
+
+    def _partition_column(self) -> str:
+        """The column that names the folders: the table's own, or a hidden one for an expression."""
+        return self.partition_by if self.partition_by in self.schema.names else "_partition"
+
+    def _file_schema(self, is_partitioned: bool) -> StructType:
+        schema = without_limits(self.schema)
+        for name in ("_load", self._partition_column()) if is_partitioned else ():
+            schema = schema if name in schema.names else schema.add(name, "string")
+        return schema
+
+    def _write_folders(self, rows: DataFrame, name: str) -> dict[str, str | None]:
+        path, column = f"{self.path}/{name}", self._partition_column()
+        if self.partition_by is None:
             self._save(rows.write, path)
-            return {path: None}
+            return {} if self.folders and self._read_folders({path: None}).isEmpty() else {path: None}
+        # Spark would read an empty text in a folder's name back as null.
+        own = f"IF(CAST({column} AS STRING) = '', raise_error('{column} must not be empty'), {column})"
+        labelled = rows.withColumn(column, F.expr(own) if column == self.partition_by else self._label())
         # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        labelled = rows.withColumn("partition", _partition_label(partition_by))
-        self._save(labelled.hint("rebalance", "partition").write.partitionBy("partition"), path)
-        folders = self._folder.find(f"{name}/partition=*")
-        return {folder: unquote(folder.rpartition("=")[2]) for folder in folders}
-
-    def _read_folders(self, paths: list[str], schema: StructType) -> DataFrame:
-        schema = without_limits(schema)
-        if not paths:
+        self._save(labelled.hint("rebalance", column).write.partitionBy(column), path)
+        return {folder: unquote(folder.rpartition("=")[2]) for folder in self._folder.find(f"{name}/*=*")}
+
+    def _read_folders(self, folders: Mapping[str, str | None]) -> DataFrame:
+        schema = without_limits(self.schema)
+        scans = []
+        if whole := [path for path, label in folders.items() if label is None]:
+            scans.append(self._scan(self.spark.read.schema(schema), whole))
+        if parts := [path for path, label in folders.items() if label is not None]:
+            reader = self.spark.read.schema(self._file_schema(True)).option("basePath", self.path)
+            scans.append(self._scan(reader, parts).selectExpr(*map(quoted, schema.names)))
+        if not scans:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        return self._scan(self.spark.read.schema(schema), paths)
+        return scans[0].union(scans[1]) if len(scans) > 1 else scans[0]
 
     def _save(self, writer, path: str) -> None:
         writer.parquet(path)
@@ -267,5 +268,5 @@ def work_table(spark: SparkSession, label: str) -> Table:
     return Table(spark, new_work_folder(spark, label))
 
 
-def _partition_label(partition_by: str) -> Column:
-    return F.expr(f"coalesce(nullif(CAST({partition_by} AS STRING), ''), 'none')")
+def _listing_name(number: int) -> str:
+    return f"_published/{number:010}.json"

@@ -6,7 +6,8 @@ keeps state in a table writes its output first and its state last, so a repeated
 the state that it started from unless its output is already published.
 
 No job sets a watermark: a correction counts however late it comes. Their history lives in
-partitioned tables on shared storage, where it outlasts any executor.
+partitioned tables on shared storage, where it outlasts any executor, and a batch reads only the
+partitions that its own keys belong in.
 """
 
 from collections.abc import Callable
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quayline.operators.upkeep import compact_crowded
 from quayline.sources.datasets import SCHEMAS
 from quayline.sources.tables import Table
 
@@ -48,6 +50,7 @@ class Batch:
     def append_once(self, table: Table, rows: DataFrame) -> None:
         if not self.is_in(table):
             table.append(rows, notes=self.note)
+            compact_crowded(table)
 
 
 def read_arrivals(

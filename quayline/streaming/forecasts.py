@@ -7,7 +7,7 @@ from pyspark.sql.types import IntegerType, LongType
 
 from quayline.operators.conform import column_with_default
 from quayline.operators.latest import latest_per_key
-from quayline.operators.loads import upsert
+from quayline.operators.loads import collapse_repeats, upsert
 from quayline.operators.ordered import lag_by_key
 from quayline.operators.reuse import cached
 from quayline.plans.forecasts.loads import forecast_schema
@@ -51,14 +51,16 @@ def merge_responses(
     """Merge responses into a ``traced_forecast_table`` and list the unusable ones in ``rejects``.
 
     Rows keep their fetch time and origin as their version, so neither the order of arrival nor a
-    replay can change which of them wins.
+    replay can change which of them wins. Repeated stored keys collapse even if nothing arrives.
     """
+    version = ["created_at", *ORIGIN_COLUMNS]
+    collapse_repeats(target, FORECAST_KEY, version)
 
     def apply(batch: Batch) -> None:
         with cached(batch.rows) as decoded:
             batch.append_once(rejects, unusable(decoded))
             days = forecast_days(usable(decoded)).withColumnRenamed("fetched_at", "created_at")
-            upsert(target, days, FORECAST_KEY, ["created_at", *ORIGIN_COLUMNS])
+            upsert(target, days, FORECAST_KEY, version)
 
     return for_each_batch(decode(responses).drop("body"), apply, progress)
 

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayline.operators.latest import latest_per_key
-from quayline.operators.loads import newest_versions, upsert
+from quayline.operators.loads import collapse_repeats, newest_versions, upsert
 from quayline.operators.reuse import cached
 from quayline.plans.nps import staged_files
 from quayline.plans.nps.answers import (
     ANSWER_KEY,
     ANSWER_VERSION,
-    BY_DAY,
     TALLIES,
     created_day,
     score_by,
@@ -20,20 +19,35 @@ from quayline.plans.nps.answers import (
 from quayline.sources.tables import Table
 from quayline.streaming.batches import Batch, Progress, for_each_batch
 
+# State is kept in ranges of ids. Ids are handed out in order, so a batch touches few of them.
+IDS_PER_PARTITION = 1_000_000
+
 _CHANGE_ORDER = (*ANSWER_VERSION, "extracted_at")
 
 
-def upsert_changes(changes: DataFrame, target: Table, progress: Progress) -> StreamingQuery:
+def upsert_changes(
+    changes: DataFrame, target: Table, progress: Progress, ids_per_partition: int = IDS_PER_PARTITION
+) -> StreamingQuery:
     """Upsert extracted changes as they arrive, with the same result as one batch of them all.
 
-    The target doesn't record which extract a row came from. A streaming aggregate remembers the
-    best change per id instead, so a late copy of an old extract can't win a tie against a newer one.
+    The target doesn't record which extract a row came from. A narrow table remembers the version of
+    each id's best change instead, so a late copy of an old extract can't win a tie against a newer one.
+    Repeated stored ids collapse even if nothing arrives.
     """
+    collapse_repeats(target, ANSWER_KEY, ANSWER_VERSION)
+    applied = _version_table(target.spark, f"{progress.folder}/applied-versions", ids_per_partition)
 
     def apply(batch: Batch) -> None:
-        upsert(target, batch.rows, ANSWER_KEY, ANSWER_VERSION)
+        with cached(latest_per_key(batch.rows, ANSWER_KEY, _CHANGE_ORDER)) as arrived:
+            ranges = applied.partitions_of(arrived)
+            known = applied.read(ranges)
+            best = known.select("id", F.struct(*_CHANGE_ORDER).alias("best"))
+            is_stale = F.coalesce(F.struct(*_CHANGE_ORDER) < F.col("best"), F.lit(False))
+            with cached(arrived.join(best, "id", "left").where(~is_stale).drop("best")) as fresh:
+                upsert(target, fresh, ANSWER_KEY, ANSWER_VERSION)
+            applied.replace(newest_versions(known, arrived, ANSWER_KEY, _CHANGE_ORDER), partitions=ranges)
 
-    return for_each_batch(latest_per_key(changes, ANSWER_KEY, _CHANGE_ORDER), apply, progress)
+    return for_each_batch(changes, apply, progress)
 
 
 def daily_score_table(spark: SparkSession, path: str) -> Table:
@@ -43,24 +57,22 @@ def daily_score_table(spark: SparkSession, path: str) -> Table:
 
 
 def track_daily_score(
-    changes: DataFrame, summary: Table, progress: Progress, partition_by: str = BY_DAY
+    changes: DataFrame, summary: Table, progress: Progress, ids_per_partition: int = IDS_PER_PARTITION
 ) -> StreamingQuery:
     """Keep the score per creation day, counting each answer once, in its current version.
 
     A batch takes the replaced versions off their days and puts the new ones on theirs, so the
-    summary is never recounted from all answers. ``partition_by`` lays out the current versions.
+    summary is never recounted from all answers.
     """
-    current = Table(
-        summary.spark,
-        f"{progress.folder}/current-versions",
-        "id BIGINT, created_at TIMESTAMP_NTZ, extracted_at TIMESTAMP_NTZ, score INT",
-        partition_by,
-    )
+    path = f"{progress.folder}/current-versions"
+    current = _version_table(summary.spark, path, ids_per_partition, "score INT")
 
     def apply(batch: Batch) -> None:
         with cached(latest_per_key(batch.rows, ANSWER_KEY, _CHANGE_ORDER)) as arrived:
+            ranges = current.partitions_of(arrived)
+            known = current.read(ranges)
             if not batch.is_in(summary):
-                before = current.read().join(arrived, "id", "left_semi")
+                before = known.join(arrived, "id", "left_semi")
                 after = newest_versions(before, arrived, ANSWER_KEY, _CHANGE_ORDER)
                 entries = (
                     summary.read()
@@ -69,7 +81,7 @@ def track_daily_score(
                     .unionByName(_daily_entries(after, sign=1))
                 )
                 summary.replace(score_by(entries, "created_day"), notes=batch.note)
-            upsert(current, arrived, ANSWER_KEY, _CHANGE_ORDER)
+            current.replace(newest_versions(known, arrived, ANSWER_KEY, _CHANGE_ORDER), partitions=ranges)
 
     return for_each_batch(changes.select(current.schema.names), apply, progress)
 
@@ -79,7 +91,11 @@ def file_quarantine_table(spark: SparkSession, path: str) -> Table:
 
 
 def append_staged_files(
-    files: DataFrame, target: Table, quarantine: Table, progress: Progress
+    files: DataFrame,
+    target: Table,
+    quarantine: Table,
+    progress: Progress,
+    ids_per_partition: int = IDS_PER_PARTITION,
 ) -> StreamingQuery:
     """Append the rows of each good staged file exactly once, and quarantine bad files whole.
 
@@ -89,10 +105,12 @@ def append_staged_files(
         target.spark,
         f"{progress.folder}/handled-files",
         "object_id BIGINT, verdict STRING, records BIGINT, bad_records BIGINT",
+        f"object_id DIV {ids_per_partition}",
     )
 
     def apply(batch: Batch) -> None:
-        new_files = batch.rows.dropDuplicates(["object_id"]).join(ledger.read(), "object_id", "left_anti")
+        handled = ledger.read(ledger.partitions_of(batch.rows))
+        new_files = batch.rows.dropDuplicates(["object_id"]).join(handled, "object_id", "left_anti")
         with cached(staged_files.inspect(new_files, target.schema)) as inspected:
             batch.append_once(target, staged_files.good_rows(inspected))
             batch.append_once(quarantine, staged_files.bad_files(inspected))
@@ -101,6 +119,11 @@ def append_staged_files(
     return for_each_batch(files.select("object_id", "body"), apply, progress)
 
 
+def _version_table(spark: SparkSession, path: str, ids_per_partition: int, *columns: str) -> Table:
+    schema = ", ".join(["id BIGINT, created_at TIMESTAMP_NTZ, extracted_at TIMESTAMP_NTZ", *columns])
+    return Table(spark, path, schema, f"id DIV {ids_per_partition}")
+
+
 def _daily_entries(answers: DataFrame, sign: int) -> DataFrame:
     signed = [(sign * F.col(name)).alias(name) for name in TALLIES]
     return with_tallies(answers).select(created_day(), *signed)

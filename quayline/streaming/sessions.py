@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayline.functions.dates import hour_start, month_of
 from quayline.operators.distinct_counts import update_distinct_counts
+from quayline.operators.joins import lookup, salted_join
 from quayline.operators.reuse import cached
 from quayline.plans.sessions.activity import Sessions
 from quayline.plans.sessions.incremental import MonthlyUserCounts
-from quayline.sources.datasets import SCHEMAS
 from quayline.sources.tables import Table
 from quayline.streaming.batches import Batch, Progress, for_each_batch
 
@@ -47,28 +47,31 @@ def count_hourly_sessions(
 
 
 def count_monthly_users(
-    sessions: Sessions, stored: MonthlyUserCounts, progress: Progress
+    sessions: Sessions, stored: MonthlyUserCounts, progress: Progress, buckets: int = 256
 ) -> StreamingQuery:
     """Keep monthly users current while both halves of ``sessions`` stream in, in any order.
 
-    Each side's new rows are joined to all rows of the other side so far. These are batch joins, so
-    unlike a stream-to-stream join they can split a hot session over several tasks.
+    Each session's distinct months and owners are kept in one of ``buckets`` hash buckets. A batch reads
+    the buckets of its own sessions, and joins what is new in it to the other half of those sessions.
+    These are batch joins, so unlike a stream-to-stream join they can split a hot session.
     """
-    spark = stored.counts.spark
-    all_months = Table(spark, f"{progress.folder}/session-months", "sessionid STRING, month DATE")
-    all_owners = Table(spark, f"{progress.folder}/session-owners", SCHEMAS["user_session_channel"])
+    history = Table(
+        stored.counts.spark,
+        f"{progress.folder}/session-history",
+        "sessionid STRING, month DATE, userid BIGINT, channel STRING",
+        f"pmod(xxhash64(sessionid), {buckets})",
+    )
 
     def apply(batch: Batch) -> None:
         with cached(batch.rows.distinct()) as arrived:
-            months = arrived.where("month IS NOT NULL").select("sessionid", "month")
-            owners = arrived.where("month IS NULL").select("sessionid", "userid", "channel")
-            batch.append_once(all_months, months)
-            stored.add(
-                all_months.read()
-                .join(owners, "sessionid")
-                .unionByName(months.join(all_owners.read(), "sessionid"))
-            )
-            batch.append_once(all_owners, owners)
+            nearby = history.read(history.partitions_of(arrived))
+            known = lookup(nearby, arrived.select("sessionid").distinct(), ["sessionid"], "left_semi")
+            pooled = known.selectExpr("*", "false AS is_new").unionByName(arrived.selectExpr("*", "true AS is_new"))
+            with cached(pooled.groupBy(known.columns).agg(F.bool_and("is_new").alias("is_new"))) as halves:
+                months = halves.where("month IS NOT NULL").selectExpr("sessionid", "month", "is_new AS is_new_month")
+                pairs = salted_join(halves.where("month IS NULL").drop("month"), months, "sessionid")
+                stored.add(pairs.where("is_new OR is_new_month"))
+                batch.append_once(history, halves.where("is_new"))
 
     active = sessions.active()
     both_sides = active.times.select("sessionid", month_of("ts").alias("month")).unionByName(

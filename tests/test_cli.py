@@ -1,5 +1,6 @@
 """Every command is run once against a small warehouse. All input is made up for the tests."""
 
+import json
 import shutil
 
 import pyarrow.parquet as pq
@@ -64,10 +65,24 @@ def test_answer_jobs_build_on_each_other(run, data):
     assert run(f"repair-answers {source}", "nps", "nps_repairs") == [4, 1]
     assert run(f"append-answers {source}", "nps") == [8]
     assert run(f"mirror-answers {source}", "nps") == [4]
-    assert run(f"prune-answers {source}", "nps") == [4]
+    assert run(f"prune-answers {source} --largest-share 0.5", "nps") == [4]
     assert run("summarize-answers", "nps_summary") == [1]
 
 
+def test_any_table_can_be_replicated_queried_by_name_and_checked(run, data):
+    replicate = f"replicate --source {data}/forecast_responses.parquet --into raw.calls"
+    assert run(f"{replicate} --keys location_id --order-by response_id", "raw/calls") == [1]
+    (data / "report.sql").write_text("SELECT * FROM raw.calls WHERE response_id = :wanted")
+    assert run(f'sql --sql-file {data}/report.sql --parameters {{"wanted":2}} --into mart.last', "mart/last") == [1]
+    rules = [
+        {"kind": "unique", "name": "key", "table": "raw.calls", "columns": ["location_id"]},
+        {"kind": "reference", "name": "known", "table": "mart.last", "columns": ["body"], "parent": "raw.calls"},
+        {"kind": "max_width", "name": "width", "table": "raw.calls", "column": "body", "width": 5},
+    ]
+    (data / "rules.json").write_text(json.dumps(rules))
+    assert run(f"check-tables --rules {data}/rules.json --into outcomes", "outcomes") == [3]
+
+
 def test_session_reports_are_published_from_the_rollup(run, data):
     command = f"report-sessions --data {data} --since 2022-01-01"
     assert run(command, "user_days", "reports/cohort_retention") == [1, 1]
@@ -77,6 +92,9 @@ def test_forecast_and_name_jobs(run, data):
     assert run(f"refresh-forecasts --source {data}/forecast_responses.parquet", "weather_forecast") == [1]
     fetch = f"fetch-forecasts --source {data}/forecast_locations.parquet --load-time 2022-01-02T00:01"
     assert run(fetch, "weather_forecast", "forecast_rejects") == [3, 0]
+    merge = f"merge-forecasts --source {data}/forecast_responses.parquet --load-time 2022-01-03T00:01"
+    zones = f"--time-zone America/Lima --zones-from {data}/forecast_locations.parquet"
+    assert run(f"{merge} {zones}", "weather_forecast") == [4]
     assert run(f"refresh-names --source {data}/feeds.parquet", "name_gender") == [1]
 
 

@@ -2,10 +2,12 @@
 
 import itertools
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql.types import StructType
 
+from quayline.operators.upkeep import unused_folders
 from quayline.sources.landing import LandingFolder
 from quayline.sources.staging import StagingArea
 from tests.odd_data import TEXTS
@@ -44,13 +46,21 @@ def test_files_are_headerless_and_read_by_position(spark, staging, tmp_path):
         staging.read_as(StructType.fromDDL("a BOOLEAN, b INT, c STRING")).collect()
 
 
-def test_export_withdraws_all_earlier_extracts_and_deletes_only_its_own(spark, staging, tmp_path):
-    StagingArea(spark, staging.path).export(frame(spark, [("other run",)], "text STRING"))
-    staging.export(frame(spark, [("earlier",)], "text STRING"))
-    staging.export(frame(spark, [("current",)], "text STRING"))
+def test_export_clears_what_this_process_staged_and_leaves_foreign_files(spark, staging, tmp_path):
+    with mock.patch.dict("quayline.sources.staging._own_extracts"):
+        staging.export(frame(spark, [("other process",)], "text STRING"))
+    (tmp_path / "staging/notes.csv").write_text("foreign\n")
+    for text in ("earlier", "current"):
+        StagingArea(spark, staging.path).export(frame(spark, [(text,)], "text STRING"))
     assert bag(staging.read()) == bag([("current",)])
-    assert {file.read_text() for file in tmp_path.rglob("*.csv")} == {"other run\n", "current\n"}
-    assert len(staging.unused_folders()) == 1
+    assert {file.read_text() for file in tmp_path.rglob("*.csv")} == {"other process\n", "foreign\n", "current\n"}
+    assert len(unused_folders(staging)) == 1
+
+
+def test_one_source_partition_is_read_back_by_several_tasks(spark, tmp_path):
+    staging = StagingArea(spark, str(tmp_path), rows_per_file=250)
+    staging.export(spark.range(0, 1000, 1, 1))
+    assert (staging.read().rdd.getNumPartitions(), staging.read().count()) == (4, 1000)
 
 
 def test_bodies_land_byte_for_byte_even_twice(spark, tmp_path):

@@ -1,12 +1,14 @@
 """Forecast decoding and loads. The bodies, sound and corrupted, and the keys are made up."""
 
-from datetime import date
+import zoneinfo
+from datetime import date, datetime
 
 import pytest
 
-from quayline.plans.forecasts import archive, loads, service
+from quayline.plans.forecasts import archive, coverage, loads, service
 from quayline.plans.forecasts.custom_rule import response_to_rows
 from quayline.plans.forecasts.responses import decode
+from quayline.plans.forecasts.zones import Zones
 from tests.support import at, bag, crash_before_publishing, frame, response_body
 
 LOAD_TIME = at("2021-12-15 00:01")
@@ -15,6 +17,7 @@ DAY_1, DAY_2, DAY_3 = (date(1970, 1, day) for day in (2, 3, 4))
 
 ENTRY = '{"dt":1,"temp":{"day":1,"min":-2.5,"max":3e0}}'
 SOUND = f'{{"daily":[{ENTRY}]}}'
+UNDATABLE = [SOUND.replace('"dt":1', f'"dt":{value}') for value in (1638316800000, -(10**15), 10**30)]
 VERDICTS = {
     "ok": [SOUND, f" \n{SOUND}\r\n", SOUND.replace("{", '{"x":1,"x":[{}],"end_mark":"?",', 1)],
     "no_body": [None, ""],
@@ -35,7 +38,7 @@ VERDICTS = {
     "empty_daily": ['{"daily":[]}', '{"end_mark":"?","daily":[]}'],
     "bad_entry": [
         *[SOUND.replace("3e0", value) for value in ('"3"', '"NaN"', '""', "null", "true", "[3]", "{}")],
-        *[SOUND.replace('"dt":1', f'"dt":{value}') for value in ("1.0", "1e0", '"1"', 10**15, 10**30)],
+        *[SOUND.replace('"dt":1', f'"dt":{value}') for value in ("1.0", "1e0", '"1"', f"{10**30}.0")],
         SOUND.replace("max", "Max"),
         *[SOUND.replace("[", f"[{first},") for first in ("null", "5", "[]", "{}", f"[{ENTRY}]", '""')],
         SOUND.replace("[", '["' + ENTRY.replace('"', '\\"') + '",'),
@@ -101,6 +104,42 @@ def test_merge_keeps_the_old_rows_on_a_crash_and_can_be_retried(dataset, respons
         assert bag(merged.select("created_at")) == bag([(LOAD_TIME,)] * 3)
 
 
+def test_merge_refuses_other_responses_under_a_used_load_time(responses, target, new_table):
+    loads.merge(responses.where("response_id = 2"), target, new_table("rejects"), LOAD_TIME)
+    with pytest.raises(ValueError, match="other responses"):
+        loads.merge(responses, target, new_table("rejects"), LOAD_TIME)
+
+
+def test_any_integer_time_is_valid(spark):
+    assert bag(decode(frame(spark, zip(UNDATABLE), "body STRING")).select("verdict")) == bag([("ok",)] * 3)
+
+
+def test_an_entry_without_a_date_is_reported_and_the_others_load(dataset, target, new_table):
+    body = response_body(0, 10, 20).replace("172800", str(10**30))
+    responses, rejects = dataset("forecast_responses", [(1, 1, FETCHED, 200, body)]), new_table("rejects")
+    merged = loads.merge(responses, target, rejects, LOAD_TIME, Zones("Europe/London"))
+    assert temperatures(merged) == bag([(1, DAY_1, 10)])
+    assert bag(rejects.read().select("response_id", "verdict")) == bag([(1, "undatable_entry")])
+
+
+def test_every_iana_zone_converts(spark, dataset):
+    names = sorted(zoneinfo.available_timezones() - {"localtime", "Factory"})
+    instant = 1638381600
+    body = response_body(0, 1).replace("86400", str(instant))
+    responses = dataset("forecast_responses", [(n, n, FETCHED, 200, body) for n in range(len(names))])
+    locations = frame(spark, enumerate(names), "location_id BIGINT, time_zone STRING")
+    assert bag(coverage.local_dates(responses, locations).select("zone_used", "local_date")) == bag(
+        (name, datetime.fromtimestamp(instant, zoneinfo.ZoneInfo(name)).date()) for name in names
+    )
+
+
+def test_refresh_dates_forecasts_in_the_given_zone(responses, target, new_table):
+    refreshed = loads.refresh(responses, target, new_table("rejects"), Zones("America/Lima"))
+    assert temperatures(refreshed) == bag([(1, date(1970, 1, 1), 10), (1, DAY_1, 20)])
+    with pytest.raises(ValueError, match="IANA"):
+        loads.refresh(responses, target, new_table("rejects"), Zones("america/lima"))
+
+
 def test_hourly_run_retries_from_saved_answers_and_shows_no_key(dataset, target, new_table, tmp_path):
     served = tmp_path / "made-up-key-1.json"
     served.write_text(response_body(0, 10))
@@ -136,11 +175,12 @@ def test_clone_keeps_the_default_and_leaves_the_target_alone(dataset, responses,
     assert temperatures(target.read()) == bag([(1, DAY_1, -1)])
 
 
-def test_archive_quarantines_unusable_bodies_unchanged(dataset, new_table, tmp_path):
+def test_archive_lands_each_run_once_and_quarantines_unusable_bodies_unchanged(dataset, new_table, tmp_path):
     fetched = at("2021-03-14 02:30:00.000001")
     bodies = [response_body(0, 1), '{"daily":\r\n[', None]
     rows = [(number, 1, fetched, 200, body) for number, body in enumerate(bodies)]
-    archive.write_archive(dataset("forecast_responses", rows), f"{tmp_path}/archive")
+    for run_id, landed in [("00:01", rows[:1]), ("00:01", rows[:1]), ("01:01", rows[1:])]:
+        archive.write_archive(dataset("forecast_responses", landed), f"{tmp_path}/archive", run_id)
     quarantine = new_table("quarantine")
     entries = archive.ingest_archive(f"{tmp_path}/archive", new_table("entries"), quarantine)
     assert bag(entries.select("pos", "fetched_at")) == bag([(0, fetched), (1, fetched)])

@@ -132,3 +132,10 @@ def test_components_join_up_across_the_chunks_of_a_task(spark):
         components = connected_components(ring, edges_per_chunk=20).collect()
     assert len(components) == 60
     assert len({row.component for row in components}) == 1
+
+
+def test_salted_join_also_splits_a_key_that_is_hot_on_the_other_side(spark, skewed):
+    keys = spark.range(500).selectExpr("id AS key", "-id AS mark")
+    joined = salted_join(keys, skewed, "key", hot_in_other=hot_keys(skewed, "key"))
+    assert bag(joined) == bag(keys.join(skewed, "key"))
+    assert largest_task_share(joined) < 0.3

@@ -36,12 +36,12 @@ def test_full_refresh_refuses_empty_and_repeated_batches(new_table, rows):
     assert target.read().isEmpty()
 
 
-def test_upsert_prefers_newer_then_incoming_rows(new_table, rows):
-    target = new_table("t", SCHEMA)
-    target.replace(rows(*[(key, 5, "stored") for key in range(1, 6)]))
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_upsert_prefers_newer_then_incoming_rows(new_table, rows, layout):
+    target = new_table("t", SCHEMA, layout)
+    target.replace(rows(*[(key, 5, "stored") for key in range(1, 6)]), unique_by=["id"])
     batch = rows((1, 6, "newer"), (2, 4, "older"), (3, 5, "a tie"), (4, None, "undated"), (6, None, "new"))
-    outcomes = loads.upsert_outcomes(target.read(), batch, ["id"], ["version"])
-    loads.upsert(target, batch, ["id"], ["version"])
+    outcomes = loads.upsert_with_outcomes(target, batch, ["id"], ["version"]).select("id", "outcome")
     assert bag(target.read().join(outcomes, "id").drop("version")) == bag(
         [
             (1, "newer", "replaced"),

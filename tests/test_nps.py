@@ -95,9 +95,9 @@ def test_catch_up_fills_in_days_before_one_that_is_finished(source, target, log)
 def test_deletes_are_applied_unless_they_are_suspiciously_many(source, target):
     remaining, untouched = source.where("id <> 2"), data_files(target, "2021-12-30")
     with pytest.raises(CheckFailed, match="2 of 3"):
-        drift.apply_deletes(remaining, target)
+        drift.apply_deletes(remaining, target, largest_share=0.5)
     assert bag(target.read()) == bag(STORED)
-    assert bag(drift.apply_deletes(remaining, target, largest_share=1)) == bag(STORED[:1])
+    assert bag(drift.apply_deletes(remaining, target)) == bag(STORED[:1])
     assert data_files(target) == untouched
 
 

@@ -1,8 +1,10 @@
 """Properties of the physical plans that decide whether a report scales."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quayline.cli import available_queries
 from quayline.sources.datasets import read_documents
@@ -16,6 +18,19 @@ def plan_of(spark):
         yield lambda name: final_plan(available_queries()[name](spark, data_folder("sf0.001")))
 
 
+@pytest.fixture
+def all_plans_of(plan_of):
+    """The plans of all tables that a query writes on its way, and that of its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        yield lambda name: "\n".join([plan_of(name), *plans])
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -57,10 +72,34 @@ def test_each_table_is_scanned_once_and_no_join_pairs_everything(plan_of, name,
 
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "LessThanOrEqual(fetched_at" in plan_of("forecast_as_of")
+    assert "GreaterThanOrEqual(ts,2021-02-01" in plan_of("channel_active_users_projection")
     assert "ReadSchema: struct<score:int>" in plan_of("nps_score")
     assert "channel:string" not in plan_of("monthly_active_users")
 
 
+@pytest.mark.parametrize("name", ["nps_upsert_changes", "nps_latest_per_id"])
+def test_a_load_and_its_report_shuffle_the_target_by_key_once(all_plans_of, name):
+    plans = all_plans_of(name)
+    assert plans.count("Exchange hashpartitioning(id") == 1 and "Join" not in plans
+
+
+@pytest.mark.parametrize("name", ["forecast_version_rank", "forecast_revisions"])
+def test_bodies_are_scanned_once_although_a_location_is_hot(spark, all_plans_of, name):
+    with settings(spark, {"spark.sql.shuffle.partitions": "30"}):
+        plans = all_plans_of(name)
+    assert "rangepartitioning" in plans and len(re.findall("FileScan.*body#", plans)) == 1
+
+
+def test_rejected_name_files_lose_their_bodies_before_the_shuffle(all_plans_of):
+    below_shuffle = all_plans_of("name_gender_refresh").partition("Exchange hashpartitioning(feed_id")[2]
+    assert re.search(r"body#\d+ else null AS body", below_shuffle.partition("FileScan")[0])
+
+
+def test_a_month_filter_on_the_session_facts_prunes_folders(spark):
+    facts = available_queries()["session_facts_build"](spark, data_folder("sf0.001"))
+    assert "PartitionFilters: [isnotnull(date_ym" in final_plan(facts.where("date_ym = '2021-12'"))
+
+
 def test_top_users_are_cut_down_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of("top_users_by_month"))
 

@@ -8,7 +8,7 @@ from tests.support import assert_matches_sql
 
 
 def stated_queries():
-    for subject in ("sessions", "nps", "forecasts", "names"):
+    for subject in ("sessions", "nps", "forecasts", "names", "warehouse"):
         queries = importlib.import_module(f"quayline.plans.{subject}.queries")
         statements = vars(importlib.import_module(f"quayline.plans.{subject}.sql"))
         for name, query in vars(queries).items():

@@ -3,6 +3,8 @@
 import uuid
 from datetime import date
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +13,10 @@ from quayline.plans.nps.answers import answer_table
 from quayline.plans.sessions.activity import Sessions
 from quayline.plans.sessions.incremental import MonthlyUserCounts
 from quayline.sources.datasets import SCHEMAS
+from quayline.sources.tables import Table
 from quayline.streaming import forecasts, nps, sessions
 from quayline.streaming.batches import Progress, for_each_batch, read_arrivals
-from tests.support import arrow_table, at, bag, crash_before_publishing, response_body
+from tests.support import arrow_table, at, bag, crash_before_publishing, data_files, response_body
 
 JAN, FEB = at("2022-01-31 23:10"), at("2022-02-01 00:20")
 
@@ -83,13 +86,15 @@ def test_each_alert_is_written_once(spark, inbox, tmp_path, crash_at):
     assert bag(alerts.read().drop("location_id", "date")) == bag([(2, 1, 10, 13), (4, 2, 10, 7)])
 
 
-def test_a_late_old_extract_does_not_win_a_tie(spark, inbox, tmp_path):
+@pytest.mark.parametrize("crash_at", ["target", "applied-versions"])
+def test_a_late_old_extract_does_not_win_a_tie(spark, inbox, tmp_path, crash_at):
     target = answer_table(spark, f"{tmp_path}/target")
     job = partial(nps.upsert_changes, inbox.stream("nps_changes"), target)
     inbox.put("nps_changes", (1, JAN, 1, 1, "newer extract", FEB), (2, JAN, 1, 1, "first", JAN))
     inbox.work_off(job)
     inbox.put("nps_changes", (1, JAN, 9, 1, "older extract", JAN), (2, FEB, 1, 1, "moved", FEB))
-    inbox.crash_and_restart(job, "target")
+    inbox.crash_and_restart(job, crash_at)
+    assert not (tmp_path / "progress/checkpoint/state").exists()
     assert bag(target.read().select("id", "remark")) == bag([(1, "newer extract"), (2, "moved")])
 
 
@@ -129,7 +134,7 @@ def test_hourly_counts_take_late_rows_and_ignore_repeats(spark, inbox, tmp_path)
     assert bag(counts.read()) == bag([(at("2022-02-01"), 2, 1), (at("1970-01-01"), 1, 1)])
 
 
-@pytest.mark.parametrize("crash_at", ["users", "session-owners"])
+@pytest.mark.parametrize("crash_at", ["users", "session-history"])
 def test_either_half_of_a_session_may_come_first(spark, inbox, tmp_path, crash_at):
     stored = MonthlyUserCounts(spark, str(tmp_path), by_channel=True)
     streams = Sessions(inbox.stream("session_timestamp"), inbox.stream("user_session_channel"))
@@ -142,3 +147,48 @@ def test_either_half_of_a_session_may_come_first(spark, inbox, tmp_path, crash_a
     inbox.put("user_session_channel", (1, "time first", "ads"), (None, "time first", "mail"))
     inbox.crash_and_restart(job, crash_at)
     assert bag(stored.counts.read()) == bag([("2022-01", "ads", 2), ("2022-02", None, 1)])
+
+
+def test_repeated_stored_keys_collapse_though_nothing_arrives(spark, inbox, dataset, tmp_path):
+    answers = answer_table(spark, f"{tmp_path}/answers")
+    answers.append(dataset("nps", [(1, JAN, 3), (1, FEB, 2), (1, FEB, 2)]))
+    inbox.work_off(partial(nps.upsert_changes, inbox.stream("nps_changes"), answers))
+    assert bag(answers.read().select("score")) == bag([(2,)])
+
+    history = forecasts.traced_forecast_table(spark, f"{tmp_path}/history")
+    history.append(dataset("weather_forecast", [(1, JAN.date(), 5.0), (1, JAN.date(), 6.0)]))
+    rejects = forecasts.reject_table(spark, f"{tmp_path}/rejects")
+    inbox.work_off(partial(forecasts.merge_responses, inbox.stream("forecast_responses"), history, rejects))
+    assert bag(history.read().select("temp")) == bag([(6,)])
+
+
+def spoil_other_partitions(state: Table, condition: str) -> None:
+    """Corrupt files on purpose, so that a batch which reads beyond its own partitions fails."""
+    [own] = state.partitions_of(state.read().where(condition))
+    others = data_files(state) - data_files(state, own)
+    assert others
+    for file in others:
+        Path(urlparse(file).path).write_bytes(b"spoiled")
+
+
+def test_a_small_batch_reads_only_its_own_sessions(spark, inbox, tmp_path):
+    stored = MonthlyUserCounts(spark, str(tmp_path))
+    streams = Sessions(inbox.stream("session_timestamp"), inbox.stream("user_session_channel"))
+    job = partial(sessions.count_monthly_users, streams, stored)
+    inbox.put("user_session_channel", *[(user, f"s{user}", "ads") for user in range(10)])
+    inbox.work_off(job)
+    spoil_other_partitions(Table(spark, f"{tmp_path}/progress/session-history"), "sessionid = 's1'")
+    inbox.put("session_timestamp", ("s1", JAN))
+    inbox.work_off(job)
+    assert bag(stored.counts.read()) == bag([("2022-01", 1)])
+
+
+def test_a_small_batch_reads_only_its_own_answers(spark, inbox, tmp_path):
+    summary = nps.daily_score_table(spark, f"{tmp_path}/summary")
+    job = partial(nps.track_daily_score, inbox.stream("nps_changes"), summary, ids_per_partition=10)
+    inbox.put("nps_changes", *[(number, JAN, 0, 1, None, JAN) for number in range(40)])
+    inbox.work_off(job)
+    spoil_other_partitions(Table(spark, f"{tmp_path}/progress/current-versions"), "id = 35")
+    inbox.put("nps_changes", (35, JAN, 10, 1, None, FEB))
+    inbox.work_off(job)
+    assert bag(summary.read().select("answers", "promoters")) == bag([(40, 1)])

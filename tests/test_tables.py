@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,9 +7,10 @@ from pyspark.sql.types import IntegerType, StructType
 
 from quayline.operators.checks import CheckFailed, has_rows
 from quayline.operators.conform import column_with_default
-from quayline.sources.folders import new_work_folder
+from quayline.operators.upkeep import compact, compact_crowded, unused_folders
+from quayline.sources.folders import Folder, new_work_folder
 from quayline.sources.tables import Table
-from tests.support import bag, data_files, frame
+from tests.support import bag, data_files, final_plan, frame
 
 SCHEMA = "id INT, kind STRING"
 
@@ -99,7 +101,7 @@ def test_adopted_files_are_neither_copied_nor_changed(new_table, rows, tmp_path)
     table.replace(table.read())
     assert table.is_partitioned()
     assert sorted(raw.iterdir()) == before
-    assert table.unused_folders() == []
+    assert unused_folders(table) == []
     with pytest.raises(FileExistsError):
         table.adopt(str(raw))
 
@@ -109,19 +111,58 @@ def test_unused_folders_are_exactly_those_that_no_reader_needs(spark, new_table,
     table.replace(rows((0, "a")))
     table.replace(rows((1, "a"), (2, "b")))
     table.replace(rows((3, "a")), partitions=["a"])
-    unused = spark.read.option("recursiveFileLookup", True).parquet(*table.unused_folders())
-    assert bag(unused) == bag([(0, "a"), (1, "a")])
+    unused = spark.read.option("basePath", table.path).parquet(*unused_folders(table))
+    assert bag(unused.select("id", "kind")) == bag([(0, "a"), (1, "a")])
 
 
 def test_compaction_keeps_rows_and_notes(new_table, rows):
     table = new_table("t", SCHEMA)
     for step in range(3):
         table.append(rows((1, "a"), (2, "b")), notes={"step": step})
-    table.compact()
+    compact(table)
     assert bag(table.read()) == bag([(1, "a"), (2, "b")] * 3)
     assert (len(data_files(table)), table.notes) == (1, {"step": 2})
 
 
+def test_only_crowded_partitions_are_compacted(new_table, rows):
+    table = new_table("t", SCHEMA, "kind")
+    for kind in "aaab":
+        table.append(rows((1, kind)))
+    untouched = data_files(table, "b")
+    compact_crowded(table, most_folders=2)
+    assert bag(table.read()) == bag((1, kind) for kind in "aaab")
+    assert (len(table.folders), data_files(table, "b")) == (2, untouched)
+
+
+def test_spark_prunes_a_partition_column_and_reads_the_folder_as_plain_parquet(spark, new_table, rows):
+    table = new_table("t", SCHEMA, "kind")
+    table.replace(rows((1, "007"), (2, "b"), (3, None)))
+    assert "PartitionFilters: [isnotnull(kind" in final_plan(table.read().where("kind = 'b'"))
+    assert bag(table.read(["007"])) == bag([(1, "007")])
+    assert bag(spark.read.parquet(table.path).select("id", "kind")) == bag(table.read())
+    with pytest.raises(Exception, match="must not be empty"):
+        table.append(rows((4, "")))
+
+
+@pytest.mark.parametrize("partition_by", [None, "kind"])
+def test_an_empty_append_adds_its_notes_and_no_folder(new_table, rows, tmp_path, partition_by):
+    table = new_table("t", SCHEMA, partition_by)
+    table.append(rows((1, "a")))
+    table.append(rows(), notes={"step": 2})
+    assert (len(table.folders), len(list(tmp_path.glob("t/_load=*"))), table.notes) == (1, 1, {"step": 2})
+
+
+def test_a_load_reads_one_listing_and_does_not_search_the_older_ones(new_table, rows):
+    table = new_table("t", SCHEMA, "kind").create_if_missing()
+    table.append(rows((1, "a")))
+    with (
+        mock.patch.object(Folder, "read_text", autospec=True, side_effect=Folder.read_text) as read_text,
+        mock.patch.object(Folder, "last_name") as search,
+    ):
+        table.replace(table.read(), partitions=["a"])
+    assert (read_text.call_count, search.call_count) == (1, 0)
+
+
 def test_widths_count_characters_and_outlive_the_declaration(spark, new_table):
     new_table("t", "name VARCHAR(2)").replace(frame(spark, [("𠮟é",)], "name STRING"))
     with pytest.raises(Exception, match="longer than 2"):
