@@ -1,5 +1,7 @@
 """NumPy idioms for ragged arrays, which are held as flat values and the offsets between rows."""
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 
@@ -51,6 +53,11 @@ def dense_codes(values: np.ndarray) -> np.ndarray:
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
+def flat_lists(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    offsets = offsets_of(np.fromiter(map(len, rows), np.int64, len(rows)))
+    return np.fromiter(chain.from_iterable(rows), np.int32, offsets[-1]), offsets
+
+
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings, without a copy, and their offsets."""
     strings = strings.cast(pa.large_binary())

@@ -1,5 +1,7 @@
 """Encode texts to SentencePiece ids and decode them again, with the results of that library."""
 
+import re
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,12 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from quayline.llm.arrays import offsets_of
+from quayline.llm.arrays import flat_lists, offsets_of, python_list
 from quayline.llm.corpus import whole_text
 from quayline.llm.piece_model import SPACE_MARK, PieceDecoder, PrefixEncoder
 from quayline.llm.tasks import per_worker, with_computed
 from quayline.llm.word_cache import WordCache, append_id
 
+_SPANS_WORDS = re.compile("\n|[^ ] ")
+_AFTER_A_LETTER = re.compile("(?<=[A-Za-z])[^A-Za-z]")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -42,7 +47,7 @@ class Vocabulary:
 
         probe = "  Ａ\tﬁ\n" + "".join(list(pieces)[::100]) + "  "
         if (
-            any("\n" in piece or " " in piece.lstrip(" ") for piece in pieces)
+            any(map(_SPANS_WORDS.search, pieces))
             or not set("".join(pieces)) <= pieces.keys()
             or Codec(vocabulary).encode(pa.array([probe]), False)[0].tolist() != model.encode(probe)
         ):
@@ -55,7 +60,8 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         encoder = PrefixEncoder(vocabulary.pieces, vocabulary.byte_ids)
-        self._words = WordCache(lambda words: map(encoder.encode, words))
+        signs = set(string.punctuation).difference(_AFTER_A_LETTER.findall(" ".join(vocabulary.pieces)))
+        self._words = WordCache(lambda new: flat_lists(list(map(encoder.encode, python_list(new)))), "".join(signs))
         self._end_id = vocabulary.end_id
         self.decode = PieceDecoder(vocabulary.surfaces, vocabulary.byte_ids, vocabulary.unknown_id).decode
 

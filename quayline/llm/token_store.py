@@ -7,7 +7,7 @@ bounded number of keys. ``token_files`` describes the format.
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import replace
-from itertools import accumulate, batched, chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quayline.llm.arrays import binary_array, offsets_of, python_list, run_offsets
+from quayline.llm.arrays import binary_array, offsets_of, run_offsets
 from quayline.llm.corpus import whole_text
 from quayline.llm.id_ranges import IdRanges
 from quayline.llm.steps import write_table
 from quayline.llm.tasks import per_worker, slices
+from quayline.llm.text_encoder import TextEncoder
 from quayline.llm.token_files import MANIFEST, RECORD, TokenFiles, fingerprints
-from quayline.llm.word_cache import WordCache, append_id
+from quayline.llm.word_cache import Encoder, append_id
 from quayline.operators.hot_keys import shuffle_tasks
 from quayline.sources.folders import Folder
 
-Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-
 _PLACES = "doc_id BIGINT, shard INT, offset BIGINT, n_tokens BIGINT"
 _IDS_PER_READ = 1 << 20
 
@@ -55,7 +54,7 @@ def write_tokens(
     id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
     files = TokenFiles(folder.path, id_type, max(ranges.total // keys_per_index_part + 1, len(ranges.ends)))
 
-    encoder = per_worker(spark, lambda: _encoder(definition))
+    encoder = per_worker(spark, lambda: TextEncoder(definition).encode)
     directory = write_table(_write_shards(docs, ranges, files, encoder, end_id), f"{folder.path}/directory")
     _write_index(directory, files)
 
@@ -87,28 +86,6 @@ def scan_tokens(spark: SparkSession, files: TokenFiles) -> DataFrame:
     return _read_places(spark.read.schema(_PLACES).parquet(f"{files.root}/directory"), files)
 
 
-def _encoder(definition: str) -> Encoder:
-    """Encode by distinct word if the tokenizer drops white space, and otherwise by whole text."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_each(texts: list[str]) -> Iterator[list[int]]:
-        for some in batched(texts, 1024):
-            yield from (found.ids for found in tokenizer.encode_batch_fast(some, add_special_tokens=False))
-
-    def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        rows = list(encode_each(python_list(texts)))
-        return np.fromiter(chain.from_iterable(rows), np.int32), offsets_of(np.array(list(map(len, rows))))
-
-    splitter = tokenizer.pre_tokenizer
-    spans = splitter and [span for _, span in splitter.pre_tokenize_str("a b \n. .")]
-    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    if spans == [(0, 1), (2, 3), (5, 6), (7, 8)] and not {" ", "\n"} & set(added):
-        return WordCache(encode_each).encode
-    return encode_whole
-
-
 def _write_shards(
     docs: DataFrame, ranges: IdRanges, files: TokenFiles, encoder: Callable[[], Encoder], end_id: int
 ) -> DataFrame:

@@ -1,50 +1,58 @@
 """Tokenize each distinct word once, for tokenizers whose tokens never reach into the next word."""
 
-from array import array
-from collections.abc import Callable, Iterable
-from itertools import islice
+from collections.abc import Callable
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from quayline.llm.arrays import binary_array, flat_bytes, python_list
 
+# Turns strings into their ids, one after the other, and the offsets between the strings.
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 _LONGEST_CACHED_WORD = 48
 
 
 class WordCache:
-    """Texts are cut before each line feed and each run of spaces; ``encode_words`` gets the new parts."""
+    """An ``Encoder`` that gives ``encode_words`` only the parts of its texts that it has not met.
+
+    Texts are cut before each line feed, each run of spaces, and each of the ASCII ``signs`` that
+    follows an ASCII letter, since a comma would otherwise make a known word look new.
+    """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]], capacity: int = 500_000):
+    def __init__(self, encode_words: Encoder, signs: str, capacity: int = 1_000_000):
         self._encode_words = encode_words
+        self._is_sign = np.isin(np.arange(256), list(signs.encode()))
         self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the offsets between the texts."""
         data, offsets = flat_bytes(texts)
-        is_space = data == ord(" ")
-        is_cut = np.append(data == ord("\n"), True)
-        is_cut[1:-1] |= is_space[1:] & ~is_space[:-1]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = self._cuts(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        packed = pa.array(self._packed_ids(python_list(words.dictionary)), pa.large_binary())
-        id_bytes, word_offsets = flat_bytes(packed.take(words.indices))
+        id_bytes, word_offsets = flat_bytes(self._packed_ids(words.dictionary).take(words.indices))
         return id_bytes.view(np.int32), word_offsets[np.searchsorted(cuts, offsets)] // 4
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        is_space, is_letter = data == ord(" "), (data | 0x20) - ord("a") < 26
+        is_cut = np.append(data == ord("\n"), True)
+        is_cut[1:-1] |= is_space[1:] & ~is_space[:-1] | self._is_sign.take(data[1:]) & is_letter[:-1]
+        is_cut[offsets] = True
+        return np.flatnonzero(is_cut)
+
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
         if len(self._known) > self._capacity:
             # Frequent words are met early, so the older half is the one worth keeping.
             self._known = dict(islice(self._known.items(), self._capacity // 2))
-        packed = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._encode_words([words[place].decode() for place in new])):
-            packed[place] = array("i", ids).tobytes()
-            if len(words[place]) <= _LONGEST_CACHED_WORD:
-                self._known[words[place]] = packed[place]
-        return packed
+        packed = pa.array(list(map(self._known.get, python_list(words))), pa.large_binary())
+        new_words = words.filter(packed.is_null())
+        ids, offsets = self._encode_words(new_words.cast(pa.large_string()))
+        new_packed = binary_array(ids.astype(np.int32), 4 * offsets)
+        is_short = pc.binary_length(new_words).to_numpy() <= _LONGEST_CACHED_WORD
+        self._known.update(compress(zip(python_list(new_words), python_list(new_packed)), is_short.tolist()))
+        return pc.replace_with_mask(packed, packed.is_null(), new_packed)
 
 
 def append_id(ids: np.ndarray, offsets: np.ndarray, last: int) -> tuple[np.ndarray, np.ndarray]:

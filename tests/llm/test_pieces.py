@@ -7,7 +7,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from quayline.llm import pieces, queries
-from quayline.llm.arrays import offsets_of
+from quayline.llm.arrays import flat_bytes, offsets_of
 from quayline.llm.corpus import tokenizer_path
 from quayline.llm.piece_model import PrefixEncoder
 from quayline.llm.word_cache import WordCache
@@ -96,6 +96,6 @@ def test_null_ids_repeats_clashing_columns_and_no_rows(spark):
 
 
 def test_a_full_word_cache_gives_the_same_ids():
-    cache = WordCache(lambda words: [list(word.encode()) for word in words], capacity=4)
-    for text in ["a b  c\nd e f", "f e g h i j", "a j"]:
+    cache = WordCache(flat_bytes, ",", capacity=4)
+    for text in ["a b  c\nd e f", "f e, g h i j", "a j"]:
         assert bytes(cache.encode(pa.array([text]))[0].tolist()).decode() == text

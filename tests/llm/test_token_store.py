@@ -1,12 +1,16 @@
+import random
+import string
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from quayline.llm import perfect_hash, queries, token_store
 from quayline.llm.arrays import mix
 from quayline.llm.corpus import tokenizer_path
+from quayline.llm.text_encoder import TextEncoder
 from quayline.llm.token_files import TokenFiles
 from tests.llm.support import ODD_TEXTS, documents, with_extra_columns
 from tests.support import bag
@@ -27,6 +31,14 @@ def test_perfect_hash_fills_every_slot_once(size):
     assert sorted(slots) == list(range(size))
 
 
+def test_random_texts_encode_by_word_as_they_do_whole():
+    rng = random.Random(1)
+    parts = [*map(chr, range(0x380)), *string.printable * 9, *" \n'" * 99, *["'re", "<|endoftext|>", "J\u030c"] * 30]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 20))) for _ in range(10_000)]
+    ids, offsets = TextEncoder(Tokenizer.from_file(WORDS).to_str()).encode(pa.array(texts))
+    assert [[*row.tolist(), 1] for row in np.split(ids, offsets[1:-1])] == library_ids(WORDS, texts)
+
+
 def test_query_reads_back_what_the_library_encodes(spark, corpus, texts):
     expected, start = [], 0
     for doc_id, ids in zip(texts, library_ids(WORDS, texts.values())):
