@@ -1,14 +1,14 @@
 """Cut a web page into blocks of text, each with the hash of the element subtree that it stands in."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
 import xxhash
 
-# What the markup says about a block.
-FURNITURE, UNMARKED, ARTICLE = 0, 1, 2
+# What the markup says about a block. ``TITLED`` stands in for an article where none is marked.
+FURNITURE, UNMARKED, TITLED, ARTICLE = range(4)
 
 # Elements by the part that they play. A unit can be deleted on its own; a part, such as a heading or a
 # table cell, only with the unit around it. All other elements are inline.
@@ -68,6 +68,7 @@ class _Unit:
     """What an open unit has gathered: its own blocks, and their texts with its subtrees' hashes."""
 
     content: list[str]
+    first_block: int = 0
     blocks: list[Block] = field(default_factory=list)
     links: int = 0
     has_plain_text: bool = False
@@ -77,6 +78,8 @@ class _Unit:
 class _Element:
     name: str
     unit: _Unit
+    # The depth of the innermost element around it, or itself, that is not inline.
+    block_depth: int = 0
     zone: int = UNMARKED
     heading_zone: int = UNMARKED
     in_link: bool = False
@@ -114,7 +117,9 @@ class _Page:
         self._blocks: list[Block] = []
         self._texts: list[str] = []
         self._stack = [_Element("body", _Unit(["body"]))]
-        self._open = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._titles: list[int] = []
+        self._closed_units: list[tuple[str, range]] = []
 
     def add_text(self, text: str) -> None:
         element = self._stack[-1]
@@ -130,46 +135,73 @@ class _Page:
                 self._end_implied(name)
         if name in _VOID or name in ("html", "head", "body") or name == "svg" and attributes.endswith("/"):
             return
-        parent = self._stack[-1]
-        unit = _Unit([name]) if name in _UNITS else parent.unit
-        element = _Element(name, unit, parent.zone, parent.heading_zone, parent.in_link, parent.is_unseen)
+        parent, depth = self._stack[-1], len(self._stack)
+        element = _Element(
+            name,
+            _Unit([name], len(self._blocks)) if name in _UNITS else parent.unit,
+            depth if name in _BREAKS else parent.block_depth,
+            parent.zone,
+            parent.heading_zone,
+            parent.in_link,
+            parent.is_unseen,
+        )
         _apply_markup(element, attributes)
         self._stack.append(element)
-        self._open[name] += 1
+        self._depths[name].append(depth)
 
     def end(self, name: str) -> None:
         if name in _BREAKS:
             self._end_block()
-        if not self._open[name]:
+        if not (depths := self._depths.get(name)):
             return
         # An inline end tag does not close the blocks that were opened since its start tag.
-        if name in _BREAKS or name in _UNSEEN or self._innermost({name}, _BREAKS):
+        if name in _BREAKS or name in _UNSEEN or depths[-1] > self._stack[-1].block_depth:
             while self._close() != name:
                 pass
 
     def finish(self) -> list[Block]:
+        self._depths["body"].append(0)
         while self._stack:
             self._close()
+        self._single_out_story()
         return self._blocks
 
+    def _single_out_story(self) -> None:
+        """Rank the smallest element with the page's titles and its longest text above what is around it.
+
+        Where the page marks its main part, only a whole ``article`` element is singled out of that.
+        """
+        zone = max((block.zone for block in self._blocks), default=FURNITURE)
+        titles = {place for place in self._titles if self._blocks[place].zone == zone != FURNITURE}
+        others = [place for place, block in enumerate(self._blocks) if block.zone == zone and place not in titles]
+        if not (titles and others):
+            return
+        longest = max(others, key=lambda place: len(self._blocks[place].text))
+        first, last = min(longest, *titles), max(longest, *titles)
+        for name, places in self._closed_units:
+            if first in places and last in places and (zone == UNMARKED or name == "article"):
+                inner, outer = (TITLED, UNMARKED) if zone == UNMARKED else (ARTICLE, TITLED)
+                for place in (*titles, *others):
+                    self._blocks[place].zone = inner if place in places else outer
+                return
+
     def _end_implied(self, name: str) -> None:
-        if self._open["p"]:
+        if self._depths["p"]:
             self.end("p")
-        if name in _IMPLIED_ENDS and (sibling := self._innermost(*_IMPLIED_ENDS[name])):
-            self.end(sibling)
+        if name in _IMPLIED_ENDS:
+            sibling, barrier = map(self._innermost, _IMPLIED_ENDS[name])
+            if sibling > barrier:
+                self.end(self._stack[sibling].name)
 
-    def _innermost(self, names: set[str], barriers: set[str]) -> str | None:
-        for element in reversed(self._stack):
-            if element.name in names:
-                return element.name
-            if element.name in barriers:
-                break
-        return None
+    def _innermost(self, names: set[str]) -> int:
+        return max((self._depths[name][-1] for name in names if self._depths[name]), default=0)
 
     def _end_block(self) -> None:
         if self._texts:
             element = self._stack[-1]
             if text := " ".join("".join(self._texts).split()):
+                if self._depths["h1"]:
+                    self._titles.append(len(self._blocks))
                 self._blocks.append(Block(text, element.zone))
                 element.unit.blocks.append(self._blocks[-1])
                 element.unit.content.append(text)
@@ -180,12 +212,13 @@ class _Page:
         if name in _BREAKS:
             self._end_block()
         self._stack.pop()
-        self._open[name] -= 1
+        self._depths[name].pop()
         if name in _UNITS and len(unit.content) > 1:
             subtree = xxhash.xxh3_64_intdigest("\n".join(unit.content).encode()) - 2**63
             is_menu = unit.links > 2 and not unit.has_plain_text and name != "p"
             for block in unit.blocks:
                 block.subtree, block.zone = subtree, FURNITURE if is_menu else block.zone
+            self._closed_units.append((name, range(unit.first_block, len(self._blocks))))
             if self._stack:
                 self._stack[-1].unit.content.append(str(subtree))
         return name

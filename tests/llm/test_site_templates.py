@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 
@@ -43,9 +44,11 @@ def test_blocks(markup, expected):
     assert [block.text for block in page_blocks(markup) if block.zone != FURNITURE] == expected
 
 
-@pytest.mark.parametrize("markup", ["<div>", "<b>", "<li><div>", "<a x='", "<", "<i><div><b></i>", "<span></u>"])
+@pytest.mark.parametrize("markup", ["<div>", "<div><li></li>", "<a x='", "<", "<b><td></td>", "<span></u>"])
 def test_endless_nesting_takes_linear_time(markup):
+    started = time.process_time()
     assert page_blocks("<u><p>a</p><div>" + markup * 50_000)[0].text == "a"
+    assert time.process_time() - started < 10
 
 
 def test_query_returns_the_articles_of_the_sample(spark):
@@ -74,6 +77,12 @@ def test_an_article_loses_only_what_nearly_all_articles_have(spark):
     assert extracted(spark, pages) == ["\n".join(body) for body in bodies]
 
 
+def test_unlabelled_comments_beside_the_titled_story_go(spark):
+    story, comments = f"<div><h1>Title</h1></div><p>{prose(1, 30)}<p>End", "<div><p>First!</p></div>"
+    pages = [f"<div>{story}</div>{comments}", f"<main><article>{story}</article>{comments}</main>"]
+    assert extracted(spark, [(None, page) for page in pages]) == [f"Title\n{prose(1, 30)}\nEnd"] * 2
+
+
 def test_copies_of_a_page_are_no_template(spark):
     pages = [("//a.example", f"<div class=ad>{number}</div><p>The story</p>") for number in range(8)]
     assert extracted(spark, pages) == ["The story"] * 8
