@@ -32,6 +32,7 @@ MEASUREMENTS = (
     "n_letter_words",
     "n_capital_words",
     "top_word_count",
+    "n_echo_words",
 )
 
 # When a document fails each rule. A rule's place is its bit in stored ledgers, so new ones go last.
@@ -46,6 +47,7 @@ RULES = {
     "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
     "some_symbols": "100 * n_symbols > 10 * n_words",
     "short": "n_words < 50",
+    "stuttering": "100 * n_echo_words > 20 * n_words",
 }
 _BITS = {name: 1 << place for place, name in enumerate(RULES)}
 
@@ -70,7 +72,7 @@ class Policy:
 
 BASE = Policy("base-1", ("few_words", "repeated_passages"))
 STANDARD = Policy(
-    "standard-1",
+    "standard-2",
     (
         *BASE.rules,
         "many_symbols",
@@ -78,9 +80,10 @@ STANDARD = Policy(
         "mostly_capitals",
         "one_word_dominates",
         "odd_word_length",
+        "stuttering",
     ),
 )
-STRICT = Policy("strict-1", (*STANDARD.rules, "repeated_lines", "some_symbols", "short"))
+STRICT = Policy("strict-2", (*STANDARD.rules, "repeated_lines", "some_symbols", "short"))
 
 
 def build_ledger(docs: DataFrame, path: str) -> DataFrame:
@@ -156,6 +159,7 @@ def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_letter_words": words.total(pc.match_substring_regex(words.vocabulary, r"\pL")),
         "n_capital_words": words.total(pc.utf8_is_upper(words.vocabulary)),
         "top_word_count": top_word_count,
+        "n_echo_words": row_sums(np.diff(codes, prepend=-1) == 0, words.offsets),
     }
 
 

@@ -15,6 +15,7 @@ JUNK = {
     "one_word_dominates": prose(6, 40).replace(" ", " spam "),
     "odd_word_length": " ".join(prose(seed, 6).replace(" ", "") for seed in range(60)),
     "repeated_lines": "\n".join(f"{prose(seed, 20)}\nmore" for seed in range(5)),
+    "stuttering": " ".join(word for word in prose(7, 20).split() for _ in range(3)),
 }
 
 
