@@ -1,10 +1,11 @@
 """The Net Promoter Score over time, and by what respondents did before they answered."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.dates import hour_number, month_label, month_of
+from quayline.functions.dates import month_label, month_of
 from quayline.operators.latest import latest_per_key
+from quayline.operators.ordered import range_sliced
 from quayline.plans.nps.answers import TALLIES, created_day, score_by, tally_sums, with_tallies
 from quayline.plans.sessions.activity import Activity, Sessions
 
@@ -64,7 +65,7 @@ def by_last_channel(answers: DataFrame, sessions: Sessions) -> DataFrame:
     """The score by the channel of the respondent's last activity up to the answer, if any.
 
     This as-of join pairs no rows. Activity and answers go on one timeline per user, along which
-    the channel is carried forward: first within one-hour slices, then over what is left of each
+    the channel is carried forward: first within slices of equal size, then over what is left of each
     slice, which is one row per channel. A shared guest account is thereby spread over many tasks.
     """
     activity = sessions.active().with_known_channel().by_instant("userid", "channel").drop("sessionid")
@@ -73,10 +74,9 @@ def by_last_channel(answers: DataFrame, sessions: Sessions) -> DataFrame:
         activity.unionByName(tallied, allowMissingColumns=True)
         .groupBy("userid", "ts", "channel")
         .agg(*tally_sums())
-        .withColumn("slice", hour_number("ts"))
     )
     stretches = (
-        _carry_channel(instants, "userid", "slice")
+        _carry_channel(range_sliced(instants, ["userid"], _timeline_order()), "userid", "slice")
         .groupBy("userid", "slice", "channel")
         .agg(F.max("ts").alias("ts"), *tally_sums())
     )
@@ -100,8 +100,13 @@ def by_active_days(answers: DataFrame, activity: Activity, window_days: int = 30
     return score_by(days.withColumn("active_days", active_days), "active_days")
 
 
+def _timeline_order() -> list[Column]:
+    """At one instant, answers follow the activity with the least channel."""
+    return [F.col("ts"), F.desc_nulls_last("channel")]
+
+
 def _carry_channel(timeline: DataFrame, *within: str) -> DataFrame:
-    """Fill in null channels. At one instant, answers follow the activity with the least channel."""
-    in_order = Window.partitionBy(*within).orderBy("ts", F.desc_nulls_last("channel"))
+    """Fill in null channels."""
+    in_order = Window.partitionBy(*within).orderBy(_timeline_order())
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return timeline.withColumn("channel", F.last("channel", ignorenulls=True).over(so_far))

@@ -5,8 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.dates import hour_number, month_label, months_apart
-from quayline.operators.ordered import with_previous
+from quayline.functions.dates import month_label, months_apart
+from quayline.operators.ordered import range_sliced, with_previous
 from quayline.plans.sessions.activity import Activity, Sessions
 
 
@@ -131,10 +131,9 @@ def transitions(sessions: Sessions) -> DataFrame:
         .by_instant("userid", "channel")
         .groupBy("userid", "ts")
         .agg(F.min("channel").alias("to_channel"))
-        .withColumn("slice", hour_number("ts"))
     )
     return (
-        with_previous(visits, ["userid"], ["ts"], "to_channel", "from_channel")
+        with_previous(range_sliced(visits, ["userid"], ["ts"]), ["userid"], ["ts"], "to_channel", "from_channel")
         .where("from_channel IS NOT NULL")
         .groupBy("from_channel", "to_channel")
         .agg(F.count("*").alias("moves"), F.count_distinct("userid").alias("user_count"))

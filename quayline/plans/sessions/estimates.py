@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.dates import hour_number, month_label, month_of, seconds_between
-from quayline.operators.ordered import with_previous
+from quayline.functions.dates import month_label, month_of, seconds_between
+from quayline.operators.ordered import range_sliced, with_previous
 from quayline.plans.sessions.activity import Activity, Sessions
 from quayline.sources.tables import Table
 
@@ -73,7 +73,7 @@ def return_gap_quantiles(sessions: Sessions) -> DataFrame:
     """Per month, quantiles of the seconds since the same user's previous activity."""
     visits = sessions.active().by_instant("userid").select("userid", "ts").distinct()
     gaps = (
-        with_previous(visits.withColumn("slice", hour_number("ts")), ["userid"], ["ts"], "ts", "since")
+        with_previous(range_sliced(visits, ["userid"], ["ts"]), ["userid"], ["ts"], "ts", "since")
         .where("since IS NOT NULL")
         .select(month_of("ts").alias("month"), seconds_between("ts", "since").alias("gap"))
     )
