@@ -5,11 +5,10 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType
 
-from quayline.functions import csv_text
 from quayline.functions.numbers import plain_decimal
-from quayline.operators.reuse import spooled
+from quayline.operators.reuse import once, spooled
+from quayline.plans.forecasts.handover import typed_line
 from quayline.plans.forecasts.responses import TEMPERATURES, decode, forecast_days, unusable, usable
 from quayline.sources.datasets import SCHEMAS
 from quayline.sources.folders import Folder
@@ -61,15 +60,9 @@ def load_lines(folder: str, target: Table, quarantine: Table) -> DataFrame:
 
     Empty lines are skipped. Lines that aren't a date and three numbers go to the quarantine.
     """
-    fields = F.split("line", ",")
-    day = csv_text.typed(F.translate(F.get(fields, 0), "/", "-"), DateType())
-    numbers = {
-        name: csv_text.typed(F.get(fields, place), DoubleType()) for place, name in enumerate(TEMPERATURES, 1)
-    }
     lines = target.spark.read.text(folder).toDF("line").where("line <> ''")
-    rows = lines.withColumns({"date": F.when(F.size(fields) == 4, day), **numbers})
-    is_faulty = " OR ".join(f"{name} IS NULL" for name in ("date", *TEMPERATURES))
-    with spooled(rows.withColumn("line", F.expr(f"IF({is_faulty}, line, NULL)"))) as converted:
+    rows = lines.withColumn("day", once(typed_line(F.split("line", ","))))
+    with spooled(rows.withColumn("line", F.expr("IF(day IS NULL, line, NULL)"))) as converted:
         quarantine.recreate(converted.select("line").dropna().hint("rebalance"))
-        target.recreate(converted.drop("line").dropna())
+        target.recreate(converted.where("day IS NOT NULL").select("day.*"))
     return target.read()

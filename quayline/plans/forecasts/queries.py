@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayline.operators.reuse import materialize
 from quayline.operators.user_code import expand_documents
-from quayline.plans.forecasts import archive, coverage, custom_rule, loads, revisions, service
+from quayline.plans.forecasts import archive, coverage, custom_rule, handover, loads, revisions, service
 from quayline.plans.forecasts.responses import decode
 from quayline.plans.forecasts.zones import Zones
 from quayline.sources.datasets import dataset_path, read_dataset, read_documents
@@ -76,6 +76,12 @@ def forecast_lines_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lines
 
 
+def forecast_line_batches_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the handed-over text lines into the history, rejecting each batch with a faulty line whole."""
+    batches = read_documents(spark, sf_dir, "forecast_line_batches")
+    return handover.merge_batches(batches, stored_forecasts(spark, sf_dir), work_table(spark, "rejects"))
+
+
 def forecast_custom_transform(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Flatten the responses with a Python rule; one that it fails on gives a row at position -1."""
     documents = _responses(spark, sf_dir).select("response_id", "body")

@@ -85,6 +85,24 @@ QUALIFY row_number() OVER (PARTITION BY location_id, date
     ORDER BY stamp DESC, response_id DESC, pos DESC, temp DESC, min_temp DESC, max_temp DESC) = 1
 """
 
+FORECAST_LINE_BATCHES_LOAD_SQL = r"""
+WITH typed AS (
+    SELECT batch_id, place, location_id, handed_at AS created_at, string_split(line, ',') AS fields,
+           TRY_CAST(fields[1] AS DATE) AS date, TRY_CAST(fields[2] AS DOUBLE) AS temp,
+           TRY_CAST(fields[3] AS DOUBLE) AS min_temp, TRY_CAST(fields[4] AS DOUBLE) AS max_temp,
+           regexp_full_match(line, '\d{4}/\d\d/\d\d(,[-+.\deE]+){3}') AS well_formed
+    FROM (SELECT *, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM forecast_line_batches)
+    WHERE place > 1 AND line IS DISTINCT FROM ''),
+accepted AS (
+    SELECT * FROM typed
+    QUALIFY bool_and(coalesce(well_formed AND isfinite(date) AND isfinite(temp) AND isfinite(min_temp)
+                              AND isfinite(max_temp), false)) OVER (PARTITION BY batch_id))
+SELECT location_id, date, temp, min_temp, max_temp, created_at
+FROM (FROM accepted UNION ALL BY NAME FROM weather_forecast)
+QUALIFY row_number() OVER (PARTITION BY location_id, date
+    ORDER BY created_at DESC, batch_id DESC, place DESC, temp DESC, min_temp DESC, max_temp DESC) = 1
+"""
+
 FORECAST_REQUEST_URLS_SQL = r"""
 SELECT location_id,
        CASE WHEN problem IS NULL THEN format(

@@ -23,6 +23,9 @@ SCHEMAS = {
         "location_id BIGINT, date DATE, temp DOUBLE, min_temp DOUBLE, max_temp DOUBLE, "
         "created_at TIMESTAMP_NTZ"
     ),
+    "forecast_line_batches": (
+        "batch_id BIGINT, location_id BIGINT, handed_at TIMESTAMP_NTZ, lines ARRAY<STRING>"
+    ),
     "name_files": (
         "file_id BIGINT, feed_id BIGINT, url STRING, fetched_at TIMESTAMP_NTZ, http_status INT, "
         "body STRING"

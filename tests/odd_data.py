@@ -48,6 +48,9 @@ BROKEN_ENTRIES = [
 ]
 NAME_LINES = ["Ada,F", "Ada,M", "Bo,M", '"Bo",m ', "O'Neil,Unisex", ",", "", "𠮟" * 32 + ",12345678", "Cy\r,F"]
 BAD_NAME_LINES = [" ", "Ada", "a,b,c", "x" * 33 + ",F", "Ada,123456789", "x" * 33 + ",123456789"]
+DAY_LINES = ["2021/12/07,1,0,2", "2021/12/07,8e-05,-3.0,1.50", "2021/12/08,5,9,1", "2021/11/28,-1,-1,-1", ""]
+BAD_DAY_LINES = [None, " ", "2021/11/31,1,1,1", "2021-12-07,1,1,1", "2021/12/07,1,1", "2021/12/07,1,1,1,"]
+BAD_DAY_LINES += [f"2021/12/07,1,1,{value}" for value in ("", "nan", " 1", '"1"', "1C", "1e999")]
 RECORDS = [
     "1,2021-12-01 10:00:00,9,5,fine",
     '"2","2021-12-01 10:00:00.5","-3","",""',
@@ -167,9 +170,15 @@ def _forecasts(rng: random.Random) -> dict:
             for number in range(200)
         ],
         "weather_forecast": stored + stored[:10],
+        "forecast_line_batches": _line_batches(random.Random(0), fetch_times),
     }
 
 
+def _line_batches(rng: random.Random, times: list[datetime]) -> list[tuple]:
+    batches = [None, [], *[rng.choices(DAY_LINES * 12 + BAD_DAY_LINES, k=rng.randint(1, 4)) for _ in range(120)]]
+    return [(number, rng.randrange(40), rng.choice(times), lines) for number, lines in enumerate(batches)]
+
+
 def _names(rng: random.Random) -> dict:
     def body() -> str | None:
         header = rng.choice(["name,gender", "\ufeffName,Gender", "", "a,b,c"])
