@@ -7,6 +7,7 @@ the nodes drops out whatever the shape of the graph, and even one long chain tak
 number of passes. A node's neighbours are never gathered in one place.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayline.operators.hot_keys import shuffle_tasks
 from quayline.operators.joins import lookup
 from quayline.operators.reuse import materialize
 
@@ -24,10 +26,13 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
     ``component`` is one of the component's nodes.
     """
     passes: list[DataFrame] = []
+    tasks = shuffle_tasks(edges)
     while True:
-        names = materialize(_local_components(edges, len(passes), edges_per_chunk), "components")
-        if names.isEmpty():
+        names = materialize(_local_components(edges, len(passes), edges_per_chunk, tasks), "components")
+        if not (most_edges := names.count()):
             break
+        # The fuller a chunk is, the more of the graph it contracts.
+        tasks = math.ceil(most_edges / edges_per_chunk)
         passes.append(names.groupBy("node").agg(F.min("component").alias("component")))
         edges = lookup(names.toDF("node", "a"), passes[-1].toDF("node", "b"), ["node"])
 
@@ -39,7 +44,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 1_000_000) ->
     return components
 
 
-def _local_components(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+def _local_components(edges: DataFrame, seed: int, edges_per_chunk: int, tasks: int) -> DataFrame:
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = []
         for batch in batches:
@@ -54,6 +59,7 @@ def _local_components(edges: DataFrame, seed: int, edges_per_chunk: int) -> Data
         edges.where("a <> b")
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         .distinct()
+        .coalesce(tasks)
         .selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
         .mapInArrow(solve, "node BIGINT, component BIGINT")
     )
