@@ -48,9 +48,27 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
-def dense_codes(values: np.ndarray) -> np.ndarray:
-    """Number the distinct values from 0."""
-    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+def first_equal(columns: list[np.ndarray], seed: int = 0) -> np.ndarray:
+    """For each row of some 64-bit columns, the number of the first row with the same values.
+
+    One sort of hashes, each with its row number in the low bits, proposes that row. The values are then
+    compared, and the few rows that only shared a hash start over with another.
+    """
+    rows = np.arange(len(columns[0]))
+    factor, hashes = mix(np.array([seed])) | 1, np.zeros(len(rows), np.uint64)
+    for column in columns:
+        hashes = (hashes + column.view(np.uint64)) * factor
+    bits = len(rows).bit_length()
+    keyed = np.sort(hashes.view(np.int64) >> bits << bits | rows)
+    order, runs = keyed & (2**bits - 1), run_offsets(keyed >> bits)
+    firsts = np.empty_like(rows)
+    firsts[order] = np.repeat(order[runs[:-1]], np.diff(runs))
+
+    later = np.flatnonzero(firsts != rows)
+    mistaken = later[np.any([column[later] != column[firsts[later]] for column in columns], axis=0)]
+    if len(mistaken):
+        firsts[mistaken] = mistaken[first_equal([column[mistaken] for column in columns], seed + 1)]
+    return firsts
 
 
 def flat_lists(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from quayline.llm.arrays import dense_codes, offsets_of, owners, python_list, row_sums
+from quayline.llm.arrays import first_equal, offsets_of, owners, python_list, row_sums
 
 
 class Words:
@@ -35,25 +35,20 @@ class Words:
         return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.ids))
 
     def windows(self, width: int, groups: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and a code of each run of ``width`` words within a text.
+        """The first word of each run of ``width`` words within a text, and the first run that equals it.
 
-        Codes count from 0 and are equal exactly for the same words in the same group of texts.
-        ``groups`` numbers each text's group; by default every text is its own.
+        Runs are equal if they have the same words and their texts are in the same one of ``groups``.
+        By default every text is a group of its own.
         """
         starts = np.flatnonzero(self.remaining() >= width)
-        codes, bound, radix = self._groups(starts, groups), len(self.counts), len(self.vocabulary)
-        for step in range(width):
-            if bound * radix >= 2**63:
-                codes, bound = dense_codes(codes), len(codes)
-            codes, bound = codes * radix + self.ids[starts + step], bound * radix
-        return starts, dense_codes(codes)
+        parts = [self._groups(starts, groups), *(self.ids[starts + step] for step in range(width))]
+        return starts, first_equal(parts)
 
     def distinct_windows(self, width: int, groups: np.ndarray | None = None) -> np.ndarray:
         """How many different runs of ``width`` words each group has."""
-        starts, codes = self.windows(width, groups)
-        group_of_code = np.zeros(codes.max(initial=-1) + 1, np.int64)
-        group_of_code[codes] = self._groups(starts, groups)
-        return np.bincount(group_of_code, minlength=len(self.counts))
+        starts, firsts = self.windows(width, groups)
+        distinct = starts[firsts == np.arange(len(starts))]
+        return np.bincount(self._groups(distinct, groups), minlength=len(self.counts))
 
     def _groups(self, words: np.ndarray, groups: np.ndarray | None) -> np.ndarray:
         return self.doc[words] if groups is None else groups[self.doc[words]]

@@ -1,11 +1,12 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quayline.llm import steps, tasks
+from quayline.llm import arrays, steps, tasks
 from quayline.llm.id_ranges import IdRanges
 from tests.support import bag, frame, settings
 
@@ -51,3 +52,10 @@ def test_slices_cover_a_batch_without_splitting_a_value():
     values = pa.array(["a" * 1_500_000, None, "b" * 5_000_000, "", "c"])
     assert list(tasks.slices(values)) == [slice(0, 3), slice(3, 5)]
     assert list(tasks.slices(values[:0])) == []
+
+
+def test_equal_rows_are_found_exactly_even_if_all_hashes_collide(monkeypatch):
+    mix = arrays.mix
+    monkeypatch.setattr(arrays, "mix", lambda seed: mix(seed) * (seed > 0))
+    columns = [np.array([1, 2, 1, 2, 3, 2]), np.array([2, 1, 2, 1, 0, 2])]
+    assert arrays.first_equal(columns).tolist() == [0, 1, 0, 1, 4, 5]
