@@ -1,12 +1,17 @@
 """Spend each set's units where the inverted lists are shortest, and gather whom it meets there."""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayline.llm.arrays import owners, ranges, row_sums, run_offsets
 from quayline.llm.jaccard.partition import NEIGHBOURHOOD_POSTING, SUBSET_POSTING, Segments, Similarity
-from quayline.llm.jaccard.postings import matched_postings
+from quayline.llm.jaccard.postings import matched_postings, range_count
 from quayline.llm.steps import Store, salted_join, sized_join
 
+_LOOKUPS = "node BIGINT, size INT, anchor BIGINT, signature BIGINT, shortened BOOLEAN, cost BIGINT"
+
 
 def suspects(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Those of the stored ``sets`` ``(node, size, copies, text)`` that may have a partner.
@@ -55,10 +60,13 @@ def circles(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
         F.min_by("node", "oddness").alias("anchor"),
     )
     lists = store(lists.where("whole > 0 AND length > 1"))
-    probes = store(_allocate(salted_join(postings, lists, "signature", "length", F.col("node"))))
+    listed = salted_join(postings.drop("oddness"), lists, "signature", "length", F.col("node"))
+    by_sets = listed.groupBy(F.pmod(F.xxhash64("node"), range_count(postings, postings.count())))
+    target = F.struct("signature", "shortened").alias("target")
+    probes = store(by_sets.applyInArrow(_allocate, _LOOKUPS).select("*", target))
 
     probed = store(probes.groupBy("target", "anchor").agg(F.max("cost").alias("length")))
-    members = postings.select("node", "size", F.struct("signature", "shortened").alias("target"))
+    members = postings.select("node", "size", target)
     members = salted_join(members, probed, "target", "length", F.col("node"))
     roles = probes.selectExpr("anchor", "node", "size", "true AS probes").unionByName(
         members.selectExpr("anchor", "node", "size", "false AS probes")
@@ -68,37 +76,33 @@ def circles(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     )
 
 
-def _allocate(listed: DataFrame) -> DataFrame:
-    """The lookups that each set has to make: all but those of its ``spare`` dearest units.
+def _allocate(listed: pa.Table) -> pa.Table:
+    """The lookups that some sets have to make: all but those of each one's ``spare`` dearest units.
 
     A segment's first unit looks up equal subsets. Its second looks up the subset among the others'
     deletions, and its deletions among their subsets. A unit's price is the list entries that the
     segment reads with it, so a second unit never goes before the first.
     """
-    lookups = listed.selectExpr(
-        *("node", "size", "band", "spare", "segment", "signature", "anchor"),
-        """stack(3, 1, false, IF(shortened, 0, whole - 1),
-                    2, true,  IF(shortened, 0, length - whole),
-                    2, false, IF(shortened, whole, 0)) AS (unit, in_deletions, cost)""",
-    ).where("cost > 0")
-    target = F.struct("signature", F.col("in_deletions").alias("shortened")).alias("target")
-    segments = (
-        lookups.repartition("node", "band")
-        .groupBy("node", "band", "segment", "size", "spare")
-        .agg(
-            F.expr("sum(IF(unit = 1, cost, 0))").alias("one_unit"),
-            F.sum("cost").alias("two_units"),
-            F.collect_list(F.struct("unit", target, "anchor", "cost")).alias("lookups"),
-        )
-    )
-    dearest_first = Window.partitionBy("node", "band").orderBy(F.desc("price"), "segment", F.desc("step"))
-    return (
-        segments.selectExpr("*", "stack(2, 1, one_unit, 2, two_units) AS (step, price)")
-        .where("price > 0")
-        .withColumn("rank", F.row_number().over(dearest_first))
-        .where("rank > spare")
-        .selectExpr("node", "size", "inline(filter(lookups, lookup -> lookup.unit = step))")
+    listed = listed.take(np.lexsort([listed[name].to_numpy() for name in ("segment", "band", "node")]))
+    node, band, segment, spare, shortened, length, whole = (
+        listed[name].to_numpy() for name in ("node", "band", "segment", "spare", "shortened", "length", "whole")
     )
+    entry = owners(np.diff(run_offsets(node << 6 | band)))
+    segments = run_offsets(entry << 32 | segment)
+    equal, one_apart = np.where(shortened, 0, whole - 1), np.where(shortened, whole, length - whole)
+
+    # Each segment's second unit stands before its first, so that of two equal prices it is dropped first.
+    prices = np.column_stack([row_sums(equal + one_apart, segments), row_sums(equal, segments)]).ravel()
+    posting = np.repeat(segments[:-1], 2)
+    is_spent = np.empty(len(prices), bool)
+    is_spent[np.lexsort([-prices, entry[posting]])] = ranges(0, np.bincount(entry[posting])) >= spare[posting]
+    second, first = np.repeat(is_spent.reshape(-1, 2), np.diff(segments), axis=0).T
+
+    def lookups(is_made: np.ndarray, in_deletions: np.ndarray, cost: np.ndarray) -> pa.Table:
+        own = {name: listed[name] for name in ("node", "size", "anchor", "signature")}
+        return pa.table(own | {"shortened": in_deletions, "cost": cost}).filter(is_made & (cost > 0))
+
+    return pa.concat_tables([lookups(first, shortened, equal), lookups(second, ~shortened, one_apart)])
 
 
 def _total_size(sets: DataFrame) -> int:

@@ -25,14 +25,19 @@ _FREQUENT_IN_BATCH = 4
 _STAND_IN = -1
 
 
+def range_count(rows: DataFrame, postings: int) -> int:
+    """How many groups keep all tasks busy and each group's ``postings`` within a worker's memory."""
+    tasks = shuffle_tasks(rows)
+    return tasks * (postings // (tasks * _POSTINGS_PER_RANGE) + 1)
+
+
 def matched_postings(sets: DataFrame, sign: Signer, posting: np.dtype, expected: int) -> DataFrame:
     """Rows for the postings whose signature has another posting, one of the two not ``shortened``.
 
     ``sign`` gives the 64-bit signatures and the postings of some sets, about ``expected`` in all.
     A few postings without such a match may be returned too.
     """
-    tasks = shuffle_tasks(sets)
-    ranges = tasks * (expected // (tasks * _POSTINGS_PER_RANGE) + 1)
+    ranges = range_count(sets, expected)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,7 +50,7 @@ def matched_postings(sets: DataFrame, sign: Signer, posting: np.dtype, expected:
 
     blocks = sets.mapInArrow(pack, "range INT, settled BOOLEAN, postings BINARY")
     schema = from_arrow_schema(_as_table(np.zeros(0, posting)).schema)
-    return blocks.repartitionById(tasks, "range").groupBy("range").applyInArrow(match, schema)
+    return blocks.repartitionById(shuffle_tasks(sets), "range").groupBy("range").applyInArrow(match, schema)
 
 
 def _blocks(signatures: np.ndarray, postings: np.ndarray, ranges: int) -> Iterator[pa.RecordBatch]:
