@@ -17,6 +17,9 @@ from quayline.llm.tasks import with_computed
 from quayline.operators.components import connected_components
 from quayline.operators.hot_keys import shuffle_tasks
 
+# What a set counts for in a tile besides its shingles, so that a tile of tiny sets stays small too.
+_SET_OVERHEAD = 150
+
 
 def verified_links(
     circles: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int, store: Store
@@ -69,8 +72,8 @@ def _tiles(members: DataFrame, tile_shingles: int, store: Store) -> DataFrame:
     sides = store(sides.where("needed").select(job, "node", "size", "label", "probing"))
     jobs = sides.groupBy("job").agg(
         F.count("*").alias("load"),
-        F.expr(f"ceil(sum(IF(probing, size, 0)) / {tile_shingles})").alias("width"),
-        F.expr(f"ceil(sum(IF(probing, 0, size)) / {tile_shingles})").alias("height"),
+        F.expr(f"ceil(sum(IF(probing, size + {_SET_OVERHEAD}, 0)) / {tile_shingles})").alias("width"),
+        F.expr(f"ceil(sum(IF(probing, 0, size + {_SET_OVERHEAD})) / {tile_shingles})").alias("height"),
         F.expr("min(label) < max(label)").alias("open"),
     )
     jobs = store(jobs.where("open AND width > 0 AND height > 0"))
