@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quayline.llm.arrays import mix, offsets_of, owners, ranges, row_sums, run_offsets, scale
+from quayline.llm.arrays import first_equal, mix, offsets_of, owners, ranges, scale
 from quayline.llm.words import Words
 
 # ``spare`` is how many units a set can leave unused in a band, with one or with two to a segment.
@@ -75,15 +75,15 @@ class Segments:
         self._segments = 4 * (top * (100 - percent) // percent + 1) // 3 + 1
         self._entry, self._segment = owners(self._segments), ranges(0, self._segments)
 
-        shingles, offsets = _sorted_shingles(similarity.words(sets["text"]), similarity.shingle_words)
+        shingles, offsets = _shingle_hashes(similarity.words(sets["text"]), similarity.shingle_words)
         lengths = np.diff(offsets)[self._row]
         shingles = shingles[ranges(offsets[self._row], lengths)]
         first_segment = np.repeat(offsets_of(self._segments)[:-1], lengths)
         self._home = first_segment + scale(shingles, np.repeat(self._segments, lengths))
         # A subset is the sum of its members, so deleting one is a subtraction.
         self._members = mix(shingles)
-        sums = row_sums(self._members, offsets_of(np.bincount(self._home, minlength=len(self._entry))))
-        self._subsets = sums.astype(np.uint64) + mix(self._segment << 6 | self._band[self._entry])
+        self._subsets = mix(self._segment << 6 | self._band[self._entry])
+        np.add.at(self._subsets, self._home, self._members)
 
     def subsets(self) -> tuple[np.ndarray, np.ndarray]:
         """Signatures and postings of each segment's subset, with room for partners of any size."""
@@ -112,18 +112,14 @@ def _band(sizes: np.ndarray) -> np.ndarray:
     return np.frexp(sizes)[1].astype(np.int64) - 1
 
 
-def _sorted_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingle hashes in ascending order, and the offsets between the texts.
+def _shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingle hashes, and the offsets between the texts.
 
-    The text's number takes the place of some hash bits, so that one sort does it all. Shingles that
-    collide bring two sets closer, which can add a candidate but never lose one.
+    Shingles that collide bring two sets closer, which can add a candidate but never lose one.
     """
     starts, word_hashes = np.flatnonzero(words.remaining() >= width), words.hashes()
-    hashes = word_hashes[starts]
+    doc, hashes = words.doc[starts], word_hashes[starts]
     for step in range(1, width):
         hashes = (hashes << 7 | hashes >> 57) + word_hashes[starts + step]
-    bits = len(words.counts).bit_length()
-    keyed = np.sort(words.doc[starts].astype(np.uint64) << (64 - bits) | mix(hashes) >> bits)
-    keyed = keyed[run_offsets(keyed)[:-1]]
-    counts = np.bincount((keyed >> (64 - bits)).astype(np.int64), minlength=len(words.counts))
-    return keyed << bits, offsets_of(counts)
+    is_first = first_equal([doc, hashes]) == np.arange(len(starts))
+    return mix(hashes[is_first]), offsets_of(np.bincount(doc[is_first], minlength=len(words.counts)))

@@ -1,13 +1,14 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quayline.llm import queries, sql
 from quayline.llm.jaccard import candidates
 from quayline.llm.jaccard.groups import drop_near_duplicates, near_duplicate_groups
-from quayline.llm.jaccard.partition import Similarity
+from quayline.llm.jaccard.partition import Segments, Similarity
 from quayline.llm.steps import scratch_tables
 from tests.llm.support import assert_matches_sql, documents, prose, with_extra_columns
 from tests.support import bag, frame
@@ -79,6 +80,16 @@ def test_every_single_link_is_a_candidate_and_unrelated_texts_are_none(spark):
     assert all(meet(*sorted(link, key=lambda node: -len(sets[node]))) for link in links)
 
 
+def test_signatures_do_not_depend_on_the_rest_of_the_batch():
+    def signatures_of_last(count: int) -> list[int]:
+        texts = [prose(seed, 50) for seed in reversed(range(count))]
+        batch = pa.record_batch({"node": range(count), "size": [46] * count, "text": texts})
+        signatures, postings = Segments(batch, Similarity()).subsets()
+        return signatures[postings["node"] == count - 1].tolist()
+
+    assert signatures_of_last(1) == signatures_of_last(3) == signatures_of_last(700)
+
+
 def test_the_threshold_itself_links(spark):
     texts = []
     for size in (5, 10, 20, 35, 40, 80, 160, 320, 1280):
