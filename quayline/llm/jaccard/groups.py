@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayline.llm.corpus import WORD, whole_text
 from quayline.llm.jaccard import candidates
 from quayline.llm.jaccard.partition import Similarity
-from quayline.llm.jaccard.verify import verified_links
+from quayline.llm.jaccard.verify import all_links, spanning_links
 from quayline.llm.steps import salted_join, scratch_tables, stored
 from quayline.llm.tasks import with_computed
 from quayline.operators.components import connected_components
@@ -50,18 +50,40 @@ def drop_near_duplicates(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """Every link between two different texts: ``doc_id``, ``other_id`` and their ``jaccard`` similarity.
+
+    A text stands for all its copies under their least id, or null. A family of near copies has a link for
+    nearly each two of its texts, so ask for groups where those are enough.
+    """
+    with scratch_tables(docs, "jaccard") as store:
+        sets = store(_distinct_texts(docs, similarity))
+        suspects = store(candidates.suspects(sets, similarity, store))
+        circles = store(candidates.circles(suspects, similarity, store))
+        links = all_links(circles, suspects, similarity, tile_shingles, store)
+        pairs = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "common / united AS jaccard").distinct()
+        for end in "ab":
+            pairs = pairs.join(sets.selectExpr(f"node AS {end}", f"doc_id AS {end}_id"), end)
+        ids = F.array_sort(F.array("a_id", "b_id"))
+        return stored(pairs.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard"), "similar-pairs")
+
+
+def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text once, as a numbered ``node`` with its least ``doc_id``, ``copies``, ``size`` and ``digest``."""
+    texts = docs.groupBy(whole_text().alias("text")).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    sized = with_computed(texts, F.col("text"), lambda some: {"size": similarity.sizes(some)}, "size BIGINT")
+    return sized.select("*", _digest(), F.monotonically_increasing_id().alias("node"))
+
+
 def _text_classes(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Per distinct text: ``digest``, ``copies``, ``size``, and its group's ``first`` row and ``rows``."""
     with scratch_tables(docs, "jaccard") as store:
-        texts = docs.groupBy(whole_text().alias("text")).agg(
-            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
-        )
-        sets = with_computed(texts, F.col("text"), lambda some: {"size": similarity.sizes(some)}, "size BIGINT")
-        sets = store(sets.select("*", _digest(), F.monotonically_increasing_id().alias("node")))
-
+        sets = store(_distinct_texts(docs, similarity))
         suspects = store(candidates.suspects(sets, similarity, store))
         circles = store(candidates.circles(suspects, similarity, store))
-        components = connected_components(verified_links(circles, suspects, similarity, tile_shingles, store))
+        components = connected_components(spanning_links(circles, suspects, similarity, tile_shingles, store))
 
         members = sets.drop("text").join(components, "node", "left")
         members = store(members.withColumn("component", F.coalesce("component", "node")))

@@ -1,10 +1,12 @@
-"""Compare candidates word by word, leaving out only pairs that are already connected.
+"""Compare candidates word by word. No hash takes part in a verdict.
 
-Every member of a circle is first compared with its anchor, which settles a family of near copies in
-linear time. The members that this does not connect are then compared with the rest of their circle, in
-tiles of bounded size. No hash takes part in a verdict.
+To find groups, every member of a circle is first compared with its anchor, which settles a family of near
+copies in linear time. Only the members that this does not connect are then compared with the rest of their
+circle, in tiles of bounded size. To find every single link, whole circles go into the tiles.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,27 +23,42 @@ from quayline.operators.hot_keys import shuffle_tasks
 _SET_OVERHEAD = 150
 
 
-def verified_links(
+def spanning_links(
     circles: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int, store: Store
 ) -> DataFrame:
     """True links ``(a, b)`` that connect the same sets as all links within the stored ``circles``."""
-    texts = sets.select("node", "text")
     members = circles.where("node <> anchor")
     anchors = members.groupBy("anchor").agg(F.count("*").alias("load"))
     anchor_sets = sets.selectExpr("node AS anchor", "size AS anchor_size", "text AS anchor_text")
     anchors = store(anchors.join(anchor_sets, "anchor"))
-    pairs = salted_join(members.join(texts, "node"), anchors, "anchor", "load", F.col("node"))
-    spokes = store(_links_to_anchor(pairs, similarity))
+    with_texts = members.join(sets.select("node", "text"), "node")
+    spokes = store(_links_to_anchor(salted_join(with_texts, anchors, "anchor", "load", F.col("node")), similarity))
 
     components = store(connected_components(spokes))
     anchors = anchors.join(components.toDF("anchor", "component"), "anchor", "left")
     anchors = store(anchors.selectExpr("anchor", "load", "coalesce(component, anchor) AS anchor_label"))
     members = members.join(components, "node", "left").withColumn("label", F.coalesce("component", "node"))
     members = salted_join(members, anchors, "anchor", "load", F.col("node"))
-    tiles = _tiles(members, tile_shingles, store).join(texts, "node")
-    by_tile = tiles.repartition(shuffle_tasks(tiles), "job", "across", "down").groupBy("job", "across", "down")
-    rims = by_tile.applyInArrow(lambda tile: _links_in_tile(tile, similarity), "a BIGINT, b BIGINT")
-    return spokes.unionByName(store(rims))
+
+    # Probes that are apart from the anchor meet all listed sets; the other probes only those that are apart.
+    sides = members.withColumn("joined", F.col("label") == F.col("anchor_label")).selectExpr(
+        "*",
+        """stack(3, probes,                true,  joined,
+                    listed,                false, false,
+                    listed AND NOT joined, false, true) AS (needed, probing, for_joined)""",
+    )
+    tiles = _tiles(sides.withColumn("job", F.struct("anchor", "for_joined")), tile_shingles, store)
+    rims = _compare(tiles, sets, lambda rows: _Tile(rows, similarity).spanning_links())
+    return spokes.unionByName(store(rims.select("a", "b")))
+
+
+def all_links(
+    circles: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int, store: Store
+) -> DataFrame:
+    """Every link ``(a, b, common, united)`` within the stored ``circles``, at least once."""
+    roles = "stack(2, probes, true, listed, false) AS (needed, probing)"
+    sides = circles.selectExpr("*", "anchor AS job", "node AS label", roles)
+    return _compare(_tiles(sides, tile_shingles, store), sets, lambda rows: _Tile(rows, similarity).all_links())
 
 
 def _links_to_anchor(pairs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -56,20 +73,12 @@ def _links_to_anchor(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     return linked.selectExpr("node AS a", "anchor AS b")
 
 
-def _tiles(members: DataFrame, tile_shingles: int, store: Store) -> DataFrame:
-    """Deal out what remains of each circle, as two jobs of probing against listed sets.
+def _tiles(sides: DataFrame, tile_shingles: int, store: Store) -> DataFrame:
+    """Deal each ``job`` out over a grid, in which each of its ``probing`` sets meets each other set once.
 
-    Probes that are not connected to the anchor meet all listed sets, and the other probes meet only
-    those that are not. A job in which everything is connected is left out.
+    A job whose sets all have the same ``label`` is left out.
     """
-    sides = members.withColumn("joined", F.col("label") == F.col("anchor_label")).selectExpr(
-        *("anchor", "node", "size", "label"),
-        """stack(3, probes,                true,  joined,
-                    listed,                false, false,
-                    listed AND NOT joined, false, true) AS (needed, probing, for_joined)""",
-    )
-    job = F.struct("anchor", "for_joined").alias("job")
-    sides = store(sides.where("needed").select(job, "node", "size", "label", "probing"))
+    sides = store(sides.where("needed").select("job", "node", "size", "label", "probing"))
     jobs = sides.groupBy("job").agg(
         F.count("*").alias("load"),
         F.expr(f"ceil(sum(IF(probing, size + {_SET_OVERHEAD}, 0)) / {tile_shingles})").alias("width"),
@@ -81,39 +90,68 @@ def _tiles(members: DataFrame, tile_shingles: int, store: Store) -> DataFrame:
         "*", "explode(sequence(0, IF(probing, height, width) - 1)) AS other"
     )
     return copies.selectExpr(
-        *("job", "node", "size", "label", "probing"),
+        *sides.columns,
         "IF(probing, pmod(xxhash64(node), width), other) AS across",
         "IF(probing, other, pmod(xxhash64(node), height)) AS down",
     )
 
 
-def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Link each probing set to one listed set of every component that it newly reaches."""
-    tile = tile.sort_by([("probing", "ascending"), ("size", "ascending")])
-    nodes, sizes, labels = (tile[name].to_numpy().astype(np.int64) for name in ("node", "size", "label"))
-    n_listed = len(tile) - np.count_nonzero(tile["probing"])
-    words = similarity.words(tile["text"].combine_chunks())
-    starts, codes = words.windows(similarity.shingle_words, np.zeros(len(tile), np.int64))
-    keyed = np.sort(words.doc[starts] << 32 | codes)
-    shingles, offsets = keyed[run_offsets(keyed)[:-1]] & (2**32 - 1), offsets_of(sizes)
-
-    firsts = np.searchsorted(sizes[:n_listed], similarity.least_partner(sizes))
-    ends = np.searchsorted(sizes[:n_listed], sizes, side="right")
-    is_own = np.zeros(len(codes), np.int32)
-    links = []
-    for probe in range(n_listed, len(tile)):
-        first, end = firsts[probe], ends[probe]
-        if (labels[first:end] == labels[probe]).all():
-            continue
-        own = shingles[offsets[probe] : offsets[probe + 1]]
-        is_own[own] = 1
-        hits = is_own.take(shingles[offsets[first] : offsets[end]])
-        is_own[own] = 0
-        common = np.add.reduceat(hits, offsets[first:end] - offsets[first], dtype=np.int32)
-        is_link = similarity.links(common.astype(np.int64), sizes[probe], sizes[first:end])
-        for partner in first + np.flatnonzero(is_link & (labels[first:end] != labels[probe])):
-            if labels[partner] != labels[probe]:
-                links.append((nodes[probe], nodes[partner]))
-                labels[labels == labels[partner]] = labels[probe]
-    a, b = np.array(links, np.int64).reshape(-1, 2).T.copy()
-    return pa.table({"a": a, "b": b})
+def _compare(tiles: DataFrame, sets: DataFrame, find: Callable[[pa.Table], list[tuple]]) -> DataFrame:
+    def links(rows: pa.Table) -> pa.Table:
+        columns = np.array(find(rows), np.int64).reshape(-1, 4).T.copy()
+        return pa.table(list(columns), names=["a", "b", "common", "united"])
+
+    tile = ["job", "across", "down"]
+    dealt = tiles.join(sets.select("node", "text"), "node").repartition(shuffle_tasks(tiles), *tile)
+    return dealt.groupBy(*tile).applyInArrow(links, "a BIGINT, b BIGINT, common BIGINT, united BIGINT")
+
+
+class _Tile:
+    """Some listed sets by size, then some probing ones. Equal shingles get equal numbers throughout."""
+
+    def __init__(self, rows: pa.Table, similarity: Similarity):
+        rows = rows.sort_by([("probing", "ascending"), ("size", "ascending")])
+        self._similarity = similarity
+        self._nodes, self._sizes, self._labels = (
+            rows[name].to_numpy().astype(np.int64) for name in ("node", "size", "label")
+        )
+        self._probes = range(len(rows) - np.count_nonzero(rows["probing"]), len(rows))
+        words = similarity.words(rows["text"].combine_chunks())
+        starts, numbers = words.windows(similarity.shingle_words, np.zeros(len(rows), np.int64))
+        keyed = np.sort(words.doc[starts] << 32 | numbers)
+        self._shingles, self._offsets = keyed[run_offsets(keyed)[:-1]] & (2**32 - 1), offsets_of(self._sizes)
+        self._is_own = np.zeros(len(numbers), np.int32)
+        # A probe looks only at the listed sets that are neither larger than it nor too small.
+        listed_sizes = self._sizes[: self._probes.start]
+        self._firsts = np.searchsorted(listed_sizes, similarity.least_partner(self._sizes))
+        self._ends = np.searchsorted(listed_sizes, self._sizes, side="right")
+
+    def all_links(self) -> list[tuple]:
+        return [self._link(probe, *found) for probe in self._probes for found in self._partners(probe)]
+
+    def spanning_links(self) -> list[tuple]:
+        """Link each probe to one set of every group that it newly reaches."""
+        links, labels = [], self._labels
+        for probe in self._probes:
+            for partner, common in self._partners(probe):
+                if labels[partner] != labels[probe]:
+                    links.append(self._link(probe, partner, common))
+                    labels[labels == labels[partner]] = labels[probe]
+        return links
+
+    def _partners(self, probe: int) -> list[tuple[int, int]]:
+        """The sets of other labels that a probe links with, and the shingles that it shares with each."""
+        first, end, offsets = self._firsts[probe], self._ends[probe], self._offsets
+        is_apart = self._labels[first:end] != self._labels[probe]
+        if not is_apart.any():
+            return []
+        own = self._shingles[offsets[probe] : offsets[probe + 1]]
+        self._is_own[own] = 1
+        hits = self._is_own.take(self._shingles[offsets[first] : offsets[end]])
+        self._is_own[own] = 0
+        common = np.add.reduceat(hits, offsets[first:end] - offsets[first], dtype=np.int32).astype(np.int64)
+        found = np.flatnonzero(is_apart & self._similarity.links(common, self._sizes[probe], self._sizes[first:end]))
+        return list(zip((first + found).tolist(), common[found].tolist()))
+
+    def _link(self, probe: int, partner: int, common: int) -> tuple:
+        return self._nodes[probe], self._nodes[partner], common, self._sizes[probe] + self._sizes[partner] - common

@@ -146,9 +146,9 @@ def _sum_if(condition: Column, column: str) -> Column:
 def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
     words = Words(texts)
     n_lines, n_distinct_lines = _line_counts(texts)
-    starts, codes = words.windows(1)
+    starts, firsts = words.windows(1)
     top_word_count = np.zeros(len(texts), np.int64)
-    np.maximum.at(top_word_count, words.doc[starts], np.bincount(codes)[codes])
+    np.maximum.at(top_word_count, words.doc[starts], np.bincount(firsts)[firsts])
     return {
         "n_words": words.counts,
         "word_chars": words.total(pc.utf8_length(words.vocabulary)),
@@ -159,7 +159,7 @@ def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_letter_words": words.total(pc.match_substring_regex(words.vocabulary, r"\pL")),
         "n_capital_words": words.total(pc.utf8_is_upper(words.vocabulary)),
         "top_word_count": top_word_count,
-        "n_echo_words": row_sums(np.diff(codes, prepend=-1) == 0, words.offsets),
+        "n_echo_words": row_sums(np.diff(firsts, prepend=-1) == 0, words.offsets),
     }
 
 
@@ -175,8 +175,8 @@ def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _repeat_words(words: Words) -> np.ndarray:
     """Per text, the words inside any window that the text has more than once."""
-    starts, codes = words.windows(REPEAT_WINDOW)
-    repeated = starts[np.bincount(codes)[codes] > 1]
+    starts, firsts = words.windows(REPEAT_WINDOW)
+    repeated = starts[np.bincount(firsts)[firsts] > 1]
     is_covered = np.zeros(len(words.ids), bool)
     for step in range(REPEAT_WINDOW):
         is_covered[repeated + step] = True

@@ -1,9 +1,16 @@
 import pytest
 
+from quayline.llm import tasks
 from tests.llm.support import ODD_TEXTS, documents, prose, write_documents
 from tests.support import data_folder
 
 
+@pytest.fixture(autouse=True)
+def small_slices(monkeypatch):
+    """Let the small inputs of the tests be cut into many slices, as large ones are."""
+    monkeypatch.setattr(tasks, "_SLICE_BYTES", 20_000)
+
+
 @pytest.fixture(scope="session")
 def odd_corpus(spark, tmp_path_factory):
     passage = "\n".join(prose(line, 9) for line in range(4))

@@ -3,11 +3,10 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from quayline.llm import queries, sql
 from quayline.llm.jaccard import candidates
-from quayline.llm.jaccard.groups import drop_near_duplicates, near_duplicate_groups
+from quayline.llm.jaccard.groups import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from quayline.llm.jaccard.partition import Segments, Similarity
 from quayline.llm.steps import scratch_tables
 from tests.llm.support import assert_matches_sql, documents, prose, with_extra_columns
@@ -60,24 +59,19 @@ def test_groups_equal_brute_force(spark, similarity, tile):
     assert bag(found) == bag(brute_force(texts, similarity))
 
 
-def test_every_single_link_is_a_candidate_and_unrelated_texts_are_none(spark):
+def test_pairs_equal_brute_force(spark):
     texts = sorted({*families(seed=2), *families(seed=3)})
-    unrelated = [f"{prose(0, 25)} {prose(1000 + seed, 200)}" for seed in range(50)]
-    sets = [shingles(text, 5) for text in texts + unrelated]
-    rows = [(node, len(sets[node]), 1, text) for node, text in enumerate(texts + unrelated)]
-    table = frame(spark, rows, "node BIGINT, size BIGINT, copies BIGINT, text STRING").repartition(5)
-    with scratch_tables(table, "test") as store:
-        suspects = store(candidates.suspects(table, Similarity(), store))
-        assert suspects.agg(F.max("node")).first()[0] < len(texts)
-        members = candidates.circles(suspects, Similarity(), store).collect()
-
-    def meet(prober: int, other: int) -> bool:
-        probed = {row.anchor for row in members if row.node == prober and row.probes}
-        return any(row.node == other and row.listed and row.anchor in probed for row in members)
-
-    links = all_links(sets, 80)
-    assert len(links) > 300
-    assert all(meet(*sorted(link, key=lambda node: -len(sets[node]))) for link in links)
+    sets = [shingles(text, 5) for text in texts]
+    expected = [(i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j])) for i, j in all_links(sets, 80)]
+    assert len(expected) > 300
+    assert bag(similar_pairs(documents(spark, enumerate(texts * 2)), tile_shingles=3000)) == bag(expected)
+
+
+def test_shared_boilerplate_makes_no_candidates(spark):
+    rows = [(node, 221, 1, f"{prose(0, 25)} {prose(node, 200)}") for node in range(1, 200)]
+    sets = frame(spark, rows, "node BIGINT, size BIGINT, copies BIGINT, text STRING")
+    with scratch_tables(sets, "test") as store:
+        assert candidates.suspects(sets, Similarity(), store).isEmpty()
 
 
 def test_signatures_do_not_depend_on_the_rest_of_the_batch():

@@ -49,7 +49,8 @@ def test_ablations_equal_applying_each_changed_policy(ledger):
     rows = ledger.collect()
     for report in quality_rules.ablations(ledger).collect():
         own = Policy("one", [report.rule]).mask
-        changed = [r for r in rows if (r.failure_bits & STANDARD.mask == 0) != (r.failure_bits & (STANDARD.mask ^ own) == 0)]
+        masks = STANDARD.mask, STANDARD.mask ^ own
+        changed = [row for row in rows if len({row.failure_bits & mask == 0 for mask in masks}) == 2]
         failed = [row.failure_bits for row in rows if row.failure_bits & own]
         assert (report.n_decided, report.words_decided) == (len(changed), sum(row.n_words for row in changed))
         assert report.n_failed == len(failed)
