@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.functions.dates import month_label, month_of
+from quayline.operators.hot_keys import shuffle_tasks
 from quayline.operators.joins import lookup
 from quayline.plans.sessions.activity import Activity, Sessions, with_previous_period
 
@@ -27,8 +28,12 @@ def monthly(sessions: Sessions, by: Sequence[str] = ()) -> DataFrame:
 def monthly_matching_null_ids(sessions: Sessions) -> DataFrame:
     """Monthly users as a pandas merge counts them: null session ids match, undated rows drop out."""
     months = sessions.times.where("ts IS NOT NULL").select("sessionid", month_of("ts").alias("month"))
+    # All rows without an id form one session, so its owners are dealt out and its few months copied.
+    splits = f"IF(sessionid IS NULL, {4 * shuffle_tasks(months)}, 1)"
+    owners = sessions.owners.selectExpr("sessionid", "userid", f"pmod(hash(userid), {splits}) AS salt")
+    months = months.distinct().selectExpr("*", f"explode(sequence(0, {splits} - 1)) AS salt")
     return (
-        lookup(sessions.owners, months.distinct(), ["sessionid"])
+        lookup(owners, months, ["sessionid", "salt"])
         .groupBy("month")
         .agg(F.count_distinct("userid").alias("user_count"))
         .select(month_label("month").alias("date_ym"), "user_count")
