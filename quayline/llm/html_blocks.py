@@ -1,15 +1,23 @@
-"""Cut a web page into blocks of text, each with the hash of the element subtree that it stands in."""
+"""Cut a web page into blocks of text, each with the hash of the element subtree that it stands in.
+
+A site fills the slots of its template with short texts that change from page to page. So outside the page's
+story, a subtree is hashed by its elements and their labels, with such texts left out.
+"""
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 import xxhash
 
 # What the markup says about a block. ``TITLED`` stands in for an article where none is marked.
 FURNITURE, UNMARKED, TITLED, ARTICLE = range(4)
 
+_LONGEST_SLOT_TEXT = 200
+
 # Elements by the part that they play. A unit can be deleted on its own; a part, such as a heading or a
 # table cell, only with the unit around it. All other elements are inline.
 _UNITS = frozenset(
@@ -61,13 +69,15 @@ class Block:
     text: str
     zone: int
     subtree: int = 0
+    shape: int = 0
 
 
 @dataclass(slots=True)
 class _Unit:
-    """What an open unit has gathered: its own blocks, and their texts with its subtrees' hashes."""
+    """What an open unit has gathered: its own blocks, and the parts of its two hashes."""
 
     content: list[str]
+    shape: list[str]
     first_block: int = 0
     blocks: list[Block] = field(default_factory=list)
     links: int = 0
@@ -116,7 +126,7 @@ class _Page:
     def __init__(self):
         self._blocks: list[Block] = []
         self._texts: list[str] = []
-        self._stack = [_Element("body", _Unit(["body"]))]
+        self._stack = [_Element("body", _Unit(["body"], ["body"]))]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._titles: list[int] = []
         self._closed_units: list[tuple[str, range]] = []
@@ -138,7 +148,7 @@ class _Page:
         parent, depth = self._stack[-1], len(self._stack)
         element = _Element(
             name,
-            _Unit([name], len(self._blocks)) if name in _UNITS else parent.unit,
+            _Unit([name], [name], len(self._blocks)) if name in _UNITS else parent.unit,
             depth if name in _BREAKS else parent.block_depth,
             parent.zone,
             parent.heading_zone,
@@ -163,27 +173,34 @@ class _Page:
         self._depths["body"].append(0)
         while self._stack:
             self._close()
-        self._single_out_story()
+        zone = max([UNMARKED, *(block.zone for block in self._blocks)])
+        story, is_certain = self._story(zone)
+        inner, outer = (TITLED, UNMARKED) if zone == UNMARKED else (ARTICLE, TITLED)
+        for place, block in enumerate(self._blocks):
+            if block.zone < zone or place not in story:
+                block.subtree = block.shape
+            if block.zone == zone and is_certain:
+                block.zone = inner if place in story else outer
         return self._blocks
 
-    def _single_out_story(self) -> None:
-        """Rank the smallest element with the page's titles and its longest text above what is around it.
+    def _story(self, zone: int) -> tuple[range, bool]:
+        """The blocks of the smallest element with the zone's longest text and its titles, and whether it has any.
 
-        Where the page marks its main part, only a whole ``article`` element is singled out of that.
+        Without a title, the element must hold more than that text, and half of the zone's. Where the page
+        marks its main part, only a titled ``article`` element is singled out of that.
         """
-        zone = max((block.zone for block in self._blocks), default=FURNITURE)
-        titles = {place for place in self._titles if self._blocks[place].zone == zone != FURNITURE}
-        others = [place for place, block in enumerate(self._blocks) if block.zone == zone and place not in titles]
-        if not (titles and others):
-            return
-        longest = max(others, key=lambda place: len(self._blocks[place].text))
-        first, last = min(longest, *titles), max(longest, *titles)
-        for name, places in self._closed_units:
-            if first in places and last in places and (zone == UNMARKED or name == "article"):
-                inner, outer = (TITLED, UNMARKED) if zone == UNMARKED else (ARTICLE, TITLED)
-                for place in (*titles, *others):
-                    self._blocks[place].zone = inner if place in places else outer
-                return
+        sizes = [len(block.text) * (block.zone == zone) for block in self._blocks]
+        titles = {place for place in self._titles if sizes[place]}
+        others = [place for place, size in enumerate(sizes) if size and place not in titles]
+        if others and (titles or zone == UNMARKED):
+            longest, before = max(others, key=sizes.__getitem__), [0, *accumulate(sizes)]
+            first, last = min({longest, *titles}), max({longest, *titles})
+            least = 0 if titles else max(before[-1] / 2, sizes[longest] + 1)
+            for name, places in self._closed_units:
+                is_enough = first in places and last in places and before[places.stop] - before[places.start] >= least
+                if is_enough and (zone == UNMARKED or name == "article"):
+                    return places, bool(titles)
+        return range(len(self._blocks)), False
 
     def _end_implied(self, name: str) -> None:
         if self._depths["p"]:
@@ -205,6 +222,7 @@ class _Page:
                 self._blocks.append(Block(text, element.zone))
                 element.unit.blocks.append(self._blocks[-1])
                 element.unit.content.append(text)
+                element.unit.shape.append(text if len(text) > _LONGEST_SLOT_TEXT else "")
             self._texts.clear()
 
     def _close(self) -> str:
@@ -214,13 +232,14 @@ class _Page:
         self._stack.pop()
         self._depths[name].pop()
         if name in _UNITS and len(unit.content) > 1:
-            subtree = xxhash.xxh3_64_intdigest("\n".join(unit.content).encode()) - 2**63
+            subtree, shape = _hash(unit.content), _hash(dict.fromkeys(unit.shape))
             is_menu = unit.links > 2 and not unit.has_plain_text and name != "p"
             for block in unit.blocks:
-                block.subtree, block.zone = subtree, FURNITURE if is_menu else block.zone
+                block.subtree, block.shape, block.zone = subtree, shape, FURNITURE if is_menu else block.zone
             self._closed_units.append((name, range(unit.first_block, len(self._blocks))))
             if self._stack:
                 self._stack[-1].unit.content.append(str(subtree))
+                self._stack[-1].unit.shape.append(str(shape))
         return name
 
 
@@ -231,6 +250,8 @@ def _apply_markup(element: _Element, attributes: str) -> None:
     marks = _furniture_words(values) if values else set()
     if name in _FURNITURE_TAGS:
         marks.add(name)
+    if name in _BREAKS:
+        element.unit.shape.append(f"{name} {values.get('class')} {values.get('id')}")
     if name == "a" and "href" in values:
         element.in_link = True
         element.unit.links += 1
@@ -262,6 +283,10 @@ def _furniture_words(attributes: dict[str, str]) -> set[str]:
     return found
 
 
+def _hash(parts: Iterable[str]) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(parts).encode()) - 2**63
+
+
 def _decoded(text: str) -> str:
     try:
         return unescape(text)

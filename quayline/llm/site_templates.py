@@ -1,8 +1,8 @@
 """Extract the main text of web pages by removing what their site repeats.
 
 Every page is parsed once into blocks, each with the hash of its element subtree. Spark counts the
-subtrees per host, and those on many of a host's pages are its template. Furniture that changes from page
-to page, such as adverts and comments, is left after that and goes by its markup.
+subtrees per host, and those on many of a host's pages are its template and are deleted. What is left
+then goes by its markup, which takes care of comments and of hosts with too few pages to count on.
 """
 
 from dataclasses import dataclass

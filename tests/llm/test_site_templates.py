@@ -71,6 +71,13 @@ def test_unmarked_templates_go_on_their_own_host_only(spark, monkeypatch, broadc
     assert texts[3:] == [f"Our site\nWelcome\nSummary\n{prose(n, 9)}\nAll rights reserved" for n in (3, 4)]
 
 
+def test_an_unmarked_slot_goes_although_its_text_changes(spark):
+    page = '<div class="x1"><p>Offer {}</div><div class="x2"><p>{}<p>Ending {}</div>'.format
+    hosts = ["//a.example"] * 3 + ["//b.example"]
+    texts = extracted(spark, [(host, page(n, prose(n, 30), n)) for n, host in enumerate(hosts)])
+    assert texts == [f"{prose(n, 30)}\nEnding {n}" for n in range(3)] + [f"Offer 3\n{prose(3, 30)}\nEnding 3"]
+
+
 def test_an_article_loses_only_what_nearly_all_articles_have(spark):
     bodies = [[prose(seed, 9), *["A popular quote"] * (seed < 6)] for seed in range(10)]
     pages = [("//a.example", f"<article><p>{'<p>'.join(body)}<p>Follow us</article>") for body in bodies]
