@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from quayline.llm.corpus import word_count
 from quayline.llm.steps import Store, scratch_tables, sized_join, stored
 
-# Only one of 2**14 stretches of an epoch's order is ever sorted, the one in which the budget runs out.
-_STRETCH_BITS = 14
+# The place where a budget runs out is narrowed down by its leading bits, and only the last stretch is sorted.
+_STRETCH_BITS = (8, 16)
 
 
 @dataclass(frozen=True)
@@ -125,18 +125,24 @@ def _budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _prefix_ends(sizes: DataFrame, plan: DataFrame, recipe: Recipe, store: Store) -> DataFrame:
     """Per leaf, the place in its last, partial epoch at which the ``rest`` of its budget is reached."""
-    ordered = (
-        _with_leaf(sizes, plan.where("rest > 0"))
-        .withColumn("place", _order(recipe, "epochs"))
-        .withColumn("stretch", F.shiftright("place", 64 - _STRETCH_BITS))
-    )
-    stretches = ordered.groupBy("path", "n_docs", "rest", "stretch").agg(F.sum("n_tokens").alias("n_tokens"))
-    earlier = F.sum("n_tokens").over(Window.partitionBy("path").orderBy("stretch")) - F.col("n_tokens")
-    last = stretches.withColumn("missing", F.col("rest") - earlier).where("missing BETWEEN 1 AND n_tokens")
-    last = store(last.selectExpr("path", "n_docs", "missing", "stretch AS last_stretch"))
+    search = plan.where("rest > 0").selectExpr("path", "n_docs", "epochs", "rest AS missing")
+    is_inside = F.lit(True)
+
+    def remaining() -> DataFrame:
+        return _with_leaf(sizes, search).withColumn("place", _order(recipe, "epochs")).where(is_inside)
+
+    for bits in _STRETCH_BITS:
+        stretch = F.shiftright("place", 64 - bits)
+        stretches = remaining().groupBy("path", "n_docs", "epochs", "missing", stretch.alias("stretch"))
+        earlier = F.sum("tokens").over(Window.partitionBy("path").orderBy("stretch")) - F.col("tokens")
+        search = store(
+            stretches.agg(F.sum("n_tokens").alias("tokens"))
+            .withColumn("missing", F.col("missing") - earlier)
+            .where("missing BETWEEN 1 AND tokens")
+        )
+        is_inside = stretch == F.col("stretch")
     return (
-        _with_leaf(ordered.drop("n_docs"), last)
-        .where("stretch = last_stretch")
+        remaining()
         .withColumn("reached", F.sum("n_tokens").over(Window.partitionBy("path").orderBy("place")))
         .where("reached >= missing")
         .groupBy("path")
