@@ -235,7 +235,9 @@ class _Page:
             subtree, shape = _hash(unit.content), _hash(dict.fromkeys(unit.shape))
             is_menu = unit.links > 2 and not unit.has_plain_text and name != "p"
             for block in unit.blocks:
-                block.subtree, block.shape, block.zone = subtree, shape, FURNITURE if is_menu else block.zone
+                block.subtree, block.shape = subtree, shape
+                if is_menu and block.zone == UNMARKED:
+                    block.zone = FURNITURE
             self._closed_units.append((name, range(unit.first_block, len(self._blocks))))
             if self._stack:
                 self._stack[-1].unit.content.append(str(subtree))

@@ -34,6 +34,7 @@ def extracted(spark, pages: list[tuple[str, str]]) -> list[str]:
         ("<article><header><h1>a</h1><p>x</p></header>b<div id=comments><article>x</article></div>", ["a", "b"]),
         ('<p hidden>x<p style="display: none">x<p>a<button>x</button><svg/>b', ["ab"]),
         ("<div><a href=1>x</a> | <a href=2>x</a> | <a href=3>x</a></div><p><a href=4>a</a>", ["a"]),
+        ("<article><ul>" + "<li><a href=1>a</a>" * 3, ["a"] * 3),
         ("<form><main>a</main></form>", ["a"]),
         ('a<!-- never closed <p>x', ["a"]),
         ('a<p class="never closed', ["a"]),

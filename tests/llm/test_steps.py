@@ -49,7 +49,7 @@ def test_scratch_tables_are_gone_after_a_failure(spark):
 
 
 def test_slices_cover_a_batch_without_splitting_a_value():
-    values = pa.array(["a" * 1_500_000, None, "b" * 5_000_000, "", "c"])
+    values = pa.array(["a" * (tasks._SLICE_BYTES - 1), None, "b" * 3 * tasks._SLICE_BYTES, "", "c"])
     assert list(tasks.slices(values)) == [slice(0, 3), slice(3, 5)]
     assert list(tasks.slices(values[:0])) == []
 
