@@ -22,7 +22,7 @@ from quayline.llm.arrays import flat_bytes, mix, row_sums, scale
 from quayline.llm.corpus import whole_text
 from quayline.llm.id_ranges import IdRanges
 from quayline.llm.steps import scratch_tables
-from quayline.llm.tasks import slices, with_computed
+from quayline.llm.tasks import slices, use_small_batches, with_computed
 from quayline.llm.words import Words
 
 BUCKETS = 1 << 16
@@ -50,6 +50,7 @@ class ImportanceModel:
     @classmethod
     def fit(cls, texts: DataFrame) -> "ImportanceModel":
         """Count the n-grams of all rows as raw text, and those where ``is_target`` as the target too."""
+        use_small_batches(texts.sparkSession)
         partial = texts.select(whole_text().alias("text"), F.expr("is_target IS TRUE AS is_target"))
         totals = partial.mapInArrow(_count, "bucket BIGINT, raw BIGINT, target BIGINT").groupBy("bucket")
         found = totals.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quayline.llm.arrays import binary_array, flat_bytes, row_sums
+from quayline.llm.arrays import binary_array, flat_bytes, flat_lists, python_list, row_sums
 
 SPACE_MARK = "▁"
 
@@ -38,6 +38,9 @@ class PrefixEncoder:
             self._automaton.add_word(piece, (piece_id, len(piece)))
         self._automaton.make_automaton()
 
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return flat_lists(list(map(self.encode, python_list(texts))))
+
     def encode(self, text: str) -> list[int]:
         # last[n] ends the first n characters. It is -1 at the start and after an unknown character.
         last = [-1] * (len(text) + 1)

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from quayline.llm.arrays import flat_lists, offsets_of, python_list
+from quayline.llm.arrays import offsets_of
 from quayline.llm.corpus import whole_text
 from quayline.llm.piece_model import SPACE_MARK, PieceDecoder, PrefixEncoder
 from quayline.llm.tasks import per_worker, with_computed
 from quayline.llm.word_cache import WordCache, append_id
 
+_CACHED_WORDS = 400_000
 _SPANS_WORDS = re.compile("\n|[^ ] ")
 _AFTER_A_LETTER = re.compile("(?<=[A-Za-z])[^A-Za-z]")
 
@@ -61,7 +62,7 @@ class Codec:
     def __init__(self, vocabulary: Vocabulary):
         encoder = PrefixEncoder(vocabulary.pieces, vocabulary.byte_ids)
         signs = set(string.punctuation).difference(_AFTER_A_LETTER.findall(" ".join(vocabulary.pieces)))
-        self._words = WordCache(lambda new: flat_lists(list(map(encoder.encode, python_list(new)))), "".join(signs))
+        self._words = WordCache(encoder.encode_all, "".join(signs), _CACHED_WORDS)
         self._end_id = vocabulary.end_id
         self.decode = PieceDecoder(vocabulary.surfaces, vocabulary.byte_ids, vocabulary.unknown_id).decode
 

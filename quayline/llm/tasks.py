@@ -16,6 +16,18 @@ from quayline.llm.arrays import offsets_of, row_sums, run_offsets
 
 # Working arrays take some tens of bytes per byte of text.
 _SLICE_BYTES = 2 << 20
+_BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the bytes in an Arrow batch, unless the session has a limit of its own.
+
+    Spark's default suits short rows. Batches of whole texts would hold hundreds of megabytes per task,
+    on both sides of the pipe and outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def slices(values: pa.Array) -> Iterator[slice]:
@@ -34,6 +46,7 @@ def with_computed(
 
     Only ``source`` travels to Python, so Spark still prunes the other columns.
     """
+    use_small_batches(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 

@@ -19,7 +19,7 @@ from quayline.llm.arrays import binary_array, offsets_of, run_offsets
 from quayline.llm.corpus import whole_text
 from quayline.llm.id_ranges import IdRanges
 from quayline.llm.steps import write_table
-from quayline.llm.tasks import per_worker, slices
+from quayline.llm.tasks import per_worker, slices, use_small_batches
 from quayline.llm.text_encoder import TextEncoder
 from quayline.llm.token_files import MANIFEST, RECORD, TokenFiles, fingerprints
 from quayline.llm.word_cache import Encoder, append_id
@@ -54,6 +54,7 @@ def write_tokens(
     id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
     files = TokenFiles(folder.path, id_type, max(ranges.total // keys_per_index_part + 1, len(ranges.ends)))
 
+    use_small_batches(spark)
     encoder = per_worker(spark, lambda: TextEncoder(definition).encode)
     directory = write_table(_write_shards(docs, ranges, files, encoder, end_id), f"{folder.path}/directory")
     _write_index(directory, files)
