@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayline.llm.arrays import owners, ranges, row_sums, run_offsets
 from quayline.llm.jaccard.partition import NEIGHBOURHOOD_POSTING, SUBSET_POSTING, Segments, Similarity
-from quayline.llm.jaccard.postings import matched_postings, range_count
+from quayline.llm.jaccard.postings import in_ranges, matched_postings, range_count
 from quayline.llm.steps import Store, salted_join, sized_join
 
 _LOOKUPS = "node BIGINT, size INT, anchor BIGINT, signature BIGINT, shortened BOOLEAN, cost BIGINT"
@@ -61,7 +61,7 @@ def circles(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     )
     lists = store(lists.where("whole > 0 AND length > 1"))
     listed = salted_join(postings.drop("oddness"), lists, "signature", "length", F.col("node"))
-    by_sets = listed.groupBy(F.pmod(F.xxhash64("node"), range_count(postings, postings.count())))
+    by_sets = in_ranges(listed, F.pmod(F.hash("node"), range_count(postings, postings.count())))
     target = F.struct("signature", "shortened").alias("target")
     probes = store(by_sets.applyInArrow(_allocate, _LOOKUPS).select("*", target))
 

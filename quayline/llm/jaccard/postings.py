@@ -11,7 +11,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayline.llm.arrays import binary_array, flat_bytes, mix, row_sums, run_offsets, scale
@@ -31,6 +32,11 @@ def range_count(rows: DataFrame, postings: int) -> int:
     return tasks * (postings // (tasks * _POSTINGS_PER_RANGE) + 1)
 
 
+def in_ranges(rows: DataFrame, number: Column) -> GroupedData:
+    """Group rows by a range's number, with equally many ranges to each task."""
+    return rows.withColumn("range", number).repartitionById(shuffle_tasks(rows), "range").groupBy("range")
+
+
 def matched_postings(sets: DataFrame, sign: Signer, posting: np.dtype, expected: int) -> DataFrame:
     """Rows for the postings whose signature has another posting, one of the two not ``shortened``.
 
@@ -50,7 +56,7 @@ def matched_postings(sets: DataFrame, sign: Signer, posting: np.dtype, expected:
 
     blocks = sets.mapInArrow(pack, "range INT, settled BOOLEAN, postings BINARY")
     schema = from_arrow_schema(_as_table(np.zeros(0, posting)).schema)
-    return blocks.repartitionById(shuffle_tasks(sets), "range").groupBy("range").applyInArrow(match, schema)
+    return in_ranges(blocks, F.col("range")).applyInArrow(match, schema)
 
 
 def _blocks(signatures: np.ndarray, postings: np.ndarray, ranges: int) -> Iterator[pa.RecordBatch]:
