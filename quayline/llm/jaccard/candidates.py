@@ -71,9 +71,26 @@ def circles(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     roles = probes.selectExpr("anchor", "node", "size", "true AS probes").unionByName(
         members.selectExpr("anchor", "node", "size", "false AS probes")
     )
-    return roles.groupBy("anchor", "node", "size").agg(
-        F.bool_or("probes").alias("probes"), F.bool_or(~F.col("probes")).alias("listed")
-    )
+    return _merge_overlapping(store(_memberships(roles.withColumn("listed", ~F.col("probes")))), sets, store)
+
+
+def _memberships(roles: DataFrame) -> DataFrame:
+    by_member = roles.groupBy("anchor", "node", "size")
+    return by_member.agg(F.bool_or("probes").alias("probes"), F.bool_or("listed").alias("listed"))
+
+
+def _merge_overlapping(members: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
+    """Fold each circle into the one with the least odd anchor among those that its own anchor is in.
+
+    The circles of one family overlap almost wholly, and would each compare the same texts again. Taking
+    a single step keeps circles that merely touch from growing together.
+    """
+    anchors = members.groupBy("anchor").count().join(sets.selectExpr("node AS anchor", "oddness"), "anchor")
+    ranked = salted_join(members, store(anchors), "anchor", "count", F.col("node"))
+    choices = ranked.selectExpr("anchor AS root", "oddness", "stack(2, node, 0, anchor, 1) AS (anchor, load)")
+    roots = choices.groupBy("anchor").agg(F.min_by("root", "oddness").alias("root"), F.sum("load").alias("load"))
+    moved = salted_join(members, store(roots.where("load > 0")), "anchor", "load", F.col("node"))
+    return _memberships(moved.withColumn("anchor", F.col("root")))
 
 
 def _allocate(listed: pa.Table) -> pa.Table:
