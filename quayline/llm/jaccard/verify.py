@@ -21,6 +21,7 @@ from quayline.operators.hot_keys import shuffle_tasks
 
 # What a set counts for in a tile besides its shingles, so that a tile of tiny sets stays small too.
 _SET_OVERHEAD = 150
+_SIZE_CLASS_RATIO = 1.25
 
 
 def spanning_links(
@@ -47,7 +48,7 @@ def spanning_links(
                     listed,                false, false,
                     listed AND NOT joined, false, true) AS (needed, probing, for_joined)""",
     )
-    tiles = _tiles(sides.withColumn("job", F.struct("anchor", "for_joined")), tile_shingles, store)
+    tiles = _tiles(sides.withColumn("job", F.struct("anchor", "for_joined")), similarity, tile_shingles, store)
     rims = _compare(tiles, sets, lambda rows: _Tile(rows, similarity).spanning_links())
     return spokes.unionByName(store(rims.select("a", "b")))
 
@@ -58,7 +59,8 @@ def all_links(
     """Every link ``(a, b, common, united)`` within the stored ``circles``, at least once."""
     roles = "stack(2, probes, true, listed, false) AS (needed, probing)"
     sides = circles.selectExpr("*", "anchor AS job", "node AS label", roles)
-    return _compare(_tiles(sides, tile_shingles, store), sets, lambda rows: _Tile(rows, similarity).all_links())
+    tiles = _tiles(sides, similarity, tile_shingles, store)
+    return _compare(tiles, sets, lambda rows: _Tile(rows, similarity).all_links())
 
 
 def _links_to_anchor(pairs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -73,12 +75,16 @@ def _links_to_anchor(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     return linked.selectExpr("node AS a", "anchor AS b")
 
 
-def _tiles(sides: DataFrame, tile_shingles: int, store: Store) -> DataFrame:
-    """Deal each ``job`` out over a grid, in which each of its ``probing`` sets meets each other set once.
+def _tiles(sides: DataFrame, similarity: Similarity, tile_shingles: int, store: Store) -> DataFrame:
+    """Deal each ``job`` out over grids, in which its ``probing`` sets meet the others of a fitting size once.
 
-    A job whose sets all have the same ``label`` is left out.
+    There is a grid per class of sizes. One whose sets all have the same ``label`` is left out.
     """
-    sides = store(sides.where("needed").select("job", "node", "size", "label", "probing"))
+    size = F.col("size")
+    least = F.when(F.col("probing"), F.greatest(size / 100 * similarity.percent - 0.5, F.lit(1))).otherwise(size)
+    classes = F.sequence(*[F.floor(F.log(_SIZE_CLASS_RATIO, end)) for end in (least, size)])
+    sides = sides.where("needed").withColumn("size_class", F.explode(classes))
+    sides = store(sides.select(F.struct("job", "size_class").alias("job"), "node", "size", "label", "probing"))
     jobs = sides.groupBy("job").agg(
         F.count("*").alias("load"),
         F.expr(f"ceil(sum(IF(probing, size + {_SET_OVERHEAD}, 0)) / {tile_shingles})").alias("width"),
