@@ -125,25 +125,23 @@ def _budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _prefix_ends(sizes: DataFrame, plan: DataFrame, recipe: Recipe, store: Store) -> DataFrame:
     """Per leaf, the place in its last, partial epoch at which the ``rest`` of its budget is reached."""
-    search = plan.where("rest > 0").selectExpr("path", "n_docs", "epochs", "rest AS missing")
-    is_inside = F.lit(True)
 
-    def remaining() -> DataFrame:
-        return _with_leaf(sizes, search).withColumn("place", _order(recipe, "epochs")).where(is_inside)
+    def placed(search: DataFrame) -> DataFrame:
+        return _with_leaf(sizes, search).withColumn("place", _order(recipe, "epochs"))
 
+    remaining = placed(plan.where("rest > 0").selectExpr("path", "n_docs", "epochs", "rest AS missing"))
     for bits in _STRETCH_BITS:
         stretch = F.shiftright("place", 64 - bits)
-        stretches = remaining().groupBy("path", "n_docs", "epochs", "missing", stretch.alias("stretch"))
+        stretches = remaining.groupBy("path", "n_docs", "epochs", "missing", stretch.alias("stretch"))
         earlier = F.sum("tokens").over(Window.partitionBy("path").orderBy("stretch")) - F.col("tokens")
-        search = store(
+        last = (
             stretches.agg(F.sum("n_tokens").alias("tokens"))
             .withColumn("missing", F.col("missing") - earlier)
             .where("missing BETWEEN 1 AND tokens")
         )
-        is_inside = stretch == F.col("stretch")
+        remaining = placed(store(last)).where(stretch == F.col("stretch"))
     return (
-        remaining()
-        .withColumn("reached", F.sum("n_tokens").over(Window.partitionBy("path").orderBy("place")))
+        remaining.withColumn("reached", F.sum("n_tokens").over(Window.partitionBy("path").orderBy("place")))
         .where("reached >= missing")
         .groupBy("path")
         .agg(F.min("place").alias("prefix_end"))
