@@ -3,6 +3,9 @@
 Only the first occurrence of each window is looked up. That is a minimum per window hash, which every
 task reduces before the shuffle, so a passage in a third of all documents costs no more than any other.
 Each document then gets the list of its first occurrences; all its other windows are repeats.
+
+A line may be a whole paragraph. Fewer lines than usual therefore make a window too if they have so many
+words that they cannot recur by chance.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,35 +14,44 @@ from pyspark.sql import functions as F
 from quayline.llm.corpus import WHITE_SPACE
 from quayline.operators.reuse import once
 
+PASSAGE_WORDS = 50
+
 
-def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, window: int = 3, passage_words: int | None = PASSAGE_WORDS) -> DataFrame:
     """Remove from ``text`` every run of ``window`` lines that also stands earlier in the corpus.
 
+    A shorter run goes too if it has more than ``passage_words`` words; ``None`` turns that off.
+
     Earlier means by ``doc_id``, then by line, so a document can also repeat itself. Lines end at
     ``\\n`` and are compared without outer white space. Blank lines do not count towards a window, and
     go only from inside a removed one. Adds ``n_lines``, ``n_removed_lines`` and ``removed_spans``, the
     merged ranges ``(first_line, last_line)`` of the original text, counted from 0.
 
-    Every row is returned. Null texts and those shorter than a window stay as they are. A null id comes
+    Every row is returned. Null texts and those without a window stay as they are. A null id comes
     after all others. Different texts under one id are ordered by a hash, and rows that are equal in
     id and text are one document: they get the same result.
     """
-    if window < 1:
-        raise ValueError("a window needs at least one line")
+    if window < 1 or (passage_words or 0) < 0:
+        raise ValueError("a window needs at least one line, and passage_words may not be negative")
     source = docs.drop("n_lines", "n_removed_lines", "removed_spans")
-    lines, filled = F.col("lines"), F.col("filled")
+    lines, bare, filled = F.col("lines"), F.col("bare"), F.col("filled")
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
-    split = source.select(
-        F.struct("*").alias("row"),
-        identity.alias("doc"),
-        once(F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())).alias("lines"),
-    ).withColumn("filled", once(F.filter(_indexes(F.size(lines)), lambda i: _trimmed(lines[i]) != "")))
-
-    starts = _indexes(F.size(filled) - window + 1)
-    repeats = F.array_except(starts, F.coalesce("firsts", F.array()))
-    covered = F.flatten(F.transform(repeats, lambda i: F.sequence(filled[i], filled[i + window - 1])))
-    marked = split.join(_first_occurrences(split, window), "doc", "left").select(
-        "row", "lines", once(F.sort_array(F.array_distinct(covered))).alias("removed")
+    trimmed = F.transform(_lines(F.col("text")), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    split = source.select(F.struct("*").alias("row"), identity.alias("doc"), once(trimmed).alias("bare"))
+    split = split.withColumn("filled", once(F.filter(_indexes(F.size(bare)), lambda i: bare[i] != "")))
+    split = _with_windows(split, window, passage_words)
+
+    def lines_under(number: Column) -> Column:
+        start, further = _extent(number, window)
+        return F.sequence(filled[start], filled[start + further])
+
+    repeats = F.array_except("windows", F.coalesce("firsts", F.array()))
+    covered = F.flatten(F.transform(repeats, lines_under))
+    # The text is split again after the join, so that it is shuffled once and not as its lines too.
+    marked = (
+        split.join(_first_occurrences(split, window), "doc", "left")
+        .select("row", once(F.sort_array(F.array_distinct(covered))).alias("removed"))
+        .withColumn("lines", once(_lines(F.col("row.text"))))
     )
 
     removed = F.col("removed")
@@ -53,18 +65,42 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     )
 
 
+def _with_windows(split: DataFrame, window: int, passage_words: int | None) -> DataFrame:
+    """Add ``windows``, the runs of ``filled`` lines to look up, each as a number that ``_extent`` reads."""
+    count = F.size("filled")
+    whole = F.transform(_indexes(count - window + 1), lambda start: start * window + window - 1)
+    if passage_words is None:
+        return split.withColumn("windows", whole)
+
+    def wordy(length: int) -> Column:
+        starts = F.filter(
+            _indexes(count - length + 1),
+            lambda start: sum(F.col("words")[start + step] for step in range(length)) > passage_words,
+        )
+        return F.transform(starts, lambda start: start * window + length - 1)
+
+    # A line's words are counted only until they exceed the bar.
+    words = F.transform("filled", lambda i: F.size(F.split(F.col("bare")[i], r"\s+", passage_words + 1)))
+    return split.withColumn("words", once(words)).withColumn("windows", F.concat(whole, *map(wordy, range(1, window))))
+
+
+def _extent(number: Column, window: int) -> tuple[Column, Column]:
+    """Where a window starts among the filled lines, and how many further ones it has."""
+    return (number / window).cast("int"), number % window
+
+
 def _first_occurrences(split: DataFrame, window: int) -> DataFrame:
     """Per document, the windows that no earlier one equals. Hashes have 128 bits, as 64 would collide."""
-    start = F.col("start")
-    content = [_trimmed(F.col("lines")[F.col("filled")[start + step]]) for step in range(window)]
-    windows = split.select(
-        "doc", "lines", "filled", F.explode(_indexes(F.size("filled") - window + 1)).alias("start")
-    )
+    start, further = _extent(F.col("number"), window)
+    content = [F.when(further >= step, F.col("bare")[F.col("filled")[start + step]]) for step in range(window)]
+    # Before a plain explode, the optimizer would work out the windows again to filter on their number.
     return (
-        windows.groupBy(F.xxhash64(F.lit(1), *content), F.xxhash64(F.lit(2), *content))
-        .agg(F.min(F.struct("doc", "start")).alias("first"))
+        split.select("doc", "bare", "filled", F.explode_outer("windows").alias("number"))
+        .where("number IS NOT NULL")
+        .groupBy(F.xxhash64(F.lit(1), *content), F.xxhash64(F.lit(2), *content))
+        .agg(F.min(F.struct("doc", "number")).alias("first"))
         .groupBy(F.col("first.doc").alias("doc"))
-        .agg(F.collect_list("first.start").alias("firsts"))
+        .agg(F.collect_list("first.number").alias("firsts"))
     )
 
 
@@ -79,5 +115,5 @@ def _indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(WHITE_SPACE))
+def _lines(text: Column) -> Column:
+    return F.when(text != "", F.split(text, "\n")).otherwise(F.array())

@@ -29,19 +29,26 @@ SELECT doc_id,
 FROM lined LEFT JOIN covered USING (doc_id)
 """
 
-DEDUPLICATED_LINES_SQL = f"""
+DEDUPLICATED_LINES_SQL = rf"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text <> '')
 ),
-windows AS (
-    SELECT doc_id, place AS first_line, lead(place, 2) OVER along AS last_line,
-           [bare, lead(bare) OVER along, lead(bare, 2) OVER along] AS content
+runs AS (
+    SELECT doc_id, place AS first_line,
+           [place, lead(place) OVER along, lead(place, 2) OVER along] AS places,
+           [bare, lead(bare) OVER along, lead(bare, 2) OVER along] AS ahead
     FROM (SELECT *, trim(line, {_WHITE_SPACE}) AS bare FROM lines) WHERE bare <> ''
     WINDOW along AS (PARTITION BY doc_id ORDER BY place)
 ),
+windows AS (
+    SELECT doc_id, first_line, unnest(places) AS last_line, unnest([ahead[:1], ahead[:2], ahead]) AS content
+    FROM runs
+),
 later AS (
-    SELECT * FROM windows WHERE last_line IS NOT NULL
+    SELECT * FROM windows
+    WHERE last_line IS NOT NULL
+      AND (len(content) = 3 OR len(regexp_extract_all(array_to_string(content, ' '), '[^\x20\x09-\x0D]+')) > 50)
     QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, first_line) > 1
 ),
 removed AS (SELECT DISTINCT doc_id, unnest(range(first_line, last_line + 1)) AS place, true AS gone FROM later),

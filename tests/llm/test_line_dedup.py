@@ -6,6 +6,7 @@ from tests.llm.support import (
     assert_matches_sql,
     assert_runs_without_python,
     documents,
+    prose,
     with_extra_columns,
     write_documents,
 )
@@ -24,7 +25,7 @@ def test_query_matches_sql(spark, corpus):
 
 def test_many_overlapping_repeats_match_sql(spark, tmp_path):
     rng = random.Random(1)
-    choices = ["", " ", "a", " a\r", *"bcdefgh"]
+    choices = ["", " ", "a", " a\r", *"bcdefgh", prose(1, 25), prose(2, 26), prose(3, 50), prose(4, 51)]
     rows = [(number, "\n".join(rng.choices(choices, k=rng.randint(0, 14)))) for number in range(150)]
     folder = write_documents(documents(spark, rows), tmp_path)
     assert_matches_sql(queries.deduplicated_lines(spark, folder), sql.DEDUPLICATED_LINES_SQL, folder)
@@ -37,6 +38,16 @@ def test_covered_lines_merge_into_spans_and_the_first_occurrence_stays(spark):
     assert [tuple(span) for span in result[2].removed_spans] == [(1, 4), (6, 8)]
 
 
+def test_fewer_lines_than_a_window_go_if_they_have_over_fifty_words(spark):
+    long_runs = [prose(1, 51).replace(" ", "\v \t"), f"{prose(2, 25)}\n\n{prose(3, 26)}", f"{prose(4, 400)}\nend"]
+    short_runs = [f" {prose(5, 50)} ", f"{prose(6, 25)}\n{prose(7, 25)}"]
+    rows = [(n, f"before {n}\n{run}\nafter {n}") for n, run in enumerate([*long_runs, *short_runs] * 2)]
+    expected = dict(rows) | {n: f"before {n}\nafter {n}" for n in (5, 6, 7)}
+    docs = documents(spark, rows)
+    assert dict(remove_repeated_lines(docs).select("doc_id", "text").collect()) == expected
+    assert bag(remove_repeated_lines(docs, passage_words=None).select("doc_id", "text")) == bag(rows)
+
+
 def test_a_document_of_very_many_lines(spark):
     half = "\n".join(map(str, range(40_000)))
     (row,) = remove_repeated_lines(documents(spark, [(1, f"{half}\n{half}")])).collect()
