@@ -30,9 +30,10 @@ def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out three-line passages seen earlier, and drop the documents that this leaves without a word.
+    """Cut out passages seen earlier, and drop the documents that this leaves without a word.
 
-    A shortened text gets a new ``n_chars``. All other rows pass as they are, null texts included.
+    A passage has three lines, or fewer with over 50 words. A shortened text gets a new ``n_chars``.
+    All other rows pass as they are, null texts included.
     """
     is_whole = F.col("n_removed_lines") == 0
     return (
