@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from quayline.llm.corpus import WORD, whole_text
 from quayline.llm.jaccard import candidates
 from quayline.llm.jaccard.partition import Similarity
-from quayline.llm.jaccard.verify import all_links, spanning_links
-from quayline.llm.steps import salted_join, scratch_tables, stored
+from quayline.llm.jaccard.verify import all_links, partner_counts, spanning_links
+from quayline.llm.steps import Store, salted_join, scratch_tables, stored
 from quayline.llm.tasks import with_computed
 from quayline.operators.components import connected_components
 
@@ -24,14 +24,8 @@ def near_duplicate_groups(
     are grouped by their texts alone, so ids may repeat, and a null id counts only if there is no other.
     ``tile_shingles`` sizes the units of work and does not change the result.
     """
-    classes = _text_classes(docs, similarity, tile_shingles)
-    rows = salted_join(docs.select("doc_id", _digest()), classes, "digest", "copies", F.col("doc_id"))
-    return rows.selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "IF(size = 0, doc_id, first.doc_id) AS component_id",
-        "IF(size = 0, 1L, rows) AS component_size",
-    )
+    rows = _with_class(docs, _text_classes(docs, similarity, tile_shingles))
+    return rows.selectExpr("doc_id", "size AS n_shingles", "component_id", "IF(size = 0, 1L, rows) AS component_size")
 
 
 def drop_near_duplicates(
@@ -50,13 +44,35 @@ def drop_near_duplicates(
     )
 
 
+def link_counts(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """One row per input row: ``doc_id``, ``component_id``, ``text_id`` and ``n_links``.
+
+    ``n_links`` counts the other rows that a row links with, its own copies included. ``text_id`` is the
+    id under which ``similar_pairs`` lists its text. A row without words has no links and stands for
+    itself. Counting takes time with the square of a group's distinct texts, which finding it does not.
+    """
+    with scratch_tables(docs, "jaccard") as store:
+        sets = store(_distinct_texts(docs, similarity))
+        classes = store(_grouped(sets, similarity, tile_shingles, store)).withColumnRenamed("doc_id", "text_id")
+        partners = partner_counts(classes.where("texts > 1"), sets, similarity, tile_shingles, store)
+        counted = stored(classes.join(partners, "node", "left"), "link-counts")
+    return _with_class(docs, counted).selectExpr(
+        "doc_id",
+        "component_id",
+        "IF(size = 0, doc_id, text_id) AS text_id",
+        "IF(size = 0, 0L, copies - 1 + coalesce(partners, 0)) AS n_links",
+    )
+
+
 def similar_pairs(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
     """Every link between two different texts: ``doc_id``, ``other_id`` and their ``jaccard`` similarity.
 
     A text stands for all its copies under their least id, or null. A family of near copies has a link for
-    nearly each two of its texts, so ask for groups where those are enough.
+    nearly each two of its texts, so ask for groups or ``link_counts`` where those are enough.
     """
     with scratch_tables(docs, "jaccard") as store:
         sets = store(_distinct_texts(docs, similarity))
@@ -81,21 +97,32 @@ def _text_classes(docs: DataFrame, similarity: Similarity, tile_shingles: int) -
     """Per distinct text: ``digest``, ``copies``, ``size``, and its group's ``first`` row and ``rows``."""
     with scratch_tables(docs, "jaccard") as store:
         sets = store(_distinct_texts(docs, similarity))
-        suspects = store(candidates.suspects(sets, similarity, store))
-        circles = store(candidates.circles(suspects, similarity, store))
-        components = connected_components(spanning_links(circles, suspects, similarity, tile_shingles, store))
-
-        members = sets.drop("text").join(components, "node", "left")
-        members = store(members.withColumn("component", F.coalesce("component", "node")))
-        groups = members.groupBy("component").agg(
-            F.min(_identity(F.col("digest"))).alias("first"),
-            F.sum("copies").alias("rows"),
-            F.count("*").alias("texts"),
-        )
-        classes = salted_join(members, store(groups), "component", "texts", F.col("node"))
+        classes = _grouped(sets, similarity, tile_shingles, store)
         return stored(classes.select("digest", "copies", "size", "first", "rows"), "text-classes")
 
 
+def _grouped(sets: DataFrame, similarity: Similarity, tile_shingles: int, store: Store) -> DataFrame:
+    """The stored ``sets`` without texts, with each one's ``component`` and its ``first``, ``rows`` and ``texts``."""
+    suspects = store(candidates.suspects(sets, similarity, store))
+    circles = store(candidates.circles(suspects, similarity, store))
+    components = connected_components(spanning_links(circles, suspects, similarity, tile_shingles, store))
+
+    members = sets.drop("text").join(components, "node", "left")
+    members = store(members.withColumn("component", F.coalesce("component", "node")))
+    groups = members.groupBy("component").agg(
+        F.min(_identity(F.col("digest"))).alias("first"),
+        F.sum("copies").alias("rows"),
+        F.count("*").alias("texts"),
+    )
+    return salted_join(members, store(groups), "component", "texts", F.col("node"))
+
+
+def _with_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and ``component_id``, beside the stored columns of its text."""
+    rows = salted_join(docs.select("doc_id", _digest()), classes, "digest", "copies", F.col("doc_id"))
+    return rows.withColumn("component_id", F.expr("IF(size = 0, doc_id, first.doc_id)"))
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
 

@@ -2,14 +2,15 @@
 
 To find groups, every member of a circle is first compared with its anchor, which settles a family of near
 copies in linear time. Only the members that this does not connect are then compared with the rest of their
-circle, in tiles of bounded size. To find every single link, whole circles go into the tiles.
+circle, in tiles of bounded size. To find every single link, whole circles go into the tiles, and to count
+the links, whole groups do.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quayline.llm.arrays import offsets_of, run_offsets
@@ -63,6 +64,24 @@ def all_links(
     return _compare(tiles, sets, lambda rows: _Tile(rows, similarity).all_links())
 
 
+def partner_counts(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, tile_shingles: int, store: Store
+) -> DataFrame:
+    """Per ``node`` of ``members`` ``(component, node, size)``, its ``partners``: the copies of all it links with.
+
+    Unlike circles, groups do not overlap. Each link is thus counted in one tile, which returns sums and no pairs.
+    """
+
+    def count(rows: pa.Table) -> pa.Table:
+        return _Tile(rows, similarity).partner_counts()
+
+    roles = ("true AS needed", "explode(array(true, false)) AS probing")
+    sides = members.selectExpr("*", "component AS job", "node AS label", *roles)
+    tiles = _tiles(sides, similarity, tile_shingles, store)
+    counts = _by_tile(tiles, sets.select("node", "text", "copies")).applyInArrow(count, "node BIGINT, partners BIGINT")
+    return counts.groupBy("node").agg(F.sum("partners").alias("partners"))
+
+
 def _links_to_anchor(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     def union_sizes(both: pa.Array) -> dict[str, np.ndarray]:
         words, pair = similarity.words(both.flatten()), np.arange(2 * len(both)) // 2
@@ -107,9 +126,13 @@ def _compare(tiles: DataFrame, sets: DataFrame, find: Callable[[pa.Table], list[
         columns = np.array(find(rows), np.int64).reshape(-1, 4).T.copy()
         return pa.table(list(columns), names=["a", "b", "common", "united"])
 
+    dealt = _by_tile(tiles, sets.select("node", "text"))
+    return dealt.applyInArrow(links, "a BIGINT, b BIGINT, common BIGINT, united BIGINT")
+
+
+def _by_tile(tiles: DataFrame, sets: DataFrame) -> GroupedData:
     tile = ["job", "across", "down"]
-    dealt = tiles.join(sets.select("node", "text"), "node").repartition(shuffle_tasks(tiles), *tile)
-    return dealt.groupBy(*tile).applyInArrow(links, "a BIGINT, b BIGINT, common BIGINT, united BIGINT")
+    return tiles.join(sets, "node").repartition(shuffle_tasks(tiles), *tile).groupBy(*tile)
 
 
 class _Tile:
@@ -117,7 +140,7 @@ class _Tile:
 
     def __init__(self, rows: pa.Table, similarity: Similarity):
         rows = rows.sort_by([("probing", "ascending"), ("size", "ascending")])
-        self._similarity = similarity
+        self._rows, self._similarity = rows, similarity
         self._nodes, self._sizes, self._labels = (
             rows[name].to_numpy().astype(np.int64) for name in ("node", "size", "label")
         )
@@ -145,6 +168,16 @@ class _Tile:
                     labels[labels == labels[partner]] = labels[probe]
         return links
 
+    def partner_counts(self) -> pa.Table:
+        """Credit both ends of each link. Sets of one size probe each other, so only the greater node counts."""
+        copies, partners = self._rows["copies"].to_numpy(), np.zeros(len(self._nodes), np.int64)
+        for probe in self._probes:
+            found = np.array([partner for partner, _ in self._partners(probe)], np.int64)
+            found = found[(self._sizes[found] < self._sizes[probe]) | (self._nodes[found] < self._nodes[probe])]
+            partners[probe] += copies[found].sum()
+            partners[found] += copies[probe]
+        return pa.table({"node": self._nodes, "partners": partners}).filter(partners > 0)
+
     def _partners(self, probe: int) -> list[tuple[int, int]]:
         """The sets of other labels that a probe links with, and the shingles that it shares with each."""
         first, end, offsets = self._firsts[probe], self._ends[probe], self._offsets

@@ -1,12 +1,13 @@
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import pyarrow as pa
 import pytest
 
 from quayline.llm import queries, sql
 from quayline.llm.jaccard import candidates
-from quayline.llm.jaccard.groups import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from quayline.llm.jaccard.groups import drop_near_duplicates, link_counts, near_duplicate_groups, similar_pairs
 from quayline.llm.jaccard.partition import Segments, Similarity
 from quayline.llm.steps import scratch_tables
 from tests.llm.support import assert_matches_sql, documents, prose, with_extra_columns
@@ -67,6 +68,20 @@ def test_pairs_equal_brute_force(spark):
     assert bag(similar_pairs(documents(spark, enumerate(texts * 2)), tile_shingles=3000)) == bag(expected)
 
 
+def test_link_counts_equal_brute_force(spark):
+    texts = families(seed=4)
+    texts += [*texts[::3], *texts[::7], texts[0].upper(), "", "", None]
+    whole = [text or "" for text in texts]
+    links = Counter(chain(*all_links([shingles(text, 5) for text in whole], 80)))
+    expected = [
+        (i, component, whole.index(whole[i]) if size else i, links[i])
+        for i, size, component, _ in brute_force(whole, Similarity())
+    ]
+    docs = documents(spark, [*enumerate(texts), *[(None, "without an id")] * 2])
+    found = link_counts(with_extra_columns(docs, "copies", "n_links", "text_id"), tile_shingles=2000)
+    assert bag(found) == bag(expected + [(None, None, None, 1)] * 2)
+
+
 def test_shared_boilerplate_makes_no_candidates(spark):
     rows = [(node, 221, 1, f"{prose(0, 25)} {prose(node, 200)}") for node in range(1, 200)]
     sets = frame(spark, rows, "node BIGINT, size BIGINT, copies BIGINT, text STRING")
@@ -107,5 +122,6 @@ def test_null_ids_repeats_and_clashing_columns(spark):
     assert bag(kept.select("doc_id", "text")) == bag([(4, one), (4, other), (None, third), (7, ""), (7, "")])
 
 
-def test_no_rows(spark):
-    assert near_duplicate_groups(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("operator", [near_duplicate_groups, link_counts])
+def test_no_rows(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
