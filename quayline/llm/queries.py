@@ -114,7 +114,7 @@ def indexed_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the passages of three lines or over 50 words seen earlier, and the lines that went."""
+    """Each text without the passages of three lines or over 50 words seen earlier, and the lines that went."""
     return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
