@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from quayline.operators.hot_keys import shuffle_tasks
 from quayline.operators.joins import lookup
-from quayline.operators.loads import append_missing, replace_groups
+from quayline.operators.loads import append_missing, read_nearby, replace_groups
 from quayline.operators.reuse import cached
 from quayline.sources.tables import Table
 
@@ -16,11 +18,26 @@ def update_distinct_counts(
     """Add ``rows`` to the set ``seen`` and recount the groups of ``counts`` that they belong to.
 
     Distinct counts can't be added up, so the counted rows are kept, partitioned by a function of
-    the group. Other partitions aren't read and other groups aren't recounted. Repeating an update,
+    the group. One pass over the touched partitions gives the counts and the rows that are already
+    stored. Other partitions aren't read and other groups aren't recounted. Repeating an update,
     whether or not it got to its end, changes nothing.
     """
-    with cached(rows.select(seen.schema.names).distinct()) as arrived:
-        partitions = append_missing(seen, arrived)
-        groups = arrived.select(*group_by).distinct()
-        members = lookup(seen.read(partitions), groups, group_by, "left_semi")
-        replace_groups(counts, members.groupBy(*group_by).agg(*aggregates), groups)
+    seen, counts = seen.pinned(), counts.pinned()
+    with (
+        cached(rows.select(seen.schema.names).distinct()) as arrived,
+        cached(arrived.select(*group_by).distinct()) as groups,
+    ):
+        stored = lookup(read_nearby(seen, groups), groups, group_by, "left_semi")
+        # A repeat forms a group of its own, which both lists it and keeps it out of the counts.
+        pooled = _with_repeat(stored.union(arrived))
+        with cached(pooled.groupBy(*group_by, "_repeat").agg(*aggregates)) as found:
+            replace_groups(counts, found.where("_repeat IS NULL"), groups)
+            append_missing(seen, arrived, present=found.where("_repeat IS NOT NULL").select("_repeat.*"))
+
+
+def _with_repeat(rows: DataFrame) -> DataFrame:
+    """Add ``_repeat``: null for the first copy of a row, and the row itself for any other."""
+    copies = Window.partitionBy(rows.columns).orderBy(F.lit(0))
+    repeat = F.when(F.row_number().over(copies) > 1, F.struct(rows.columns))
+    # Whole rows spread evenly whatever key is hot. Each task sorts and aggregates, so it gets half a share.
+    return rows.repartition(2 * shuffle_tasks(rows), *rows.columns).withColumn("_repeat", repeat)

@@ -26,17 +26,22 @@ def full_refresh(
     target.replace(rows, checks=checks, unique_by=keys)
 
 
-def append_missing(target: Table, rows: DataFrame) -> list[str] | None:
+def append_missing(target: Table, rows: DataFrame, present: DataFrame | None = None) -> None:
     """Treat the target as a set and add those of the distinct ``rows`` that it lacks.
 
-    Only the partitions that ``rows`` belong in are read, and these are returned.
+    Only the partitions that ``rows`` belong in are read. A caller that has read them already passes
+    the target as it pinned it, and which of ``rows`` it found ``present``.
     """
-    pinned = target.pinned()
+    target = target.pinned()
     with cached(rows):
-        touched = pinned.partitions_of(rows) if pinned.is_partitioned() else None
-        pinned.append(lookup(rows, pinned.read(touched), pinned.schema.names, "left_anti"))
-    compact_crowded(target)
-    return touched
+        stored = read_nearby(target, rows) if present is None else present
+        target.append(lookup(rows, stored, target.schema.names, "left_anti"))
+    compact_crowded(target.unpinned())
+
+
+def read_nearby(table: Table, rows: DataFrame) -> DataFrame:
+    """The partitions that ``rows`` belong in, or the whole of a table that has none."""
+    return table.read(table.partitions_of(rows) if table.is_partitioned() else None)
 
 
 def replace_where(target: Table, rows: DataFrame, condition: Column) -> None:

@@ -70,6 +70,12 @@ class Table:
         """
         return self._as_of(self._listing())
 
+    def unpinned(self) -> Self:
+        """The same table, following new loads again."""
+        table = copy.copy(self)
+        table._is_pinned = False
+        return table
+
     @property
     def path(self) -> str:
         return self._folder.path

@@ -12,7 +12,9 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -100,6 +102,20 @@ def data_files(table: Table, partition: str | None = None) -> set[str]:
     return set(table.read(partition and [partition]).inputFiles())
 
 
+@contextmanager
+def rows_read_from(spark: SparkSession, table_name: str) -> Iterator[Accumulator]:
+    """Count the rows that the block's jobs read from the files of one table."""
+    total, scan = spark.sparkContext.accumulator(0), Table._scan
+    counted = F.udf(lambda: total.add(1) or True, "boolean").asNondeterministic()
+
+    def scan_and_count(table: Table, reader, paths: list[str]) -> DataFrame:
+        rows = scan(table, reader, paths)
+        return rows.where(counted()) if table.path.endswith(f"/{table_name}") else rows
+
+    with mock.patch.object(Table, "_scan", scan_and_count):
+        yield total
+
+
 class Interrupted(Exception):
     """Stands in for a crash."""
 

@@ -124,3 +124,23 @@ def test_distinct_counts_recover_from_a_stop_and_leave_other_groups_alone(new_ta
         update((1, 0, None), (1, 0, "b"))
         assert bag(counts.read()) == bag([(1, 3), (2, 1)])
     assert data_files(counts, "2") == untouched
+
+
+@pytest.mark.parametrize("partition_by", [None, "id", "id DIV 4"])
+def test_distinct_counts_keep_null_and_repeated_rows_once(new_table, rows, partition_by):
+    seen = new_table("seen", "id INT, value STRING", partition_by)
+    counts = new_table("counts", "id INT, n BIGINT, known BIGINT", partition_by)
+    aggregates = F.count("*").alias("n"), F.count_distinct("value").alias("known")
+    odd = [(None, 0, None), (None, 0, ""), (1, 0, None)]
+    for batch in ([], [*odd, *odd, (2, 0, "a")], [], [*odd, (1, 0, "a")]):
+        update_distinct_counts(rows(*batch), seen, counts, ["id"], *aggregates)
+    assert bag(counts.read()) == bag([(None, 2, 1), (1, 2, 1), (2, 1, 1)])
+    assert bag(seen.read()) == bag([(None, None), (None, ""), (1, None), (1, "a"), (2, "a")])
+
+
+def test_a_set_that_the_caller_pinned_is_still_compacted(new_table, rows):
+    target = new_table("t", SCHEMA, "id")
+    for version in range(16):
+        target.append(rows((1, version)))
+    loads.append_missing(target.pinned(), rows((1, 0), (1, 16)), present=rows((1, 0)))
+    assert (len(target.folders), target.read().count()) == (1, 17)

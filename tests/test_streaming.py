@@ -16,7 +16,7 @@ from quayline.sources.datasets import SCHEMAS
 from quayline.sources.tables import Table
 from quayline.streaming import forecasts, nps, sessions
 from quayline.streaming.batches import Progress, for_each_batch, read_arrivals
-from tests.support import arrow_table, at, bag, crash_before_publishing, data_files, response_body
+from tests.support import arrow_table, at, bag, crash_before_publishing, data_files, response_body, rows_read_from
 
 JAN, FEB = at("2022-01-31 23:10"), at("2022-02-01 00:20")
 
@@ -134,6 +134,20 @@ def test_hourly_counts_take_late_rows_and_ignore_repeats(spark, inbox, tmp_path)
     assert bag(counts.read()) == bag([(at("2022-02-01"), 2, 1), (at("1970-01-01"), 1, 1)])
 
 
+def test_an_hourly_batch_reads_earlier_stamps_once_and_does_not_read_its_own_back(spark, inbox, tmp_path):
+    counts = sessions.hourly_count_table(spark, f"{tmp_path}/counts")
+    job = partial(sessions.count_hourly_sessions, inbox.stream("session_timestamp"), counts)
+    inbox.put("session_timestamp", ("a", FEB), ("b", FEB), ("", FEB))
+    inbox.crash_and_restart(job, "stamps")
+    inbox.put("session_timestamp", (None, FEB), ("a", None))
+    inbox.work_off(job)
+    inbox.put("session_timestamp", ("", FEB), ("a", at("2022-02-01")), ("A", FEB), ("A", FEB))
+    with rows_read_from(spark, "stamps") as read:
+        inbox.work_off(job)
+    assert bag(counts.read()) == bag([(at("2022-02-01"), 5, 4)])
+    assert read.value == 3
+
+
 @pytest.mark.parametrize("crash_at", ["users", "session-history"])
 def test_either_half_of_a_session_may_come_first(spark, inbox, tmp_path, crash_at):
     stored = MonthlyUserCounts(spark, str(tmp_path), by_channel=True)
