@@ -1,11 +1,12 @@
 """Session metrics kept current from streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayline.functions.dates import hour_start, month_of
 from quayline.operators.distinct_counts import update_distinct_counts
+from quayline.operators.hot_keys import hot_keys, route_by_heat
 from quayline.operators.joins import lookup, salted_join
 from quayline.operators.reuse import cached
 from quayline.plans.sessions.activity import Sessions
@@ -62,19 +63,47 @@ def count_monthly_users(
         f"pmod(xxhash64(sessionid), {buckets})",
     )
 
+    def known_halves(arrived: DataFrame) -> DataFrame:
+        nearby = history.read(history.partitions_of(arrived))
+        return _unfolded(lookup(nearby, arrived.select("sessionid").distinct(), ["sessionid"], "left_semi"))
+
     def apply(batch: Batch) -> None:
-        with cached(batch.rows.distinct()) as arrived:
-            nearby = history.read(history.partitions_of(arrived))
-            known = lookup(nearby, arrived.select("sessionid").distinct(), ["sessionid"], "left_semi")
+        with cached(batch.rows) as arrived, cached(known_halves(arrived)) as known:
             pooled = known.selectExpr("*", "false AS is_new").unionByName(arrived.selectExpr("*", "true AS is_new"))
-            with cached(pooled.groupBy(known.columns).agg(F.bool_and("is_new").alias("is_new"))) as halves:
+            hot = hot_keys(pooled, "sessionid")
+            # Unless a session is too large for a task, one shuffle serves deduplicating, joining and folding.
+            with cached(_without_repeats(pooled if hot else pooled.repartition("sessionid"))) as halves:
                 months = halves.where("month IS NOT NULL").selectExpr("sessionid", "month", "is_new AS is_new_month")
-                pairs = salted_join(halves.where("month IS NULL").drop("month"), months, "sessionid")
+                pairs = salted_join(halves.where("month IS NULL").drop("month"), months, "sessionid", hot=hot)
                 stored.add(pairs.where("is_new OR is_new_month"))
-                batch.append_once(history, halves.where("is_new"))
+                new = route_by_heat(halves.where("is_new"), "sessionid", hot, _folded, lambda rows: rows)
+                batch.append_once(history, new)
 
     active = sessions.active()
     both_sides = active.times.select("sessionid", month_of("ts").alias("month")).unionByName(
         active.owners, allowMissingColumns=True
     )
     return for_each_batch(both_sides.where("sessionid IS NOT NULL"), apply, progress)
+
+
+def _without_repeats(halves: DataFrame) -> DataFrame:
+    """Keep one copy of each month and owner of a session: the stored one, if there is one."""
+    copies = Window.partitionBy("sessionid", "month", "userid", "channel").orderBy("is_new")
+    return halves.withColumn("copy", F.row_number().over(copies)).where("copy = 1").drop("copy")
+
+
+def _folded(halves: DataFrame) -> DataFrame:
+    """Move each session's last month into the rows of its owners, so that later batches read fewer rows."""
+    session = Window.partitionBy("sessionid")
+    return (
+        halves.withColumns({"last_month": F.max("month").over(session), "owners": F.count("userid").over(session)})
+        .where("owners = 0 OR month IS NULL OR month < last_month")
+        .withColumn("month", F.coalesce("month", "last_month"))
+        .drop("last_month", "owners")
+    )
+
+
+def _unfolded(history: DataFrame) -> DataFrame:
+    """Split stored rows, which hold a month, an owner or both, into rows that hold one of the two."""
+    halves = "stack(2, month, NULL, NULL, NULL, userid, channel) AS (month, userid, channel)"
+    return history.selectExpr("sessionid", halves).where("month IS NOT NULL OR userid IS NOT NULL")

@@ -163,6 +163,42 @@ def test_either_half_of_a_session_may_come_first(spark, inbox, tmp_path, crash_a
     assert bag(stored.counts.read()) == bag([("2022-01", "ads", 2), ("2022-02", None, 1)])
 
 
+@pytest.mark.parametrize("shared_by", [0, 100])
+def test_a_session_that_arrived_whole_is_read_back_as_one_row(spark, inbox, tmp_path, shared_by):
+    stored = MonthlyUserCounts(spark, str(tmp_path))
+    streams = Sessions(inbox.stream("session_timestamp"), inbox.stream("user_session_channel"))
+    job = partial(sessions.count_monthly_users, streams, stored, buckets=1)
+    owners = [(user, f"s{user}" if user < 50 else "shared") for user in range(50 + shared_by)]
+    inbox.put("user_session_channel", *owners)
+    inbox.put("session_timestamp", *[(session, JAN) for _, session in owners])
+    inbox.work_off(job)
+    inbox.put("session_timestamp", ("s1", FEB), ("shared", FEB))
+    with rows_read_from(spark, "session-history") as read:
+        inbox.work_off(job)
+    assert bag(stored.counts.read()) == bag([("2022-01", 50 + shared_by), ("2022-02", 1 + shared_by)])
+    assert read.value == len(owners) + bool(shared_by)
+
+
+def test_stored_sessions_keep_every_month_and_owner_among_nulls_and_repeats(spark, inbox, tmp_path):
+    stored = MonthlyUserCounts(spark, str(tmp_path), by_channel=True)
+    streams = Sessions(inbox.stream("session_timestamp"), inbox.stream("user_session_channel"))
+    job = partial(sessions.count_monthly_users, streams, stored, buckets=2)
+    times = [("", JAN), ("", FEB), ("", None), (None, JAN)]
+    owners = [(1, "", None), (2, "", "ads"), (None, "", "mail"), (9, None, "mail")]
+    inbox.put("session_timestamp", *times, *times, *[(f"s{number}", JAN) for number in range(100)])
+    inbox.put("user_session_channel", *owners, *owners, (5, "owner first", "Ads"))
+    inbox.crash_and_restart(job, "session-history")
+    inbox.put("session_timestamp", (None, None))
+    inbox.work_off(job)
+    inbox.put("session_timestamp", ("", at("2022-03-01")), ("owner first", FEB))
+    inbox.put("user_session_channel", (1, "", None), (3, "", "ads"), (4, "s7", "ads"))
+    inbox.work_off(job)
+    assert bag(stored.counts.read()) == bag(
+        [("2022-01", "ads", 3), ("2022-02", "ads", 2), ("2022-03", "ads", 2), ("2022-02", "Ads", 1)]
+        + [(month, None, 1) for month in ("2022-01", "2022-02", "2022-03")]
+    )
+
+
 def test_repeated_stored_keys_collapse_though_nothing_arrives(spark, inbox, dataset, tmp_path):
     answers = answer_table(spark, f"{tmp_path}/answers")
     answers.append(dataset("nps", [(1, JAN, 3), (1, FEB, 2), (1, FEB, 2)]))
