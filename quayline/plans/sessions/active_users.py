Drop repeats without extra shuffles in active_users_by_period

Symptom: Times, owners and their join were each shuffled once to drop repeats and again for the join or window that followed.
Evidence: On 55 MB of input (3,989,229 rows) six full-size shuffles made up nearly all of 295 MB written and read, 14,362,670 rows.
Fix: Repeats now go in the shuffle that the next step needs: days are gathered per session or user, and owners are deduplicated in the join's own sort. Sessions with very many owners are found first and salted; nothing is broadcast.
Effect: at 1 GB of input CPU 492 -> 493 s, shuffle 3.00 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.78 GB, longest task 9 -> 18 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 1927 -> 1924 s, shuffle 18.14 -> 9.02 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 4.68 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 537 -> 235 MB; with hot keys, at 1 GB of input CPU 484 -> 533 s, shuffle 2.93 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.77 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayline.functions.dates import month_label, month_of
-from quayline.operators.hot_keys import shuffle_tasks
+from quayline.operators.hot_keys import hot_keys, shuffle_tasks
 from quayline.operators.joins import lookup
-from quayline.plans.sessions.activity import Activity, Sessions, with_previous_period
+from quayline.plans.sessions.activity import Activity, Sessions, distinct_periods, with_previous_period
 
 
 def monthly(sessions: Sessions, by: Sequence[str] = ()) -> DataFrame:
@@ -48,18 +48,14 @@ def by_period(
     A user or session counts on its first day in a period. That needs one pass over the distinct
     days for all grains together, where a distinct count per grain would shuffle them each time.
     """
-    days = (
-        sessions.active()
-        .by_day("userid")
-        .selectExpr(
-            "day",
-            """inline(array(named_struct('userid', userid, 'sessionid', NULL),
-                            named_struct('userid', NULL, 'sessionid', sessionid)))""",
-        )
-        .distinct()
+    active = sessions.active()
+    days = active.by_day("userid", hot=hot_keys(active.owners, "sessionid")).selectExpr(
+        "day",
+        """inline(array(named_struct('userid', userid, 'sessionid', NULL),
+                        named_struct('userid', NULL, 'sessionid', sessionid)))""",
     )
     returns = (
-        with_previous_period(days, "day")
+        with_previous_period(distinct_periods(days, "day"), "day")
         .groupBy("day", "previous")
         .agg(F.count("userid").alias("users"), F.count("sessionid").alias("sessions"))
     )

@@ -1,6 +1,7 @@
 """The join behind every user metric: when a session was seen, and whose it is."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -83,10 +84,19 @@ class Sessions(Activity):
         months = self.times.select("sessionid", month_of("ts").alias("month")).distinct()
         return months.join(self.owners.select("sessionid", *owner_columns), "sessionid")
 
-    def by_day(self, *owner_columns: str) -> DataFrame:
-        """(sessionid, day, ...), without repeats."""
-        days = self.times.select("sessionid", F.to_date("ts").alias("day")).distinct()
-        return days.join(self.owners.select("sessionid", *owner_columns).distinct(), "sessionid")
+    def by_day(self, *owner_columns: str, hot: Sequence[str] | None = None) -> DataFrame:
+        """(sessionid, day, ...), without repeats.
+
+        Each side is shuffled to drop its repeats and again for the join, where adaptive execution can
+        split a session. Given the sessions that are ``hot`` among the owners, one shuffle can do both.
+        """
+        days = self.times.select("sessionid", F.to_date("ts").alias("day"))
+        owners = self.owners.select("sessionid", *owner_columns)
+        if hot is None:
+            return days.distinct().join(owners.distinct(), "sessionid")
+        owners = owners.distinct() if hot else _distinct_by_session(owners)
+        pairs = salted_join(owners, distinct_periods(days, "day"), "sessionid", hot=hot)
+        return pairs.select("sessionid", "day", *owner_columns)
 
     def by_instant(self, *owner_columns: str) -> DataFrame:
         """(sessionid, ts, ...). A time row matches once per distinct owner."""
@@ -94,6 +104,17 @@ class Sessions(Activity):
         return salted_join(self.times.select("sessionid", "ts"), owners, "sessionid")
 
 
+def distinct_periods(periods: DataFrame, period: str) -> DataFrame:
+    """The distinct rows, partitioned by the other columns, so that a join or window on those needs no shuffle.
+
+    Repeats go in every task before the shuffle, and the calendar bounds each set of periods.
+    """
+    others = [name for name in periods.columns if name != period]
+    dated = F.collect_set(period)
+    every = F.when(F.bool_or(F.isnull(period)), F.array_append(dated, None)).otherwise(dated)
+    return periods.groupBy(*others).agg(F.explode(every).alias(period))
+
+
 def with_previous_period(periods: DataFrame, period: str) -> DataFrame:
     """Add ``previous``, the latest earlier period that has the same values in the other columns.
 
@@ -102,3 +123,10 @@ def with_previous_period(periods: DataFrame, period: str) -> DataFrame:
     others = [name for name in periods.columns if name != period]
     in_order = Window.partitionBy(*others).orderBy(period)
     return periods.withColumn("previous", F.lag(period).over(in_order))
+
+
+def _distinct_by_session(owners: DataFrame) -> DataFrame:
+    """Drop repeats in the shuffle and sort that a join on ``sessionid`` needs anyway."""
+    copies = Window.partitionBy(owners.columns).orderBy("sessionid")
+    numbered = owners.repartition("sessionid").withColumn("copy", F.row_number().over(copies))
+    return numbered.where("copy = 1").drop("copy")

@@ -15,6 +15,8 @@ from quayline.plans.forecasts.queries import forecast_revisions, forecast_versio
 from quayline.plans.forecasts.sql import FORECAST_REVISIONS_SQL, FORECAST_VERSION_RANK_SQL
 from quayline.plans.nps.queries import nps_version_history
 from quayline.plans.nps.sql import NPS_VERSION_HISTORY_SQL
+from quayline.plans.sessions.active_users import by_period
+from quayline.plans.sessions.activity import Sessions
 from quayline.sources.datasets import read_dataset
 from tests.odd_data import write_datasets
 from tests.support import assert_matches_sql, at, bag, final_plan, frame, settings
@@ -105,6 +107,15 @@ def test_history_of_a_hot_id_is_followed_across_slices(spark, tmp_path):
     assert_matches_sql(nps_version_history(spark, str(tmp_path)), NPS_VERSION_HISTORY_SQL, str(tmp_path))
 
 
+def test_a_session_shared_by_many_users_is_split_and_still_counts_once(skewed):
+    sessions = Sessions(
+        skewed.selectExpr("string(key) AS sessionid", "TIMESTAMP_NTZ '2021-01-01' + id * INTERVAL 1 MINUTE AS ts"),
+        skewed.selectExpr("id AS userid", "string(key) AS sessionid"),
+    )
+    assert largest_task_share(sessions.by_day("userid", hot=["0"])) < 0.3
+    assert bag(by_period(sessions, ["month"]).select("user_count", "session_count")) == bag([(6000, 500)])
+
+
 def test_components_of_a_chain_a_star_and_scattered_edges(spark):
     rng = random.Random(3)
     edges = [(node, node + 1) for node in range(1500)]

@@ -70,6 +70,12 @@ def test_each_table_is_scanned_once_and_no_join_pairs_everything(plan_of, name,
     assert not re.search("CartesianProduct|NestedLoopJoin", plan)
 
 
+def test_period_counts_shuffle_each_table_and_their_join_once(spark, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of("active_users_by_period")
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*(sessionid|userid)", plan)) == 3
+
+
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "LessThanOrEqual(fetched_at" in plan_of("forecast_as_of")
     assert "GreaterThanOrEqual(ts,2021-02-01" in plan_of("channel_active_users_projection")

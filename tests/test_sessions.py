@@ -35,6 +35,21 @@ def test_null_ids_match_only_under_pandas_rules(sessions):
     assert bag(active_users.monthly_matching_null_ids(sessions)) == bag([("2021-01", 1), ("2021-03", 2)])
 
 
+@pytest.mark.parametrize("hot", [None, [], ["c"]])
+def test_days_keep_nulls_and_drop_repeats_whichever_sessions_are_hot(sessions, hot):
+    twice = Sessions(sessions.times.union(sessions.times), sessions.owners.union(sessions.owners))
+    assert bag(twice.by_day("userid", hot=hot)) == bag(
+        [("a", JAN.date(), 1), ("b", JAN.date(), 1), ("b", JAN.date(), None), ("c", MAR.date(), 1), ("c", None, 1)]
+    )
+
+
+def test_periods_leave_out_nulls_and_repeats(sessions):
+    assert bag(active_users.by_period(sessions, ["day", "quarter"])) == bag(
+        [("day", JAN.date(), 1, 2), ("day", MAR.date(), 1, 1), ("quarter", date(2021, 1, 1), 1, 3)]
+    )
+    assert active_users.by_period(Sessions(sessions.times, sessions.owners.limit(0))).isEmpty()
+
+
 def test_a_quiet_month_shows_its_lost_users(sessions):
     assert bag(lifecycle.growth_accounting(sessions)) == bag(
         [("2021-01", 1, 1, 0, 0, 0), ("2021-02", 0, 0, 0, 0, 1), ("2021-03", 1, 0, 0, 1, 0)]
