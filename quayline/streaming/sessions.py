@@ -55,6 +55,7 @@ def count_monthly_users(
     Each session's distinct months and owners are kept in one of ``buckets`` hash buckets. A batch reads
     the buckets of its own sessions, and joins what is new in it to the other half of those sessions.
     These are batch joins, so unlike a stream-to-stream join they can split a hot session.
+    Once the tables exist, a batch with nothing new leaves them alone.
     """
     history = Table(
         stored.counts.spark,
@@ -73,11 +74,14 @@ def count_monthly_users(
             hot = hot_keys(pooled, "sessionid")
             # Unless a session is too large for a task, one shuffle serves deduplicating, joining and folding.
             with cached(_without_repeats(pooled if hot else pooled.repartition("sessionid"))) as halves:
+                new = halves.where("is_new")
+                # Asking also fills the cache, which the two sides of the join would otherwise each compute.
+                if not new.take(1) and history.exists():
+                    return
                 months = halves.where("month IS NOT NULL").selectExpr("sessionid", "month", "is_new AS is_new_month")
                 pairs = salted_join(halves.where("month IS NULL").drop("month"), months, "sessionid", hot=hot)
                 stored.add(pairs.where("is_new OR is_new_month"))
-                new = route_by_heat(halves.where("is_new"), "sessionid", hot, _folded, lambda rows: rows)
-                batch.append_once(history, new)
+                batch.append_once(history, route_by_heat(new, "sessionid", hot, _folded, lambda rows: rows))
 
     active = sessions.active()
     both_sides = active.times.select("sessionid", month_of("ts").alias("month")).unionByName(

@@ -199,6 +199,38 @@ def test_stored_sessions_keep_every_month_and_owner_among_nulls_and_repeats(spar
     )
 
 
+def test_monthly_batches_with_nothing_new_create_the_tables_and_then_leave_them_alone(spark, inbox, tmp_path):
+    stored = MonthlyUserCounts(spark, str(tmp_path))
+    streams = Sessions(inbox.stream("session_timestamp"), inbox.stream("user_session_channel"))
+    job = partial(sessions.count_monthly_users, streams, stored)
+    inbox.put("session_timestamp", (None, JAN), ("a", None))
+    inbox.work_off(job)
+    assert stored.counts.exists()
+    listings = []
+    for _ in range(2):
+        inbox.put("session_timestamp", ("a", JAN), ("a", JAN), (None, FEB))
+        inbox.put("user_session_channel", (1, "a", None), (None, "a", "ads"))
+        inbox.work_off(job)
+        listings.append(set(tmp_path.rglob("_published/*.json")))
+    assert listings[0] == listings[1]
+    assert bag(stored.counts.read()) == bag([("2022-01", 1)])
+
+
+def test_a_monthly_batch_is_deduplicated_before_the_two_sides_of_its_join_ask_for_it(spark, inbox, tmp_path):
+    is_loaded = []
+
+    class WatchedCounts(MonthlyUserCounts):
+        def add(self, activity):
+            sides = activity._jdf.queryExecution().optimizedPlan().collectLeaves()
+            is_loaded.extend(sides.apply(side).cacheBuilder().isCachedColumnBuffersLoaded() for side in range(2))
+
+    streams = Sessions(inbox.stream("session_timestamp"), inbox.stream("user_session_channel"))
+    inbox.put("session_timestamp", *[(f"s{user}", JAN) for user in range(50)])
+    inbox.put("user_session_channel", *[(user, f"s{user}") for user in range(50)])
+    inbox.work_off(partial(sessions.count_monthly_users, streams, WatchedCounts(spark, str(tmp_path))))
+    assert is_loaded == [True, True]
+
+
 def test_repeated_stored_keys_collapse_though_nothing_arrives(spark, inbox, dataset, tmp_path):
     answers = answer_table(spark, f"{tmp_path}/answers")
     answers.append(dataset("nps", [(1, JAN, 3), (1, FEB, 2), (1, FEB, 2)]))
